@@ -19,25 +19,25 @@ _POSITIVE_TOTAL = " + ".join(f"greatest({qty}, 0D)" for qty in QUANTITY_COLUMNS)
 def _weighted_sum(prop: str) -> str:
     """Quantities weigh against the positive total; unknown values add nothing."""
     return " + ".join(
-        f"coalesce(lipid_{slot}_qty / positive_qty * slot_{slot}.{prop}, 0D)" for slot in SLOTS
+        f"coalesce(lipid_{slot}_qty / positive_qty * slot_{slot}_{prop}, 0D)" for slot in SLOTS
     )
 
 
 # SQL over the columns that ``with_slot_entries`` adds; interactions also need the api's columns.
 WEIGHTED_FEATURES = {
-    "lipid_max_logp": "greatest(slot_1.logp, slot_2.logp, slot_3.logp)",
-    "lipid_min_logp": "least(slot_1.logp, slot_2.logp, slot_3.logp)",
+    "lipid_max_logp": "greatest(slot_1_logp, slot_2_logp, slot_3_logp)",
+    "lipid_min_logp": "least(slot_1_logp, slot_2_logp, slot_3_logp)",
     "lipid_weighted_logp": _weighted_sum("logp"),
     "lipid_weighted_hbond_donors": _weighted_sum("hbond_donor_count"),
 }
 INTERACTION_FEATURES = {
-    "lipid_1_2_logp_diff": "slot_1.logp - slot_2.logp",
-    "lipid_1_3_logp_diff": "slot_1.logp - slot_3.logp",
-    "lipid_1_2_tail_diff": "slot_1.tail_length_mean - slot_2.tail_length_mean",
-    "api_lipid_1_logp_diff": "api_logp - slot_1.logp",
-    "api_lipid_1_logp_ratio": f"try_divide(api_logp, slot_1.logp + {LOGP_RATIO_OFFSET}D)",
-    "api_lipid_2_logp_diff": "api_logp - slot_2.logp",
-    "api_lipid_1_hbond_donor_diff": "api_hbond_donor_count - slot_1.hbond_donor_count",
+    "lipid_1_2_logp_diff": "slot_1_logp - slot_2_logp",
+    "lipid_1_3_logp_diff": "slot_1_logp - slot_3_logp",
+    "lipid_1_2_tail_diff": "slot_1_tail_length_mean - slot_2_tail_length_mean",
+    "api_lipid_1_logp_diff": "api_logp - slot_1_logp",
+    "api_lipid_1_logp_ratio": f"try_divide(api_logp, slot_1_logp + {LOGP_RATIO_OFFSET}D)",
+    "api_lipid_2_logp_diff": "api_logp - slot_2_logp",
+    "api_lipid_1_hbond_donor_diff": "api_hbond_donor_count - slot_1_hbond_donor_count",
 }
 
 
@@ -51,19 +51,18 @@ def slot_features(properties: Sequence[str]) -> dict[str, str]:
     features = {}
     for slot in SLOTS:
         if slot > 1:
-            features[f"lipid_{slot}_missing"] = f"int(slot_{slot} IS NULL)"
-        features |= {f"lipid_{slot}_{name}": f"slot_{slot}.{name}" for name in properties}
+            features[f"lipid_{slot}_missing"] = f"int(slot_{slot}_row_id IS NULL)"
+        features |= {f"lipid_{slot}_{name}": f"slot_{slot}_{name}" for name in properties}
     return features
 
 
-def with_slot_entries(
-    mixtures: DataFrame, catalogue: DataFrame, row_id: str, properties: Sequence[str]
-) -> DataFrame:
-    """Add ``slot_1`` to ``slot_3``: the properties in the first catalogue row of each lipid."""
-    entry = f"struct({', '.join(f'double({name}) AS {name}' for name in properties)})"
+def with_slot_entries(mixtures: DataFrame, catalogue: DataFrame, row_id: str) -> DataFrame:
+    """Add the first catalogue row of each slot's lipid, as columns like ``slot_1_logp``."""
+    values = {"row_id": "row_id"} | {name: f"double({name})" for name in property_names(catalogue)}
     entries = first_per_key(catalogue, "lipid_name", "row_id")
     for slot in SLOTS:
-        table = entries.selectExpr(f"lipid_name AS lipid_{slot}", f"{entry} AS slot_{slot}")
+        prefixed = [f"{value} AS slot_{slot}_{name}" for name, value in values.items()]
+        table = entries.selectExpr(f"lipid_name AS lipid_{slot}", *prefixed)
         mixtures = lookup(mixtures, table, f"lipid_{slot}", spread_by=row_id)
     return mixtures
 
@@ -75,7 +74,7 @@ def with_lipid_features(
 
     A mixture without any positive quantity says nothing about its lipids, so all are null there.
     """
-    entries = with_slot_entries(mixtures, catalogue, row_id, property_names(catalogue))
+    entries = with_slot_entries(mixtures, catalogue, row_id)
     return entries.selectExpr("*", f"nullif({_POSITIVE_TOTAL}, 0D) AS positive_qty").selectExpr(
         *mixtures.columns,
         *[f"IF(positive_qty > 0, {value}, NULL) AS {name}" for name, value in features.items()],
@@ -86,42 +85,42 @@ def weighted_profiles(mixtures: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The quantity-weighted mean and spread of every property over each mixture's members.
 
     Members are the named slots with a positive quantity. A property is null unless all of them
-    have it. Values are measured from the first member's, so equal values have a spread of exactly 0.
+    have it. Working with differences between members gives equal values a spread of exactly 0.
     """
-    properties = property_names(catalogue)
     quantities = {
         slot: f"IF(lipid_{slot} IS NULL, 0D, greatest(lipid_{slot}_qty, 0D))" for slot in SLOTS
     }
     total = " + ".join(quantities.values())
-    weighted = with_slot_entries(mixtures.where(f"{total} > 0"), catalogue, "id", properties)
-    weighted = weighted.selectExpr(
+    weighted = mixtures.where(f"{total} > 0").selectExpr(
         "*", *[f"{qty} / ({total}) AS w_{slot}" for slot, qty in quantities.items()]
     )
 
-    # A slot that is no member has no weight and borrows a member's values, to stay out of the way.
-    member = f"CASE {' '.join(f'WHEN w_{slot} > 0 THEN slot_{slot}' for slot in SLOTS)} END"
-    members = weighted.selectExpr(
+    # A slot that is no member has no weight and borrows a member's name, to stay out of the way.
+    member = f"CASE {' '.join(f'WHEN w_{slot} > 0 THEN lipid_{slot}' for slot in SLOTS)} END"
+    named = weighted.selectExpr(
         "id",
         *[f"w_{slot}" for slot in SLOTS],
-        *[f"IF(w_{slot} > 0, slot_{slot}, {member}) AS slot_{slot}" for slot in SLOTS],
+        *[f"IF(w_{slot} > 0, lipid_{slot}, {member}) AS lipid_{slot}" for slot in SLOTS],
     )
 
     def mean_and_spread(name: str) -> list[str]:
-        gaps = {(a, b): f"(slot_{b}.{name} - slot_{a}.{name})" for a, b in combinations(SLOTS, 2)}
+        gaps = {(a, b): f"(slot_{b}_{name} - slot_{a}_{name})" for a, b in combinations(SLOTS, 2)}
         shift = " + ".join(f"w_{slot} * {gaps[1, slot]}" for slot in SLOTS[1:])
         variance = " + ".join(f"w_{a} * w_{b} * {gap} * {gap}" for (a, b), gap in gaps.items())
         return [
-            f"slot_1.{name} + {shift} AS lipid_{name}",
+            f"slot_1_{name} + {shift} AS lipid_{name}",
             f"sqrt({variance}) AS lipid_{name}_std",
         ]
 
-    return members.selectExpr("id", *chain.from_iterable(map(mean_and_spread, properties)))
+    profile = chain.from_iterable(map(mean_and_spread, property_names(catalogue)))
+    return with_slot_entries(named, catalogue, "id").selectExpr("id", *profile)
 
 
 def lipid_profiles(names: Sequence[str], catalogue: DataFrame) -> list[dict]:
     """The properties and missing flags of the named lipids; fails for an uncatalogued name."""
     properties = property_names(catalogue)
-    entries = first_per_key(catalogue.where(F.col("lipid_name").isin(*names)), "lipid_name", "row_id")
+    wanted = catalogue.where(F.col("lipid_name").isin(*names))
+    entries = first_per_key(wanted, "lipid_name", "row_id")
     rows = entries.selectExpr(
         "lipid_name",
         *[f"{name} AS lipid_{name}" for name in properties],

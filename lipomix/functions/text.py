@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Non-breaking hyphen, en dash, em dash and no-break space, and what each is typed for.
-_TYPOGRAPHIC, _PLAIN = "‑–— ", "--- "
+# Typographic characters that creep into names, and the plain ones they stand for.
+_TYPOGRAPHIC = "\N{NON-BREAKING HYPHEN}\N{EN DASH}\N{EM DASH}\N{NO-BREAK SPACE}"
+_PLAIN = "--- "
 
 # A measurement written as "mean ± sd".
-MEASUREMENT_PATTERN = r"(?U)([0-9.]+)\s*[±+/-]\s*([0-9.]+)"
+MEASUREMENT_PATTERN = r"([0-9.]+)\s*[±+/-]\s*([0-9.]+)"
 
+# The look-behinds keep a search from starting over at every character of a long run.
+_MEASUREMENT = r"(?U)(?<![0-9.])" + MEASUREMENT_PATTERN
 _OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -47,7 +50,7 @@ def parse_decimal_comma(text: ColumnOrName) -> Column:
 
 def parse_measurement(text: ColumnOrName) -> tuple[Column, Column]:
     """Split '61.8 ± 2.4' into mean and standard deviation; a plain number is a mean alone."""
-    first, second = (F.regexp_extract(text, MEASUREMENT_PATTERN, group) for group in (1, 2))
+    first, second = (F.regexp_extract(text, _MEASUREMENT, group) for group in (1, 2))
     mean, sd = finite(first.try_cast("double")), finite(second.try_cast("double"))
     plain = first == ""
     return (

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+FORMATS = ("parquet", "csv")
+
 # The headers of the laboratory's sheets and the columns they become. An export may use either.
 HEADERS = {
     "Sr. no.": "sr_no",
@@ -63,8 +65,8 @@ def read_sheet(
     Spark would fill an absent column with nulls, and an import would then silently drop or blank
     every row. So the files' own headers are checked first and a missing one is an error.
     """
-    if fmt not in ("parquet", "csv"):
-        raise ValueError(f"Unknown export format {fmt!r}; choose 'parquet' or 'csv'")
+    if fmt not in FORMATS:
+        raise ValueError(f"Unknown export format {fmt!r}; choose from {FORMATS}")
     reader = spark.read.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {}))
     exported = reader.load(path).schema
     header_of = {HEADERS.get(header, header): header for header in exported.names}

@@ -14,10 +14,12 @@ from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lipomix.session import concurrently
 from lipomix.sources import files
+from lipomix.sources.sheets import CSV_OPTIONS
 from lipomix.sources.tables import local_table
 
 _MARKER = "_COMMITTED"
@@ -155,10 +157,14 @@ class StoredTable(VersionedFolder):
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame], fmt: str = "parquet") -> None:
-    """Write each named table to its own new subfolder."""
+    """Write each named table to its own new subfolder. In CSV, lists become JSON text."""
 
     def write(name: str) -> None:
-        reports[name].write.format(fmt).options(header=True, escape='"').save(f"{folder}/{name}")
+        report = reports[name]
+        if fmt == "csv":
+            nested = [column for column, data_type in report.dtypes if "<" in data_type]
+            report = report.withColumns({column: F.to_json(column) for column in nested})
+        report.write.format(fmt).options(**CSV_OPTIONS).save(f"{folder}/{name}")
 
     concurrently(next(iter(reports.values())).sparkSession, write, reports)
 

@@ -10,6 +10,7 @@ from lipomix.operators.ranking import first_per_key, top_per_group
 from lipomix.schemas import CANDIDATE_POOL, RUN_RECORDS, SEARCH_TRIALS
 from lipomix.search.candidates import best_predicted, with_predicted_efficiency
 from lipomix.search.trials import VALID_TRIAL
+from lipomix.sources.scratch import materialize
 from lipomix.sources.stored import StoredTable
 from lipomix.streaming.feeds import Feed, fold_into
 
@@ -33,7 +34,11 @@ def follow_studies(feed: Feed, progress: StoredTable) -> StreamingQuery:
     def newest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, "study_id", F.desc("n_trials"))
 
-    return feed.start(studies, lambda batch, tag: fold_into(progress, batch, newest, tag), "update")
+    def upsert(changed: DataFrame, tag: str) -> None:
+        # Spark saves its state only by computing the batch, also when the write is a repeat.
+        fold_into(progress, materialize(changed), newest, tag)
+
+    return feed.start(studies, upsert, "update")
 
 
 def follow_leaderboard(feed: Feed, leaderboard: StoredTable, k: int = 5) -> StreamingQuery:
