@@ -10,7 +10,7 @@ from lipomix.catalogue.gaps import incomplete_apis
 from lipomix.features.lipids import property_names
 from lipomix.operators.components import PrincipalComponents, component_names
 from lipomix.operators.joins import lookup
-from lipomix.operators.neighbours import PointIndex
+from lipomix.operators.neighbours import PointIndex, as_vector
 from lipomix.schemas import DESCRIPTORS
 from lipomix.sources import files
 from lipomix.sources.scratch import materialize
@@ -66,7 +66,7 @@ class ChemicalSpace:
     def points(self) -> DataFrame:
         """``row_id``, the name as ``label`` and the scores as ``vector``."""
         row_id, name = self.scores.columns[:2]
-        return self.scores.select(row_id, F.col(name).alias("label"), F.array(*self.axes).alias("vector"))
+        return self.scores.select(row_id, F.col(name).alias("label"), as_vector(F.array(self.axes)))
 
 
 def lipid_space(catalogue: DataFrame, n_components: int | None = N_COMPONENTS) -> ChemicalSpace:

@@ -13,6 +13,7 @@ from lipomix import schemas
 from lipomix.catalogue import apis, space
 from lipomix.catalogue.enrichment import descriptors_by_structure
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
+from lipomix.chemistry.descriptors import describe_structures
 from lipomix.features.dataset import export_dataset
 from lipomix.lab import runs, sheets, summaries
 from lipomix.models.baselines import train_forest
@@ -157,6 +158,12 @@ def fetch_structures(ws: Workspace, args: Arguments) -> None:
     apis.fetch_structures(ws.api_catalogue, _requests(ws, args), _registry(ws, args))
 
 
+@command()
+def compute_descriptors(ws: Workspace, _: Arguments) -> None:
+    """Compute the descriptors of the api catalogue's structures and merge them into it."""
+    apis.merge_descriptors(ws.api_catalogue, describe_structures(ws.api_catalogue.read()))
+
+
 @command(REGISTRY)
 def merge_descriptors(ws: Workspace, args: Arguments) -> None:
     """Merge the registry's descriptors into the api catalogue by structure."""

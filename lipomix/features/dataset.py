@@ -93,7 +93,8 @@ class FeatureLayout:
             return f"coalesce(double({name}), {null_as!r}D)"
 
         leading, trailing = (", ".join(map(filled, names)) for names in (_LEADING, self._trailing))
-        fractions = f"transform(fractions, share -> {filled('share')})"
+        unknown = f"array_repeat({null_as!r}D, {len(self.vocabulary)})"
+        fractions = f"IF(get(fractions, 0) IS NULL, {unknown}, fractions)"
         return F.expr(f"concat(array({leading}), {fractions}, array({trailing}))")
 
     @property

@@ -47,39 +47,42 @@ def with_mixture_features(mixtures: DataFrame, median_api_qty: float | None) ->
     )
 
 
+def first_mention(slot: int) -> str:
+    """SQL for the slot's lipid, or null if an earlier slot names it too."""
+    earlier = [f"lipid_{slot} = lipid_{other}" for other in SLOTS if other < slot]
+    return f"IF({' OR '.join(earlier)}, NULL, lipid_{slot})" if earlier else f"lipid_{slot}"
+
+
+def share_of(lipid: str) -> str:
+    """SQL for a lipid's share of the mixture, over all slots that hold it."""
+    return f"try_divide({_quantity_of(lipid)}, {TOTAL_QTY})"
+
+
 def distinct_lipids(mixtures: DataFrame) -> DataFrame:
     """One row per mixture and distinct ``lipid`` in it, with the first ``slot`` that names it."""
-    first_mentions = ", ".join(
-        f"{slot}, IF({_named_before(slot)}, NULL, lipid_{slot})" for slot in SLOTS
-    )
-    stacked = f"stack({len(SLOTS)}, {first_mentions}) AS (slot, lipid)"
+    mentions = ", ".join(f"{slot}, {first_mention(slot)}" for slot in SLOTS)
+    stacked = f"stack({len(SLOTS)}, {mentions}) AS (slot, lipid)"
     return mixtures.selectExpr("*", stacked).where("lipid IS NOT NULL")
 
 
 def lipid_shares(mixtures: DataFrame) -> DataFrame:
     """Quantity and share of each lipid in each mixture, in long form and without a shuffle."""
     return distinct_lipids(mixtures).selectExpr(
-        "id",
-        "lipid",
-        f"{_quantity_of('lipid')} AS qty",
-        f"try_divide({_quantity_of('lipid')}, {TOTAL_QTY}) AS fraction",
+        "id", "lipid", f"{_quantity_of('lipid')} AS qty", f"{share_of('lipid')} AS fraction"
     )
 
 
 def with_fractions(mixtures: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``fractions``: the share of every lipid of the vocabulary, in its order."""
-    share = f"try_divide({_quantity_of('name')}, total_lipid_qty)"
-    return mixtures.withColumn("fractions", vocabulary_array(vocabulary)).withColumn(
-        "fractions", F.expr(f"transform(fractions, name -> {share})")
-    )
+    """Add ``fractions``: the share of each lipid of the vocabulary, all null for a zero total."""
+    shares = ", ".join(f"struct({n} AS lipid, {share_of(n)} AS weight)" for n in LIPID_COLUMNS)
+    absent = F.expr(f"IF({TOTAL_QTY} = 0, NULL, 0D)")
+    return mixtures.withColumn("fractions", _laid_out(f"array({shares})", vocabulary, absent))
 
 
 def with_weights(candidates: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Like :func:`with_fractions` for a recipe in ``lipids``, whose weights are taken as given."""
-    weight = "nvl(get(lipids, int(array_position(lipids.lipid, name)) - 1).weight, 0D)"
-    return candidates.withColumn("fractions", vocabulary_array(vocabulary)).withColumn(
-        "fractions", F.expr(f"transform(fractions, name -> {weight})")
-    )
+    recipe = "nvl(lipids, array())"
+    return candidates.withColumn("fractions", _laid_out(recipe, vocabulary, F.lit(0.0)))
 
 
 def vocabulary_array(vocabulary: Sequence[str]) -> Column:
@@ -145,9 +148,20 @@ def _first_seen(mixtures: DataFrame) -> DataFrame:
     )
 
 
-def _named_before(slot: int) -> str:
-    earlier = [f"lipid_{slot} <=> lipid_{other}" for other in SLOTS if other < slot]
-    return " OR ".join(earlier) or "false"
+def _laid_out(recipe: str, vocabulary: Sequence[str], absent: Column) -> Column:
+    """One value per name of the vocabulary. Only the recipe's few entries are looked up."""
+    width = len(vocabulary)
+
+    def put(values: Column, entry: Column) -> Column:
+        before, after = F.slice(values, 1, entry["at"] - 1), F.slice(values, entry["at"] + 1, width)
+        changed = F.concat(before, F.array(entry["weight"]), after)
+        return F.when(entry["at"] > 0, changed).otherwise(values)
+
+    def located(entry: Column) -> Column:
+        at = F.array_position(vocabulary_array(vocabulary), entry["lipid"]).cast("int")
+        return F.struct(at.alias("at"), entry["weight"].alias("weight"))
+
+    return F.aggregate(F.transform(F.expr(recipe), located), F.array_repeat(absent, width), put)
 
 
 def _quantity_of(lipid: str) -> str:

@@ -1,10 +1,11 @@
-"""Distances between one batch of rows and the bounded set of anchors of their cell.
+"""Distances between one batch of rows and a bounded set of anchors, such as those of one cell.
 
-These functions run inside the tasks of the neighbour search, on Arrow tables whose ``vector``
-columns all have the same length.
+These functions run inside the tasks of the neighbour search, on Arrow tables.
 """
 
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Entries of a distance matrix held at a time, chosen to stay in the processor's cache.
 _BLOCK_ENTRIES = 1 << 18
+# Entries that sparse coordinates may take up while they are written out in full.
+_DENSE_ENTRIES = 1 << 22
 # Relative rounding error allowed for when distances come from a matrix product.
 _ROUNDING = 1e-12
 
 
-def closest(vectors: np.ndarray, anchors: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Vectors:
+    """Dense coordinates, and sparse ones as rows of axes and values padded with -1 and 0."""
+
+    dense: np.ndarray
+    axes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array | pa.ChunkedArray) -> "Vectors":
+        dense = np.asarray(pc.list_flatten(pc.struct_field(column, "dense")))
+        sparse = pc.struct_field(column, "sparse")
+        lengths = np.asarray(pc.list_value_length(sparse))
+        present = np.arange(lengths.max(initial=0)) < lengths[:, None]
+        axes, values = np.full(present.shape, -1), np.zeros(present.shape)
+        axes[present] = pc.struct_field(pc.list_flatten(sparse), "axis")
+        values[present] = pc.struct_field(pc.list_flatten(sparse), "value")
+        return cls(dense.reshape(len(column), len(dense) // max(len(column), 1)), axes, values)
+
+    def __len__(self) -> int:
+        return len(self.dense)
+
+    def __getitem__(self, rows: slice | np.ndarray) -> "Vectors":
+        return Vectors(self.dense[rows], self.axes[rows], self.values[rows])
+
+    def written_out(self, origin: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix of the dense coordinates and the given sparse axes, and the squared lengths."""
+        dense, sparse = self.dense - origin, np.zeros((len(self), len(axes)))
+        kept = np.isin(self.axes, axes)
+        sparse[np.nonzero(kept)[0], np.searchsorted(axes, self.axes[kept])] = self.values[kept]
+        lengths = np.square(dense).sum(axis=1) + np.square(self.values).sum(axis=1)
+        return np.hstack([dense, sparse]), lengths[:, None]
+
+    def distance_to(self, other: "Vectors") -> np.ndarray:
+        """Row by row, from differences: equal pairs get equal results in any batch."""
+        shared = self.axes[:, :, None] == other.axes[:, None, :]
+        own = self.values - (shared * other.values[:, None, :]).sum(axis=2)
+        gaps = np.hstack([self.dense - other.dense, own, other.values * ~shared.any(axis=1)])
+        return np.sqrt(np.square(gaps).cumsum(axis=1)[:, -1])
+
+
+def closest(vectors: Vectors, anchors: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of each vector's ``k`` nearest anchors with different labels.
 
     A matrix product shortlists the anchors within rounding error of the best. Only those are
     measured exactly, and equal distances go to the smaller label.
     """
-    points = _matrix(anchors["vector"])
+    points = Vectors.of(anchors["vector"])
     labels = pc.rank(anchors["label"], tiebreaker="dense").to_numpy()
     k = min(k, int(labels.max()))
     positions = np.empty((len(vectors), k), dtype=np.int64)
@@ -35,7 +79,7 @@ def closest(vectors: np.ndarray, anchors: pa.Table, k: int) -> tuple[np.ndarray,
         for rank in range(k):
             shortlist = np.flatnonzero(squares <= squares.min(axis=1, keepdims=True) + error)
             row, anchor = np.divmod(shortlist, len(points))
-            exact = np.sqrt(np.square(vectors[block][row] - points[anchor]).sum(axis=1))
+            exact = vectors[block][row].distance_to(points[anchor])
             order = np.lexsort((labels[anchor], exact, row))
             best = order[np.unique(row, return_index=True)[1]]
             positions[block, rank], distances[block, rank] = anchor[best], exact[best]
@@ -46,7 +90,7 @@ def closest(vectors: np.ndarray, anchors: pa.Table, k: int) -> tuple[np.ndarray,
 
 def neighbour_lists(vectors: pa.Array, anchors: pa.Table, k: int) -> pa.Array:
     """For each vector, its nearest anchors as a list of ``struct<distance, label>``."""
-    positions, distances = closest(_matrix(vectors), anchors, k)
+    positions, distances = closest(Vectors.of(vectors), anchors, k)
     labels = anchors["label"].combine_chunks().take(positions.ravel())
     entries = pa.StructArray.from_arrays([distances.ravel(), labels], ["distance", "label"])
     return _grouped(entries, np.full(len(vectors), positions.shape[1]))
@@ -58,9 +102,17 @@ def nested_neighbour_lists(vector_lists: pa.Array, anchors: pa.Table, k: int) ->
     return _grouped(found, vector_lists.value_lengths().fill_null(0).to_numpy())
 
 
+def without_copies(points: pa.Table) -> pa.Table:
+    """Of equal points only the one with the smallest label, since they would all tie."""
+    points = points.sort_by("label")
+    vectors = Vectors.of(points["vector"])
+    rows = np.hstack([vectors.dense.view(np.int64), vectors.values.view(np.int64), vectors.axes])
+    return points.take(np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True)[1])
+
+
 def place_points(points: pa.Table, pivots: pa.Table) -> pa.Table:
     """Move each point to the cell of its nearest pivot, noting how far from it it lies."""
-    positions, distances = closest(_matrix(points["vector"]), pivots, 1)
+    positions, distances = closest(Vectors.of(points["vector"]), pivots, 1)
     cells = pivots["label"].take(positions[:, 0])
     return _extended(points, ["label", "vector"], cell=cells, offset=distances[:, 0])
 
@@ -72,7 +124,7 @@ def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
     ``reach`` / ``slack``. No point of a cell lies outside the cell's radius, or on the query's
     side of the plane halfway between the cell's pivot and the query's nearest one.
     """
-    vectors, centres = _matrix(queries["vector"]), _matrix(pivots["vector"])
+    vectors, centres = Vectors.of(queries["vector"]), Vectors.of(pivots["vector"])
     reach = queries["reach"].to_numpy()[:, None] / slack
     radii = pivots["radius"].to_numpy()
     gaps = np.vstack([np.sqrt(sq + error) for _, sq, error in _squared_distances(centres, centres)])
@@ -97,37 +149,42 @@ def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
 
 def measure_reach(queries: pa.Table, points: pa.Table, k: int, unlimited: float) -> pa.Table:
     """Set each query's ``reach`` to its k-th distance in this cell: the true one is no larger."""
-    _, distances = closest(_matrix(queries["vector"]), points, k)
+    _, distances = closest(Vectors.of(queries["vector"]), points, k)
     reach = distances[:, -1] if distances.shape[1] == k else np.full(len(queries), unlimited)
     return _extended(queries, ["id", "vector"], reach=reach)
 
 
 def find_hits(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest points of this cell, as far as they lie within its reach."""
-    positions, distances = closest(_matrix(queries["vector"]), points, k)
-    hit = distances <= queries["reach"].to_numpy()[:, None] * (1 + _ROUNDING)
+    """Each query's ``k`` nearest of these points, as far as they lie within its reach."""
+    positions, distances = closest(Vectors.of(queries["vector"]), points, k)
+    hit = distances <= queries["reach"].to_numpy()[:, None]
     ids, labels = queries["id"].take(np.nonzero(hit)[0]), points["label"].take(positions[hit])
     return pa.table({"id": ids, "distance": distances[hit], "label": labels})
 
 
-def _squared_distances(vectors: np.ndarray, points: np.ndarray):
-    """Yield slices of ``vectors`` with their squared distances to all points and an error bound."""
-    middle = points.mean(axis=0)
-    points = points - middle
-    lengths = np.square(points).sum(axis=1)
-    right = np.vstack([-2 * points.T, lengths, np.ones(len(points))])
-    step = max(16, _BLOCK_ENTRIES // len(points))
-    for start in range(0, len(vectors), step):
-        block = slice(start, start + step)
-        rows = vectors[block] - middle
-        own = np.square(rows).sum(axis=1, keepdims=True)
-        squares = np.hstack([rows, np.ones_like(own), own]) @ right
-        yield block, squares, _ROUNDING * (own + lengths.max())
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = np.asarray(pc.list_flatten(vectors))
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+def _squared_distances(
+    vectors: Vectors, points: Vectors, first: int = 0
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Yield slices of ``vectors`` with their squared distances to all points and an error bound.
+
+    Only the sparse axes that both sides use enter the product. If even those are too many, each
+    half of the vectors, using fewer, is taken by itself.
+    """
+    shared = np.intersect1d(vectors.axes[vectors.axes >= 0], points.axes)
+    if len(vectors) > 1 and len(shared) * max(len(vectors), len(points)) > _DENSE_ENTRIES:
+        half = len(vectors) // 2
+        yield from _squared_distances(vectors[:half], points, first)
+        yield from _squared_distances(vectors[half:], points, first + half)
+    elif len(vectors):
+        middle = points.dense.mean(axis=0)
+        (rows, own), (columns, theirs) = (v.written_out(middle, shared) for v in (vectors, points))
+        left = np.hstack([rows, own, np.ones_like(own)])
+        right = np.hstack([-2 * columns, np.ones_like(theirs), theirs]).T
+        error = _ROUNDING * (own + theirs.max())
+        step = max(32, _BLOCK_ENTRIES // len(points))
+        for start in range(0, len(vectors), step):
+            end = min(start + step, len(vectors))
+            yield slice(first + start, first + end), left[start:end] @ right, error[start:end]
 
 
 def _grouped(values: pa.Array, lengths: np.ndarray) -> pa.Array:

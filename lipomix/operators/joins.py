@@ -5,19 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lipomix.operators.sizing import fits_broadcast, shuffle_partitions
 from lipomix.sources.scratch import materialize
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool = False
 ) -> DataFrame:

@@ -16,16 +16,19 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lipomix.operators import distances
-from lipomix.operators.joins import join_on, lookup, shuffle_partitions
-from lipomix.operators.ranking import top_per_group
+from lipomix.operators.joins import join_on, lookup
+from lipomix.operators.ranking import first_per_key, top_per_group
+from lipomix.operators.sizing import shuffle_partitions
 from lipomix.sources.scratch import materialize
 
+_VECTOR = "struct<dense: array<double>, sparse: array<struct<axis: bigint, value: double>>>"
+
 # Reaches that send a query to its own cell only, and to every cell.
 _HOME_ONLY, _UNLIMITED = -1.0, 1e150
 
@@ -39,6 +42,41 @@ class CellSizes:
     min_pivots: int = 32
     max_pivots: int = 2048
     tile_rows: int = 4096
+    max_broadcast_queries: int = 8192
+
+
+def as_vector(dense: Column, sparse: Column | None = None) -> Column:
+    """The ``vector`` of a point or query.
+
+    ``dense`` is an array of the coordinates that all rows have. ``sparse`` lists further ones as
+    ``struct<axis, value>``, each axis at most once and not negative; all other axes are 0.
+    """
+    return F.struct(dense, F.array() if sparse is None else sparse).cast(_VECTOR).alias("vector")
+
+
+def nearest_points(
+    queries: DataFrame, points: DataFrame, slack: float = 1.0, sizes: CellSizes = CellSizes()
+) -> DataFrame:
+    """``id``, ``distance`` and ``label`` of each query's nearest point; null if there is none.
+
+    A few queries are not worth an index. They are broadcast, and the points are read just once.
+    """
+    queries = materialize(queries)
+    if queries.count() > sizes.max_broadcast_queries:
+        found = PointIndex(points, 1, sizes).search(queries, slack)
+        return found.selectExpr("id", "inline_outer(nearest)")
+
+    few = _broadcast(queries.withColumn("reach", F.lit(_UNLIMITED)))
+
+    def per_batch(batches):
+        for batch in batches:
+            batch_points = distances.without_copies(pa.table(batch))
+            yield from distances.find_hits(few.value, batch_points, 1).to_batches()
+
+    schema = StructType([queries.schema["id"]]).add("distance", "double").add(points.schema["label"])
+    hits = points.select("label", "vector").mapInArrow(per_batch, schema)
+    best = first_per_key(hits, "id", "distance", "label")
+    return join_on(queries.select("id"), best, ["id"], "left")
 
 
 class PointIndex:
@@ -74,7 +112,7 @@ class PointIndex:
             return queries.select("id", nearest("vector").alias("nearest"))
 
         id_type = f"id {queries.schema['id'].dataType.simpleString()}"
-        query_type = f"{id_type}, vector array<double>, reach double"
+        query_type = f"{id_type}, vector {_VECTOR}, reach double"
         at_home = self._descend(queries.withColumn("reach", F.lit(_HOME_ONLY)), query_type, 1.0)
         measure = partial(distances.measure_reach, k=self._k, unlimited=_UNLIMITED)
         bounded = self._per_cell(at_home, self._leaves, measure, query_type)
@@ -131,7 +169,7 @@ class PointIndex:
 
     def _divide(self, points: DataFrame) -> DataFrame:
         """Build the levels of pivots and return the points with their ``cell`` on each level."""
-        placed_type = f"label {self._label_type}, vector array<double>, cell string, offset double"
+        placed_type = f"label {self._label_type}, vector {_VECTOR}, cell string, offset double"
         crowded = points.withColumns({"cell": F.lit(""), "size": F.lit(self._n_points)})
         placements = []
         while True:
@@ -209,6 +247,6 @@ class PointIndex:
         )
 
 
-def _broadcast(cell: DataFrame) -> Broadcast:
-    """Share the top cell, whose size :class:`CellSizes` bounds, with all tasks."""
-    return cell.sparkSession.sparkContext.broadcast(cell.toArrow().combine_chunks())
+def _broadcast(table: DataFrame) -> Broadcast:
+    """Share a table with all tasks. Callers have held its size against :class:`CellSizes`."""
+    return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())

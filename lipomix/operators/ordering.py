@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lipomix.operators.joins import join_on, shuffle_partitions
+from lipomix.operators.joins import join_on
+from lipomix.operators.sizing import shuffle_partitions
 
 BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 65_536

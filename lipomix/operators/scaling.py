@@ -26,6 +26,19 @@ def spread(value: str) -> Column:
     return F.expr(f"IF(min({value}) < max({value}), stddev_pop({value}), 1D)")
 
 
+def sparse_moments(value: str) -> Column:
+    """Aggregate: the ``moments`` of a coordinate over the rows that have it."""
+    variance = f"IF(min({value}) < max({value}), var_pop({value}), 0D)"
+    return F.expr(f"struct(count({value}) AS n, avg({value}) AS mean, {variance} AS var) AS moments")
+
+
+def sparse_spread(n_rows: str) -> Column:
+    """The ``spread`` from :func:`sparse_moments` when the rest of ``n_rows`` rows are 0."""
+    between = f"moments.mean * moments.mean * ({n_rows} - moments.n) / {n_rows}"
+    deviation = f"sqrt(moments.n / {n_rows} * (moments.var + {between}))"
+    return F.expr(f"coalesce(nullif({deviation}, 0D), 1D) AS spread")
+
+
 @dataclass(frozen=True)
 class Standardizer:
     """Mean and spread of each coordinate of a vector; both are empty if there were no rows."""
@@ -44,6 +57,11 @@ class Standardizer:
         )
         return cls([mean for _, mean, _ in stats], [scale for _, _, scale in stats])
 
+    def in_deviations(self, vector: Column) -> Column:
+        """The array divided by the spreads, which is all that distances need."""
+        spreads = F.expr(f"array({', '.join(map(sql_double, self.spreads))})")
+        return F.zip_with(vector, spreads, lambda value, scale: value / scale)
+
     def scores(self, coordinates: Sequence[str]) -> list[str]:
         """SQL for the standard score of each coordinate; null if nothing was fitted."""
         if not self.means:

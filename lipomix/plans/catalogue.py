@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lipomix.catalogue import apis, gaps, space
 from lipomix.catalogue.enrichment import descriptors_by_structure
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
+from lipomix.chemistry.descriptors import computed_descriptors
 from lipomix.features.dataset import LabTables
 from lipomix.features.mixture import labelled
 from lipomix.functions.smiles import text_descriptors
@@ -43,6 +44,11 @@ def fetch_missing_smiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return updated.select("row_id", "api", "smiles", "smiles_source", "found_by")
 
 
+def compute_molecular_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eighteen descriptors of each catalogue row, computed from its structure alone."""
+    return computed_descriptors(load_table(spark, data_dir, "api_properties"))
+
+
 def merge_computed_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's descriptors after the registry's were merged in by structure."""
     catalogue = Workspace.temporary(spark).adopt(data_dir, "api_properties")

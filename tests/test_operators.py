@@ -10,8 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lipomix.operators import folds, ordering, splits
-from lipomix.operators.diversity import select_diverse
+from lipomix.operators import diversity, folds, ordering, splits
 from lipomix.operators.joins import lookup
 from lipomix.operators.quantiles import (
     QUARTILES,
@@ -191,15 +190,18 @@ def test_dealing_in_cycles_equals_the_greedy_rule(sizes, n_folds):
     assert (chosen, loads) == greedy_folds(sizes, n_folds)
 
 
-def test_diverse_selection_equals_brute_force(spark):
+@pytest.mark.parametrize("n_contenders", [2, 20, 500])
+def test_diverse_selection_equals_brute_force(spark, monkeypatch, n_contenders):
+    monkeypatch.setattr(diversity, "N_CONTENDERS", n_contenders)
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(300, 4)) * (rng.random((300, 4)) < [1, 0.5, 0.1, 1]) * [1, 9, 3, 0]
     matrix[:, 3] = 0.1
+    matrix[100:200] = matrix[:100]
     pools = np.array([0] * 200 + [1] * 97 + [2] * 3)
     points = [{str(axis): x for axis, x in enumerate(row) if x} for row in matrix.tolist()]
     records = list(zip(range(300), pools.tolist(), points, strict=True))
     df = local_table(spark, records, "id bigint, pool int, point map<string, double>")
-    picks = select_diverse(df, "id", F.col("point"), 8, group="pool", start=-F.col("id"))
+    picks = diversity.select_diverse(df, "id", F.col("point"), 8, group="pool", start=-F.col("id"))
 
     expected = []
     for pool in range(3):

@@ -18,7 +18,6 @@ from lipomix.search import candidates
 from lipomix.search.acquisition import with_scores
 from lipomix.search.advisor import Advisor, suggest_experiments
 from lipomix.search.config import SearchConfig, acquisition_weights
-from lipomix.search.novelty import nearest_experiments
 from lipomix.search.training_run import run_training
 from lipomix.sources.tables import local_table
 from tests.odd_tables import BIG, ODD_TABLES, candidate, formulation
@@ -144,10 +143,11 @@ def test_a_described_candidate_has_the_features_of_the_same_experiment(spark, od
     assert rows(described.select(layout.columns)) == rows(experiment.select(layout.columns))
 
 
-def test_novelty_against_a_single_experiment_is_the_plain_distance(spark):
-    schema = "id bigint, vector array<double>"
-    proposed = local_table(spark, [(1, [0.0]), (2, [10.0])], schema)
-    found = by(nearest_experiments(proposed, local_table(spark, [(7, [1.0])], schema)), "id")
+def test_novelty_against_a_single_experiment_is_the_plain_distance(spark, tmp_path):
+    pool = [candidate(i, 1, [("DPPC", 1.0)], None, ratio=r) for i, r in [(1, 0.0), (2, 10.0)]]
+    measured = [formulation(7, [("DPPC", 1.0)], api_qty=1.0)]
+    data_dir = write_tables(tmp_path, candidate_pool=pool, formulations=measured)
+    found = by(search.approx_candidate_novelty(spark, data_dir), "candidate_id")
     assert [tuple(found[i].values()) for i in (1, 2)] == [(1, 7, 1), (2, 7, 9)]
 
 
