@@ -21,7 +21,7 @@ NULL_FEATURE = -1e15
 
 # Tree fitting runs many short stages, so each task should have enough rows to be worth starting,
 # and few enough to keep their binned features in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 75_000, 500_000
 
 
 def feature_vector(layout: FeatureLayout) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from lipomix.operators import distances
 from lipomix.operators.joins import join_on, lookup
 from lipomix.operators.ranking import first_per_key, top_per_group
-from lipomix.operators.sizing import shuffle_partitions
+from lipomix.operators.sizing import task_count
 from lipomix.sources.scratch import materialize
 
 _VECTOR = "struct<dense: array<double>, sparse: array<struct<axis: bigint, value: double>>>"
@@ -236,9 +236,8 @@ class PointIndex:
             "* EXCEPT (n_tiles)", "explode(sequence(0L, n_tiles - 1)) AS tile"
         )
 
-        # A fixed partition count: the work is in the arithmetic, which byte sizes do not show.
         left, right = (
-            side.repartition(shuffle_partitions(rows), "cell", "tile").groupBy("cell", "tile")
+            side.repartition(task_count(rows, anchors), "cell", "tile").groupBy("cell", "tile")
             for side in (tiled_rows, tiled_anchors)
         )
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()

@@ -7,7 +7,7 @@ carries the running values from one block into the next.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -114,10 +114,10 @@ def _with_blocks(df: DataFrame, key: Sequence[str]) -> DataFrame:
     text = f"[{','.join(row.cut for row in sample)}]"
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType)))
 
-    # Binary search for the number of cuts at or below the key, one bit per projection.
-    blocks = keyed.withColumn("_block", F.lit(0))
-    for bit in reversed(range(len(sample).bit_length())):
-        further = F.expr(f"_block + {2**bit}")
-        passed = F.try_element_at(cuts, further) <= F.col("_key")
-        blocks = blocks.withColumn("_block", F.when(passed, further).otherwise(F.col("_block")))
-    return blocks.drop("_key")
+    # Binary search for the number of cuts at or below the key.
+    def advance(block: Column, step: Column) -> Column:
+        passed = F.try_element_at(cuts, block + step) <= F.col("_key")
+        return F.when(passed, block + step).otherwise(block)
+
+    steps = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))])
+    return keyed.withColumn("_block", F.aggregate(steps, F.lit(0), advance)).drop("_key")

@@ -26,5 +26,18 @@ def across_cores(df: DataFrame, key: str) -> DataFrame:
 
     A large table is read by enough tasks as it is, and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if estimated_bytes(df) < cores * _BYTES_PER_CORE else df
+    return df.repartition(_cores(df), key) if _is_small(df) else df
+
+
+def task_count(*inputs: DataFrame) -> int:
+    """Partitions for a shuffle ahead of costly work, which Spark would merge by its few bytes."""
+    cores = _cores(inputs[0])
+    return cores if all(map(_is_small, inputs)) else max(cores, shuffle_partitions(inputs[0]))
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) < _cores(df) * _BYTES_PER_CORE

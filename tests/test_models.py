@@ -153,14 +153,14 @@ def test_drawn_settings_differ_and_stay_within_their_ranges():
 
 
 def test_an_abridged_trial_removes_as_much_of_the_residual():
-    full = BoostingSettings(n_estimators=200, learning_rate=0.01)
-    assert (1 - abridged(full, 4).learning_rate) ** 4 == pytest.approx(0.99**200)
-    assert abridged(full, 500) == full
+    full = BoostingSettings(n_estimators=200, max_depth=3, learning_rate=0.01)
+    assert (1 - abridged(full, 12).learning_rate) ** 4 == pytest.approx(0.99**200)
+    assert abridged(full, 600) == full
 
 
 def test_tuning_stops_poor_trials_and_names_the_best_finalist(trained):
     _, matrix = trained
-    plan = TuningPlan(n_trials=6, n_estimators=(4, 6), max_depth=(1, 4), screenings=[(2, 2)])
+    plan = TuningPlan(n_trials=6, n_estimators=(4, 6), max_depth=(1, 4), screenings=[(4, 2)])
     unlabelled_test = matrix.withColumn("ee_mean", F.expr("IF(split = 'train', ee_mean, NULL)"))
     report = rows(Tuner(unlabelled_test, plan).report())
     train, _ = sides(rows(matrix.drop("features")))

@@ -99,6 +99,12 @@ def test_numbering_a_whole_table_uses_many_tasks(spark, skewed, records):
     assert places == {record[0]: place for place, record in enumerate(in_order, start=1)}
 
 
+def test_numbering_with_as_many_partitions_as_a_cluster_has(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        numbered = ordering.number_rows(spark.range(1, 100_000, numPartitions=2), ["id"], "place")
+        assert numbered.where("place <> id").isEmpty()
+
+
 def test_moving_average_skips_nulls_and_crosses_pages(spark, monkeypatch):
     monkeypatch.setattr(ordering, "PAGE_ROWS", 3)
     values = [1.0, None, 3.0, 4.0, None, None, None, 8.0]

@@ -251,7 +251,7 @@ def test_the_optimiser_improves_and_reports_true_objectives(
 
 def test_a_training_run_saves_reports_and_logs(spark, sample_tables, space, stock, target, workspace):
     space.save(workspace.lipid_space_folder)
-    plan = TuningPlan(n_trials=3, n_estimators=(6, 8), max_depth=(3, 4), screenings=[(2, 1)])
+    plan = TuningPlan(n_trials=3, n_estimators=(6, 8), max_depth=(3, 4), screenings=[(8, 1)])
     run = run_training(
         sample_tables, workspace, target, "Test run", config=SearchConfig(n_trials=60), tuning=plan
     )
