@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lipomix.features.dataset import LabTables
 from lipomix.features.mixture import distinct_lipids
 from lipomix.functions.text import clean_name
-from lipomix.operators.joins import lookup
+from lipomix.operators.joins import lookup, without_keys
 from lipomix.schemas import DESCRIPTORS
 
 
@@ -34,7 +34,9 @@ def incomplete_apis(catalogue: DataFrame) -> DataFrame:
         lookup(incomplete, complete.distinct(), "api", spread_by="row_id")
         .where("mapped IS NULL")
         .selectExpr(
-            "* EXCEPT (lacking, mapped)", "size(lacking) AS n_missing", "lacking AS missing_descriptors"
+            "* EXCEPT (lacking, mapped)",
+            "size(lacking) AS n_missing",
+            "lacking AS missing_descriptors",
         )
     )
 
@@ -46,14 +48,15 @@ def with_experiment_counts(entries: DataFrame, formulations: DataFrame) -> DataF
 
 
 def _gaps(kind: str, mentions: DataFrame, name: str, catalogued: DataFrame) -> DataFrame:
-    known = catalogued.toDF("known").distinct()
+    known = catalogued.toDF("raw_name").distinct()
     used = (
         mentions.where(F.col(name).isNotNull())
         .groupBy(F.col(name).alias("raw_name"))
         .agg(F.count("*").alias("n_formulations"), F.count("ee_mean").alias("n_labelled"))
     )
-    missed = used.join(known, F.expr("raw_name = known"), "left_anti").select(
+    missed = without_keys(used, known, "raw_name").select(
         F.lit(kind).alias("kind"), "*", clean_name("raw_name").alias("cleaned_name")
     )
-    repairs = known.selectExpr("known AS cleaned_name", "true AS repairable")
-    return lookup(missed, repairs, "cleaned_name", spread_by="raw_name").fillna(False, ["repairable"])
+    repairs = known.selectExpr("raw_name AS cleaned_name", "true AS repairable")
+    checked = lookup(missed, repairs, "cleaned_name", spread_by="raw_name")
+    return checked.fillna(False, ["repairable"])

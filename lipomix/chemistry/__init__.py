@@ -1 +1 @@
-"""Molecular descriptors computed from structures, as windows and aggregates over atoms and bonds."""
+"""Molecular descriptors from structures, as windows and aggregates over atoms and bonds."""

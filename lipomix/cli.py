@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -14,7 +15,9 @@ from lipomix.catalogue import apis, space
 from lipomix.catalogue.enrichment import descriptors_by_structure
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
 from lipomix.chemistry.descriptors import describe_structures
+from lipomix.features.apis import profile_of, training_medians
 from lipomix.features.dataset import export_dataset
+from lipomix.features.lipids import profiles_of
 from lipomix.lab import runs, sheets, summaries
 from lipomix.models.baselines import train_forest
 from lipomix.models.boosting import BoostingSettings
@@ -182,6 +185,15 @@ def add_sheet_apis(ws: Workspace, args: Arguments) -> None:
     apis.add_sheet_apis(ws.api_catalogue, _sheet(ws, args))
 
 
+@command(TARGET, option("--lipids", "names of lipids", nargs="*", default=[]))
+def profile(ws: Workspace, args: Arguments) -> None:
+    """Show an api, and lipids, as the models see them."""
+    tables = ws.lab_tables()
+    medians = training_medians(tables.experiments, tables.api_catalogue)
+    found = [profile_of(args.api, tables.api_catalogue, medians)]
+    print(json.dumps(found + profiles_of(args.lipids, tables.lipid_catalogue), indent=2))
+
+
 @command()
 def lipid_space(ws: Workspace, _: Arguments) -> None:
     """Map the lipid catalogue into its chemical space and save that."""
@@ -238,6 +250,7 @@ def train(ws: Workspace, args: Arguments) -> None:
     option("--beta", "weight of uncertainty, instead of the mode's", type=float),
     option("--gamma", "weight of novelty, instead of the mode's", type=float),
     option("--n-suggestions", "experiments to propose", type=int),
+    option("--among-best", "pick only from this many best-scored candidates", type=int),
     option("--start-from-best", "make the best score the first pick", action="store_true"),
     *SEARCH,
 )
@@ -290,6 +303,14 @@ def follow(ws: Workspace, args: Arguments) -> None:
     STREAMS[args.stream](ws, feed).awaitTermination()
 
 
+@command(option("table", "name of a stored table, such as run_log"))
+def compact(ws: Workspace, args: Arguments) -> None:
+    """Rewrite a table as one version and list the folders that it no longer needs."""
+    table = ws.table(args.table)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
 @command(
     option("name", "one of: %(choices)s", choices=ANALYSES, metavar="name"),
     option("data_dir", "folder of Parquet tables"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lipomix.features import apis, lipids, mixture
 from lipomix.functions.recipes import fraction_column
+from lipomix.operators.sizing import across_cores
 from lipomix.session import together
 from lipomix.sources.stored import publish_reports
 from lipomix.sources.tables import load_tables
@@ -107,7 +108,8 @@ def training_dataset(tables: LabTables, layout: FeatureLayout, *carried: str) ->
 
     ``carried`` names further columns of the experiments to keep, such as their split.
     """
-    rows = _featurize(tables.experiments, "id", tables.api_catalogue, tables, layout)
+    experiments = across_cores(tables.experiments, "id")
+    rows = _featurize(experiments, "id", tables.api_catalogue, tables, layout)
     return rows.selectExpr("id", "api_row_id", "api", LABEL, *carried, *layout.columns)
 
 

@@ -1,29 +1,27 @@
 """Features of a mixture's lipids, taken from the lipid catalogue."""
 
-from collections.abc import Sequence
-from itertools import chain, combinations
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.operators.joins import lookup
 from lipomix.operators.ranking import first_per_key
+from lipomix.operators.sizing import across_cores
 from lipomix.schemas import QUANTITY_COLUMNS, SLOTS
 
 # Keeps the api-to-lipid logP ratio finite for a lipid whose logP is 0.
 LOGP_RATIO_OFFSET = 1e-6
 
-_POSITIVE_TOTAL = " + ".join(f"greatest({qty}, 0D)" for qty in QUANTITY_COLUMNS)
-
 
 def _weighted_sum(prop: str) -> str:
     """Quantities weigh against the positive total; unknown values add nothing."""
-    return " + ".join(
-        f"coalesce(lipid_{slot}_qty / positive_qty * slot_{slot}_{prop}, 0D)" for slot in SLOTS
-    )
+    total = " + ".join(f"nvl(lipid_{slot}_qty * slot_{slot}_{prop}, 0D)" for slot in SLOTS)
+    return f"try_divide({total}, positive_qty)"
 
 
-# SQL over the columns that ``with_slot_entries`` adds; interactions also need the api's columns.
+# SQL over each slot's catalogue row; the interactions also need the api's columns.
 WEIGHTED_FEATURES = {
     "lipid_max_logp": "greatest(slot_1_logp, slot_2_logp, slot_3_logp)",
     "lipid_min_logp": "least(slot_1_logp, slot_2_logp, slot_3_logp)",
@@ -51,34 +49,27 @@ def slot_features(properties: Sequence[str]) -> dict[str, str]:
     features = {}
     for slot in SLOTS:
         if slot > 1:
-            features[f"lipid_{slot}_missing"] = f"int(slot_{slot}_row_id IS NULL)"
+            missing = f"IF(positive_qty > 0, int(slot_{slot}_row_id IS NULL), NULL)"
+            features[f"lipid_{slot}_missing"] = missing
         features |= {f"lipid_{slot}_{name}": f"slot_{slot}_{name}" for name in properties}
     return features
 
 
-def with_slot_entries(mixtures: DataFrame, catalogue: DataFrame, row_id: str) -> DataFrame:
-    """Add the first catalogue row of each slot's lipid, as columns like ``slot_1_logp``."""
-    values = {"row_id": "row_id"} | {name: f"double({name})" for name in property_names(catalogue)}
-    entries = first_per_key(catalogue, "lipid_name", "row_id")
-    for slot in SLOTS:
-        prefixed = [f"{value} AS slot_{slot}_{name}" for name, value in values.items()]
-        table = entries.selectExpr(f"lipid_name AS lipid_{slot}", *prefixed)
-        mixtures = lookup(mixtures, table, f"lipid_{slot}", spread_by=row_id)
-    return mixtures
-
-
 def with_lipid_features(
-    mixtures: DataFrame, catalogue: DataFrame, row_id: str, features: dict[str, str]
+    mixtures: DataFrame, catalogue: DataFrame, row_id: str, features: Mapping[str, str]
 ) -> DataFrame:
     """Add the given slot, weighted or interaction ``features``.
 
     A mixture without any positive quantity says nothing about its lipids, so all are null there.
     """
-    entries = with_slot_entries(mixtures, catalogue, row_id)
-    return entries.selectExpr("*", f"nullif({_POSITIVE_TOTAL}, 0D) AS positive_qty").selectExpr(
-        *mixtures.columns,
-        *[f"IF(positive_qty > 0, {value}, NULL) AS {name}" for name, value in features.items()],
+    positive = " + ".join(f"greatest({qty}, 0D)" for qty in QUANTITY_COLUMNS)
+    named = mixtures.selectExpr(
+        "*",
+        f"{positive} AS positive_qty",
+        *[f"IF({positive} > 0, lipid_{slot}, NULL) AS slot_{slot}" for slot in SLOTS],
     )
+    values = [f"{value} AS {name}" for name, value in features.items()]
+    return _with_slot_entries(named, catalogue, row_id).selectExpr(*mixtures.columns, *values)
 
 
 def weighted_profiles(mixtures: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -87,47 +78,61 @@ def weighted_profiles(mixtures: DataFrame, catalogue: DataFrame) -> DataFrame:
     Members are the named slots with a positive quantity. A property is null unless all of them
     have it. Working with differences between members gives equal values a spread of exactly 0.
     """
-    quantities = {
-        slot: f"IF(lipid_{slot} IS NULL, 0D, greatest(lipid_{slot}_qty, 0D))" for slot in SLOTS
-    }
-    total = " + ".join(quantities.values())
-    weighted = mixtures.where(f"{total} > 0").selectExpr(
-        "*", *[f"{qty} / ({total}) AS w_{slot}" for slot, qty in quantities.items()]
+    amounts = {s: f"IF(lipid_{s} IS NULL, 0D, greatest(lipid_{s}_qty, 0D))" for s in SLOTS}
+    total = " + ".join(amounts.values())
+    weighted = across_cores(mixtures.where(f"{total} > 0"), "id").selectExpr(
+        "*", *[f"{amount} / ({total}) AS w_{slot}" for slot, amount in amounts.items()]
     )
-
     # A slot that is no member has no weight and borrows a member's name, to stay out of the way.
     member = f"CASE {' '.join(f'WHEN w_{slot} > 0 THEN lipid_{slot}' for slot in SLOTS)} END"
     named = weighted.selectExpr(
-        "id",
-        *[f"w_{slot}" for slot in SLOTS],
-        *[f"IF(w_{slot} > 0, lipid_{slot}, {member}) AS lipid_{slot}" for slot in SLOTS],
+        "*", *[f"IF(w_{slot} > 0, lipid_{slot}, {member}) AS slot_{slot}" for slot in SLOTS]
     )
 
-    def mean_and_spread(name: str) -> list[str]:
-        gaps = {(a, b): f"(slot_{b}_{name} - slot_{a}_{name})" for a, b in combinations(SLOTS, 2)}
-        shift = " + ".join(f"w_{slot} * {gaps[1, slot]}" for slot in SLOTS[1:])
-        variance = " + ".join(f"w_{a} * w_{b} * {gap} * {gap}" for (a, b), gap in gaps.items())
-        return [
-            f"slot_1_{name} + {shift} AS lipid_{name}",
-            f"sqrt({variance}) AS lipid_{name}_std",
-        ]
-
-    profile = chain.from_iterable(map(mean_and_spread, property_names(catalogue)))
-    return with_slot_entries(named, catalogue, "id").selectExpr("id", *profile)
-
-
-def lipid_profiles(names: Sequence[str], catalogue: DataFrame) -> list[dict]:
-    """The properties and missing flags of the named lipids; fails for an uncatalogued name."""
     properties = property_names(catalogue)
-    wanted = catalogue.where(F.col("lipid_name").isin(*names))
-    entries = first_per_key(wanted, "lipid_name", "row_id")
-    rows = entries.selectExpr(
+    values = ", ".join(
+        f"struct({', '.join(f'slot_{slot}_{name} AS s{slot}' for slot in SLOTS)})"
+        for name in properties
+    )
+    mean = " + ".join(["v.s1", *[f"w_{slot} * (v.s{slot} - v.s1)" for slot in SLOTS[1:]]])
+    variance = " + ".join(
+        f"w_{a} * w_{b} * (v.s{a} - v.s{b}) * (v.s{a} - v.s{b})" for a, b in combinations(SLOTS, 2)
+    )
+    profile = f"transform(array({values}), v -> struct({mean} AS mean, sqrt({variance}) AS sd))"
+    columns = [
+        f"profile[{i}].{statistic} AS lipid_{name}{suffix}"
+        for i, name in enumerate(properties)
+        for statistic, suffix in (("mean", ""), ("sd", "_std"))
+    ]
+    entries = _with_slot_entries(named, catalogue, "id")
+    return entries.selectExpr("id", f"{profile} AS profile").selectExpr("id", *columns)
+
+
+def profiles(catalogue: DataFrame) -> DataFrame:
+    """The properties and missing flags of every lipid, from the first of its catalogue rows."""
+    properties = property_names(catalogue)
+    return first_per_key(catalogue, "lipid_name", "row_id").selectExpr(
         "lipid_name",
         *[f"{name} AS lipid_{name}" for name in properties],
         *[f"int({name} IS NULL) AS lipid_{name}_missing" for name in properties],
-    ).collect()
-    found = {row.lipid_name: row.asDict() for row in rows}
-    unknown = [name for name in names if name not in found]
-    if unknown:
+    )
+
+
+def profiles_of(names: Sequence[str], catalogue: DataFrame) -> list[dict]:
+    """The profiles of the named lipids, in that order; fails for a name that is not catalogued."""
+    wanted = profiles(catalogue.where(F.col("lipid_name").isin(*names)))
+    found = {row.lipid_name: row.asDict() for row in wanted.collect()}
+    if unknown := [name for name in names if name not in found]:
         raise ValueError(f"Unknown lipids {unknown}: they are not in the lipid catalogue")
     return [found[name] for name in names]
+
+
+def _with_slot_entries(named: DataFrame, catalogue: DataFrame, row_id: str) -> DataFrame:
+    """For the names in ``slot_1`` to ``slot_3``, add their first catalogue rows' columns."""
+    values = {"row_id": "row_id"} | {name: f"double({name})" for name in property_names(catalogue)}
+    entries = first_per_key(catalogue, "lipid_name", "row_id")
+    for slot in SLOTS:
+        prefixed = [f"{value} AS slot_{slot}_{name}" for name, value in values.items()]
+        table = entries.selectExpr(f"lipid_name AS slot_{slot}", *prefixed)
+        named = lookup(named, table, f"slot_{slot}", spread_by=row_id)
+    return named

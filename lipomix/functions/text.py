@@ -1,7 +1,5 @@
 """Turn hand-typed cells into names, numbers and times. White space means Unicode white space."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +29,8 @@ def clean_name(name: ColumnOrName) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null where it is infinite or NaN."""
-    return F.when(F.abs(value) < math.inf, value)
+    """``value``, or null where it is NaN or infinite; infinity times 0 is NaN."""
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -40,7 +38,7 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A bare cast would also accept '5d', 'nan' and hexadecimal floats, which are typing errors here.
     """
-    return finite(F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).cast("double"))
+    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
 
 
 def parse_decimal_comma(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from datetime import date
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,11 @@ class MasterStore:
         self.manifest = StoredTable(spark, f"{self.root}/manifest")
 
     def table(self, area: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{area}/{name}")
+        # Names come from the manifest; quoting keeps a mistyped one inside the store.
+        return StoredTable(self.spark, f"{self.root}/{area}/{quote(name, safe='')}")
 
     def stored_names(self, area: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.root}/{area}")
+        names = map(unquote, files.list_names(self.spark, f"{self.root}/{area}"))
         return [name for name in names if self.table(area, name).exists()]
 
     def create_master(self, day: date) -> str:
@@ -111,9 +113,10 @@ class MasterStore:
 
     def inventory(self) -> DataFrame:
         """Size and content of every stored master, archive copy and the work table."""
-        stored = [(area, name) for area in ("master", "archive") for name in self.stored_names(area)]
+        areas = ("master", "archive", "work")
+        stored = [(area, name) for area in areas for name in self.stored_names(area)]
         summaries = []
-        for area, name in [*stored, ("work", WORK_NAME)]:
+        for area, name in stored:
             rows = self.table(area, name).read()
             summaries.append(
                 rows.agg(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.features.mixture import N_LIPIDS, SLOT_FRACTIONS, labelled
@@ -24,12 +24,12 @@ _BLANK_ROW = "lipid_1 IS NULL AND api IS NULL AND ee_mean IS NULL"
 def with_numeric_quantities(formulations: DataFrame) -> DataFrame:
     """Make the four quantity columns finite doubles, however they were stored; the rest is null."""
     types = dict(formulations.dtypes)
-    return formulations.withColumns(
-        {
-            name: parse_number(name) if types[name] == "string" else finite(F.col(name).cast("double"))
-            for name in (*QUANTITY_COLUMNS, "api_qty")
-        }
-    )
+
+    def as_number(name: str) -> Column:
+        return parse_number(name) if types[name] == "string" else finite(F.col(name).cast("double"))
+
+    quantities = (*QUANTITY_COLUMNS, "api_qty")
+    return formulations.withColumns({name: as_number(name) for name in quantities})
 
 
 def efficiency_histogram(formulations: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -44,7 +44,7 @@ def measurement_summary(formulations: DataFrame) -> DataFrame:
         "blank", measures, "measure", "value"
     )
     summary = describe(values, "measure", "value", "count_if(blank) AS n_blank_rows")
-    listed = local_table(formulations.sparkSession, [(name,) for name in measures], "measure string")
+    listed = local_table(formulations.sparkSession, list(zip(measures)), "measure string")
     counts = ["n_rows", "n_blank_rows", "n_values"]
     return join_on(listed, summary, ["measure"], "left").fillna(0, counts)
 
@@ -83,7 +83,8 @@ def examples_by_lipid_count(formulations: DataFrame) -> DataFrame:
     examples = counted.where(F.col("id").isin([first_id for _, _, first_id in listed])).selectExpr(
         "id", *LIPID_COLUMNS, *[f"{value} AS {name}" for name, value in SLOT_FRACTIONS.items()]
     )
-    counts = local_table(formulations.sparkSession, listed, "n_lipids int, n_rows bigint, id bigint")
+    schema = "n_lipids int, n_rows bigint, id bigint"
+    counts = local_table(formulations.sparkSession, listed, schema)
     return join_on(counts, examples, ["id"], "left")
 
 

@@ -1,8 +1,9 @@
-"""Principal component analysis of standardised columns, from one pass over the rows."""
+"""Correlations and principal components of numeric columns, from one pass over the rows."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -39,29 +40,11 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "PrincipalComponents":
-        """Fit on the rows without nulls. Only the covariance matrix is collected."""
-        complete = df.selectExpr(*[f"double({name}) AS {name}" for name in columns]).dropna()
-        covariances = ", ".join(f"covar_pop(col, {name})" for name in columns)
-        stats = sorted(
-            complete.select("*", F.posexplode(F.array(*columns)))
-            .groupBy("pos")
-            .agg(
-                F.count("*").alias("n_rows"),
-                centre("col").alias("mean"),
-                spread("col").alias("spread"),
-                F.expr("min(col) < max(col) AS varies"),
-                F.expr(f"array({covariances}) AS covariances"),
-            )
-            .collect()
-        )
-        n_rows = stats[0].n_rows if stats else 0
-        scaling = Standardizer([row.mean for row in stats], [row.spread for row in stats])
+        """Fit on the rows without nulls; fewer than two give no components."""
+        n_rows, scaling, matrix = _correlation_matrix(df, columns)
         if n_rows < 2:
             return cls(list(columns), n_rows, scaling, [], [])
-
-        factors = np.array([row.varies / row.spread for row in stats])
-        correlations = np.array([row.covariances for row in stats]) * np.outer(factors, factors)
-        eigenvalues, eigenvectors = np.linalg.eigh(correlations)
+        eigenvalues, eigenvectors = np.linalg.eigh(matrix)
         variances = eigenvalues[::-1] * n_rows / (n_rows - 1)
         variances[variances < NOISE] = 0.0
         components = [_oriented(vector).tolist() for vector in eigenvectors.T[::-1]]
@@ -114,28 +97,42 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null if either column is constant there. Names within a pair are in code point order.
     """
     names = sorted(columns)
-    complete = df.select(*names).dropna()
-    # One row of nulls, which no aggregate counts, keeps every pair listed when no row is complete.
-    padded = complete.unionByName(local_table(df.sparkSession, [(None,) * len(names)], complete.schema))
-    partners = ", ".join(
-        f"""struct(
-            '{name}' AS descriptor_b,
-            count(x) AS n_rows,
-            IF(
-                min(x) < max(x) AND min({name}) < max({name}),
-                greatest(-1D, least(1D, covar_pop(x, {name}) / stddev_pop(x) / stddev_pop({name}))),
-                NULL
-            ) AS correlation
-        )"""
-        for name in names
-    )
-    return (
-        padded.unpivot(names, names, "descriptor_a", "x")
-        .groupBy("descriptor_a")
-        .agg(F.expr(f"array({partners}) AS partners"))
-        .selectExpr("descriptor_a", "inline(partners)")
-        .where("descriptor_a < descriptor_b")
+    n_rows, _, matrix = _correlation_matrix(df, names)
+    rows = [
+        (a, b, n_rows, matrix[i, j].clip(-1, 1) if matrix[i, i] and matrix[j, j] else None)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+    ]
+    schema = "descriptor_a string, descriptor_b string, n_rows bigint, correlation double"
+    return local_table(df.sparkSession, rows, schema)
+
+
+def _correlation_matrix(
+    df: DataFrame, columns: Sequence[str]
+) -> tuple[int, Standardizer, np.ndarray]:
+    """Count, scaling and correlations of the complete rows; a constant column's are all 0.
+
+    Only one row per column is collected.
+    """
+    complete = df.selectExpr(*[f"double({name}) AS {name}" for name in columns]).dropna()
+    covariances = ", ".join(f"covar_pop(col, {name})" for name in columns)
+    stats = sorted(
+        complete.select("*", F.posexplode(F.array(*columns)))
+        .groupBy("pos")
+        .agg(
+            F.count("*").alias("n_rows"),
+            centre("col").alias("mean"),
+            spread("col").alias("spread"),
+            F.expr("min(col) < max(col) AS varies"),
+            F.expr(f"array({covariances}) AS covariances"),
+        )
+        .collect()
     )
+    scaling = Standardizer([row.mean for row in stats], [row.spread for row in stats])
+    if not stats:
+        return 0, scaling, np.zeros((len(columns), len(columns)))
+    factors = np.array([row.varies / row.spread for row in stats])
+    matrix = np.array([row.covariances for row in stats]) * np.outer(factors, factors)
+    return stats[0].n_rows, scaling, matrix
 
 
 def _oriented(vector: np.ndarray) -> np.ndarray:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from lipomix.operators.sizing import fits_broadcast, shuffle_partitions
 from lipomix.sources.scratch import materialize
 
+# Hot keys are cut into pieces this many times smaller than an average shuffle partition, so that a
+# partition that happens to receive several pieces is still no straggler.
+PIECES_PER_PARTITION = 8
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool = False
@@ -20,19 +24,29 @@ def join_on(
     return joined.drop(*others.values())
 
 
+def without_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among the distinct keys of ``known``.
+
+    Spark may move an anti join ahead of the aggregation that removed a hot key's copies from
+    ``rows``. It leaves an outer join where it is.
+    """
+    marked = join_on(rows, known.selectExpr(key, "true AS _known"), [key], "left")
+    return marked.where("_known IS NULL").drop("_known")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, match_nulls: bool = False
 ) -> DataFrame:
     """Left-join ``table`` to ``rows``; a key that the table lists twice gives two rows.
 
-    A small table is broadcast. Otherwise each key that outweighs an average shuffle partition is
-    cut into a grid: its rows are salted by ``spread_by`` (an id), its table entries by their
-    content, and each side is copied across the other's salts. No task then sees a whole hot key.
+    A small table is broadcast. Otherwise each hot key is cut into a grid: its rows are salted by
+    ``spread_by`` (an id), its table entries by their content, and each side is copied across the
+    other's salts. No task then sees a whole hot key.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), [key], "left", match_nulls=match_nulls)
 
-    # Fewer keys than partitions can be above the average, which bounds this broadcast.
+    # A side has fewer hot keys than it has pieces, which bounds this broadcast.
     hot = materialize(
         _hot_keys(rows, key, "_row_ways")
         .unionByName(_hot_keys(table, key, "_table_ways"), allowMissingColumns=True)
@@ -64,7 +78,8 @@ def lookup(
 
 
 def _hot_keys(df: DataFrame, key: str, ways: str) -> DataFrame:
-    """Keys with more rows than an average shuffle partition, and how many such they fill."""
+    """The keys with more rows than one piece holds, and how many pieces each of them fills."""
     counts = df.groupBy(key).count()
-    average = counts.agg(F.ceil(F.sum("count") / shuffle_partitions(df))).scalar()
-    return counts.select(key, F.ceil(F.col("count") / average).alias(ways)).where(f"{ways} > 1")
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(df)
+    piece = counts.agg(F.ceil(F.sum("count") / n_pieces)).scalar()
+    return counts.select(key, F.ceil(F.col("count") / piece).alias(ways)).where(f"{ways} > 1")

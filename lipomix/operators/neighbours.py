@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lipomix.operators import distances
 from lipomix.operators.joins import join_on, lookup
@@ -73,7 +73,8 @@ def nearest_points(
             batch_points = distances.without_copies(pa.table(batch))
             yield from distances.find_hits(few.value, batch_points, 1).to_batches()
 
-    schema = StructType([queries.schema["id"]]).add("distance", "double").add(points.schema["label"])
+    distance = StructField("distance", DoubleType())
+    schema = StructType([queries.schema["id"], distance, points.schema["label"]])
     hits = points.select("label", "vector").mapInArrow(per_batch, schema)
     best = first_per_key(hits, "id", "distance", "label")
     return join_on(queries.select("id"), best, ["id"], "left")
@@ -189,12 +190,14 @@ class PointIndex:
             too_large = cells.where("NOT is_leaf").selectExpr("label AS cell", "size")
             if too_large.isEmpty():
                 return reduce(DataFrame.unionByName, placements)
-            crowded = lookup(placements[-1], too_large, "cell", spread_by="vector").where("size > 0")
+            sized = lookup(placements[-1], too_large, "cell", spread_by="vector")
+            crowded = sized.where("size IS NOT NULL")
 
     def _sample_pivots(self, crowded: DataFrame) -> DataFrame:
         """Pivots for every crowded cell; a pivot's ``label`` is the name of its new cell."""
         sizes = self._sizes
-        wanted = f"least(greatest(size / {sizes.typical_points}, {sizes.min_pivots}), {sizes.max_pivots})"
+        ideal = f"size / {sizes.typical_points}"
+        wanted = f"least(greatest({ideal}, {sizes.min_pivots}), {sizes.max_pivots})"
         number = F.row_number().over(Window.partitionBy("cell").orderBy("vector"))
         return crowded.where(f"pmod(xxhash64(cell, vector), size) < {wanted}").select(
             "cell", F.concat_ws("/", "cell", number).alias("label"), "vector"

@@ -111,13 +111,21 @@ def _with_blocks(df: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(F.to_json(F.min_by("_key", "ticket")).alias("cut"))
         .collect()
     )
-    text = f"[{','.join(row.cut for row in sample)}]"
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType)))
+    text, key_type = f"[{','.join(row.cut for row in sample)}]", keyed.schema["_key"].dataType
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(key_type)))
 
-    # Binary search for the number of cuts at or below the key.
+    # Binary search for the number of cuts at or below the key. Comparing field by field is several
+    # times faster than comparing structs.
     def advance(block: Column, step: Column) -> Column:
-        passed = F.try_element_at(cuts, block + step) <= F.col("_key")
-        return F.when(passed, block + step).otherwise(block)
+        further, passed = block.bitwiseOR(step), F.lit(True)
+        for field in reversed(key_type.names):
+            cut, own = F.get(cuts[field], further - 1), F.col(f"_key.{field}")
+            passed = _if(cut.eqNullSafe(own), passed, F.coalesce(cut < own, cut.isNull()))
+        return _if((further <= len(sample)) & passed, further, block)
 
     steps = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))])
     return keyed.withColumn("_block", F.aggregate(steps, F.lit(0), advance)).drop("_key")
+
+
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    return F.call_function("if", condition, then, otherwise)

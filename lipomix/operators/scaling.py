@@ -29,7 +29,8 @@ def spread(value: str) -> Column:
 def sparse_moments(value: str) -> Column:
     """Aggregate: the ``moments`` of a coordinate over the rows that have it."""
     variance = f"IF(min({value}) < max({value}), var_pop({value}), 0D)"
-    return F.expr(f"struct(count({value}) AS n, avg({value}) AS mean, {variance} AS var) AS moments")
+    moments = f"count({value}) AS n, avg({value}) AS mean, {variance} AS var"
+    return F.expr(f"struct({moments}) AS moments")
 
 
 def sparse_spread(n_rows: str) -> Column:

@@ -15,6 +15,7 @@ from lipomix.features.mixture import labelled
 from lipomix.functions.smiles import text_descriptors
 from lipomix.operators.components import PrincipalComponents, correlations
 from lipomix.operators.scaling import Standardizer
+from lipomix.operators.sizing import across_cores
 from lipomix.schemas import CORE_DESCRIPTORS, DESCRIPTORS
 from lipomix.session import together
 from lipomix.sources.tables import load_table, load_tables, table_path
@@ -77,7 +78,8 @@ def catalogue_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smiles_count_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registry structure is well formed, and the counts that its text gives away."""
-    return text_descriptors(load_table(spark, data_dir, "compound_registry"), "entry_id")
+    registry = across_cores(load_table(spark, data_dir, "compound_registry"), "entry_id")
+    return text_descriptors(registry, "entry_id")
 
 
 def standardize_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:

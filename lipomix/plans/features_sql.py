@@ -1,5 +1,6 @@
 """The results of :mod:`lipomix.plans.features` in DuckDB SQL."""
 
+from lipomix.plans.catalogue_sql import IMPORT_LIPID_SHEET
 from lipomix.plans.sql_parts import FIRST_API_ROWS, LABELLED, each, priority
 from lipomix.schemas import CORE_DESCRIPTORS, DESCRIPTORS, LIPID_PROPERTIES
 
@@ -28,7 +29,9 @@ IMPUTED = f"""{each(f"coalesce(a.@, {_MEDIAN}) AS api_@", CORE_DESCRIPTORS)},
 
 
 def _guarded(**features: str) -> str:
-    return ", ".join(f"if({_POSITIVE} > 0, {sql}, NULL) AS {name}" for name, sql in features.items())
+    return ", ".join(
+        f"if({_POSITIVE} > 0, {value}, NULL) AS {name}" for name, value in features.items()
+    )
 
 
 def _weighted(prop: str) -> str:
@@ -99,6 +102,12 @@ SELECT id, row_id AS api_row_id, {IMPUTED} FROM {LABELLED} LEFT JOIN api_propert
 
 API_PROFILES = f"SELECT api, {IMPUTED} FROM {FIRST_API_ROWS} a"
 
+LIPID_PROFILES = f"""
+SELECT lipid_name, {each("@ AS lipid_@", LIPID_PROPERTIES)},
+    {each("(@ IS NULL)::INT AS lipid_@_missing", LIPID_PROPERTIES)}
+FROM ({IMPORT_LIPID_SHEET}) QUALIFY row_id = min(row_id) OVER (PARTITION BY lipid_name)
+"""
+
 LIPID_SLOT_PROPERTIES = f"SELECT id, {_SLOT_PROPERTIES} FROM {LABELLED} {SLOT_JOINS}"
 
 WEIGHTED_LIPID_FEATURES = f"SELECT id, {WEIGHTED} FROM {LABELLED} {SLOT_JOINS}"

@@ -79,7 +79,8 @@ FROM (VALUES
     ('work', 'formulations_work', true)
 ) AS stored(area, snapshot_name, filled)
 LEFT JOIN (
-    SELECT row_number() OVER () AS id, api, ee_mean, true AS filled FROM {SHEET_READINGS} WHERE valid
+    SELECT row_number() OVER () AS id, api, ee_mean, true AS filled
+    FROM {SHEET_READINGS} WHERE valid
 ) USING (filled)
 GROUP BY area, snapshot_name
 """

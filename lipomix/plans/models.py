@@ -11,6 +11,7 @@ from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
 from lipomix.models.matrix import double_literal, split_experiments, split_matrix
 from lipomix.models.tuning import Tuner
 from lipomix.operators.folds import assign_folds
+from lipomix.operators.splits import split_counts
 from lipomix.sources.tables import load_table
 from lipomix.workspace import Workspace
 
@@ -30,6 +31,11 @@ def split_within_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_experiments(_experiments(spark, data_dir).select("id", "api"), "within_api")
 
 
+def split_counts_by_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each api's experiments the default split trains and tests on, largest first."""
+    return split_counts(split_within_api(spark, data_dir), "api")
+
+
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds of balanced size that keep each api whole."""
     return assign_folds(_experiments(spark, data_dir).select("id", "api"), "id", "api")

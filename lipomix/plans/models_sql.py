@@ -18,6 +18,14 @@ _FOLDED = f"""(
     FROM sizes JOIN dealt USING (turn) JOIN {LABELLED} f ON f.api IS NOT DISTINCT FROM sizes.api
 )"""
 
+SPLIT_COUNTS_BY_API = f"""
+SELECT api, n - n_test AS n_train, n_test
+FROM (
+    SELECT api, count(*) AS n, if(api IS NOT NULL AND n >= 4, ceil(n * 0.3), 0)::BIGINT AS n_test
+    FROM {LABELLED} GROUP BY api
+)
+"""
+
 GROUP_KFOLD = f"SELECT id, api, fold, count(*) OVER (PARTITION BY fold) AS fold_rows FROM {_FOLDED}"
 
 GROUP_CV_BASELINE = f"""

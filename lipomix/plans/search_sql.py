@@ -60,7 +60,8 @@ def _max_min(candidates: str, pool: str, ratings: str, n_picks: int) -> str:
     return f"""(
         WITH coordinates AS MATERIALIZED (
             SELECT {pool} AS pool, candidate_id AS id,
-                [coalesce(value, 0) FOR value IN [len(lipids), api_ratio, {ratings}]] || {_WEIGHTS} AS x
+                [coalesce(value, 0) FOR value IN [len(lipids), api_ratio, {ratings}]]
+                    || {_WEIGHTS} AS x
             FROM (
                 SELECT *, (SELECT list_distinct(flatten(list({_NAMES}))) FROM candidate_pool)
                     AS vocabulary
@@ -212,7 +213,8 @@ LEFT JOIN (
     SELECT study_id, trial_id AS best_trial_id, trial_no AS best_trial_no,
         objective AS best_objective, api, api_ratio
     FROM search_trials WHERE objective IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY study_id ORDER BY objective DESC, trial_no, trial_id) = 1
+    WINDOW best_first AS (PARTITION BY study_id ORDER BY objective DESC, trial_no, trial_id)
+    QUALIFY row_number() OVER best_first = 1
 ) USING (study_id)
 """
 

@@ -49,7 +49,8 @@ FROM search_trials GROUP BY study_id
 """
 
 STREAM_CANDIDATE_LEADERBOARD = f"""
-SELECT api, row_number() OVER (PARTITION BY api ORDER BY mean_ee DESC, candidate_id)::INT AS rank_no,
+SELECT api,
+    row_number() OVER (PARTITION BY api ORDER BY mean_ee DESC, candidate_id)::INT AS rank_no,
     candidate_id, round_id, mean_ee AS predicted_ee
 FROM {PREDICTIONS} WHERE n_members > 0 QUALIFY rank_no <= 5
 """

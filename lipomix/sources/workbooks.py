@@ -1,0 +1,72 @@
+"""The cells of the first worksheet of one .xlsx file. This runs inside tasks, a file at a time."""
+
+import io
+import sys
+from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
+
+from pyspark import cloudpickle
+
+# Sent along with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_worksheet(content: bytes) -> tuple[dict[str, int], Iterator[dict[int, str]]]:
+    """The column number of each header in the first row, and the later rows' text by column.
+
+    A repeated header is numbered ('Qty', 'Qty.1') and a blank one named after its column
+    ('Unnamed: 8'), as in the sheets' other exports.
+    """
+    rows = _rows(ZipFile(io.BytesIO(content)))
+    first, seen, headers = next(rows, {}), Counter(), {}
+    for column in range(max(first, default=-1) + 1):
+        header = first.get(column, f"Unnamed: {column}")
+        headers[f"{header}.{seen[header]}" if seen[header] else header] = column
+        seen[header] += 1
+    return headers, rows
+
+
+def _rows(archive: ZipFile) -> Iterator[dict[int, str]]:
+    shared = []
+    if "xl/sharedStrings.xml" in archive.namelist():
+        shared = [_text(item) for item in fromstring(archive.read("xl/sharedStrings.xml"))]
+    for _, row in iterparse(archive.open(_first_worksheet(archive))):
+        if row.tag.endswith("}row"):
+            cells, column = {}, -1
+            for cell in row.iterfind("{*}c"):
+                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+                if value := _value(cell, shared):
+                    cells[column] = value
+            yield cells
+            row.clear()
+
+
+def _first_worksheet(archive: ZipFile) -> str:
+    sheet = fromstring(archive.read("xl/workbook.xml")).find("{*}sheets/{*}sheet")
+    link_id = next(value for name, value in sheet.items() if name.endswith("}id"))
+    links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    target = next(link.get("Target") for link in links if link.get("Id") == link_id)
+    return target[1:] if target.startswith("/") else f"xl/{target}"
+
+
+def _column_number(address: str) -> int:
+    letters = address.rstrip("0123456789")
+    return reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0) - 1
+
+
+def _value(cell: Element, shared: list[str]) -> str | None:
+    """A cell as text; errors such as #N/A count as empty."""
+    kind, value = cell.get("t"), cell.findtext("{*}v")
+    if kind == "inlineStr":
+        return "".join(map(_text, cell.iterfind("{*}is")))
+    if kind == "s" and value:
+        return shared[int(value)]
+    return None if kind == "e" else value
+
+
+def _text(item: Element) -> str:
+    """A string is stored whole, or in runs if parts of it are formatted."""
+    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))

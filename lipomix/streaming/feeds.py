@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lipomix.operators.joins import without_keys
 from lipomix.sources import files
 from lipomix.sources.scratch import scratch_folder
 from lipomix.sources.stored import StoredTable
@@ -73,8 +74,7 @@ def unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
     if not table.exists():
         return fresh
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    stored = table.read().select(key).where(F.col(key).between(low, high))
-    return fresh.join(stored, key, "left_anti")
+    return without_keys(fresh, table.read().where(F.col(key).between(low, high)), key)
 
 
 def fold_into(

@@ -10,7 +10,6 @@ from lipomix.operators.ranking import first_per_key, top_per_group
 from lipomix.schemas import CANDIDATE_POOL, RUN_RECORDS, SEARCH_TRIALS
 from lipomix.search.candidates import best_predicted, with_predicted_efficiency
 from lipomix.search.trials import VALID_TRIAL
-from lipomix.sources.scratch import materialize
 from lipomix.sources.stored import StoredTable
 from lipomix.streaming.feeds import Feed, fold_into
 
@@ -35,8 +34,11 @@ def follow_studies(feed: Feed, progress: StoredTable) -> StreamingQuery:
         return first_per_key(rows, "study_id", F.desc("n_trials"))
 
     def upsert(changed: DataFrame, tag: str) -> None:
-        # Spark saves its state only by computing the batch, also when the write is a repeat.
-        fold_into(progress, materialize(changed), newest, tag)
+        if progress.has(tag):
+            # Nothing is left to write, but Spark saves its own state only by computing the batch.
+            changed.write.format("noop").mode("append").save()
+        else:
+            fold_into(progress, changed, newest, tag)
 
     return feed.start(studies, upsert, "update")
 

@@ -30,7 +30,8 @@ class Workspace:
         return cls(spark, scratch_folder(spark, "workspace"))
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/tables/{name}")
+        in_store = {"formulations": self.store.work, "snapshot_meta": self.store.manifest}
+        return in_store.get(name) or StoredTable(self.spark, f"{self.root}/tables/{name}")
 
     def reports_folder(self, job: str) -> str:
         return f"{self.root}/reports/{job}"
@@ -44,6 +45,4 @@ class Workspace:
 
     def adopt(self, data_dir: str, name: str) -> StoredTable:
         """Start a stored table from the Parquet table of that name, which itself never changes."""
-        places = {"formulations": self.store.work, "snapshot_meta": self.store.manifest}
-        table = places.get(name) or self.table(name)
-        return table.adopt(table_path(data_dir, name), TABLES[name])
+        return self.table(name).adopt(table_path(data_dir, name), TABLES[name])

@@ -12,7 +12,7 @@ from tests.support import configured, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

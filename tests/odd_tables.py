@@ -53,7 +53,8 @@ def candidate(candidate_id, round_id, recipe, preds, api="Alpha", ratio=0.1, mea
 
 def trial(trial_id, study_id, trial_no, objective, names=None, **more):
     keys = {"trial_id": trial_id, "study_id": study_id, "trial_no": trial_no, "api": "Alpha"}
-    return keys | {"n_lipids": trial_id % 3 + 1, "objective": objective, "lipid_names": names} | more
+    drawn = {"n_lipids": trial_id % 3 + 1, "objective": objective, "lipid_names": names}
+    return keys | drawn | more
 
 
 def run(run_id, created_at, ee, api_name="Alpha", comment="ok", best=None, params=None):
@@ -77,12 +78,45 @@ def _registry(entries):
 
 
 _MEASUREMENTS = [
-    "92.4 ± 1.1", "70 +/- 5", "70-75", "87,5 ± 2", "10±2±3", "-5", "95%", "12.5.3 ± 1", "1 ± .",
-    " 61.5 ", "5 ± 1", "nan", "5d", "1e2", "1e999", "1e-2", "", "٣", "7\n", None,
+    "92.4 ± 1.1",
+    "70 +/- 5",
+    "70-75",
+    "87,5 ± 2",
+    "10±2±3",
+    "-5",
+    "95%",
+    "12.5.3 ± 1",
+    "1 ± .",
+    " 61.5 ",
+    "5 ± 1",
+    "nan",
+    "5d",
+    "1e2",
+    "1e999",
+    "1e-2",
+    "",
+    "٣",
+    "7\n",
+    None,
 ]
 _STRUCTURES = [
-    "C1CC1", "C1CC", "C(C", "C)C(", "[2H]O[H]", "[Zn+2].[Cl-].[O-]", "C%10CC%10", "C%1CC1", "[C@@@H]",
-    "N[C@@H](C)[C@H](Cl)Br", "c1cc[nH]c1", "[Ca++]", "[Hg][Co]C", "C?", "C\n", "[13CH2]Sc1ccc1", " ",
+    "C1CC1",
+    "C1CC",
+    "C(C",
+    "C)C(",
+    "[2H]O[H]",
+    "[Zn+2].[Cl-].[O-]",
+    "C%10CC%10",
+    "C%1CC1",
+    "[C@@@H]",
+    "N[C@@H](C)[C@H](Cl)Br",
+    "c1cc[nH]c1",
+    "[Ca++]",
+    "[Hg][Co]C",
+    "C?",
+    "C\n",
+    "[13CH2]Sc1ccc1",
+    " ",
 ]
 
 ODD_TABLES = {
@@ -139,7 +173,11 @@ ODD_TABLES = {
         {"row_id": 6},
     ],
     "api_requests": [
-        {"request_id": 1, "api_name": "Synonymous ", "synonyms": [None, "Hollow", "Second", "Alpha"]},
+        {
+            "request_id": 1,
+            "api_name": "Synonymous ",
+            "synonyms": [None, "Hollow", "Second", "Alpha"],
+        },
         {"request_id": 2, "api_name": "Synonymous", "synonyms": ["Alpha"]},
         {"request_id": 3, "api_name": "Alpha", "synonyms": ["Second"]},
         {"request_id": 4, "api_name": " Beta", "synonyms": []},

@@ -11,7 +11,7 @@ from lipomix.features.dataset import (
     training_dataset,
     with_features,
 )
-from lipomix.features.lipids import lipid_profiles
+from lipomix.features.lipids import profiles_of
 from lipomix.plans.features import approx_imputation_medians, join_api_properties
 from tests.odd_tables import BIG, api, formulation, lipid
 from tests.support import by, read_table, rows, table
@@ -59,13 +59,16 @@ def test_without_a_positive_quantity_nothing_is_said_about_the_lipids(dataset, l
 
 def test_missing_descriptors_are_flagged_and_filled_but_not_used_in_interactions(spark):
     experiments = [formulation(i, [("DPPC", 1.0)], api=name) for i, name in enumerate("AB")]
-    entries = [api(1, "A", molecular_weight=100.0, logp=2.0), api(2, "B", molecular_weight=None, logp=None)]
+    entries = [
+        api(1, "A", molecular_weight=100.0, logp=2.0),
+        api(2, "B", molecular_weight=None, logp=None),
+    ]
     tables = LabTables(
         table(spark, "formulations", experiments),
         table(spark, "api_properties", entries),
         table(spark, "lipid_properties", [lipid(1, "DPPC")]).withColumn("melting_point", F.lit(41)),
     )
-    known, filled = (row for _, row in sorted(by(training_dataset(tables, FeatureLayout.fit(tables)), "id").items()))
+    known, filled = rows(training_dataset(tables, FeatureLayout.fit(tables)).orderBy("id"))
     assert values(filled, "api_molecular_weight", "api_logp", "api_logp_missing") == (100, 2, 1)
     assert (known["api_logp_missing"], filled["api_lipid_1_logp_diff"]) == (0, None)
     assert known["lipid_1_melting_point"] == 41
@@ -100,10 +103,11 @@ def test_a_profile_is_complete_and_made_of_dataset_columns(tables, layout):
 
 
 def test_lipid_profiles_come_from_the_first_catalogue_row(tables):
-    dope, dppc = lipid_profiles(["DOPE", "DPPC"], tables.lipid_catalogue)
-    assert (dppc["lipid_logp"], dppc["lipid_logp_missing"], dope["lipid_logp_missing"]) == (1.5, 0, 1)
+    dope, dppc = profiles_of(["DOPE", "DPPC"], tables.lipid_catalogue)
+    assert values(dppc, "lipid_logp", "lipid_logp_missing") == (1.5, 0)
+    assert values(dope, "lipid_logp", "lipid_logp_missing") == (None, 1)
     with pytest.raises(ValueError, match="Unknown lipids"):
-        lipid_profiles(["dppc"], tables.lipid_catalogue)
+        profiles_of(["dppc"], tables.lipid_catalogue)
 
 
 def test_the_exported_matrix_has_a_column_per_feature(spark, tables, layout, tmp_path):

@@ -108,10 +108,12 @@ def test_saving_runs_again_logs_no_id_twice_and_reports_the_uncommented(spark, w
 def test_a_finished_run_is_logged_under_the_next_id(workspace):
     trial = {"trial_no": 7, "objective": 61.23456, "n_lipids": 1, "api_ratio": 0.12345}
     trial |= {"lipid_1": "DPPC", "w_1": 1.0} | dict.fromkeys(["lipid_2", "w_2", "lipid_3", "w_3"])
-    details = {"api": "A", "best_trial": trial, "model_settings": {"max_depth": 3}, "mae": 1.0, "r2": None}
+    details = {"api": "A", "best_trial": trial, "model_settings": {"max_depth": 3}}
+    details |= {"mae": 1.0, "r2": None}
     runs.log_run(workspace.run_log, comment="one", **details)
     entry = runs.log_run(workspace.run_log, comment="two", **details).first()
-    assert (entry.id, entry.best_predicted_ee, entry.lipid_1, entry.w_2) == (2, 61.235, "DPPC", None)
+    assert (entry.id, entry.best_predicted_ee) == (2, 61.235)
+    assert (entry.lipid_1, entry.w_2) == ("DPPC", None)
     assert json.loads(entry.best_formulation)["api_ratio"] == 0.12345
     best = runs.best_runs(workspace.run_log.read()).first()
     assert (best.n_runs, best.max_depth, best.best_trial_no) == (2, 3, 7)
@@ -125,7 +127,8 @@ def test_history_needs_runs_and_averages_only_from_three_on(spark, workspace, tm
     with pytest.raises(ValueError, match="empty"):
         runs.run_history(log)
 
-    records = [run(i, f"2025-01-0{i} 00:00:00", ee) for i, ee in enumerate([1, None, 3, 4], start=1)]
+    results = enumerate([1, None, 3, 4], start=1)
+    records = [run(day, f"2025-01-0{day} 00:00:00", ee) for day, ee in results]
     log.append(table(spark, "run_records", records[:2]))
     assert [row.rolling_mean for row in runs.run_history(log).collect()] == [None, None]
     log.append(table(spark, "run_records", records[2:]))

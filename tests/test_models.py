@@ -94,7 +94,9 @@ def test_the_ratio_is_among_the_most_important_features(spark, trained):
     assert top[0]["importance_sd"] == pytest.approx(np.std(top[0]["member_importances"]))
 
 
-def test_new_sheet_rows_are_predicted_better_than_by_the_mean(spark, trained, sample_tables, sample_dir):
+def test_new_sheet_rows_are_predicted_better_than_by_the_mean(
+    spark, trained, sample_tables, sample_dir
+):
     mixtures = distinct_experiments(load_table(spark, sample_dir, "formulation_sheet"))
     predicted = by(trained[0].predict_mixtures(mixtures, "row_id", sample_tables), "row_id")
     assert np.isfinite([row["member_preds"] for row in predicted.values()]).all()
@@ -133,7 +135,8 @@ def test_unseen_apis_are_predicted_out_of_fold(spark, sample_tables, sample_dir)
     errors = [error(fold, "predicted_ee") for fold in members.values()]
     assert [fold[0]["fold_mae"] for fold in members.values()] == pytest.approx(errors)
     assert predictions[0]["cv_mae"] == pytest.approx(np.mean(errors))
-    assert np.mean(errors) <= 0.9 * baselines.mean_baseline(sample_tables.experiments).first().cv_mae
+    baseline = baselines.mean_baseline(sample_tables.experiments).first()
+    assert np.mean(errors) <= 0.9 * baseline.cv_mae
 
 
 def test_cross_validation_needs_five_apis(spark, odd_dir):
@@ -188,4 +191,5 @@ def test_retraining_appends_the_results_and_replaces_the_ensemble(
     assert Ensemble.load(spark, folder).members[0].getNumTrees == QUICK.n_estimators
     for name in ("old", "new"):
         assert test[0][f"{name}_mae"] == pytest.approx(error(test, f"{name}_predicted_ee"))
-    assert test[0]["new_mae"] <= 0.9 * error_of_the_mean(rows(sample_tables.experiments) + train, test)
+    learned_from = rows(sample_tables.experiments) + train
+    assert test[0]["new_mae"] <= 0.9 * error_of_the_mean(learned_from, test)

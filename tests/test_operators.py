@@ -46,7 +46,8 @@ def grouped(records):
 
 
 def largest_partition(df):
-    return df.groupBy(F.spark_partition_id()).agg(F.count(df.columns[-1])).toPandas().iloc[:, 1].max()
+    counts = df.groupBy(F.spark_partition_id()).agg(F.count(df.columns[-1]))
+    return max(count for _, count in counts.collect())
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])

@@ -1,9 +1,13 @@
 """Stored tables, sheet exports and scratch space."""
 
+import os
 from pathlib import Path
+from string import ascii_uppercase
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lipomix.schemas import API_BACKUP_SHEET, FORMULATION_SHEET, FORMULATIONS, LIPID_SHEET
@@ -11,7 +15,7 @@ from lipomix.sources.scratch import checkpoint_root, materialize
 from lipomix.sources.sheets import CSV_OPTIONS, HEADERS, read_sheet
 from lipomix.sources.stored import StoredTable, publish_reports
 from lipomix.sources.tables import load_table, table_path, widen
-from tests.support import assert_same_rows, failing, rows, stopped
+from tests.support import assert_same_rows, by, failing, rows, stopped
 
 
 @pytest.fixture
@@ -82,7 +86,9 @@ def test_reports_are_published_side_by_side(spark, tmp_path):
         ("api_backup_sheet", API_BACKUP_SHEET),
     ],
 )
-def test_csv_exports_with_the_sheets_own_headers_round_trip(spark, sample_dir, tmp_path, name, schema):
+def test_csv_exports_with_the_sheets_own_headers_round_trip(
+    spark, sample_dir, tmp_path, name, schema
+):
     sheet = load_table(spark, sample_dir, name)
     exported = sheet.select(*reversed(sheet.columns), F.lit("ignored").alias("Remarks"))
     exported = exported.withColumnsRenamed({column: header for header, column in HEADERS.items()})
@@ -99,6 +105,52 @@ def test_an_export_without_a_needed_column_is_refused(spark, odd_dir, tmp_path,
         read_sheet(spark, str(tmp_path / "export"), FORMULATION_SHEET, fmt)
 
 
+def write_workbook(path, lines, saved):
+    """A minimal workbook in which text is shared, as a spreadsheet program would save it."""
+    strings = [cell for line in lines for cell in line if isinstance(cell, str)]
+
+    def cell_xml(address, value):
+        if isinstance(value, str):
+            return f'<c r="{address}" t="s"><v>{strings.index(value)}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
+
+    sheet = "".join(
+        f"<row>{''.join(cell_xml(f'{ascii_uppercase[i]}{n}', v) for i, v in enumerate(line))}</row>"
+        for n, line in enumerate(lines, start=1)
+    )
+    runs = "".join(f"<si><r><t>{text[:1]}</t></r><r><t>{text[1:]}</t></r></si>" for text in strings)
+    parts = {
+        "workbook.xml": '<sheets xmlns:r="urn:links"><sheet name="Data" r:id="rId7"/></sheets>',
+        "_rels/workbook.xml.rels": '<Relationship Id="rId7" Target="worksheets/sheet3.xml"/>',
+        "worksheets/sheet3.xml": f"<sheetData>{sheet}</sheetData>",
+        "sharedStrings.xml": runs,
+    }
+    with ZipFile(path, "w") as archive:
+        for name, body in parts.items():
+            archive.writestr(f"xl/{name}", f'<root xmlns="urn:sheets">{body}</root>')
+    os.utime(path, (saved, saved))
+
+
+def test_workbooks_are_read_in_order_of_saving_and_each_one_is_checked(spark, tmp_path):
+    headers = ["Sr. no.", "L-1", "Qty", "L-2", "Qty", "L-3", "Qty", "Drug", None]
+    headers += ["Qty of drug", "EE (%)"]
+    row = [1, "DPPC", 7.5, "Chol", 2, None, None, None, "Alpha", 1, "61.8 ± 2.4"]
+    write_workbook(tmp_path / "a.xlsx", [headers, [], row], saved=2000)
+    write_workbook(tmp_path / "b.xlsx", [headers, [None, "DOPE"]], saved=1000)
+    write_workbook(tmp_path / "c.xlsx", [headers], saved=1000)
+    (tmp_path / "~$a.xlsx").write_text("not a workbook")
+
+    sheet = by(read_sheet(spark, str(tmp_path), FORMULATION_SHEET, "xlsx"), "row_id")
+    assert [sheet[row_id]["l_1"] for row_id in sorted(sheet)] == ["DOPE", None, "DPPC"]
+    assert list(sheet[3].values())[3:] == [None if cell is None else str(cell) for cell in row]
+    assert sheet[3]["saved_at"].timestamp() == 2000
+    assert sheet[1]["sheet_id"] != sheet[2]["sheet_id"] == sheet[3]["sheet_id"]
+
+    write_workbook(tmp_path / "d.xlsx", [headers[:-1]], saved=3000)
+    with pytest.raises(PythonException, match=r"d.xlsx lacks the columns \['ee_pct'\]"):
+        read_sheet(spark, str(tmp_path), FORMULATION_SHEET, "xlsx")
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(checkpoint_root(spark) in path for path in materialize(spark.range(3)).inputFiles())
 

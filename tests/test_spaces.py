@@ -85,7 +85,8 @@ def test_unstudied_apis_find_the_nearest_studied_one(spark, data_dir):
     found = by(catalogue.nearest_studied_api(spark, data_dir), "row_id")
     assert sorted(found) == sorted(row["row_id"] for row in unstudied)
     for row in unstudied:
-        gap, name = min((np.linalg.norm(svd.scores(row) - svd.scores(s)), s["api"]) for s in studied)
+        here = svd.scores(row)
+        gap, name = min((np.linalg.norm(here - svd.scores(s)), s["api"]) for s in studied)
         _, _, nearest, *figures = found[row["row_id"]].values()
         assert nearest == name
         assert figures == pytest.approx([gap, len(results[name]), np.mean(results[name])])
@@ -98,7 +99,8 @@ def test_points_snap_to_the_nearest_and_the_nearest_unused_lipid(spark, data_dir
     for trial in read_table(data_dir, "search_trials"):
         used = []
         for point_no, point in enumerate(trial["points"] or [], start=1):
-            ranked = sorted((np.linalg.norm(at - list(point.values())), name) for at, name in lipids)
+            here = list(point.values())
+            ranked = sorted((np.linalg.norm(there - here), name) for there, name in lipids)
             unused = next((option for option in ranked if option[1] not in used), (None, None))
             used.append(unused[1])
             result = list(found.pop((trial["trial_id"], point_no)).values())[2:]
@@ -111,7 +113,8 @@ def test_the_saved_space_holds_all_components_and_the_excluded_apis(spark, tmp_p
     analyse_api_space(table(spark, "api_properties", entries), tmp_path)
     version = VersionedFolder(spark, tmp_path).latest()
     variance, loadings, excluded = (
-        rows(spark.read.parquet(f"{version}/{name}")) for name in ("variance", "loadings", "excluded")
+        rows(spark.read.parquet(f"{version}/{name}"))
+        for name in ("variance", "loadings", "excluded")
     )
     assert (len(variance), len(loadings), len(loadings[0])) == (18, 18, 19)
     assert [(row["api"], row["missing_descriptors"]) for row in excluded] == [("Partial", ["logp"])]

@@ -41,7 +41,9 @@ def jobs(spark, workspace, odd_dir):
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_resuming_neither_loses_nor_doubles_rows(workspace, odd_dir, tmp_path, monkeypatch, jobs, name):
+def test_resuming_neither_loses_nor_doubles_rows(
+    workspace, odd_dir, tmp_path, monkeypatch, jobs, name
+):
     source = SOURCES[name]
     stored = workspace.table("result")
     if name == "backup_upsert":
