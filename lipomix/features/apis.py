@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.operators.joins import lookup
-from lipomix.operators.quantiles import exact_quantiles, sketch_accuracy
+from lipomix.operators.quantiles import exact_quantiles, few_sketches, sketch_accuracy
 from lipomix.operators.ranking import first_per_key
 from lipomix.operators.scaling import sql_double
 from lipomix.schemas import CORE_DESCRIPTORS
@@ -93,7 +93,8 @@ def approximate_medians(
             )"""
             for name in features
         )
-        return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+        merged = few_sketches(rows).selectExpr(f"array({summaries}) AS summaries")
+        return merged.selectExpr("inline(summaries)")
 
     described = with_api_columns(experiments.select("id", "api"), catalogue, "id")
     return sketched(experiments, ["api_qty"]).unionByName(sketched(described, API_FEATURES))

@@ -12,7 +12,7 @@ from lipomix.functions.draws import DEFAULT_SEED
 from lipomix.operators import splits
 from lipomix.operators.metrics import mean_absolute_error, r_squared
 from lipomix.session import together
-from lipomix.sources.scratch import checkpoint_root, materialize
+from lipomix.sources.scratch import checkpointed, materialize
 
 SPLIT_MODES = ("within_api", "api", "random")
 
@@ -75,14 +75,12 @@ def fitting_rows(matrix: DataFrame, *carried: str, trees_per_pass: int = 1) -> D
     if not n_rows:
         raise ValueError("There are no labelled experiments to learn from")
     spark = matrix.sparkSession
-    checkpoint_root(spark)
     worthwhile = math.ceil(n_rows * trees_per_pass / MIN_ROWS_PER_TASK)
     busy = min(worthwhile, spark.sparkContext.defaultParallelism)
-    return (
+    return checkpointed(
         matrix.repartition(max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK)), "id")
         .sortWithinPartitions("id", "api_row_id")
         .select(LABEL, "features", *carried)
-        .checkpoint()
     )
 
 

@@ -39,13 +39,25 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``table`` to ``rows``; a key that the table lists twice gives two rows.
 
-    A small table is broadcast. Otherwise each hot key is cut into a grid: its rows are salted by
-    ``spread_by`` (an id), its table entries by their content, and each side is copied across the
-    other's salts. No task then sees a whole hot key.
+    A small table is broadcast, and any other is joined with its hot keys split. ``spread_by`` is a
+    column, such as an id, that tells apart the rows of one key.
     """
+    if not fits_broadcast(table):
+        # Aggregates and joins are estimated far too large. Once written, the size is known.
+        table = materialize(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), [key], "left", match_nulls=match_nulls)
+    return _salted_join(rows, table, key, spread_by, match_nulls)
 
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, match_nulls: bool
+) -> DataFrame:
+    """Cut each hot key into a grid, so that no task sees all of it.
+
+    Its rows are salted by ``spread_by``, its table entries by their content, and each side is
+    copied across the other's salts.
+    """
     # A side has fewer hot keys than it has pieces, which bounds this broadcast.
     hot = materialize(
         _hot_keys(rows, key, "_row_ways")
@@ -64,8 +76,9 @@ def lookup(
             .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, _{other}_ways - 1))"))
         )
 
+    hashable = [name for name, data_type in table.dtypes if "map<" not in data_type]
     salted_rows = on_grid(rows, F.xxhash64(spread_by), "row", "table")
-    salted_table = on_grid(table, F.xxhash64(*table.columns), "table", "row").select(
+    salted_table = on_grid(table, F.xxhash64(*hashable), "table", "row").select(
         *table.columns, "_row_salt", "_table_salt", F.lit(True).alias("_found")
     )
     grid = [key, "_row_salt", "_table_salt"]

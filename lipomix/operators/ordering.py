@@ -38,8 +38,9 @@ def running_totals(
     blocks = _with_blocks(df, [*group, *order])
     cell = [*group, "_block"]
 
-    # Only groups that cross a cut need a carry, so there are at most two rows per block.
-    across = f"PARTITION BY {', '.join(group) or '_block IS NULL'}"
+    # These windows see one row per block of a group; without groups, all blocks are one. Only the
+    # groups that cross a cut need a carry, so the broadcast has at most two rows per block.
+    across = f"PARTITION BY {', '.join(group) or '_block >= 0'}"
     earlier = f"{across} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carries = (
         blocks.groupBy(cell)

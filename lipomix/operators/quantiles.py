@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lipomix.operators.joins import join_on
 from lipomix.operators.ordering import running_totals
+from lipomix.operators.sizing import task_count
 from lipomix.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -58,7 +59,7 @@ def approximate_quartiles(df: DataFrame, group: str, value: str, rank_error: flo
     """Quartiles of the non-null ``value`` within ``rank_error``, from mergeable sketches."""
     sketch = F.percentile_approx(value, list(QUARTILES.values()), sketch_accuracy(rank_error))
     return (
-        df.where(F.col(value).isNotNull())
+        few_sketches(df.where(F.col(value).isNotNull()))
         .groupBy(group)
         .agg(
             F.count(value).alias("n_values"),
@@ -69,6 +70,11 @@ def approximate_quartiles(df: DataFrame, group: str, value: str, rank_error: flo
     )
 
 
+def few_sketches(df: DataFrame) -> DataFrame:
+    """One task merges all sketches of a group, so build one per core and not one per input file."""
+    return df.coalesce(task_count(df))
+
+
 def sketch_accuracy(rank_error: float) -> int:
     """The sketch accuracy for a rank bound, with room for ranks that round to whole rows."""
     return round(4 / rank_error)

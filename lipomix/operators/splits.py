@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lipomix.functions.draws import DEFAULT_SEED, Draws
 from lipomix.operators.joins import lookup
 from lipomix.operators.ordering import number_rows
-from lipomix.sources.scratch import materialize
 
 TEST_SHARE = 0.2
 WITHIN_GROUP_TEST_SHARE = 0.3
@@ -42,7 +41,7 @@ def split_groups(
     groups = _shuffled(df.select(group).distinct(), group, seed).selectExpr(
         group, _split(n_test), "place_total AS n_groups", f"{n_test} AS n_test_groups"
     )
-    return lookup(df, materialize(groups), group, spread_by=row_id, match_nulls=True)
+    return lookup(df, groups, group, spread_by=row_id, match_nulls=True)
 
 
 def split_within_groups(

@@ -39,3 +39,9 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for when the partitions and the order within them must be kept."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
