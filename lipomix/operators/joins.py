@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.operators.sizing import fits_broadcast, shuffle_partitions
+from lipomix.operators.sizing import fits_broadcast, fits_broadcast_unpacked, shuffle_partitions
 from lipomix.sources.scratch import materialize
 
 # Hot keys are cut into pieces this many times smaller than an average shuffle partition, so that a
@@ -45,9 +45,9 @@ def lookup(
     if not fits_broadcast(table):
         # Aggregates and joins are estimated far too large. Once written, the size is known.
         table = materialize(table)
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), [key], "left", match_nulls=match_nulls)
-    return _salted_join(rows, table, key, spread_by, match_nulls)
+        if not fits_broadcast_unpacked(table):
+            return _salted_join(rows, table, key, spread_by, match_nulls)
+    return join_on(rows, F.broadcast(table), [key], "left", match_nulls=match_nulls)
 
 
 def _salted_join(

@@ -17,8 +17,13 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimate is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df)
+
+
+def fits_broadcast_unpacked(stored: DataFrame) -> bool:
+    """The same for a stored table, also counting its rows: many can pack into a tiny file."""
+    row_bytes = stored._jdf.schema().defaultSize()
+    return fits_broadcast(stored) and stored.count() * row_bytes <= _broadcast_limit(stored)
 
 
 def across_cores(df: DataFrame, key: str) -> DataFrame:
@@ -35,6 +40,10 @@ def task_count(*inputs: DataFrame) -> int:
     return cores if all(map(_is_small, inputs)) else max(cores, shuffle_partitions(inputs[0]))
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
