@@ -104,7 +104,7 @@ SEARCH = (
     option("tables", "which of them", nargs="+", choices=schemas.TABLES),
 )
 def adopt(ws: Workspace, args: Arguments) -> None:
-    """Start the workspace's tables from existing Parquet tables, without copying them."""
+    """Make existing Parquet tables the content of the workspace's, without copying them."""
     for name in args.tables:
         ws.adopt(args.data_dir, name)
 
@@ -337,7 +337,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lipomix").setLevel(logging.INFO)
     function, _ = COMMANDS[args.command]
-    function(Workspace(get_session(), args.workspace), args)
+    try:
+        function(Workspace(get_session(), args.workspace), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"{args.command}: {error}") from error
 
 
 def _report(ws: Workspace, args: Arguments, **reports: DataFrame) -> None:

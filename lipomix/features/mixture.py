@@ -74,15 +74,20 @@ def lipid_shares(mixtures: DataFrame) -> DataFrame:
 
 def with_fractions(mixtures: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add ``fractions``: the share of each lipid of the vocabulary, all null for a zero total."""
-    shares = ", ".join(f"struct({n} AS lipid, {share_of(n)} AS weight)" for n in LIPID_COLUMNS)
-    absent = F.expr(f"IF({TOTAL_QTY} = 0, NULL, 0D)")
-    return mixtures.withColumn("fractions", _laid_out(f"array({shares})", vocabulary, absent))
+    share = "0D"
+    for lipid in LIPID_COLUMNS:
+        share = f"IF(name = {lipid}, {share_of(lipid)}, {share})"
+    unknown = f"array_repeat(double(NULL), {len(vocabulary)})"
+    fractions = f"IF({TOTAL_QTY} = 0, {unknown}, transform(fractions, name -> {share}))"
+    named = mixtures.withColumn("fractions", vocabulary_array(vocabulary))
+    return named.withColumn("fractions", F.expr(fractions))
 
 
 def with_weights(candidates: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Like :func:`with_fractions` for a recipe in ``lipids``, whose weights are taken as given."""
-    recipe = "nvl(lipids, array())"
-    return candidates.withColumn("fractions", _laid_out(recipe, vocabulary, F.lit(0.0)))
+    weight = "nvl(get(lipids, int(array_position(lipids.lipid, name)) - 1).weight, 0D)"
+    named = candidates.withColumn("fractions", vocabulary_array(vocabulary))
+    return named.withColumn("fractions", F.expr(f"transform(fractions, name -> {weight})"))
 
 
 def vocabulary_array(vocabulary: Sequence[str]) -> Column:
@@ -148,22 +153,6 @@ def _first_seen(mixtures: DataFrame) -> DataFrame:
     )
 
 
-def _laid_out(recipe: str, vocabulary: Sequence[str], absent: Column) -> Column:
-    """One value per name of the vocabulary. Only the recipe's few entries are looked up."""
-    width = len(vocabulary)
-
-    def put(values: Column, entry: Column) -> Column:
-        before, after = F.slice(values, 1, entry["at"] - 1), F.slice(values, entry["at"] + 1, width)
-        changed = F.concat(before, F.array(entry["weight"]), after)
-        return F.when(entry["at"] > 0, changed).otherwise(values)
-
-    def located(entry: Column) -> Column:
-        at = F.array_position(vocabulary_array(vocabulary), entry["lipid"]).cast("int")
-        return F.struct(at.alias("at"), entry["weight"].alias("weight"))
-
-    return F.aggregate(F.transform(F.expr(recipe), located), F.array_repeat(absent, width), put)
-
-
 def _quantity_of(lipid: str) -> str:
     """SQL for the summed quantity of the slots that hold ``lipid``."""
     return " + ".join(

@@ -27,7 +27,8 @@ from lipomix.operators.ranking import first_per_key, top_per_group
 from lipomix.operators.sizing import task_count
 from lipomix.sources.scratch import materialize
 
-_VECTOR = "struct<dense: array<double>, sparse: array<struct<axis: bigint, value: double>>>"
+_SPARSE = "array<struct<axis: bigint, value: double>>"
+_VECTOR = f"struct<dense: array<double>, sparse: {_SPARSE}>"
 
 # Reaches that send a query to its own cell only, and to every cell.
 _HOME_ONLY, _UNLIMITED = -1.0, 1e150
@@ -48,10 +49,11 @@ class CellSizes:
 def as_vector(dense: Column, sparse: Column | None = None) -> Column:
     """The ``vector`` of a point or query.
 
-    ``dense`` is an array of the coordinates that all rows have. ``sparse`` lists further ones as
+    ``dense`` is an array of the doubles that all rows have. ``sparse`` lists further coordinates as
     ``struct<axis, value>``, each axis at most once and not negative; all other axes are 0.
     """
-    return F.struct(dense, F.array() if sparse is None else sparse).cast(_VECTOR).alias("vector")
+    entries = (F.array() if sparse is None else sparse).cast(_SPARSE)
+    return F.struct(dense.alias("dense"), entries.alias("sparse")).alias("vector")
 
 
 def nearest_points(

@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same from any working folder and in any application."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)

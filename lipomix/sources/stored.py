@@ -115,8 +115,11 @@ class StoredTable(VersionedFolder):
 
     def adopt(self, parquet_path: str, schema: StructType) -> "StoredTable":
         """Make existing Parquet files the content without copying them. They are only ever read."""
+        target = files.absolute(self.spark, str(parquet_path))
+        if not files.exists(self.spark, target):
+            raise FileNotFoundError(f"There is no table at {target}")
         with self.publish("link") as folder:
-            files.write_text(self.spark, f"{folder}/{_TARGET}", str(parquet_path))
+            files.write_text(self.spark, f"{folder}/{_TARGET}", target)
             files.write_text(self.spark, f"{folder}/{_SCHEMA}", schema.json())
         return self
 
