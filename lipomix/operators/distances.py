@@ -22,6 +22,9 @@ _DENSE_ENTRIES = 1 << 22
 # Relative rounding error allowed for when distances come from a matrix product.
 _ROUNDING = 1e-12
 
+# A cell's box has one limit for all sparse axes with the same remainder, which bounds its size.
+SPARSE_LIMITS = 64
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -64,6 +67,31 @@ class Vectors:
         return np.sqrt(np.square(gaps).cumsum(axis=1)[:, -1])
 
 
+@dataclass(frozen=True)
+class Boxes:
+    """Per cell the range of each dense coordinate, followed by the ranges of the sparse ones."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray, n_dense: int) -> "Boxes":
+        cell = np.repeat(np.arange(len(column)), pc.list_value_length(column))
+        side, low, high = (np.asarray(field) for field in pc.list_flatten(column).flatten())
+        lows, highs = np.zeros((2, len(column), n_dense + SPARSE_LIMITS))
+        lows[cell, side] = np.where(side < n_dense, low, np.minimum(low, 0))
+        highs[cell, side] = np.where(side < n_dense, high, np.maximum(high, 0))
+        return cls(lows, highs)
+
+    def distance(self, vectors: Vectors, cells: np.ndarray) -> np.ndarray:
+        """From each vector to the box of its entry in ``cells``."""
+        n_dense = vectors.dense.shape[1]
+        dense_sides = np.broadcast_to(np.arange(n_dense), vectors.dense.shape)
+        sides = cells[:, None], np.hstack([dense_sides, n_dense + vectors.axes % SPARSE_LIMITS])
+        values = np.hstack([vectors.dense, vectors.values])
+        return np.linalg.norm(values - values.clip(self.lows[sides], self.highs[sides]), axis=1)
+
+
 def closest(vectors: Vectors, anchors: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of each vector's ``k`` nearest anchors with different labels.
 
@@ -121,21 +149,25 @@ def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
     """List the cells that each query must visit, split into ``leaves`` and ``inner`` cells.
 
     That is the cell of the nearest pivot, and any other that may hold a point closer than
-    ``reach`` / ``slack``. No point of a cell lies outside the cell's radius, or on the query's
-    side of the plane halfway between the cell's pivot and the query's nearest one.
+    ``reach`` / ``slack``. No point of a cell lies outside the cell's radius or its box, or on the
+    query's side of the plane halfway between the cell's pivot and the query's nearest one.
     """
     vectors, centres = Vectors.of(queries["vector"]), Vectors.of(pivots["vector"])
     reach = queries["reach"].to_numpy()[:, None] / slack
-    radii = pivots["radius"].to_numpy()
-    gaps = np.vstack([np.sqrt(sq + error) for _, sq, error in _squared_distances(centres, centres)])
+    radii, boxes = pivots["radius"].to_numpy(), Boxes.of(pivots["box"], centres.dense.shape[1])
     home = closest(vectors, pivots, 1)[0][:, 0]
+    homes, home_no = np.unique(home, return_inverse=True)
+    between_pivots = _squared_distances(centres[homes], centres)
+    gaps = np.vstack([np.sqrt(squares + error) for _, squares, error in between_pivots])
 
-    visit = np.empty((len(vectors), len(centres)), dtype=bool)
+    visit = np.zeros((len(vectors), len(centres)), dtype=bool)
     for block, squares, error in _squared_distances(vectors, centres):
         to_home = np.take_along_axis(squares, home[block, None], axis=1)
         within_radius = squares - error <= np.square(radii + reach[block])
-        near_plane = squares - to_home - 2 * error <= 2 * gaps[home[block]] * reach[block]
-        visit[block] = within_radius & near_plane & (reach[block] >= 0)
+        near_plane = squares - to_home - 2 * error <= 2 * gaps[home_no[block]] * reach[block]
+        row, cell = np.nonzero(within_radius & near_plane & (reach[block] >= 0))
+        row += block.start
+        visit[row, cell] = boxes.distance(vectors[row], cell) <= reach[row, 0] * (1 + _ROUNDING)
     visit[np.arange(len(vectors)), home] = True
 
     def listed(chosen: np.ndarray) -> pa.Array:

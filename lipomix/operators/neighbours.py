@@ -4,7 +4,7 @@ Equal points are merged first. The rest are divided among sampled pivots, each p
 nearest, and any cell that is still too large is divided again. A query first looks into its own
 cell, which tells it how far its neighbour can be at most, and is then sent to only those cells
 that geometry cannot rule out. The bounds are those of Lu, Shen, Chen and Ooi, "Efficient
-Processing of k Nearest Neighbor Joins using MapReduce" (VLDB 2012).
+Processing of k Nearest Neighbor Joins using MapReduce" (VLDB 2012), and a box around each cell.
 
 A task holds one cell and one tile of rows at a time. Only the top cell is collected and broadcast:
 its pivots or, for a small table, its points.
@@ -181,11 +181,8 @@ class PointIndex:
             placed = materialize(
                 self._per_cell(crowded, as_anchors(pivots), distances.place_points, placed_type)
             )
-            extents = placed.groupBy(F.col("cell").alias("label")).agg(
-                F.count("*").alias("size"), F.max("offset").alias("radius")
-            )
-            is_leaf = F.col("size") <= self._sizes.max_points
-            cells = materialize(pivots.join(extents, "label").withColumn("is_leaf", is_leaf))
+            is_leaf = (F.col("size") <= self._sizes.max_points).alias("is_leaf")
+            cells = materialize(pivots.join(_extents(placed), "label").select("*", is_leaf))
             self._levels.append(as_anchors(cells))
             placements.append(placed.drop("offset"))
 
@@ -251,6 +248,28 @@ class PointIndex:
         )
 
 
+def _extents(placed: DataFrame) -> DataFrame:
+    """Per cell, named in ``label``: its ``size``, its ``radius`` and the ``box`` around it."""
+    sparse_side = f"size(vector.dense) + int(entry.axis % {distances.SPARSE_LIMITS})"
+    dense = placed.selectExpr("cell", "offset", "posexplode(vector.dense) AS (side, value)")
+    sparse = placed.withColumn("entry", F.explode("vector.sparse"))
+    return (
+        dense.union(sparse.selectExpr("cell", "offset", sparse_side, "entry.value"))
+        .groupBy("cell", "side")
+        .agg(
+            F.count("*").alias("n"),
+            F.max("offset").alias("radius"),
+            F.struct("side", F.min("value"), F.max("value")).alias("range"),
+        )
+        .groupBy(F.col("cell").alias("label"))
+        .agg(
+            F.min_by("n", "side").alias("size"),
+            F.max("radius").alias("radius"),
+            F.collect_list("range").alias("box"),
+        )
+    )
+
+
 def _broadcast(table: DataFrame) -> Broadcast:
     """Share a table with all tasks. Callers have held its size against :class:`CellSizes`."""
     return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())

@@ -12,7 +12,12 @@ from tests.support import configured, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # Pages sized for real tables take longer to clear than these tables take to process.
+        "spark.buffer.pageSize": "1m",
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
