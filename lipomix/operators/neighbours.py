@@ -181,17 +181,50 @@ class PointIndex:
             placed = materialize(
                 self._per_cell(crowded, as_anchors(pivots), distances.place_points, placed_type)
             )
-            is_leaf = (F.col("size") <= self._sizes.max_points).alias("is_leaf")
-            cells = materialize(pivots.join(_extents(placed), "label").select("*", is_leaf))
+            cells = self._describe(pivots, placed)
+            finished = cells.where("NOT is_leaf").isEmpty()
+            if not finished:
+                cells, placed = self._break_up_hubs(pivots, placed, cells)
+                finished = cells.where("NOT is_leaf").isEmpty()
             self._levels.append(as_anchors(cells))
             placements.append(placed.drop("offset"))
+            if finished:
+                return reduce(DataFrame.unionByName, placements)
 
             too_large = cells.where("NOT is_leaf").selectExpr("label AS cell", "size")
-            if too_large.isEmpty():
-                return reduce(DataFrame.unionByName, placements)
             sized = lookup(placements[-1], too_large, "cell", spread_by="vector")
             crowded = sized.where("size IS NOT NULL")
 
+    def _describe(self, pivots: DataFrame, placed: DataFrame) -> DataFrame:
+        is_leaf = (F.col("size") <= self._sizes.max_points).alias("is_leaf")
+        return materialize(pivots.join(_extents(placed), "label").select("*", is_leaf))
+
+    def _break_up_hubs(
+        self, pivots: DataFrame, placed: DataFrame, cells: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Cut a cell that kept most of its parent into arbitrary parts with the same pivot.
+
+        Among points that share no axes, one pivot is nearest to almost all of them, and drawing
+        pivots again would get nowhere. This way every level at least halves the cells.
+        """
+        n_parts = f"least(ceil(size / {self._sizes.typical_points}), {self._sizes.max_pivots})"
+        hubs = cells.where("NOT is_leaf AND size > parent_size / 2")
+        if hubs.isEmpty():
+            return cells, placed
+        parts = hubs.selectExpr("label", f"{n_parts} AS n_parts")
+        part = F.pmod(F.xxhash64("cell", "label", "vector"), "n_parts")
+        placed = materialize(
+            lookup(placed, parts.withColumnRenamed("label", "cell"), "cell", spread_by="vector")
+            .withColumn("cell", F.concat_ws("#", "cell", part))
+            .drop("n_parts")
+        )
+        pivots = (
+            join_on(pivots, parts, ["label"], "left")
+            .withColumn("part", F.expr("explode_outer(sequence(0L, n_parts - 1))"))
+            .withColumn("label", F.concat_ws("#", "label", "part"))
+        )
+        return self._describe(pivots, placed), placed
+
     def _sample_pivots(self, crowded: DataFrame) -> DataFrame:
         """Pivots for every crowded cell; a pivot's ``label`` is the name of its new cell."""
         sizes = self._sizes
@@ -199,7 +232,10 @@ class PointIndex:
         wanted = f"least(greatest({ideal}, {sizes.min_pivots}), {sizes.max_pivots})"
         number = F.row_number().over(Window.partitionBy("cell").orderBy("vector"))
         return crowded.where(f"pmod(xxhash64(cell, vector), size) < {wanted}").select(
-            "cell", F.concat_ws("/", "cell", number).alias("label"), "vector"
+            "cell",
+            F.concat_ws("/", "cell", number).alias("label"),
+            "vector",
+            F.col("size").alias("parent_size"),
         )
 
     def _descend(self, queries: DataFrame, query_type: str, slack: float) -> DataFrame:
