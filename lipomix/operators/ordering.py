@@ -35,7 +35,7 @@ def running_totals(
     """
     measures = {name: ("sum", value) for name, value in (sums or {}).items()}
     measures |= {name: ("max", value) for name, value in (maxima or {}).items()}
-    blocks = _with_blocks(df, [*group, *order])
+    blocks = with_blocks(df, [*group, *order])
     cell = [*group, "_block"]
 
     # These windows see one row per block of a group; without groups, all blocks are one. Only the
@@ -97,7 +97,7 @@ def moving_average(df: DataFrame, position: str, value: str, width: int, name: s
     )
 
 
-def _with_blocks(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_blocks(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``_block``, which never falls as the key rises.
 
     The cuts are a sample of keys, one per hash bucket, fixed as a literal. Unlike the partition

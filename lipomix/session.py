@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,11 +37,15 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
     """Run independent Spark actions at the same time and return their results in order.
 
     One model fit or small write leaves most of a cluster idle between its stages; several at once
-    fill those gaps. The threads inherit the caller's job group, so cancelling it stops them all.
+    fill those gaps. The threads inherit the caller's scratch scope, and its job group, so
+    cancelling that stops them all.
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

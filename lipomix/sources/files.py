@@ -50,10 +50,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new folder under ``parent`` that is removed again when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A new folder under ``parent`` that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)

@@ -1,11 +1,16 @@
 """Shared scratch space for intermediate results that must survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lipomix.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -25,18 +30,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, checkpoint_root(spark), f"lipomix-{label}")
+    """A new, empty, shared folder that lasts as long as the enclosing scope or the application."""
+    folder = files.TemporaryFolder(spark, checkpoint_root(spark), f"lipomix-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer the true size
-    of the result to choose joins by.
+    of the result to choose joins by. A table that must outlive its scope names a scratch
+    ``folder`` made outside it.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = f"{folder or scratch_folder(spark, 'stage')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
