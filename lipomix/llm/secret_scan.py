@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from ahocorasick import Automaton
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +111,7 @@ class SecretFilter:
         if examples.select("label").distinct().count() < 2:
             raise ValueError("Training needs both true and false findings.")
 
+        sized = VectorSizeHint(inputCol="shape", size=len(examples.first()["shape"]))
         bags = [_bag_of_words(examples, column) for column in ("neighbours", "path_parts")]
         features = VectorAssembler(
             inputCols=["shape", *(bag.getOutputCol() for bag in bags)], outputCol="features"
@@ -118,7 +119,8 @@ class SecretFilter:
         trees = RandomForestClassifier(
             numTrees=40, maxDepth=12, featureSubsetStrategy="0.25", seed=seed
         )
-        return cls(Pipeline(stages=[*bags, features, trees]).fit(examples.coalesce(1)), dictionary)
+        forest = Pipeline(stages=[sized, *bags, features, trees]).fit(examples.coalesce(1))
+        return cls(forest, dictionary)
 
     def judge(self, candidates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add each candidate's ``probability`` and ``is_secret``, true from ``threshold`` on."""
