@@ -1,7 +1,7 @@
 """A toxicity classifier on character n-grams, which see through inflection and odd spelling.
 
-An n-gram that a text holds is a feature whose value is its naive Bayes log-count ratio between
-toxic and other texts. Logistic regression then weighs these features (Wang and Manning, 2012).
+An n-gram's feature is the logarithm of its count in the text, times its naive Bayes log-count ratio
+between toxic and other texts. Logistic regression then weighs these (Wang and Manning, 2012).
 """
 
 import math
@@ -20,7 +20,6 @@ from lipomix.llm.arrays import (
     list_array,
     offsets_of,
     small_batches,
-    sorted_distinct,
     split_words,
     window_hashes,
     word_hashes,
@@ -37,6 +36,9 @@ THRESHOLD = 0.7
 BATCH_BYTES = 1 << 20
 # Imagined occurrences of every n-gram, shared between the classes in proportion to their sizes.
 SMOOTHING = 2.0
+# A text's features are shrunk so that their length only approaches this. One insult then counts
+# nearly as much as many, and a very long text cannot add up weak hints to a verdict.
+FULL_LENGTH = 5.5
 
 # Odd multipliers for rolling characters into a hash and for spreading it over the slots.
 _ROLL, _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -44,25 +46,27 @@ _ROLL, _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The weight of each hashed n-gram that matters, with its log-count ratio multiplied in."""
+    """The hashed n-grams that matter, with the log-count ratio and the weight of each."""
 
     slots: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic. Null and empty texts get the base rate."""
-        slots, weights = self.slots, self.weights
+        slots, ratios, weights = self.slots, self.ratios, self.weights
 
         @F.arrow_udf("double")
         def evidence(texts: pa.Array) -> pa.Array:
-            return pa.array([weights[own].sum() for own in _features(texts, slots)], pa.float64())
+            features = _features(texts, slots, ratios)
+            return pa.array([(weights[at] * values).sum() for at, values in features], pa.float64())
 
         return 1 / (1 + F.exp(-evidence(whole_text(text)) - self.intercept))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 0.3
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -81,7 +85,7 @@ def fit_toxicity(
         if len(votes) == 2:
             slots, ratios = _telling_ngrams(examples, sum(votes.values()), max_features)
         if not len(slots):
-            return ToxicityModel(slots, ratios, min(prior, 0.0))
+            return ToxicityModel(slots, ratios, np.empty(0), min(prior, 0.0))
 
         fitted = LogisticRegression(
             weightCol="vote",
@@ -89,7 +93,7 @@ def fit_toxicity(
             standardization=False,
             maxIter=60,
         ).fit(stage(_scaled_features(examples, slots, ratios)))
-        return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)
+        return ToxicityModel(slots, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,29 +168,37 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
     @F.arrow_udf("indices array<int>, values array<double>")
     def scaled(texts: pa.Array) -> pa.Array:
-        rows = list(_features(texts, slots))
-        indices, offsets = np.concatenate(rows), offsets_of([len(row) for row in rows])
-        parts = [list_array(indices, offsets), list_array(ratios[indices], offsets)]
+        indices, values = zip(*_features(texts, slots, ratios), strict=True)
+        offsets = offsets_of([len(own) for own in indices])
+        parts = [list_array(np.concatenate(part), offsets) for part in (indices, values)]
         return pa.StructArray.from_arrays(parts, ["indices", "values"])
 
     vector = sparse_vector(len(slots), F.col("x.indices"), F.col("x.values"))
     return examples.withColumn("x", scaled("text")).select("label", "vote", vector.alias("features"))
 
 
-def _features(texts: pa.Array, slots: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the places in ``slots`` of the n-grams that it holds."""
-    place = np.zeros(1 << SLOT_BITS, np.int32)
+def _features(
+    texts: pa.Array, slots: np.ndarray, ratios: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the places in ``slots`` of the n-grams that it holds, and their values."""
+    place = np.zeros(1 << SLOT_BITS, np.min_scalar_type(len(slots)))
     place[slots] = np.arange(1, len(slots) + 1)
     for text in texts:
         found = place.take(_ngram_slots(text.as_py()))
-        yield sorted_distinct(found[found > 0]) - 1
+        held, counts = np.unique(found[found > 0].astype(np.int32) - 1, return_counts=True)
+        values = ratios[held] * (1 + np.log(counts))
+        yield held, values / math.sqrt(1 + np.square(values / FULL_LENGTH).sum())
 
 
 def _ngram_slots(text: str) -> np.ndarray:
-    characters = code_points(f" {text.lower()} ")
-    rolled, hashes = characters, []
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
+    """The n-grams within words. They include the blanks around a word, but not its neighbours."""
+    characters = np.maximum(code_points(f" {text.lower()} "), ord(" "))
+    solid = characters != ord(" ")
+    rolled, unbroken = characters[:-1] * _ROLL + characters[1:], np.ones(len(solid) - 1, bool)
+    hashes = []
+    for length in range(3, max(NGRAM_LENGTHS) + 1):
         rolled = rolled[:-1] * _ROLL + characters[length - 1 :]
+        unbroken = unbroken[:-1] & solid[length - 2 : -1]
         if length in NGRAM_LENGTHS:
-            hashes.append(rolled)
+            hashes.append(rolled.compress(unbroken))
     return np.concatenate(hashes) * _SPREAD >> (32 - SLOT_BITS)
