@@ -28,7 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # One call brings all paths over as text; asking for each name would take three per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    if not len(paths):
+        return []
+    parent = paths[0].getParent().toString().rstrip("/")
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

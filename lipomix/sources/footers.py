@@ -1,0 +1,52 @@
+"""Refusing Parquet files that lack a column, which Spark would silently read as nulls.
+
+Tasks read each file's footer through PyArrow's file systems (local, HDFS, S3, GCS, Azure).
+"""
+
+import sys
+from collections.abc import Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Sent along with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def require_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Fail, naming the file, unless every file under ``path`` has all ``columns``."""
+
+    @F.arrow_udf("string")
+    def complaint(uris: pa.Array) -> pa.Array:
+        return pa.array([_complaint(uri, columns) for uri in uris.to_pylist()], pa.string())
+
+    listing = spark.read.format("binaryFile").load(path)
+    if found := listing.agg(F.min(complaint("_metadata.file_path"))).first()[0]:
+        raise ValueError(found)
+
+
+def from_complete_files(rows: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan or stream, which fails on reaching a file that lacks a column."""
+    columns = rows.columns
+
+    @F.arrow_udf("boolean")
+    def complete(uris: pa.Array) -> pa.Array:
+        for uri in uris.unique().to_pylist():
+            if found := _complaint(uri, columns):
+                raise ValueError(found)
+        return pa.repeat(True, len(uris))
+
+    # Marked so, the check stays ahead of later filters, which could drop all rows of a bad file.
+    return rows.where(complete.asNondeterministic()("_metadata.file_path"))
+
+
+def _complaint(uri: str, columns: Sequence[str]) -> str | None:
+    scheme, _, rest = uri.partition(":")
+    file_system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    present = {name.lower() for name in pq.read_schema(path, filesystem=file_system).names}
+    absent = [name for name in columns if name.lower() not in present]
+    return f"The sheet at {uri} lacks the columns {absent}" if absent else None

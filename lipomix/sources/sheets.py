@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lipomix.operators.ordering import number_rows
+from lipomix.sources.footers import require_columns
 from lipomix.sources.scratch import materialize
 from lipomix.sources.workbooks import read_worksheet
 
@@ -71,8 +72,8 @@ def read_sheet(
     """Read the sheets under ``path`` as the columns of ``schema``; other columns are ignored.
 
     Spark would fill an absent column with nulls, and an import would then silently drop or blank
-    every row. So the files' own headers are checked, and a missing one is an error. Parquet files
-    are taken to share one schema.
+    every row. So the headers of every file are checked, and a missing one is an error that names
+    the file. All files must spell a header alike.
     """
     if fmt not in FORMATS:
         raise ValueError(f"Unknown sheet format {fmt!r}; choose from {FORMATS}")
@@ -94,6 +95,7 @@ def _read_exports(spark: SparkSession, path: str, schema: StructType, fmt: str)
         fields = [StructField(header, StringType()) for header in headers]
     else:
         fields = [StructField(header_of[field.name], field.dataType) for field in schema]
+        require_columns(spark, path, [field.name for field in fields])
     return reader.schema(StructType(fields)).load(path).withColumnsRenamed(HEADERS)
 
 

@@ -11,26 +11,34 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lipomix.operators.joins import join_on
 from lipomix.session import concurrently
 from lipomix.sources import files
 from lipomix.sources.sheets import CSV_OPTIONS
 from lipomix.sources.tables import local_table
 
+# After this many patches a table is rewritten, which bounds what a read has to merge.
+MAX_PATCHES = 32
+
 _MARKER = "_COMMITTED"
+_KEY = "_KEY"
 _SCHEMA = "_SCHEMA"
 _TARGET = "_TARGET"
-_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|delta|link)(?:-(?P<tag>.+))?")
+_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|delta|patch|link)(?:-(?P<tag>.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: the ``full`` content, a ``delta`` of added rows or a ``link`` to outside files."""
+    """One write. It is the ``full`` content or a ``link`` to outside files that are, or else a
+    ``delta`` of added rows or a ``patch`` of rows that replace those with the same key.
+    """
 
     path: str
     number: int
@@ -48,10 +56,19 @@ class VersionedFolder:
     def exists(self) -> bool:
         return any(self._committed())
 
-    def latest(self) -> str:
-        """The folder of the newest complete version."""
+    def has(self, tag: str) -> bool:
+        return any(self._committed(tag))
+
+    def tagged(self, tag: str) -> Version:
+        """The one complete version that was written under ``tag``."""
+        return next(self._committed(tag))
+
+    def latest(self, before: str | None = None) -> str:
+        """The folder of the newest complete version, older than that tagged ``before``, if any."""
+        limit = self.tagged(before).number if before and self.has(before) else None
         for version in self._committed():
-            return version.path
+            if limit is None or version.number < limit:
+                return version.path
         raise FileNotFoundError(f"Nothing is stored at {self.path}")
 
     @contextmanager
@@ -78,28 +95,37 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table with atomic ``replace`` and ``append``.
+    """A Parquet table with atomic ``replace``, ``append`` and ``patch``.
 
     A write may carry a tag, such as the id of a streaming batch. Repeating a tagged write does
     nothing, which makes retries safe.
     """
 
     def read(self) -> DataFrame:
-        versions = self._current()
+        versions = list(self.versions())
         if not versions:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        return self._read(versions)
+        patches = [version for version in versions if version.kind == "patch"]
+        return self._read_patched(versions, patches) if patches else self.read_versions(versions)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
-        versions = self._current()
-        return self._read(versions) if versions else local_table(self.spark, [], schema)
+        return self.read() if self.exists() else local_table(self.spark, [], schema)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows of the one write that carried ``tag``."""
-        return self._read(list(self._committed(tag)))
+        return self.read_versions([self.tagged(tag)])
 
-    def has(self, tag: str) -> bool:
-        return any(self._committed(tag))
+    def read_versions(self, versions: list[Version], schema: StructType | None = None) -> DataFrame:
+        """All rows that these writes stored, by default with the columns of the first."""
+        reader = self.spark.read.schema(schema or self._schema(versions[0].path))
+        return reader.parquet(*map(self._location, versions))
+
+    def versions(self) -> Iterator[Version]:
+        """The writes that make up the current content, newest first."""
+        for version in self._committed():
+            yield version
+            if version.kind in ("full", "link"):
+                return
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         self._write(df, "full", tag)
@@ -113,6 +139,15 @@ class StoredTable(VersionedFolder):
             df = df.to(schema)
         self._write(df, "delta", tag)
 
+    def patch(self, df: DataFrame, key: str, tag: str | None = None) -> None:
+        """Replace the stored rows of each ``key`` in ``df`` by those, writing nothing else.
+
+        ``df`` needs all columns of the table, and may bring new ones.
+        """
+        self._write(df, "patch" if self.exists() else "full", tag, key)
+        if len(list(self.versions())) > MAX_PATCHES:
+            self.compact()
+
     def adopt(self, parquet_path: str, schema: StructType) -> "StoredTable":
         """Make existing Parquet files the content without copying them. They are only ever read."""
         target = files.absolute(self.spark, str(parquet_path))
@@ -129,22 +164,17 @@ class StoredTable(VersionedFolder):
 
     def superseded(self) -> list[str]:
         """Folders that the current content no longer needs, for a retention job to expire."""
-        return [version.path for version in islice(self._committed(), len(self._current()), None)]
+        n_current = len(list(self.versions()))
+        return [version.path for version in islice(self._committed(), n_current, None)]
 
-    def _write(self, df: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, df: DataFrame, kind: str, tag: str | None, key: str | None = None) -> None:
         if tag and self.has(tag):
             return
         with self.publish(kind, tag) as folder:
             df.write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_SCHEMA}", df.schema.toNullable().json())
-
-    def _current(self) -> list[Version]:
-        versions = []
-        for version in self._committed():
-            versions.append(version)
-            if version.kind != "delta":
-                break
-        return versions
+            if key:
+                files.write_text(self.spark, f"{folder}/{_KEY}", key)
 
     def _schema(self, folder: str) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{_SCHEMA}")))
@@ -154,9 +184,18 @@ class StoredTable(VersionedFolder):
             return files.read_text(self.spark, f"{version.path}/{_TARGET}")
         return version.path
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(versions[0].path))
-        return reader.parquet(*map(self._location, versions))
+    def _read_patched(self, versions: list[Version], patches: list[Version]) -> DataFrame:
+        """The rows of all versions, without those whose key a later patch holds."""
+        key = files.read_text(self.spark, f"{patches[0].path}/{_KEY}")
+        schema = self._schema(versions[0].path)
+        parts = {
+            version: self.read_versions([version], schema).withColumn("_no", F.lit(version.number))
+            for version in versions
+        }
+        patched = reduce(DataFrame.union, [parts[version] for version in patches])
+        newest = patched.groupBy(key).agg(F.max("_no").alias("_newest"))
+        rows = join_on(reduce(DataFrame.union, parts.values()), newest, [key], "left", match_nulls=True)
+        return rows.where("_no >= nvl(_newest, 0)").drop("_no", "_newest")
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame], fmt: str = "parquet") -> None:

@@ -13,6 +13,7 @@ def follow_corrections(feed: Feed, catalogue: StoredTable) -> StreamingQuery:
     """Merge corrections into the api catalogue. An older one never overwrites a newer one."""
 
     def merge(batch: DataFrame, tag: str) -> None:
-        catalogue.replace(with_backup_values(catalogue.read(), batch).drop("updated"), tag)
+        corrected = with_backup_values(catalogue.read(), batch).where("updated")
+        catalogue.patch(corrected.drop("updated"), "row_id", tag)
 
     return feed.start(feed.read(catalogue.spark, API_BACKUP_SHEET), merge)

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lipomix.operators.joins import without_keys
+from lipomix.operators.joins import join_on
 from lipomix.sources import files
-from lipomix.sources.scratch import scratch_folder
+from lipomix.sources.footers import from_complete_files
+from lipomix.sources.scratch import materialize, scratch_folder, scratch_scope
 from lipomix.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
@@ -43,8 +43,10 @@ class Feed:
         return cls(folder, f"{root}/checkpoint", math.ceil(n_files / n_batches))
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The arriving rows. A file that lacks a column fails its batch before any write."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(schema).options(**limit).parquet(self.folder)
+        reader = spark.readStream.schema(schema).options(**limit)
+        return from_complete_files(reader.parquet(self.folder))
 
     def start(self, stream: DataFrame, job: BatchJob, mode: str = "append") -> StreamingQuery:
         """Run ``job`` on every batch. Passing the tag on to its writes makes them exactly-once."""
@@ -52,7 +54,8 @@ class Feed:
         def tagged(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start again with a new checkpoint; the query id tells such runs apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            job(batch, f"{query_id}-{batch_id}")
+            with scratch_scope():
+                job(batch, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -64,23 +67,17 @@ class Feed:
         )
 
 
-def unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
-    """The rows of a batch whose ``key`` is not stored yet, copies taken once.
-
-    The table itself remembers what has been seen, so no state grows in the executors. Only its key
-    column is read, and only the files whose keys overlap the batch's.
-    """
-    fresh = batch.distinct()
-    if not table.exists():
-        return fresh
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return without_keys(fresh, table.read().where(F.col(key).between(low, high)), key)
-
-
 def fold_into(
-    table: StoredTable, news: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str
+    table: StoredTable,
+    news: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    tag: str,
 ) -> None:
-    """Replace a summary table by ``combine`` of the new rows and the stored ones like them."""
+    """For each ``key`` among the news, store ``combine`` of its new rows and its stored ones."""
     if table.exists():
-        news = news.unionByName(table.read().select(*news.columns))
-    table.replace(combine(news), tag)
+        news = materialize(news)
+        touched = news.select(key).distinct()
+        stored = join_on(table.read(), touched, [key], "inner", match_nulls=True)
+        news = news.unionByName(stored.select(*news.columns))
+    table.patch(combine(news), key, tag)

@@ -1,0 +1,51 @@
+"""Which keys a stored table already holds, at a cost that does not grow with its history.
+
+Beside the table, its keys are kept in buckets of consecutive values. A batch opens only the buckets
+that its own keys fall into, so a very late row costs one more bucket and not all months between.
+"""
+
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lipomix.operators.joins import without_keys
+from lipomix.sources import files
+from lipomix.sources.scratch import materialize
+from lipomix.sources.stored import StoredTable
+
+BUCKET_WIDTH = 1 << 16
+# Beyond this many, ranges share a bucket, so that scattered keys cannot each get a folder.
+N_BUCKETS = 4096
+
+_INDEXED = "_INDEXED"
+
+
+def unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
+    """The rows of a batch whose integer ``key`` the table does not hold, copies taken once."""
+    if not table.exists():
+        return batch.distinct()
+    spark, folder = batch.sparkSession, f"{table.path}/keys"
+    _index_new_versions(table, key, folder)
+    fresh = materialize(batch.distinct())
+    touched = {f"bucket={row[0]}" for row in fresh.select(_bucket(key)).distinct().collect()}
+    paths = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name in touched]
+    if not paths:
+        return fresh
+    return without_keys(fresh, spark.read.schema(fresh.select(key).schema).parquet(*paths), key)
+
+
+def _index_new_versions(table: StoredTable, key: str, folder: str) -> None:
+    """Copy the keys of committed writes to their buckets. Copying one twice does no harm."""
+
+    def is_new(version) -> bool:
+        return not files.exists(table.spark, f"{version.path}/{_INDEXED}")
+
+    if versions := list(takewhile(is_new, table.versions())):
+        keys = table.read_versions(versions).select(key, _bucket(key))
+        keys.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)
+        files.write_text(table.spark, f"{versions[0].path}/{_INDEXED}", "")
+
+
+def _bucket(key: str) -> Column:
+    return F.expr(f"pmod({key} DIV {BUCKET_WIDTH}, {N_BUCKETS}) AS bucket")

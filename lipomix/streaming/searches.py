@@ -38,7 +38,7 @@ def follow_studies(feed: Feed, progress: StoredTable) -> StreamingQuery:
             # Nothing is left to write, but Spark saves its own state only by computing the batch.
             changed.write.format("noop").mode("append").save()
         else:
-            fold_into(progress, changed, newest, tag)
+            fold_into(progress, changed, "study_id", newest, tag)
 
     return feed.start(studies, upsert, "update")
 
@@ -53,7 +53,9 @@ def follow_leaderboard(feed: Feed, leaderboard: StoredTable, k: int = 5) -> Stre
         ranked = best_predicted(rows, "api", "candidate_id", k)
         return ranked.select("api", "rank_no", "candidate_id", "round_id", "predicted_ee")
 
-    return feed.start(candidates, lambda batch, tag: fold_into(leaderboard, batch, leaders, tag))
+    return feed.start(
+        candidates, lambda batch, tag: fold_into(leaderboard, batch, "api", leaders, tag)
+    )
 
 
 def follow_run_trend(feed: Feed, trend: StoredTable) -> StreamingQuery:
@@ -87,4 +89,4 @@ def follow_run_trend(feed: Feed, trend: StoredTable) -> StreamingQuery:
         )
         return totals.join(recent, "api_name")
 
-    return feed.start(runs, lambda batch, tag: fold_into(trend, batch, summarise, tag))
+    return feed.start(runs, lambda batch, tag: fold_into(trend, batch, "api_name", summarise, tag))

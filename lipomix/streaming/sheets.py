@@ -12,7 +12,8 @@ from lipomix.schemas import FORMULATION_SHEET
 from lipomix.session import together
 from lipomix.sources.scratch import materialize
 from lipomix.sources.stored import StoredTable
-from lipomix.streaming.feeds import Feed, fold_into, unseen
+from lipomix.streaming.feeds import Feed, fold_into
+from lipomix.streaming.keys import unseen
 
 ENRICHED_COLUMNS = (
     "row_id",
@@ -68,7 +69,7 @@ def follow_daily_stats(feed: Feed, days: StoredTable, ledger: StoredTable) -> St
             "ee_mean AS sum_ee",
             "ee_mean AS best_ee",
         )
-        fold_into(days, news, add_up, tag)
+        fold_into(days, news, "saved_on", add_up, tag)
 
     return feed.start(rows, count)
 

@@ -7,11 +7,15 @@ import pytest
 
 from lipomix.features.dataset import LabTables
 from lipomix.plans import streams_sql
+from lipomix.sources import files
+from lipomix.sources import stored as stored_tables
+from lipomix.sources.scratch import checkpoint_root
 from lipomix.sources.stored import StoredTable
-from lipomix.sources.tables import load_table
+from lipomix.sources.tables import load_table, local_table
 from lipomix.streaming import searches, sheets
 from lipomix.streaming.catalogue import follow_corrections
 from lipomix.streaming.feeds import Feed
+from lipomix.streaming.keys import BUCKET_WIDTH, unseen
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_rows, rows, run_sql, stop, stopped
 
@@ -90,3 +94,51 @@ def test_a_feed_with_an_interval_keeps_running(spark, workspace, odd_dir):
         assert sorted(row.api for row in stored.read().collect()) == ["Alpha", "Beta", "Twice"]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("sheet_import", "l_1"), ("backup_upsert", "logp"), ("run_trend", "id")]
+)
+def test_a_file_that_lacks_a_column_stops_the_stream_before_it_writes(
+    workspace, odd_dir, tmp_path, jobs, name, column
+):
+    stored, arrivals = workspace.adopt(odd_dir, "api_properties"), tmp_path / "new files"
+    arrivals.mkdir()
+    whole = arrow_table(SOURCES[name], ODD_TABLES[SOURCES[name]])
+    pq.write_table(whole, arrivals / "a.parquet")
+    pq.write_table(whole.drop_columns(column), arrivals / "b.parquet")
+    with pytest.raises(Exception, match=rf"b.parquet lacks the columns \['{column}'\]"):
+        jobs[name](Feed(str(arrivals), workspace.checkpoint_folder(name)), stored).awaitTermination()
+    assert len(list(stored.versions())) == 1
+
+
+def test_a_very_late_row_opens_only_its_own_bucket_of_keys(spark, workspace):
+    stored = workspace.table("result")
+
+    def batch(*buckets):
+        keys = [(bucket * BUCKET_WIDTH + offset,) for bucket in buckets for offset in (1, 2)]
+        return local_table(spark, keys, "row_id long")
+
+    for bucket in range(8):
+        stored.append(unseen(batch(bucket), stored, "row_id"))
+    fresh = unseen(batch(0, 7, 8), stored, "row_id")
+    opened = {path.split("/")[-2] for path in fresh.inputFiles() if stored.path in path}
+    assert opened == {"bucket=0", "bucket=7"}
+    assert_same_rows(rows(fresh), rows(batch(8)))
+
+
+def test_batches_write_only_changed_rows_and_leave_no_scratch(spark, workspace, odd_dir, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PATCHES", 3)
+    catalogue = workspace.adopt(odd_dir, "api_properties")
+    corrections = Feed.replaying(load_table(spark, odd_dir, "api_backup_sheet"), n_batches=4)
+    runs = Feed.replaying(load_table(spark, odd_dir, "run_records"))
+    scratch = files.list_names(spark, checkpoint_root(spark))
+    follow_corrections(corrections, catalogue).awaitTermination()
+    searches.follow_run_trend(runs, workspace.table("trend")).awaitTermination()
+    assert files.list_names(spark, checkpoint_root(spark)) == scratch
+
+    patch, compacted = catalogue.versions()
+    assert (patch.kind, compacted.kind) == ("patch", "full")
+    assert catalogue.read_versions([patch]).where("backup_row_id IS NULL").isEmpty()
+    expected = run_sql(streams_sql.STREAM_BACKUP_UPSERT, odd_dir)
+    assert_same_rows(rows(catalogue.read().select(*expected[0])), expected)
