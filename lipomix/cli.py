@@ -16,18 +16,19 @@ from lipomix.catalogue.enrichment import descriptors_by_structure
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
 from lipomix.chemistry.descriptors import describe_structures
 from lipomix.features.apis import profile_of, training_medians
-from lipomix.features.dataset import export_dataset
+from lipomix.features.export import export_matrix
 from lipomix.features.lipids import profiles_of
 from lipomix.lab import runs, sheets, summaries
-from lipomix.models.baselines import train_forest
+from lipomix.models.baselines import ForestSettings, train_forest
 from lipomix.models.boosting import BoostingSettings
 from lipomix.models.ensemble import Ensemble
 from lipomix.models.matrix import SPLIT_MODES
 from lipomix.models.retraining import retrain_with_sheet
 from lipomix.models.tuning import TuningPlan
 from lipomix.plans import catalogue, features, lab, models, search, streams
-from lipomix.search.advisor import suggest_experiments
+from lipomix.search.advisor import screen_apis, suggest_experiments
 from lipomix.search.config import PRESETS, SELECTION_MODES, SearchConfig
+from lipomix.search.cycle import Inbox, run_cycle
 from lipomix.search.training_run import run_training
 from lipomix.session import get_session
 from lipomix.sources.scratch import materialize
@@ -95,8 +96,21 @@ SEARCH = (
     option("--n-candidates", "candidates to draw", type=int),
     option("--unavailable", "lipids never to suggest", nargs="*"),
     option("--describe-lipids", "give candidates all lipid features", action="store_true"),
+    option("--n-members", "size of the ensemble", type=int),
     option("--seed", "seed of all random draws", type=int),
 )
+BACKUP = option("--backup", "hand-typed descriptors", required=True)
+SPLIT_MODE = option("--split-mode", "what is held out", choices=SPLIT_MODES, default=SPLIT_MODES[0])
+ACQUISITION_MODE = option("--acquisition-mode", "how bold to be", choices=PRESETS)
+MAX_DEPTH = option("--max-depth", "most levels of a tree", type=int)
+BOOSTING = (
+    option("--n-estimators", "trees of an untuned member", type=int),
+    MAX_DEPTH,
+    option("--learning-rate", "weight of each tree", type=float),
+    option("--subsample", "share of rows per tree", type=float),
+    option("--colsample", "share of features per split", type=float),
+    option("--min-child-weight", "fewest rows in a leaf", type=int),
+)
 
 
 @command(
@@ -148,7 +162,7 @@ def import_lipids(ws: Workspace, args: Arguments) -> None:
     rebuild_lipid_catalogue(args.sheets, ws.lipid_catalogue, args.format)
 
 
-@command(REQUESTS, REGISTRY, option("--backup", "hand-typed descriptors", required=True), FORMAT)
+@command(REQUESTS, REGISTRY, BACKUP, FORMAT)
 def build_apis(ws: Workspace, args: Arguments) -> None:
     """Build the api catalogue anew from a list of names."""
     sources = _requests(ws, args), _registry(ws, args), args.backup
@@ -210,35 +224,43 @@ def api_space(ws: Workspace, _: Arguments) -> None:
 
 @command()
 def dataset(ws: Workspace, args: Arguments) -> None:
-    """Export the feature matrix and the labels."""
-    folder = ws.reports_folder(args.command)
-    print("Written to", export_dataset(ws.lab_tables(), folder, args.report_format))
+    """Export the feature matrix and the labels as CSV."""
+    print("Written to", export_matrix(ws.lab_tables(), ws.reports_folder(args.command)).folder)
 
 
-@command(option("--n-trees", "size of the forest", type=int, default=300))
+@command(
+    option("--n-trees", "size of the forest", type=int),
+    MAX_DEPTH,
+    option("--min-leaf-rows", "fewest rows in a leaf", type=int),
+)
 def baseline(ws: Workspace, args: Arguments) -> None:
     """Train the random-forest baseline and report its error and feature importances."""
-    _report(ws, args, importances=train_forest(ws.lab_tables(), n_trees=args.n_trees).importances)
+    report = train_forest(ws.lab_tables(), _settings(ForestSettings, args))
+    _report(ws, args, importances=report.importances)
 
 
 @command(
     TARGET,
     COMMENT,
-    option("--split-mode", "what is held out", choices=SPLIT_MODES, default=SPLIT_MODES[0]),
-    option("--tuning-trials", "0 keeps the default settings", type=int, default=100),
+    SPLIT_MODE,
+    option("--tuning-trials", "0 takes the settings as given", type=int, default=100),
     option("--n-trials", "mixtures to try", type=int),
+    *BOOSTING,
     *SEARCH,
 )
 def train(ws: Workspace, args: Arguments) -> None:
     """Tune, fit and save the ensemble, search the target's best mixture and log the run."""
+    given = _settings(BoostingSettings, args)
+    if args.tuning_trials and given != BoostingSettings():
+        raise ValueError("Tuning chooses the settings; give your own with --tuning-trials 0")
     run = run_training(
         ws.lab_tables(),
         ws,
         args.api,
         args.comment,
         split_mode=args.split_mode,
-        config=_search_config(args),
-        tuning=TuningPlan(args.tuning_trials) if args.tuning_trials else BoostingSettings(),
+        config=_settings(SearchConfig, args),
+        tuning=TuningPlan(args.tuning_trials) if args.tuning_trials else given,
     )
     run.entry.show(vertical=True, truncate=False)
     print("Written to", run.reports_folder)
@@ -246,7 +268,7 @@ def train(ws: Workspace, args: Arguments) -> None:
 
 @command(
     TARGET,
-    option("--acquisition-mode", "how bold to be", choices=PRESETS),
+    ACQUISITION_MODE,
     option("--beta", "weight of uncertainty, instead of the mode's", type=float),
     option("--gamma", "weight of novelty, instead of the mode's", type=float),
     option("--n-suggestions", "experiments to propose", type=int),
@@ -257,7 +279,41 @@ def train(ws: Workspace, args: Arguments) -> None:
 def suggest(ws: Workspace, args: Arguments) -> None:
     """Propose the next experiments from the saved ensemble."""
     folders = ws.ensemble_folder, ws.lipid_space_folder
-    picks = suggest_experiments(ws.lab_tables(), args.api, *folders, _search_config(args))
+    picks = suggest_experiments(ws.lab_tables(), args.api, *folders, _settings(SearchConfig, args))
+    _report(ws, args, suggestions=picks)
+
+
+@command(option("--n-suggestions", "mixtures to keep per api", type=int), *SEARCH)
+def screen(ws: Workspace, args: Arguments) -> None:
+    """Find first mixtures to try for every catalogued api without measurements."""
+    folders = ws.ensemble_folder, ws.lipid_space_folder
+    best = screen_apis(ws.lab_tables(), *folders, _settings(SearchConfig, args))
+    _report(ws, args, mixtures=best)
+
+
+@command(
+    *SHEETS,
+    option("--lipids", "sheet of the lipid catalogue", required=True),
+    BACKUP,
+    REQUESTS,
+    REGISTRY,
+    option("--api", "name of the target api; the most studied by default"),
+    SPLIT_MODE,
+    ACQUISITION_MODE,
+    *BOOSTING,
+    *SEARCH,
+)
+def cycle(ws: Workspace, args: Arguments) -> None:
+    """Import all sheets, refresh both catalogues, train, and propose the next experiments."""
+    inbox = Inbox(args.sheets, args.lipids, args.backup, args.requests, args.registry, args.format)
+    picks = run_cycle(
+        ws,
+        inbox,
+        args.api,
+        split_mode=args.split_mode,
+        config=_settings(SearchConfig, args),
+        settings=_settings(BoostingSettings, args),
+    )
     _report(ws, args, suggestions=picks)
 
 
@@ -352,9 +408,10 @@ def _report(ws: Workspace, args: Arguments, **reports: DataFrame) -> None:
         report.show(truncate=80)
 
 
-def _search_config(args: Arguments) -> SearchConfig:
-    given = {field.name: getattr(args, field.name, None) for field in fields(SearchConfig)}
-    return SearchConfig(**{name: value for name, value in given.items() if value is not None})
+def _settings[T](kind: type[T], args: Arguments) -> T:
+    """A dataclass of settings, with the fields that the command line gave."""
+    given = {field.name: getattr(args, field.name, None) for field in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
 
 
 def _sheet(ws: Workspace, args: Arguments) -> DataFrame:

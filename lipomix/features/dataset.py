@@ -1,9 +1,8 @@
 """The feature matrix: its layout, learned from training data, and rows laid out in it."""
 
 import json
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,12 @@ from lipomix.features import apis, lipids, mixture
 from lipomix.functions.recipes import fraction_column
 from lipomix.operators.sizing import across_cores
 from lipomix.session import together
-from lipomix.sources.stored import publish_reports
-from lipomix.sources.tables import load_tables
+from lipomix.sources import files
+from lipomix.sources.tables import load_tables, local_table
 
 LABEL = "ee_mean"
-_LEADING = ("n_lipids", "api_to_lipid_ratio")
+# The features that come before the lipids' fractions.
+LEADING = ("n_lipids", "api_to_lipid_ratio")
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,14 @@ class LabTables:
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """What new rows must share with the training rows: lipid order, medians and properties."""
+    """What new rows must share with the training rows: lipid order, medians and properties.
 
-    vocabulary: Sequence[str]
+    The ``vocabulary`` of lipids stays a table, and a row holds the shares of its own lipids only,
+    so there may be any number of names.
+    """
+
+    vocabulary: DataFrame
+    n_axes: int
     medians: apis.Medians
     lipid_properties: Sequence[str]
 
@@ -56,21 +61,26 @@ class FeatureLayout:
     def fit(cls, tables: LabTables) -> "FeatureLayout":
         vocabulary, medians = together(
             tables.spark,
-            lambda: mixture.collect_vocabulary(tables.experiments),
+            lambda: mixture.lipid_axes(tables.experiments),
             lambda: apis.training_medians(tables.experiments, tables.api_catalogue),
         )
-        return cls(vocabulary, medians, lipids.property_names(tables.lipid_catalogue))
+        properties = lipids.property_names(tables.lipid_catalogue)
+        return cls(vocabulary, vocabulary.count(), medians, properties)
 
     @classmethod
-    def from_json(cls, text: str) -> "FeatureLayout":
-        saved = json.loads(text)
-        layout = cls(saved["vocabulary"], saved["medians"], saved["lipid_properties"])
-        if layout.feature_names != saved["feature_names"]:
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureLayout":
+        saved = json.loads(files.read_text(spark, f"{folder}/layout.json"))
+        vocabulary = spark.read.schema("lipid string, axis int").parquet(f"{folder}/vocabulary")
+        layout = cls(vocabulary, saved["n_axes"], saved["medians"], saved["lipid_properties"])
+        if layout.columns != saved["columns"]:
             raise ValueError("The saved feature order is not the one that this version builds")
         return layout
 
-    def to_json(self) -> str:
-        return json.dumps({**asdict(self), "feature_names": self.feature_names})
+    def save(self, folder: str) -> None:
+        names = ("n_axes", "medians", "lipid_properties", "columns")
+        saved = json.dumps({name: getattr(self, name) for name in names})
+        files.write_text(self.vocabulary.sparkSession, f"{folder}/layout.json", saved)
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
 
     @property
     def lipid_features(self) -> dict[str, str]:
@@ -79,24 +89,32 @@ class FeatureLayout:
 
     @property
     def columns(self) -> list[str]:
-        """The feature columns. ``fractions`` is an array, as lipid names make poor column names."""
-        return [*_LEADING, "fractions", *self._trailing]
-
-    @property
-    def feature_names(self) -> list[str]:
-        """One name per entry of :meth:`vector`."""
-        return [*_LEADING, *map(fraction_column, self.vocabulary), *self._trailing]
+        """The feature columns. ``shares`` stands for one feature per lipid."""
+        return [*LEADING, "shares", *self._trailing]
+
+    def feature_names(self) -> DataFrame:
+        """``feature_no``, from 0, and ``feature``, its name."""
+        own = [*enumerate(LEADING), *enumerate(self._trailing, len(LEADING) + self.n_axes)]
+        of_lipids = self.vocabulary.select(
+            F.col("axis") + len(LEADING), F.format_string(fraction_column("%s"), "lipid")
+        )
+        spark = self.vocabulary.sparkSession
+        return local_table(spark, own, "feature_no int, feature string").union(of_lipids)
 
-    def vector(self, null_as: float) -> Column:
-        """All features as one array of doubles."""
+    def packed(self) -> Column:
+        """All features as one value: the sparse ``shares``, and the others as ``values``."""
+        values = _doubles([*LEADING, *self._trailing])
+        return F.expr(f"struct({values} AS values, {self.n_axes} AS n_axes, shares) AS features")
 
-        def filled(name: str) -> str:
-            return f"coalesce(double({name}), {null_as!r}D)"
+    def vector(self) -> Column:
+        """All features written out as one array of doubles, nulls included."""
+        leading, trailing = F.expr(_doubles(LEADING)), F.expr(_doubles(self._trailing))
+        return F.concat(leading, mixture.fractions(self.n_axes), trailing)
 
-        leading, trailing = (", ".join(map(filled, names)) for names in (_LEADING, self._trailing))
-        unknown = f"array_repeat({null_as!r}D, {len(self.vocabulary)})"
-        fractions = f"IF(get(fractions, 0) IS NULL, {unknown}, fractions)"
-        return F.expr(f"concat(array({leading}), {fractions}, array({trailing}))")
+    def written_out(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``fractions``, one entry per lipid of the vocabulary, for ``shares``."""
+        dense = rows.withColumn("shares", mixture.fractions(self.n_axes))
+        return dense.withColumnRenamed("shares", "fractions")
 
     @property
     def _trailing(self) -> list[str]:
@@ -120,20 +138,6 @@ def with_features(
     return _featurize(mixtures, row_id, apis.first_entries(tables.api_catalogue), tables, layout)
 
 
-def export_dataset(tables: LabTables, folder: str, fmt: str = "csv") -> str:
-    """Write the matrix ``X``, one column per feature, and the labels ``y``, both keyed by row."""
-    layout = FeatureLayout.fit(tables)
-    dataset = training_dataset(tables, layout)
-    shares = [f"fractions[{i}]" for i in range(len(layout.vocabulary))]
-    values = [*_LEADING, *shares, *layout.columns[len(_LEADING) + 1 :]]
-    headers = _distinct_headers(["id", "api_row_id", *layout.feature_names])
-    reports = {
-        "X": dataset.selectExpr("id", "api_row_id", *values).toDF(*headers),
-        "y": dataset.select("id", "api_row_id", "api", LABEL),
-    }
-    return publish_reports(folder, reports, fmt)
-
-
 def _featurize(
     mixtures: DataFrame,
     row_id: str,
@@ -146,14 +150,8 @@ def _featurize(
     # Interactions come before imputation: a difference to a made-up value would mean nothing.
     rows = lipids.with_lipid_features(rows, tables.lipid_catalogue, row_id, layout.lipid_features)
     rows = apis.with_imputed_descriptors(rows, layout.medians)
-    return mixture.with_fractions(rows, layout.vocabulary)
+    return mixture.with_shares(rows, layout.vocabulary, row_id)
 
 
-def _distinct_headers(names: Sequence[str]) -> list[str]:
-    """Number the names that differ only in case, which file formats cannot tell apart."""
-    seen = Counter()
-    headers = []
-    for name in names:
-        seen[name.lower()] += 1
-        headers.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
-    return headers
+def _doubles(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({name})' for name in names)})"

@@ -1,20 +1,17 @@
 """Features that follow from a mixture's own names and quantities."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.functions.recipes import UNAVAILABLE_LIPIDS, fraction_column, in_role_order, priority
+from lipomix.operators.joins import lookup
 from lipomix.operators.ordering import number_rows
 from lipomix.operators.scaling import sql_double
 from lipomix.schemas import LIPID_COLUMNS, QUANTITY_COLUMNS, SLOTS
 from lipomix.sources.scratch import materialize
 
-# Every lipid of the vocabulary is a column of the feature matrix, so it has to fit into a row.
-MAX_FEATURE_LIPIDS = 20_000
-
 N_LIPIDS = " + ".join(f"int({name} IS NOT NULL)" for name in LIPID_COLUMNS)
 TOTAL_QTY = " + ".join(f"coalesce({qty}, 0D)" for qty in QUANTITY_COLUMNS)
 SLOT_FRACTIONS = {
@@ -72,26 +69,42 @@ def lipid_shares(mixtures: DataFrame) -> DataFrame:
     )
 
 
-def with_fractions(mixtures: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``fractions``: the share of each lipid of the vocabulary, all null for a zero total."""
-    share = "0D"
-    for lipid in LIPID_COLUMNS:
-        share = f"IF(name = {lipid}, {share_of(lipid)}, {share})"
-    unknown = f"array_repeat(double(NULL), {len(vocabulary)})"
-    fractions = f"IF({TOTAL_QTY} = 0, {unknown}, transform(fractions, name -> {share}))"
-    named = mixtures.withColumn("fractions", vocabulary_array(vocabulary))
-    return named.withColumn("fractions", F.expr(fractions))
-
+def with_shares(mixtures: DataFrame, vocabulary: DataFrame, row_id: str) -> DataFrame:
+    """Add ``shares``: ``axis`` and ``value`` of each lipid that the vocabulary knows, by axis.
 
-def with_weights(candidates: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Like :func:`with_fractions` for a recipe in ``lipids``, whose weights are taken as given."""
-    weight = "nvl(get(lipids, int(array_position(lipids.lipid, name)) - 1).weight, 0D)"
-    named = candidates.withColumn("fractions", vocabulary_array(vocabulary))
-    return named.withColumn("fractions", F.expr(f"transform(fractions, name -> {weight})"))
+    They are null for a zero total.
+    """
+    rows, entries = mixtures, []
+    for slot in SLOTS:
+        axes = vocabulary.toDF(f"lipid_{slot}", f"_axis_{slot}")
+        rows = lookup(rows, axes, f"lipid_{slot}", spread_by=row_id)
+        entries.append(_entry(f"_axis_{slot}", f"nullif({share_of(first_mention(slot))}, 0D)"))
+    shares = f"IF({TOTAL_QTY} = 0, NULL, sort_array(concat({', '.join(entries)})))"
+    return rows.select(*mixtures.columns, F.expr(shares).alias("shares"))
 
 
-def vocabulary_array(vocabulary: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>")
+def with_weights(
+    candidates: DataFrame, vocabulary: DataFrame, row_id: str, n_places: int = len(SLOTS)
+) -> DataFrame:
+    """Like :func:`with_shares` for recipes of up to ``n_places`` ``lipids``, weighted as given."""
+    rows, entries = candidates, []
+    for place in range(n_places):
+        named = rows.withColumn("_lipid", F.get("lipids", place).lipid)
+        rows = lookup(named, vocabulary.toDF("_lipid", f"_axis_{place}"), "_lipid", spread_by=row_id)
+        entries.append(_entry(f"_axis_{place}", f"get(lipids, {place}).weight"))
+    shares = f"sort_array(concat({', '.join(entries)}))"
+    return rows.select(*candidates.columns, F.expr(shares).alias("shares"))
+
+
+def fractions(n_axes: int) -> Column:
+    """``shares`` written out with a 0 for every absent lipid; all null if the shares are."""
+    filled = f"""aggregate(
+        shares,
+        CAST(array() AS array<double>),
+        (so_far, s) -> concat(so_far, array_repeat(0D, s.axis - size(so_far)), array(s.value)),
+        so_far -> concat(so_far, array_repeat(0D, {n_axes} - size(so_far)))
+    )"""
+    return F.expr(f"nvl({filled}, array_repeat(double(NULL), {n_axes})) AS fractions")
 
 
 def vocabulary_table(
@@ -109,15 +122,9 @@ def vocabulary_table(
     )
 
 
-def collect_vocabulary(mixtures: DataFrame) -> list[str]:
-    """The lipid names in the order of their feature columns."""
-    rows = _first_seen(mixtures).orderBy("first_seen").limit(MAX_FEATURE_LIPIDS + 1).collect()
-    if len(rows) > MAX_FEATURE_LIPIDS:
-        raise ValueError(
-            f"More than {MAX_FEATURE_LIPIDS} lipid names cannot each have a feature column; "
-            "clean the names first (see the catalogue gap report)"
-        )
-    return [row.lipid for row in rows]
+def lipid_axes(mixtures: DataFrame) -> DataFrame:
+    """Each ``lipid`` that occurs and its ``axis``, its place among the fractions from 0."""
+    return materialize(vocabulary_table(mixtures).selectExpr("lipid", "column_no - 1 AS axis"))
 
 
 def recipes_by_role(mixtures: DataFrame) -> DataFrame:
@@ -158,3 +165,9 @@ def _quantity_of(lipid: str) -> str:
     return " + ".join(
         f"IF(lipid_{slot} = {lipid}, coalesce(lipid_{slot}_qty, 0D), 0D)" for slot in SLOTS
     )
+
+
+def _entry(axis: str, value: str) -> str:
+    """SQL for a list of this one share, or of none if it lacks an axis or a value."""
+    entry = f"struct({axis} AS axis, {value} AS value)"
+    return f"IF({axis} IS NULL OR {value} IS NULL, array(), array({entry}))"

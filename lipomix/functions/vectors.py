@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+def sparse_vector(size: Column | int, indices: Column, values: Column) -> Column:
     """The vector of ``size`` entries with ``values`` at the rising ``indices`` and 0 elsewhere.
 
     Spark has no function that makes one, but its JSON reader accepts a vector's stored form.

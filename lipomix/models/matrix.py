@@ -1,18 +1,20 @@
 """The dataset in the form that Spark ML learns from, split for training and testing."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.features.dataset import LABEL, FeatureLayout, LabTables, training_dataset
+from lipomix.features.dataset import LABEL, LEADING, FeatureLayout, LabTables, training_dataset
 from lipomix.functions.draws import DEFAULT_SEED
+from lipomix.functions.vectors import sparse_vector
 from lipomix.operators import splits
 from lipomix.operators.metrics import mean_absolute_error, r_squared
 from lipomix.session import together
 from lipomix.sources.scratch import checkpointed, materialize
+from lipomix.sources.tables import local_table
 
 SPLIT_MODES = ("within_api", "api", "random")
 
@@ -21,11 +23,21 @@ NULL_FEATURE = -1e15
 
 # Tree fitting runs many short stages, so each task should have enough rows to be worth starting,
 # and few enough to keep their binned features in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 75_000, 500_000
+FEATURE_VALUES_PER_TASK = 10_000_000
 
 
-def feature_vector(layout: FeatureLayout) -> Column:
-    return array_to_vector(layout.vector(null_as=NULL_FEATURE)).alias("features")
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Replace the packed ``features`` by the sparse ``vector`` that Spark ML reads."""
+    n, shares = len(LEADING), "nvl(features.shares, array())"
+    own = f"""transform(features.values, (value, i) -> struct(
+        IF(i < {n}, i, i + features.n_axes) AS axis, nvl(value, {NULL_FEATURE!r}D) AS value
+    ))"""
+    of_lipids = f"transform({shares}, s -> struct(s.axis + {n} AS axis, s.value AS value))"
+    entries = F.expr(f"sort_array(filter(concat({own}, {of_lipids}), entry -> entry.value <> 0))")
+    size = F.expr("size(features.values) + features.n_axes")
+    vector = sparse_vector(size, F.col("_entries.axis"), F.col("_entries.value"))
+    listed = rows.withColumn("_entries", entries)
+    return listed.withColumn("vector", vector).drop("features", "_entries")
 
 
 def require_split_mode(mode: str) -> None:
@@ -54,7 +66,7 @@ def build_matrix(
         tables.spark, lambda: FeatureLayout.fit(tables), lambda: divide(tables.experiments)
     )
     dataset = training_dataset(tables.with_formulations(divided), layout, part)
-    matrix = dataset.select("id", "api_row_id", "api", LABEL, part, feature_vector(layout))
+    matrix = dataset.select("id", "api_row_id", "api", LABEL, part, layout.packed())
     return materialize(matrix), layout
 
 
@@ -65,23 +77,31 @@ def split_matrix(
     return build_matrix(tables, lambda rows: split_experiments(rows, mode, seed), "split")
 
 
-def fitting_rows(matrix: DataFrame, *carried: str, trees_per_pass: int = 1) -> DataFrame:
-    """Label and features in an order that only the keys decide, checkpointed.
+def fitting_rows(matrix: DataFrame, *carried: str) -> DataFrame:
+    """Label and vector in partitions and an order that only the data decide, checkpointed.
 
     Spark ML samples rows by their position. Fixing the positions makes a fit independent of how
-    the input was stored, and lets a retried task draw the same sample.
+    the input was stored and of the cluster's size, and lets a retried task draw the same sample.
     """
-    n_rows = matrix.count()
-    if not n_rows:
+    n_values = matrix.selectExpr("sum(size(features.values) + features.n_axes)").first()[0]
+    if not n_values:
         raise ValueError("There are no labelled experiments to learn from")
-    spark = matrix.sparkSession
-    worthwhile = math.ceil(n_rows * trees_per_pass / MIN_ROWS_PER_TASK)
-    busy = min(worthwhile, spark.sparkContext.defaultParallelism)
-    return checkpointed(
-        matrix.repartition(max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK)), "id")
-        .sortWithinPartitions("id", "api_row_id")
-        .select(LABEL, "features", *carried)
-    )
+    n_tasks = math.ceil(n_values / FEATURE_VALUES_PER_TASK)
+    placed = matrix.repartition(n_tasks, "id").sortWithinPartitions("id", "api_row_id")
+    return checkpointed(with_vector(placed).select(LABEL, "vector", *carried))
+
+
+def named_importances(layout: FeatureLayout, by_model: Sequence[SparseVector]) -> DataFrame:
+    """Every ``feature`` with its ``importances``, one for each model.
+
+    A lipid called '1' would share its name with a slot's fraction; such features add up.
+    """
+    used = sorted({int(number) for vector in by_model for number in vector.indices})
+    rows = [(number, [float(vector[number]) for vector in by_model]) for number in used]
+    found = local_table(layout.vocabulary.sparkSession, rows, "feature_no int, share array<double>")
+    totals = [F.expr(f"nvl(sum(share[{model}]), 0D)") for model in range(len(by_model))]
+    named = layout.feature_names().join(found, "feature_no", "left")
+    return named.groupBy("feature").agg(F.array(totals).alias("importances"))
 
 
 def held_out_scores(predictions: DataFrame, predicted: str) -> tuple[float | None, float | None]:

@@ -130,14 +130,6 @@ def nested_neighbour_lists(vector_lists: pa.Array, anchors: pa.Table, k: int) ->
     return _grouped(found, vector_lists.value_lengths().fill_null(0).to_numpy())
 
 
-def without_copies(points: pa.Table) -> pa.Table:
-    """Of equal points only the one with the smallest label, since they would all tie."""
-    points = points.sort_by("label")
-    vectors = Vectors.of(points["vector"])
-    rows = np.hstack([vectors.dense.view(np.int64), vectors.values.view(np.int64), vectors.axes])
-    return points.take(np.unique(rows.view(f"V{rows[0].nbytes}"), return_index=True)[1])
-
-
 def place_points(points: pa.Table, pivots: pa.Table) -> pa.Table:
     """Move each point to the cell of its nearest pivot, noting how far from it it lies."""
     positions, distances = closest(Vectors.of(points["vector"]), pivots, 1)
@@ -148,14 +140,16 @@ def place_points(points: pa.Table, pivots: pa.Table) -> pa.Table:
 def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
     """List the cells that each query must visit, split into ``leaves`` and ``inner`` cells.
 
-    That is the cell of the nearest pivot, and any other that may hold a point closer than
-    ``reach`` / ``slack``. No point of a cell lies outside the cell's radius or its box, or on the
-    query's side of the plane halfway between the cell's pivot and the query's nearest one.
+    That is the cell of the nearest pivot, and any other that may hold a point within ``reach``;
+    with a ``slack`` above 1, within the distance of that pivot divided by it. No point of a cell
+    lies outside the cell's radius or its box, or on the query's side of the plane halfway between
+    the cell's pivot and the query's nearest one.
     """
     vectors, centres = Vectors.of(queries["vector"]), Vectors.of(pivots["vector"])
-    reach = queries["reach"].to_numpy()[:, None] / slack
     radii, boxes = pivots["radius"].to_numpy(), Boxes.of(pivots["box"], centres.dense.shape[1])
-    home = closest(vectors, pivots, 1)[0][:, 0]
+    nearest, to_nearest = closest(vectors, pivots, 1)
+    home = nearest[:, 0]
+    reach = to_nearest / slack if slack > 1 else queries["reach"].to_numpy()[:, None]
     homes, home_no = np.unique(home, return_inverse=True)
     between_pivots = _squared_distances(centres[homes], centres)
     gaps = np.vstack([np.sqrt(squares + error) for _, squares, error in between_pivots])

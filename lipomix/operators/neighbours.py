@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lipomix.operators import distances
 from lipomix.operators.joins import join_on, lookup
-from lipomix.operators.ranking import first_per_key, top_per_group
+from lipomix.operators.ranking import top_per_group
 from lipomix.operators.sizing import task_count
 from lipomix.sources.scratch import materialize
 
@@ -36,14 +36,13 @@ _HOME_ONLY, _UNLIMITED = -1.0, 1e150
 
 @dataclass(frozen=True)
 class CellSizes:
-    """How finely points and queries are divided. Results never depend on it."""
+    """How finely points and queries are divided. Exact results never depend on it."""
 
     typical_points: int = 2048
     max_points: int = 32_768
     min_pivots: int = 32
     max_pivots: int = 2048
     tile_rows: int = 4096
-    max_broadcast_queries: int = 8192
 
 
 def as_vector(dense: Column, sparse: Column | None = None) -> Column:
@@ -59,27 +58,9 @@ def as_vector(dense: Column, sparse: Column | None = None) -> Column:
 def nearest_points(
     queries: DataFrame, points: DataFrame, slack: float = 1.0, sizes: CellSizes = CellSizes()
 ) -> DataFrame:
-    """``id``, ``distance`` and ``label`` of each query's nearest point; null if there is none.
-
-    A few queries are not worth an index. They are broadcast, and the points are read just once.
-    """
-    queries = materialize(queries)
-    if queries.count() > sizes.max_broadcast_queries:
-        found = PointIndex(points, 1, sizes).search(queries, slack)
-        return found.selectExpr("id", "inline_outer(nearest)")
-
-    few = _broadcast(queries.withColumn("reach", F.lit(_UNLIMITED)))
-
-    def per_batch(batches):
-        for batch in batches:
-            batch_points = distances.without_copies(pa.table(batch))
-            yield from distances.find_hits(few.value, batch_points, 1).to_batches()
-
-    distance = StructField("distance", DoubleType())
-    schema = StructType([queries.schema["id"], distance, points.schema["label"]])
-    hits = points.select("label", "vector").mapInArrow(per_batch, schema)
-    best = first_per_key(hits, "id", "distance", "label")
-    return join_on(queries.select("id"), best, ["id"], "left")
+    """``id``, ``distance`` and ``label`` of each query's nearest point; null if there is none."""
+    found = PointIndex(points, 1, sizes, slack).search(materialize(queries))
+    return found.selectExpr("id", "inline_outer(nearest)")
 
 
 class PointIndex:
@@ -87,40 +68,44 @@ class PointIndex:
 
     Distances are Euclidean. A label with several points lies at the nearest of them, and equal
     distances go to the smaller label.
+
+    A ``slack`` above 1 makes the search for the single nearest approximate, by the same rule at
+    every size. A query then goes to the cells in one pass: to that of its nearest pivot, and to
+    those that may hold a point ``slack`` times nearer than this pivot. Distances are still true ones.
     """
 
-    def __init__(self, points: DataFrame, k: int = 1, sizes: CellSizes = CellSizes()):
-        self._k, self._sizes = k, sizes
+    def __init__(
+        self, points: DataFrame, k: int = 1, sizes: CellSizes = CellSizes(), slack: float = 1.0
+    ):
+        if slack < 1 or (slack > 1 and k > 1):
+            raise ValueError("The slack is a factor of at least 1, and 1 for several neighbours")
+        self._k, self._sizes, self._slack = k, sizes, slack
         self._label_type = points.schema["label"].dataType.simpleString()
         self._neighbours_type = f"array<struct<distance: double, label: {self._label_type}>>"
         self._levels: list[Broadcast | DataFrame] = []
 
         distinct = materialize(self._merge_equal(points))
         self._n_points = distinct.count()
-        if self._n_points <= sizes.max_points:
+        if self._n_points <= (sizes.max_points if slack == 1 else 0):
             self._leaves = _broadcast(distinct)
         else:
             self._leaves = self._divide(distinct)
 
-    def search(self, queries: DataFrame, slack: float = 1.0) -> DataFrame:
-        """``id`` and ``nearest``, a list by rising distance, for queries (``id``, ``vector``).
-
-        With ``slack`` above 1 fewer cells are visited. Distances are still true ones, and at most
-        that factor above the least.
-        """
-        if slack < 1:
-            raise ValueError("The slack is a factor of at least 1")
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``id`` and ``nearest``, a list by rising distance, for queries (``id``, ``vector``)."""
         if not self._levels:
             nearest = self._among_few(distances.neighbour_lists, self._neighbours_type)
             return queries.select("id", nearest("vector").alias("nearest"))
 
         id_type = f"id {queries.schema['id'].dataType.simpleString()}"
         query_type = f"{id_type}, vector {_VECTOR}, reach double"
-        at_home = self._descend(queries.withColumn("reach", F.lit(_HOME_ONLY)), query_type, 1.0)
-        measure = partial(distances.measure_reach, k=self._k, unlimited=_UNLIMITED)
-        bounded = self._per_cell(at_home, self._leaves, measure, query_type)
+        bounded = queries.withColumn("reach", F.lit(_UNLIMITED))
+        if self._slack == 1:
+            at_home = self._descend(queries.withColumn("reach", F.lit(_HOME_ONLY)), query_type)
+            measure = partial(distances.measure_reach, k=self._k, unlimited=_UNLIMITED)
+            bounded = self._per_cell(at_home, self._leaves, measure, query_type)
         hits = self._per_cell(
-            self._descend(bounded, query_type, slack),
+            self._descend(bounded, query_type),
             self._leaves,
             partial(distances.find_hits, k=self._k),
             f"{id_type}, distance double, label {self._label_type}",
@@ -238,10 +223,10 @@ class PointIndex:
             F.col("size").alias("parent_size"),
         )
 
-    def _descend(self, queries: DataFrame, query_type: str, slack: float) -> DataFrame:
+    def _descend(self, queries: DataFrame, query_type: str) -> DataFrame:
         """One row per query and leaf ``cell`` within its reach."""
         visits = []
-        choose = partial(distances.choose_cells, slack=slack)
+        choose = partial(distances.choose_cells, slack=self._slack)
         routed_type = f"{query_type}, leaves array<string>, inner array<string>"
         for pivots in self._levels:
             routed = materialize(self._per_cell(queries, pivots, choose, routed_type))

@@ -20,10 +20,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df)
 
 
-def fits_broadcast_unpacked(stored: DataFrame) -> bool:
-    """The same for a stored table, also counting its rows: many can pack into a tiny file."""
-    row_bytes = stored._jdf.schema().defaultSize()
-    return fits_broadcast(stored) and stored.count() * row_bytes <= _broadcast_limit(stored)
+def fits_broadcast_unpacked(df: DataFrame) -> bool:
+    """The same, also counting the rows: many can pack into a tiny file."""
+    row_bytes = df._jdf.schema().defaultSize()
+    return fits_broadcast(df) and df.count() * row_bytes <= _broadcast_limit(df)
 
 
 def across_cores(df: DataFrame, key: str) -> DataFrame:

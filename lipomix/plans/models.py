@@ -1,4 +1,7 @@
-"""Splits, folds, baselines, tuning, and the boosted ensemble."""
+"""Splits, folds, baselines, tuning, and the boosted ensemble.
+
+An analysis that fits models takes their settings as an optional third argument.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +9,11 @@ from lipomix.features.dataset import LABEL, LabTables
 from lipomix.features.mixture import labelled
 from lipomix.lab.sheets import distinct_experiments
 from lipomix.models import baselines, retraining
-from lipomix.models.boosting import out_of_fold_predictions
+from lipomix.models.baselines import ForestSettings
+from lipomix.models.boosting import BoostingSettings, out_of_fold_predictions
 from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
 from lipomix.models.matrix import double_literal, split_experiments, split_matrix
-from lipomix.models.tuning import Tuner
+from lipomix.models.tuning import Tuner, TuningPlan
 from lipomix.operators.folds import assign_folds
 from lipomix.operators.splits import split_counts
 from lipomix.sources.tables import load_table
@@ -46,50 +50,64 @@ def group_cv_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.mean_baseline(_experiments(spark, data_dir))
 
 
-def train_baseline_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_baseline_forest(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """The random forest's prediction for every dataset row, with its scores on the test rows."""
-    report = baselines.train_forest(LabTables.load(spark, data_dir))
+    report = baselines.train_forest(LabTables.load(spark, data_dir), settings)
     return report.predictions.drop("api").withColumns(
         {"test_mae": double_literal(report.test_mae), "test_r2": double_literal(report.test_r2)}
     )
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_trees(
+    spark: SparkSession, data_dir: str, plan: TuningPlan = TuningPlan()
+) -> DataFrame:
     """A hundred trials of boosted-tree settings, judged on folds that keep each api whole."""
     matrix, _ = split_matrix(LabTables.load(spark, data_dir))
-    return Tuner(matrix).report()
+    return Tuner(matrix, plan).report()
 
 
-def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_ensemble(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Predictions with uncertainty for every dataset row, from five members as loaded back."""
-    ensemble, matrix = fit_ensemble(LabTables.load(spark, data_dir))
+    ensemble, matrix = fit_ensemble(LabTables.load(spark, data_dir), settings)
     return evaluate(_saved_and_loaded(spark, ensemble), matrix).predictions
 
 
-def ensemble_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_feature_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The twenty features that matter most to the ensemble."""
-    ensemble, _ = fit_ensemble(LabTables.load(spark, data_dir))
+    ensemble, _ = fit_ensemble(LabTables.load(spark, data_dir), settings)
     return ensemble.top_features(spark)
 
 
-def evaluate_unseen_apis(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_unseen_apis(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Every dataset row predicted by boosted trees that never saw its api."""
-    return out_of_fold_predictions(LabTables.load(spark, data_dir))
+    return out_of_fold_predictions(LabTables.load(spark, data_dir), settings)
 
 
-def predict_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_sheet_rows(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The saved ensemble's prediction and uncertainty for each mixture in the new lab sheets."""
     tables = LabTables.load(spark, data_dir)
-    ensemble = _saved_and_loaded(spark, fit_ensemble(tables)[0])
+    ensemble = _saved_and_loaded(spark, fit_ensemble(tables, settings)[0])
     mixtures = distinct_experiments(load_table(spark, data_dir, "formulation_sheet"))
     predictions = ensemble.predict_mixtures(mixtures, "row_id", tables)
     return predictions.select("row_id", "api", LABEL, "member_preds", "mean_ee", "uncertainty")
 
 
-def retrain_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_after_import(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """New lab results with the predictions of the ensembles from before and after their import."""
     tables, workspace = LabTables.load(spark, data_dir), Workspace.temporary(spark)
-    retraining.fit_on_everything(tables).save(spark, workspace.ensemble_folder)
+    retraining.fit_on_everything(tables, settings).save(spark, workspace.ensemble_folder)
     return retraining.retrain_with_sheet(
         load_table(spark, data_dir, "formulation_sheet"),
         workspace.adopt(data_dir, "formulations"),

@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from lipomix.catalogue.space import lipid_space
 from lipomix.features.apis import API_FEATURES, API_FLAGS, most_studied_api
 from lipomix.features.dataset import FeatureLayout, LabTables
-from lipomix.features.mixture import labelled
+from lipomix.features.mixture import labelled, lipid_axes
 from lipomix.functions.predictions import predicted, with_mean_and_uncertainty
 from lipomix.functions.recipes import slot_columns
-from lipomix.models.ensemble import fit_ensemble
+from lipomix.models.boosting import BoostingSettings
+from lipomix.models.ensemble import N_MEMBERS, fit_ensemble
+from lipomix.models.tuning import TuningPlan
 from lipomix.operators.diversity import select_diverse
 from lipomix.schemas import SLOTS
 from lipomix.search import acquisition, candidates, trials
-from lipomix.search.advisor import Advisor, suggest_experiments
+from lipomix.search.advisor import Advisor, screen_apis, suggest_experiments
 from lipomix.search.config import PRESETS, SearchConfig
-from lipomix.search.novelty import pool_novelty
+from lipomix.search.cycle import Inbox, run_cycle, save_models
+from lipomix.search.novelty import APPROXIMATE_SLACK, pool_novelty
 from lipomix.search.picking import Picker, SpacePicker, StockPicker, available_lipids, snap_points
 from lipomix.search.training_run import run_training
 from lipomix.session import together
-from lipomix.sources.tables import load_table, load_tables
+from lipomix.sources.tables import load_table, load_tables, table_path
 from lipomix.workspace import Workspace
 
 _USUAL = SearchConfig()
@@ -49,15 +52,18 @@ def nearest_lipids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that tell the valid pool candidates apart."""
-    rows, _ = _checked_pool(spark, data_dir)
+    tables, pool = LabTables.load(spark, data_dir), load_table(spark, data_dir, "candidate_pool")
+    layout = FeatureLayout.fit(tables)
+    rows, _ = candidates.prepare_for_scoring(pool, "candidate_id", tables, layout)
     stated = ("n_lipids", "api_to_lipid_ratio", "fractions", *API_FEATURES, *API_FLAGS)
-    return rows.selectExpr("candidate_id", *stated)
+    return layout.written_out(rows).selectExpr("candidate_id", *stated)
 
 
 def invalid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool candidates that the models cannot score, and why."""
-    _, invalid = _checked_pool(spark, data_dir)
-    return invalid.select("candidate_id", "round_id", "api", "problem")
+    pool, experiments, catalogue = _pool_and_experiments(spark, data_dir)
+    checked = candidates.with_problems(pool, "candidate_id", catalogue, lipid_axes(experiments))
+    return checked.where("problem IS NOT NULL").select("candidate_id", "round_id", "api", "problem")
 
 
 def ensemble_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +91,8 @@ def candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every candidate an experiment at most 1.1 times as far away as the nearest."""
-    return pool_novelty(*_pool_and_experiments(spark, data_dir), slack=1.1)
+    """For every candidate a near experiment, nearly always within 1.1 times the nearest."""
+    return pool_novelty(*_pool_and_experiments(spark, data_dir), slack=APPROXIMATE_SLACK)
 
 
 def acquisition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,35 +143,75 @@ def search_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("trial_id", "study_id", "valid_no", "objective", "best_so_far")
 
 
-def optimize_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimize_all_targets(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """500 trials of an adaptive search for the best mixture of every catalogued target."""
     tables = LabTables.load(spark, data_dir)
     (ensemble, _), space = together(
-        spark, lambda: fit_ensemble(tables), lambda: lipid_space(tables.lipid_catalogue)
+        spark, lambda: fit_ensemble(tables, settings), lambda: lipid_space(tables.lipid_catalogue)
     )
-    catalogued = tables.api_catalogue.select("api").distinct()
-    targets = _targets(spark, data_dir).join(catalogued, "api")
-    return Advisor.create(tables, ensemble, space).optimize(targets)
+    advisor = Advisor.create(tables, ensemble, space)
+    return advisor.optimize(_catalogued_targets(spark, data_dir)).drop(*trials.DRAWS)
+
+
+def optimize_by_lipid_name(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """The same search with lipids chosen by name from the whole stock, catalogued or not."""
+    tables, config = LabTables.load(spark, data_dir), SearchConfig(selection_mode="RANDOM")
+    advisor = Advisor.create(tables, fit_ensemble(tables, settings)[0], None, config)
+    tried = advisor.optimize(_catalogued_targets(spark, data_dir))
+    drawn = ("api", "trial_no", "n_lipids", "lipid_names", "rejected", "u1", "u2")
+    return tried.select(*drawn, *tried.drop(*drawn).columns)
 
 
-def suggest_next_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_next_experiments(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The next five experiments for the most studied api, from freshly saved models."""
     tables, workspace = LabTables.load(spark, data_dir), Workspace.temporary(spark)
-    api, *_ = together(
-        spark,
-        lambda: most_studied_api(tables.experiments, tables.api_catalogue),
-        lambda: fit_ensemble(tables)[0].save(spark, workspace.ensemble_folder),
-        lambda: lipid_space(tables.lipid_catalogue).save(workspace.lipid_space_folder),
+    api = most_studied_api(tables.experiments, tables.api_catalogue)
+    _, matrix = save_models(tables, workspace, settings)
+    folders = workspace.ensemble_folder, workspace.lipid_space_folder
+    return suggest_experiments(tables, api, *folders, dataset=matrix)
+
+
+def screen_unstudied_apis(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """The five best of 5000 candidates for every catalogued api that has no measurement yet."""
+    tables, workspace = LabTables.load(spark, data_dir), Workspace.temporary(spark)
+    save_models(tables, workspace, settings)
+    folders = workspace.ensemble_folder, workspace.lipid_space_folder
+    return screen_apis(tables, *folders, SearchConfig(n_members=N_MEMBERS))
+
+
+def run_lab_cycle(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """The next five experiments once all sheets are imported, with what each stage left."""
+    workspace = Workspace.temporary(spark)
+    for name in ("formulations", "api_properties"):
+        workspace.adopt(data_dir, name)
+    inbox = Inbox(
+        lab_sheets=table_path(data_dir, "formulation_sheet"),
+        lipid_sheet=table_path(data_dir, "lipid_sheet"),
+        backup_sheet=table_path(data_dir, "api_backup_sheet"),
+        requests=table_path(data_dir, "api_requests"),
+        registry=table_path(data_dir, "compound_registry"),
     )
-    return suggest_experiments(tables, api, workspace.ensemble_folder, workspace.lipid_space_folder)
+    return run_cycle(workspace, inbox, settings=settings)
 
 
-def train_and_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_optimize(
+    spark: SparkSession, data_dir: str, plan: TuningPlan = TuningPlan()
+) -> DataFrame:
     """The logged result of a whole training run aimed at the most studied api."""
     tables, workspace = LabTables.load(spark, data_dir), Workspace.temporary(spark)
     lipid_space(tables.lipid_catalogue).save(workspace.lipid_space_folder)
     api = most_studied_api(tables.experiments, tables.api_catalogue)
-    run = run_training(tables, workspace, api, "Training run for the most studied api")
+    run = run_training(tables, workspace, api, "Training run for the most studied api", tuning=plan)
     return run.entry.select(
         F.col("api_name").alias("api"),
         F.lit(run.n_train).cast("long").alias("n_train"),
@@ -183,6 +229,11 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.target_apis(load_table(spark, data_dir, "run_records"))
 
 
+def _catalogued_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalogued = load_table(spark, data_dir, "api_properties").select("api").distinct()
+    return _targets(spark, data_dir).join(catalogued, "api")
+
+
 def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return available_lipids(labelled(load_table(spark, data_dir, "formulations")))
 
@@ -197,11 +248,6 @@ def _drawn_candidates(spark: SparkSession, data_dir: str, picker: Picker) -> Dat
     return drawn.select("api", "candidate_no", "n_lipids", *slot_columns("lipids"), "api_ratio")
 
 
-def _checked_pool(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables, pool = LabTables.load(spark, data_dir), load_table(spark, data_dir, "candidate_pool")
-    return candidates.prepare_for_scoring(pool, "candidate_id", tables, FeatureLayout.fit(tables))
-
-
 def _pool_and_experiments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     names = ("candidate_pool", "formulations", "api_properties")
     pool, formulations, catalogue = load_tables(spark, data_dir, *names)

@@ -7,7 +7,7 @@ from lipomix.models.ensemble import fit_ensemble
 from lipomix.session import get_session
 from lipomix.workspace import Workspace
 from tests.odd_tables import ODD_TABLES
-from tests.support import configured, write_tables
+from tests.support import SMALL_MEMBERS, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -45,8 +47,8 @@ def sample_tables(spark, sample_dir):
 
 @pytest.fixture(scope="session")
 def trained(sample_tables):
-    """An ensemble with the default settings, and the split matrix it learned from."""
-    return fit_ensemble(sample_tables)
+    """A small ensemble, and the split matrix it learned from."""
+    return fit_ensemble(sample_tables, SMALL_MEMBERS)
 
 
 @pytest.fixture

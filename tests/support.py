@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +14,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lipomix.models.boosting import BoostingSettings
 from lipomix.schemas import TABLES
 
+SMALL_MEMBERS = BoostingSettings(n_estimators=16, max_depth=5, learning_rate=0.4)
 _STOP = "stopped by the test"
 
 
@@ -58,6 +61,19 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return db.sql(sql).to_arrow_table().to_pylist()
 
 
+def error(records: list[dict], predicted: str) -> float:
+    return fmean(abs(row["ee_mean"] - row[predicted]) for row in records)
+
+
+def error_of_the_mean(train: list[dict], test: list[dict]) -> float:
+    guess = fmean(row["ee_mean"] for row in train)
+    return fmean(abs(row["ee_mean"] - guess) for row in test)
+
+
+def sides(records) -> list[list[dict]]:
+    return [[row for row in records if row["split"] == side] for side in ("train", "test")]
+
+
 def failing(df: DataFrame, condition: str = "true") -> DataFrame:
     """``df``, except that computing a row that meets the condition stops the job."""
     return df.where(f"assert_true(NOT ({condition}), '{_STOP}') IS NULL")

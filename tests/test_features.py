@@ -1,18 +1,21 @@
 """The training dataset on mixtures whose features can be worked out by hand."""
 
+import csv
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from lipomix.features import apis, mixture
-from lipomix.features.dataset import (
-    FeatureLayout,
-    LabTables,
-    export_dataset,
-    training_dataset,
-    with_features,
-)
+from lipomix.features.dataset import FeatureLayout, LabTables, training_dataset, with_features
+from lipomix.features.export import export_matrix, read_matrix
 from lipomix.features.lipids import profiles_of
-from lipomix.plans.features import approx_imputation_medians, join_api_properties
+from lipomix.models.matrix import NULL_FEATURE, with_vector
+from lipomix.plans.features import (
+    approx_imputation_medians,
+    export_feature_matrix,
+    join_api_properties,
+)
 from tests.odd_tables import BIG, api, formulation, lipid
 from tests.support import by, read_table, rows, table
 
@@ -29,7 +32,7 @@ def layout(tables):
 
 @pytest.fixture(scope="module")
 def dataset(tables, layout):
-    return {row["id"]: row for row in rows(training_dataset(tables, layout))}
+    return {row["id"]: row for row in rows(layout.written_out(training_dataset(tables, layout)))}
 
 
 def values(row, *names):
@@ -39,7 +42,8 @@ def values(row, *names):
 def test_a_single_lipid(dataset, layout):
     row = dataset[BIG]
     assert values(row, "api", "ee_mean", "n_lipids", "api_to_lipid_ratio") == ("Alpha", 75, 1, 0.25)
-    assert row["fractions"] == [float(name == "DPPC") for name in layout.vocabulary]
+    vocabulary = layout.vocabulary.orderBy("axis").collect()
+    assert row["fractions"] == [float(name == "DPPC") for name, _ in vocabulary]
     assert values(row, *mixture.SLOT_FRACTIONS) == (1, 0, 0)
     assert values(row, "lipid_1_logp", "lipid_weighted_logp", "lipid_2_missing") == (1.5, 1.5, 1)
     assert not any(values(row, *apis.API_FLAGS))
@@ -75,11 +79,13 @@ def test_missing_descriptors_are_flagged_and_filled_but_not_used_in_interactions
 
 
 def test_the_vector_follows_the_feature_names(tables, layout, dataset):
-    vectors = training_dataset(tables, layout).where("id = 3").select(layout.vector(null_as=-1.0))
-    named = dict(zip(layout.feature_names, vectors.first()[0], strict=True))
+    third = training_dataset(tables, layout).where("id = 3")
+    dense, sparse = with_vector(third.select(layout.vector(), layout.packed())).first()
+    assert list(sparse.toArray()) == [NULL_FEATURE if value is None else value for value in dense]
+    names = [row.feature for row in layout.feature_names().orderBy("feature_no").collect()]
+    named = {name: -1.0 if value is None else value for name, value in zip(names, dense, strict=True)}
     assert values(named, "lipid_DPPC_fraction", "lipid_1_fraction", "lipid_3_logp") == (1, 0.75, -1)
     assert named["api_tpsa"] == dataset[3]["api_tpsa"]
-    assert FeatureLayout.from_json(layout.to_json()) == layout
 
 
 def test_new_mixtures_use_the_training_layout_and_never_multiply(spark, tables, layout):
@@ -87,7 +93,8 @@ def test_new_mixtures_use_the_training_layout_and_never_multiply(spark, tables,
         formulation(1, [("Brand new", 2.0)], api="Twice", api_qty=None),
         formulation(2, [("DPPC", 1.0)], api="Stranger"),
     ]
-    featured = by(with_features(table(spark, "formulations", new), "id", tables, layout), "id")
+    featured = with_features(table(spark, "formulations", new), "id", tables, layout)
+    featured = by(layout.written_out(featured), "id")
     assert featured[1]["api_to_lipid_ratio"] == layout.medians["api_qty"] / 2
     assert not any(featured[1]["fractions"])
     assert values(featured[2], *apis.API_FEATURES) == values(layout.medians, *apis.API_FEATURES)
@@ -110,12 +117,39 @@ def test_lipid_profiles_come_from_the_first_catalogue_row(tables):
         profiles_of(["dppc"], tables.lipid_catalogue)
 
 
-def test_the_exported_matrix_has_a_column_per_feature(spark, tables, layout, tmp_path):
-    folder = export_dataset(tables, tmp_path)
-    matrix, labels = (spark.read.csv(f"{folder}/{name}", header=True) for name in "Xy")
-    assert len(matrix.columns) == 2 + len(layout.feature_names)
-    assert {"lipid_18:1 X.(a)_fraction", "lipid_dppc_fraction_2"} <= set(matrix.columns)
-    assert matrix.count() == labels.count() == 12
+def test_the_export_is_aligned_csv_that_reads_back_whole(spark, tables, tmp_path):
+    awkward = [formulation(-5, [('a,"b"\nc ', 1.0), ("1", 3.0)])]
+    tables = tables.with_formulations(tables.formulations.union(table(spark, "formulations", awkward)))
+    layout = FeatureLayout.fit(tables)
+    dataset = training_dataset(tables, layout).orderBy("id", "api_row_id")
+    expected = rows(dataset.select("ee_mean", layout.vector().alias("features")))
+    export = export_matrix(tables, tmp_path, cells_per_part=500)
+
+    def parts(name):
+        found = sorted(Path(export.folder, name).glob("*/part-*"))
+        return [list(csv.reader(part.read_text().splitlines(keepends=True))) for part in found]
+
+    header = parts("X")[0][0]
+    assert {'lipid_a,"b"\nc _fraction', "lipid_dppc_fraction", "lipid_DPPC_fraction"} <= set(header)
+    assert header.count("lipid_1_fraction") == 2
+    assert [part[0] for part in parts("X")] == [header] * len(parts("y"))
+    assert len(parts("y")) > 2 and {part[0][0] for part in parts("y")} == {"ee_mean"}
+    cells, labels = ([line for part in parts(name) for line in part[1:]] for name in "Xy")
+    assert [
+        {"ee_mean": float(label), "features": [float(cell) if cell else None for cell in line]}
+        for (label,), line in zip(labels, cells, strict=True)
+    ] == expected
+    assert (export.x_shape, export.y_shape) == ((13, len(header)), (13,))
+    assert export.n_without_weight == dataset.where("api_molecular_weight_missing = 1").count()
+
+    assert rows(read_matrix(spark, tmp_path).orderBy("row_no")) == [
+        {"row_no": number, **row, "feature_names": header if number == 1 else None}
+        for number, row in enumerate(expected, start=1)
+    ]
+
+
+def test_an_export_without_experiments_has_no_rows(spark, empty_dir):
+    assert rows(export_feature_matrix(spark, empty_dir)) == []
 
 
 def test_approximate_medians_stay_within_their_rank_bound(spark, sample_dir):

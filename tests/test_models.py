@@ -1,38 +1,41 @@
 """Models are judged by held-out accuracy, by what may not influence them, and by round trips."""
 
 from collections import defaultdict
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from lipomix.features.dataset import LabTables
 from lipomix.lab.sheets import distinct_experiments
-from lipomix.models import baselines, retraining
+from lipomix.models import baselines, retraining, tuning
 from lipomix.models.boosting import BoostingSettings, out_of_fold_predictions
 from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
 from lipomix.models.matrix import split_experiments
-from lipomix.models.tuning import Tuner, TuningPlan, abridged
+from lipomix.models.tuning import Tuner, TuningPlan
 from lipomix.plans.models import group_kfold
+from lipomix.sources.stored import StoredTable, VersionedFolder
 from lipomix.sources.tables import load_table
-from tests.support import assert_same_rows, by, rows, stop, stopped
+from tests.support import (
+    assert_same_rows,
+    by,
+    configured,
+    error,
+    error_of_the_mean,
+    rows,
+    sides,
+    stop,
+    stopped,
+)
 
-QUICK = BoostingSettings(n_estimators=5, learning_rate=0.6)
+QUICK = BoostingSettings(n_estimators=5, max_depth=5, learning_rate=0.6)
 
 
-def error(records, predicted):
-    return np.mean([abs(row["ee_mean"] - row[predicted]) for row in records])
-
-
-def error_of_the_mean(train, test):
-    guess = np.mean([row["ee_mean"] for row in train])
-    return np.mean([abs(row["ee_mean"] - guess) for row in test])
-
-
-def sides(records):
-    return [[row for row in records if row["split"] == side] for side in ("train", "test")]
+def small_forest(tables):
+    return baselines.train_forest(tables, baselines.ForestSettings(n_trees=12, max_depth=6))
 
 
 def test_the_ensemble_beats_the_mean_and_its_members_disagree(trained):
@@ -50,7 +53,7 @@ def test_the_ensemble_beats_the_mean_and_its_members_disagree(trained):
     assert (members.std(axis=1) > 0).all()
 
 
-def test_neither_test_labels_nor_the_order_of_rows_influence_a_fit(sample_tables):
+def test_no_test_label_row_order_or_cluster_size_influences_a_fit(spark, sample_tables, monkeypatch):
     def predictions(formulations):
         ensemble, matrix = fit_ensemble(sample_tables.with_formulations(formulations), QUICK)
         return rows(ensemble.predict(matrix).select("id", "api_row_id", "member_preds"))
@@ -60,7 +63,11 @@ def test_neither_test_labels_nor_the_order_of_rows_influence_a_fit(sample_tables
         "ee_mean", F.expr("IF(split = 'test', -ee_mean, ee_mean)")
     )
     reordered = spoiled.select(*experiments.columns).repartition(3).sortWithinPartitions("api")
-    assert_same_rows(predictions(reordered), predictions(experiments))
+    expected, forest = predictions(experiments), rows(small_forest(sample_tables).predictions)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(predictions(reordered), expected)
+        assert_same_rows(rows(small_forest(sample_tables).predictions), forest)
 
 
 def test_saving_round_trips_and_a_stopped_save_keeps_the_old_members(
@@ -71,15 +78,21 @@ def test_saving_round_trips_and_a_stopped_save_keeps_the_old_members(
     save = GBTRegressionModel.save
     with monkeypatch.context() as patch, stopped():
         patch.setattr(GBTRegressionModel, "save", lambda *args: stop(save(*args)))
-        Ensemble(ensemble.members[::-1], ensemble.layout).save(spark, tmp_path)
+        replace(ensemble, members=ensemble.members[::-1]).save(spark, tmp_path)
     loaded = Ensemble.load(spark, tmp_path)
-    assert loaded.layout == ensemble.layout
+    assert (loaded.settings, loaded.seed) == (ensemble.settings, ensemble.seed)
+    assert replace(loaded.layout, vocabulary=None) == replace(ensemble.layout, vocabulary=None)
+    assert_same_rows(rows(loaded.layout.vocabulary), rows(ensemble.layout.vocabulary))
     assert rows(loaded.predict(matrix)) == rows(ensemble.predict(matrix))
 
+    assert [member.getSeed() for member in Ensemble.load(spark, tmp_path, 2).members] == [42, 43]
+    with pytest.raises(ValueError, match="has 5 members"):
+        Ensemble.load(spark, tmp_path, 6)
+
 
 def test_an_empty_or_absent_ensemble_is_an_error(spark, trained, tmp_path):
     with pytest.raises(ValueError, match="empty"):
-        Ensemble([], trained[0].layout)
+        replace(trained[0], members=[])
     with pytest.raises(FileNotFoundError):
         Ensemble.load(spark, tmp_path)
 
@@ -116,7 +129,7 @@ def test_nothing_to_learn_from_is_an_error(spark, empty_dir):
 
 
 def test_the_forest_beats_the_mean(sample_tables):
-    report = baselines.train_forest(sample_tables, n_trees=30)
+    report = small_forest(sample_tables)
     train, test = sides(rows(report.predictions))
     assert len({row["id"] for row in test}) == -(-sample_tables.experiments.count() // 5)
     assert report.test_mae == pytest.approx(error(test, "predicted_ee"))
@@ -155,10 +168,30 @@ def test_drawn_settings_differ_and_stay_within_their_ranges():
     assert np.median([settings.learning_rate for settings in drawn]) < 0.1
 
 
-def test_an_abridged_trial_removes_as_much_of_the_residual():
-    full = BoostingSettings(n_estimators=200, max_depth=3, learning_rate=0.01)
-    assert (1 - abridged(full, 12).learning_rate) ** 4 == pytest.approx(0.99**200)
-    assert abridged(full, 600) == full
+def test_the_default_settings_lie_within_the_ranges_of_tuning():
+    for value, (low, high) in zip(astuple(BoostingSettings()), astuple(TuningPlan())[1:7]):
+        assert low <= value <= high
+
+
+def test_only_its_error_stops_a_trial(trained, monkeypatch):
+    trials, fits = TuningPlan().draw(42), defaultdict(list)
+    number_of = {replace(trial, n_estimators=0): number for number, trial in enumerate(trials)}
+    sizes = [trial.n_estimators * trial.max_depth for trial in trials]
+
+    def fold_error(_rows, settings, fold, _seed):
+        """In screenings the largest models are best by a hair; in full, the smallest are."""
+        number = number_of[replace(settings, n_estimators=0)]
+        fits[number].append(settings.n_estimators)
+        return 10 + fold + sizes[number] * (1e-9 if settings == trials[number] else -1e-9)
+
+    monkeypatch.setattr(tuning, "fold_error", fold_error)
+    tuner = Tuner(trained[1])
+    finished = by(tuner.report().where("size(fold_maes) = 5"), "trial_no")
+    largest = sorted(range(100), key=lambda number: -sizes[number])[:5]
+    assert set(finished) == set(largest)
+    assert finished[largest[-1]]["best"]
+    assert all(3 <= fits[n][0] < fits[n][1] < fits[n][2] < fits[n][3] for n in largest)
+    assert tuner.best_settings() == trials[largest[-1]]
 
 
 def test_tuning_stops_poor_trials_and_names_the_best_finalist(trained):
@@ -177,19 +210,36 @@ def test_tuning_stops_poor_trials_and_names_the_best_finalist(trained):
     assert best["cv_mae"] <= 0.9 * error_of_the_mean(train, train)
 
 
-def test_retraining_appends_the_results_and_replaces_the_ensemble(
-    spark, trained, sample_tables, sample_dir, workspace
+def test_retraining_keeps_the_settings_and_can_be_stopped_and_repeated(
+    spark, sample_tables, sample_dir, workspace, monkeypatch
 ):
     work, folder = workspace.adopt(sample_dir, "formulations"), workspace.ensemble_folder
-    trained[0].save(spark, folder)
+    old = retraining.fit_on_everything(sample_tables, QUICK, n_members=2, seed=7)
+    old.save(spark, folder)
     sheet = load_table(spark, sample_dir, "formulation_sheet")
     catalogues = sample_tables.api_catalogue, sample_tables.lipid_catalogue
-    result = retraining.retrain_with_sheet(sheet, work, *catalogues, folder, settings=QUICK)
 
-    train, test = sides(by(result, "row_id").values())
-    assert work.read().count() == sample_tables.formulations.count() + len(train) + len(test)
-    assert Ensemble.load(spark, folder).members[0].getNumTrees == QUICK.n_estimators
-    for name in ("old", "new"):
+    def retrain():
+        return by(retraining.retrain_with_sheet(sheet, work, *catalogues, folder), "row_id")
+
+    with monkeypatch.context() as patch, stopped():
+        patch.setattr(StoredTable, "append", stop)
+        retrain()
+    new, version = Ensemble.load(spark, folder), VersionedFolder(spark, folder).latest()
+    assert (new.settings, new.seed, len(new.members)) == (QUICK, 7, 2)
+    assert new.members[0].getNumTrees == QUICK.n_estimators
+
+    result = retrain()
+    assert_same_rows(list(retrain().values()), list(result.values()))
+    assert work.read().count() == sample_tables.formulations.count() + len(result)
+    assert VersionedFolder(spark, folder).latest() == version
+
+    train, test = sides(result.values())
+    for name, ensemble in (("old", old), ("new", new)):
+        own = ensemble.predict_mixtures(distinct_experiments(sheet), "row_id", sample_tables)
+        expected = by(own.select("row_id", "mean_ee"), "row_id")
+        assert all(row[f"{name}_predicted_ee"] == expected[i]["mean_ee"] for i, row in result.items())
         assert test[0][f"{name}_mae"] == pytest.approx(error(test, f"{name}_predicted_ee"))
+    assert test[0]["old_mae"] != test[0]["new_mae"]
     learned_from = rows(sample_tables.experiments) + train
     assert test[0]["new_mae"] <= 0.9 * error_of_the_mean(learned_from, test)

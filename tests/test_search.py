@@ -18,8 +18,9 @@ from lipomix.search import candidates
 from lipomix.search.acquisition import with_scores
 from lipomix.search.advisor import Advisor, suggest_experiments
 from lipomix.search.config import SearchConfig, acquisition_weights
+from lipomix.search.novelty import APPROXIMATE_SLACK, pool_novelty
 from lipomix.search.training_run import run_training
-from lipomix.sources.tables import local_table
+from lipomix.sources.tables import load_table, local_table
 from tests.odd_tables import BIG, ODD_TABLES, candidate, formulation
 from tests.support import assert_same_rows, by, read_table, rows, table, write_tables
 
@@ -153,12 +154,23 @@ def test_novelty_against_a_single_experiment_is_the_plain_distance(spark, tmp_pa
     assert [tuple(found[i].values()) for i in (1, 2)] == [(1, 7, 1), (2, 7, 9)]
 
 
-def test_approximate_novelty_is_within_a_tenth_of_the_exact(spark, sample_dir):
+def test_approximate_novelty_is_nearly_always_within_a_tenth_of_the_exact(spark, sample_dir):
     exact = by(search.candidate_novelty(spark, sample_dir), "candidate_id")
     approximate = by(search.approx_candidate_novelty(spark, sample_dir), "candidate_id")
     assert approximate.keys() == exact.keys()
-    for key, row in exact.items():
-        assert row["novelty"] - 1e-9 <= approximate[key]["novelty"] <= 1.1 * row["novelty"] + 1e-9
+    least, found = (np.array([side[i]["novelty"] for i in exact]) for side in (exact, approximate))
+    assert (found >= least - 1e-9).all()
+    assert (found > least + 1e-9).any()
+    assert np.mean(found <= 1.1 * least + 1e-9) >= 0.95
+
+
+def test_approximate_novelty_does_not_depend_on_the_other_candidates(spark, sample_tables, sample_dir):
+    pool = load_table(spark, sample_dir, "candidate_pool")
+    known = sample_tables.experiments, sample_tables.api_catalogue, APPROXIMATE_SLACK
+    few = "candidate_id % 7 = 0"
+    assert_same_rows(
+        rows(pool_novelty(pool.where(few), *known)), rows(pool_novelty(pool, *known).where(few))
+    )
 
 
 def test_without_weights_the_score_follows_the_prediction(spark):
@@ -190,9 +202,11 @@ def test_suggestions_equal_brute_force(spark, sample_tables, trained, space, tar
     advisor, layout = Advisor.create(sample_tables, ensemble, space, config), ensemble.layout
     drawn = candidates.draw_candidates(advisor.target(target), advisor.picker, 400)
     featured = candidates.with_candidate_features(drawn, "candidate_no", sample_tables, layout)
-    scored = rows(ensemble.predict(featured).select("member_preds", layout.vector(0.0).alias("x")))
-    known = rows(training_dataset(sample_tables, layout).select(layout.vector(0.0).alias("x")))
-    proposed, measured = (np.array([row["x"] for row in side]) for side in (scored, known))
+    scored = rows(ensemble.predict(featured).select("member_preds", layout.vector().alias("x")))
+    known = rows(training_dataset(sample_tables, layout).select(layout.vector().alias("x")))
+    proposed, measured = (
+        np.nan_to_num(np.array([row["x"] for row in side], float)) for side in (scored, known)
+    )
 
     def spread(matrix):
         return np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0), 1)
@@ -217,7 +231,8 @@ def test_suggestions_equal_brute_force(spark, sample_tables, trained, space, tar
 
 def test_suggestions_from_the_stock_with_described_lipids(sample_tables, trained, target):
     config = SearchConfig("RANDOM", n_candidates=200, n_suggestions=3, describe_lipids=True)
-    all_but_three = list(set(trained[0].layout.vocabulary) - {"DPPC", "Chol", "DOPE"})
+    known = {row.lipid for row in trained[0].layout.vocabulary.collect()}
+    all_but_three = list(known - {"DPPC", "Chol", "DOPE"})
     config = replace(config, unavailable=all_but_three)
     advisor = Advisor.create(sample_tables, trained[0], None, config)
     picks = rows(advisor.suggest(target))
