@@ -101,7 +101,8 @@ class HammingIndex:
         probes = stage(_with_codes(_sample(vectors, RADIUS_SAMPLE), quantizer, True))
         truth = index._nearest_within(probes, k, CODE_BITS)
         needed = F.expr(f"percentile_disc({target_recall}) WITHIN GROUP (ORDER BY distance)")
-        return replace(index, radius=int(truth.agg(F.coalesce(needed, F.lit(CODE_BITS))).first()[0]))
+        radius = truth.agg(F.coalesce(needed, F.lit(CODE_BITS))).first()[0]
+        return replace(index, radius=int(radius))
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
@@ -185,7 +186,9 @@ class SubstringTables:
         return places[np.bitwise_count(self._codes[places] ^ code) <= radius]
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, dimension: int, k: int, radius: int) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, block: pa.Table, dimension: int, k: int, radius: int
+) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy().view(np.uint64)
     vectors, tables = _matrix(shard["embedding"], dimension), SubstringTables(codes)

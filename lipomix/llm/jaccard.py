@@ -86,7 +86,9 @@ def jaccard_links(
     join = _Join(docs, shingle_words, threshold)
     residents = join.homes.selectExpr("doc_id", "cell", "doc_id AS label")
     entries = stage(join.short_lists.join(residents, "doc_id"))
-    return join.search_cells(residents, entries, entries.withColumn("cell", F.lit(None)), _all_links)
+    # Without a cell of its own, a set visits the one it lives in too.
+    seekers = entries.withColumn("cell", F.lit(None))
+    return join.search_cells(residents, entries, seekers, _all_links)
 
 
 def drop_near_duplicates(

@@ -165,7 +165,8 @@ def _tokenise(
             ids, offsets = shared.value.encode(batch["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             offsets += np.arange(len(offsets))
-            least = [lotteries.take(own, axis=1).min(axis=1) for own in np.split(ids, offsets[1:-1])]
+            documents = np.split(ids, offsets[1:-1])
+            least = [lotteries.take(own, axis=1).min(axis=1) for own in documents]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -209,7 +210,9 @@ def _documents(packed: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
     return np.split(data.view(id_type), offsets[1:-1] // id_type.itemsize)
 
 
-def _pack_shard(shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int) -> pa.Table:
+def _pack_shard(
+    shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int
+) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     documents = _documents(shard["ids"].combine_chunks(), id_type)
     lengths = np.array([len(ids) for ids in documents])

@@ -83,7 +83,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeated 35-word windows: words before, words removed, and a digest of the rest."""
+    """Remove all repeated 35-word windows: words before and removed, and a digest of the rest."""
 
     def spaced(text: Column) -> Column:
         return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -119,9 +119,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

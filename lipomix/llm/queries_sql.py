@@ -53,7 +53,8 @@ GROUP BY doc_id
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 referring AS (
-    SELECT *, nullif(max(page_id) FILTER (strlen(payload) >= 1000) OVER copies, page_id) AS refers_to
+    SELECT *,
+        nullif(max(page_id) FILTER (strlen(payload) >= 1000) OVER copies, page_id) AS refers_to
     FROM payloads WINDOW copies AS (PARTITION BY payload)
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

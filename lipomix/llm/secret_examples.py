@@ -1,4 +1,4 @@
-"""Labelled findings to start from, until a team has reviewed enough of its own.
+"""Labelled findings to start from, until a team has labelled enough of its own.
 
 Every value here is drawn at random in the shape of a credential or of a look-alike. None is real.
 """

@@ -71,7 +71,7 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
     ``start`` and ``stop`` count code points. Candidates of a text never overlap. Rows are scanned
     independently; null and empty texts have none, and a null or absent path counts as empty.
-    Reviewed and given a boolean ``is_secret``, these rows are what :class:`SecretFilter` learns from.
+    Labelled by a boolean ``is_secret``, these rows are what :class:`SecretFilter` learns from.
     """
     path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit("")
     texts = docs.select(
@@ -216,13 +216,19 @@ def _shape(value: str, dictionary: Automaton) -> list[float]:
     entropy = -sum(count / n * math.log2(count / n) for count in Counter(value).values())
     hits = dictionary.iter(value.lower()) if len(dictionary) else ()
     covered = {end - back for end, length in hits for back in range(length)}
-    kinds = ("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "_" for c in value)
-    transitions = Counter(pairwise(kinds))
+    transitions = Counter(pairwise(map(_kind_of, value)))
     steps = Counter(ord(b) - ord(a) for a, b in pairwise(value))
-    counts = [len(covered), steps[0], steps[1], *(transitions[p] for p in product("aA0_", repeat=2))]
+    counts = [len(covered), steps[0], steps[1]]
+    counts += [transitions[pair] for pair in product("aA0_", repeat=2)]
     return [float(len(value)), entropy, *(count / n for count in counts)]
 
 
+def _kind_of(character: str) -> str:
+    if character.isalpha():
+        return "A" if character.isupper() else "a"
+    return "0" if character.isdigit() else "_"
+
+
 def _bag_of_words(examples: DataFrame, column: str) -> CountVectorizerModel:
     counts = examples.select(F.explode(column).alias("word")).groupBy("word").count()
     frequent = counts.where("count >= 5").orderBy(F.desc("count"), "word").limit(KNOWN_WORDS)

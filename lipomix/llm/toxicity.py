@@ -26,7 +26,6 @@ from lipomix.llm.arrays import (
 )
 from lipomix.llm.documents import identified_texts, whole_text
 from lipomix.llm.staging import stage
-from lipomix.operators.sizing import across_cores
 from lipomix.sources.scratch import scratch_scope
 
 NGRAM_LENGTHS = (3, 4, 5)
@@ -109,7 +108,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     examples = stage(labelled.mapInArrow(_with_families, "text string, label int, family long"))
     families = stage(examples.groupBy("family").agg((1 / F.count("*")).alias("vote")))
-    return stage(across_cores(examples.join(families, "family").drop("family"), "text"))
+    return stage(examples.join(families, "family").drop("family"))
 
 
 def _with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +172,8 @@ def _scaled_features(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
         parts = [list_array(np.concatenate(part), offsets) for part in (indices, values)]
         return pa.StructArray.from_arrays(parts, ["indices", "values"])
 
-    vector = sparse_vector(len(slots), F.col("x.indices"), F.col("x.values"))
-    return examples.withColumn("x", scaled("text")).select("label", "vote", vector.alias("features"))
+    vector = sparse_vector(len(slots), F.col("x.indices"), F.col("x.values")).alias("features")
+    return examples.withColumn("x", scaled("text")).select("label", "vote", vector)
 
 
 def _features(

@@ -11,7 +11,8 @@ from tests.support import read_table, rows
 
 def embeddings(spark, pairs):
     records = [(vec_id, vector, "extra", "extra") for vec_id, vector in pairs]
-    return local_table(spark, records, "vec_id long, embedding array<float>, code string, rank string")
+    schema = "vec_id long, embedding array<float>, code string, rank string"
+    return local_table(spark, records, schema)
 
 
 def ranked(result) -> dict[int, list[dict]]:
@@ -41,14 +42,16 @@ def test_probing_finds_every_code_within_the_radius(n_codes):
     codes = np.packbits(flips, axis=1).view(np.uint64).ravel() ^ query
     tables = SubstringTables(codes)
     for radius in range(65):
-        assert tables.within(query, radius).tolist() == np.flatnonzero(flips.sum(1) <= radius).tolist()
+        expected = np.flatnonzero(flips.sum(axis=1) <= radius)
+        assert tables.within(query, radius).tolist() == expected.tolist()
 
 
 def test_clustered_vectors_of_unequal_length_are_found_across_shards(spark, monkeypatch):
     monkeypatch.setattr(hamming_search, "SHARD_NUMBERS", 30_000)
     monkeypatch.setattr(hamming_search, "BLOCK_QUERIES", 40)
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(30, 80))[rng.integers(30, size=1500)] + rng.normal(size=(1500, 80)) / 3
+    centres = rng.normal(size=(30, 80))
+    points = centres[rng.integers(30, size=1500)] + rng.normal(size=(1500, 80)) / 3
     points = (points * rng.uniform(0.7, 1.3, (1500, 1))).astype(np.float32)
     table = embeddings(spark, enumerate(points.tolist()))
     index, asked = HammingIndex.build(table, k=10), table.where("vec_id % 20 = 0")

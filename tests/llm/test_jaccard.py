@@ -20,7 +20,8 @@ small_sets = st.sets(st.integers(0, 25), min_size=1).map(sorted)
 
 def shingle_set(text: str | None, n: int) -> frozenset:
     words = words_of((text or "").encode().lower().decode())
-    return frozenset(tuple(words[at : at + n]) for at in range(max(len(words) - n, 0) + bool(words)))
+    n_shingles = max(len(words) - n + 1, 1) if words else 0
+    return frozenset(tuple(words[at : at + n]) for at in range(n_shingles))
 
 
 def all_links(sets: dict[int, frozenset], percent: int) -> dict[tuple[int, int], float]:
@@ -60,7 +61,7 @@ def test_merge_skip_finds_all_values_that_occur_often_enough(lists, needed):
 
 
 @settings(max_examples=300, deadline=None)
-@given(sets=st.lists(small_sets, min_size=1, max_size=40), query=small_sets, tenths=st.integers(1, 10))
+@given(st.lists(small_sets, min_size=1, max_size=40), small_sets, st.integers(1, 10))
 def test_the_index_finds_exactly_the_similar_sets(sets, query, tenths):
     index = InvertedIndex([np.array(own) for own in sets])
     found = list(index.search(np.array(query), Fraction(tenths, 10), np.ones(len(sets), bool)))
@@ -79,7 +80,7 @@ def test_components_of_a_long_path_and_a_large_star(spark):
 
 
 @pytest.mark.parametrize("n, percent, cell", [(3, 90, 4), (5, 80, 256)])
-def test_components_equal_brute_force_whatever_the_cells(spark, monkeypatch, tangled, n, percent, cell):
+def test_components_equal_brute_force(spark, monkeypatch, tangled, n, percent, cell):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", cell)
     result = jaccard.jaccard_components(documents(spark, tangled.items()), n, percent / 100)
     assert_components(result, tangled, n, percent)
@@ -88,7 +89,8 @@ def test_components_equal_brute_force_whatever_the_cells(spark, monkeypatch, tan
 def test_no_link_between_different_sets_is_lost(spark, monkeypatch, tangled, without_broadcasts):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 8)
     names = {shingle_set(tangled[i], 3): i for i in sorted(tangled, reverse=True)}
-    links = by(jaccard.jaccard_links(documents(spark, tangled.items()), 3, 0.8), "doc_id", "other_id")
+    docs = documents(spark, tangled.items())
+    links = by(jaccard.jaccard_links(docs, 3, 0.8), "doc_id", "other_id")
     expected = all_links({doc_id: shingles for shingles, doc_id in names.items()}, 80)
     assert {pair: row["similarity"] for pair, row in links.items()} == expected
 

@@ -23,11 +23,10 @@ def labels(spark, marks):
     return local_table(spark, list(marks), "doc_id long, toxic int")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    """Trained with some wrong labels, and with a crowd of harmless near copies marked as toxic."""
+def fit(spark, wrong=range(0)):
+    """Train with the ``wrong`` labels flipped, and a crowd of harmless copies marked as toxic."""
     texts = [insulting(prose(80, i), i) if i % 5 == 0 else prose(80, i) for i in range(500)]
-    marks = [int((i % 5 == 0) != (i % 49 == 1)) for i in range(500)]
+    marks = [int((i % 5 == 0) != (i in wrong)) for i in range(500)]
     crowd = [reworded(prose(200, -999), i % 2, i) for i in range(100)]
     odd = [(0, 1), (3, None), (None, 1), (10**9, 1)]
     return toxicity.fit_toxicity(
@@ -36,6 +35,11 @@ def model(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit(spark)
+
+
 def test_unseen_toxic_texts_go_and_clean_ones_stay(spark, model):
     clean = [*(prose(20 * i + 5, 2000 + i) for i in range(60)), prose(200, -999), *ODD_TEXTS]
     clean.append(prose(100_000, 7))
@@ -49,6 +53,14 @@ def test_unseen_toxic_texts_go_and_clean_ones_stay(spark, model):
     )
 
 
+def test_a_few_wrong_labels_cost_little_recall_and_no_clean_text(spark):
+    clean = [prose(100, 2000 + i) for i in range(60)]
+    toxic = [insulting(prose(100, 3000 + i), i) for i in range(60)]
+    misled = fit(spark, wrong=range(1, 500, 49))
+    kept = by(toxicity.drop_toxic(documents(spark, [*clean, *toxic]), misled), "doc_id")
+    assert set(kept) >= set(range(60)) and len(kept) <= 63
+
+
 def test_null_and_empty_texts_get_the_same_low_score(spark, model):
     scores = rows(documents(spark, [None, ""]).select(model.score().alias("score")))
     assert 0 < scores[0]["score"] == scores[1]["score"] < 0.3

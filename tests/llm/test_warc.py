@@ -32,7 +32,8 @@ def pages(spark, records):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("web archive")
-    warc.write_archives(pages(spark, PAGES), str(path), captured_at=datetime(2025, 1, 2, tzinfo=UTC))
+    day = datetime(2025, 1, 2, tzinfo=UTC)
+    warc.write_archives(pages(spark, PAGES), str(path), captured_at=day)
     return path
 
 
@@ -46,7 +47,8 @@ def test_pages_come_back_whole(spark, folder):
         1: 9,
         4: 9,
     }
-    assert all(r["payload_digest"] == hashlib.sha1(r["payload"]).hexdigest() for r in found.values())
+    for row in found.values():
+        assert row["payload_digest"] == hashlib.sha1(row["payload"]).hexdigest()
     assert found[4]["url"] == "urn:page:4"
     assert found[2]["url"] == "https://example.org/%C3%BC%20x%0D%0AWARC-Type:%20forged"
 
