@@ -90,7 +90,8 @@ def with_weights(
     rows, entries = candidates, []
     for place in range(n_places):
         named = rows.withColumn("_lipid", F.get("lipids", place).lipid)
-        rows = lookup(named, vocabulary.toDF("_lipid", f"_axis_{place}"), "_lipid", spread_by=row_id)
+        axes = vocabulary.toDF("_lipid", f"_axis_{place}")
+        rows = lookup(named, axes, "_lipid", spread_by=row_id)
         entries.append(_entry(f"_axis_{place}", f"get(lipids, {place}).weight"))
     shares = f"sort_array(concat({', '.join(entries)}))"
     return rows.select(*candidates.columns, F.expr(shares).alias("shares"))

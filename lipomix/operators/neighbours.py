@@ -71,7 +71,7 @@ class PointIndex:
 
     A ``slack`` above 1 makes the search for the single nearest approximate, by the same rule at
     every size. A query then goes to the cells in one pass: to that of its nearest pivot, and to
-    those that may hold a point ``slack`` times nearer than this pivot. Distances are still true ones.
+    those that may hold a point ``slack`` times nearer than this pivot. Distances stay true ones.
     """
 
     def __init__(

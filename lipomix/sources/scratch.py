@@ -1,5 +1,6 @@
 """Shared scratch space for intermediate results that must survive the loss of executors."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -23,7 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="lipomix-")
+        own = tempfile.TemporaryDirectory(prefix="lipomix-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        root = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

@@ -194,7 +194,8 @@ class StoredTable(VersionedFolder):
         }
         patched = reduce(DataFrame.union, [parts[version] for version in patches])
         newest = patched.groupBy(key).agg(F.max("_no").alias("_newest"))
-        rows = join_on(reduce(DataFrame.union, parts.values()), newest, [key], "left", match_nulls=True)
+        written = reduce(DataFrame.union, parts.values())
+        rows = join_on(written, newest, [key], "left", match_nulls=True)
         return rows.where("_no >= nvl(_newest, 0)").drop("_no", "_newest")
 
 

@@ -83,7 +83,7 @@ def test_the_vector_follows_the_feature_names(tables, layout, dataset):
     dense, sparse = with_vector(third.select(layout.vector(), layout.packed())).first()
     assert list(sparse.toArray()) == [NULL_FEATURE if value is None else value for value in dense]
     names = [row.feature for row in layout.feature_names().orderBy("feature_no").collect()]
-    named = {name: -1.0 if value is None else value for name, value in zip(names, dense, strict=True)}
+    named = dict(zip(names, [-1.0 if value is None else value for value in dense], strict=True))
     assert values(named, "lipid_DPPC_fraction", "lipid_1_fraction", "lipid_3_logp") == (1, 0.75, -1)
     assert named["api_tpsa"] == dataset[3]["api_tpsa"]
 
@@ -118,8 +118,8 @@ def test_lipid_profiles_come_from_the_first_catalogue_row(tables):
 
 
 def test_the_export_is_aligned_csv_that_reads_back_whole(spark, tables, tmp_path):
-    awkward = [formulation(-5, [('a,"b"\nc ', 1.0), ("1", 3.0)])]
-    tables = tables.with_formulations(tables.formulations.union(table(spark, "formulations", awkward)))
+    awkward = table(spark, "formulations", [formulation(-5, [('a,"b"\nc ', 1.0), ("1", 3.0)])])
+    tables = tables.with_formulations(tables.formulations.union(awkward))
     layout = FeatureLayout.fit(tables)
     dataset = training_dataset(tables, layout).orderBy("id", "api_row_id")
     expected = rows(dataset.select("ee_mean", layout.vector().alias("features")))

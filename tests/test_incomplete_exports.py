@@ -12,7 +12,7 @@ from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table
 
 STORED = ("formulations", "lipid_properties", "api_properties")
-INBOX = ("formulation_sheet", "lipid_sheet", "api_backup_sheet", "api_requests", "compound_registry")
+INBOX = "formulation_sheet lipid_sheet api_backup_sheet api_requests compound_registry".split()
 
 
 @pytest.mark.parametrize(
@@ -25,7 +25,7 @@ INBOX = ("formulation_sheet", "lipid_sheet", "api_backup_sheet", "api_requests",
         ("cycle", "api_backup_sheet", "logp"),
     ],
 )
-def test_a_column_missing_from_the_second_file(spark, workspace, odd_dir, tmp_path, job, sheet, column):
+def test_the_second_file_lacks_a_column(spark, workspace, odd_dir, tmp_path, job, sheet, column):
     tables = [workspace.adopt(odd_dir, name) for name in STORED]
     before = [table.latest() for table in tables]
     folder = tmp_path / "two files"

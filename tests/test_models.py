@@ -53,7 +53,9 @@ def test_the_ensemble_beats_the_mean_and_its_members_disagree(trained):
     assert (members.std(axis=1) > 0).all()
 
 
-def test_no_test_label_row_order_or_cluster_size_influences_a_fit(spark, sample_tables, monkeypatch):
+def test_no_test_label_row_order_or_cluster_size_influences_a_fit(
+    spark, sample_tables, monkeypatch
+):
     def predictions(formulations):
         ensemble, matrix = fit_ensemble(sample_tables.with_formulations(formulations), QUICK)
         return rows(ensemble.predict(matrix).select("id", "api_row_id", "member_preds"))
@@ -238,7 +240,8 @@ def test_retraining_keeps_the_settings_and_can_be_stopped_and_repeated(
     for name, ensemble in (("old", old), ("new", new)):
         own = ensemble.predict_mixtures(distinct_experiments(sheet), "row_id", sample_tables)
         expected = by(own.select("row_id", "mean_ee"), "row_id")
-        assert all(row[f"{name}_predicted_ee"] == expected[i]["mean_ee"] for i, row in result.items())
+        for row_id, row in result.items():
+            assert row[f"{name}_predicted_ee"] == expected[row_id]["mean_ee"]
         assert test[0][f"{name}_mae"] == pytest.approx(error(test, f"{name}_predicted_ee"))
     assert test[0]["old_mae"] != test[0]["new_mae"]
     learned_from = rows(sample_tables.experiments) + train

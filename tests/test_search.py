@@ -164,7 +164,7 @@ def test_approximate_novelty_is_nearly_always_within_a_tenth_of_the_exact(spark,
     assert np.mean(found <= 1.1 * least + 1e-9) >= 0.95
 
 
-def test_approximate_novelty_does_not_depend_on_the_other_candidates(spark, sample_tables, sample_dir):
+def test_approximate_novelty_ignores_the_other_candidates(spark, sample_tables, sample_dir):
     pool = load_table(spark, sample_dir, "candidate_pool")
     known = sample_tables.experiments, sample_tables.api_catalogue, APPROXIMATE_SLACK
     few = "candidate_id % 7 = 0"

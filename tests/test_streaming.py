@@ -107,8 +107,9 @@ def test_a_file_that_lacks_a_column_stops_the_stream_before_it_writes(
     whole = arrow_table(SOURCES[name], ODD_TABLES[SOURCES[name]])
     pq.write_table(whole, arrivals / "a.parquet")
     pq.write_table(whole.drop_columns(column), arrivals / "b.parquet")
+    feed = Feed(str(arrivals), workspace.checkpoint_folder(name))
     with pytest.raises(Exception, match=rf"b.parquet lacks the columns \['{column}'\]"):
-        jobs[name](Feed(str(arrivals), workspace.checkpoint_folder(name)), stored).awaitTermination()
+        jobs[name](feed, stored).awaitTermination()
     assert len(list(stored.versions())) == 1
 
 
@@ -127,7 +128,9 @@ def test_a_very_late_row_opens_only_its_own_bucket_of_keys(spark, workspace):
     assert_same_rows(rows(fresh), rows(batch(8)))
 
 
-def test_batches_write_only_changed_rows_and_leave_no_scratch(spark, workspace, odd_dir, monkeypatch):
+def test_batches_write_only_changed_rows_and_leave_no_scratch(
+    spark, workspace, odd_dir, monkeypatch
+):
     monkeypatch.setattr(stored_tables, "MAX_PATCHES", 3)
     catalogue = workspace.adopt(odd_dir, "api_properties")
     corrections = Feed.replaying(load_table(spark, odd_dir, "api_backup_sheet"), n_batches=4)
