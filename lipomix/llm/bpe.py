@@ -1,26 +1,23 @@
 """Byte-level BPE over a corpus: texts to token ids and back, without a shuffle."""
 
 import base64
-import functools
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.llm.arrays import list_array, offsets_of, small_batches
+from lipomix.llm.arrays import offsets_of, small_batches
 from lipomix.llm.documents import whole_text
 from lipomix.llm.staging import share
 from lipomix.llm.transducer import Transducer
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1 << 16
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 DECODE_TOKENS = 1024
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -41,16 +38,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     transducer = share(docs.sparkSession, Transducer(ranks))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, run = regex.compile(pattern).findall, transducer.value.encode
-
-        @functools.lru_cache(REMEMBERED_PIECES)
-        def encode_piece(piece: str) -> bytes:
-            return array("i", run(piece.encode())).tobytes()
-
+        split = regex.compile(pattern).findall
         for batch in small_batches(batches, BATCH_BYTES):
-            packed = [b"".join(map(encode_piece, split(t))) for t in batch["text"].to_pylist()]
-            offsets = offsets_of([len(ids) // 4 for ids in packed])
-            ids = list_array(np.frombuffer(b"".join(packed), np.int32), offsets)
+            by_text = [pa.array(split(text.as_py()), pa.string()) for text in batch["text"]]
+            pieces = pa.concat_arrays(by_text).cast(pa.binary()).dictionary_encode()
+            spelled = transducer.value.encode_all(pieces.dictionary).take(pieces.indices)
+            offsets = spelled.offsets.take(offsets_of([len(own) for own in by_text]))
+            ids = pa.ListArray.from_arrays(offsets, spelled.values)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -88,7 +82,7 @@ class StreamDecoder:
 
     def feed(self, ids: Iterable[int]) -> str:
         """The characters that these ids complete."""
-        data = self._open + b"".join([self._tokens.get(token, _REPLACEMENT) for token in ids])
+        data = self._open + b"".join(map(self._tokens.get, ids, repeat(_REPLACEMENT)))
         # The state is the number of continuation bytes owed. Any other byte sets it anew, so the
         # last three bytes decide it.
         owed = opened_at = 0

@@ -7,18 +7,26 @@ they agree are emitted at once, so the lookahead depends on the vocabulary and n
 (Berglund and van der Merwe, 2023). States and arcs are built when a text first needs them.
 """
 
+import marshal
 import math
 
-# The tokens that are guessed but not yet emitted, and the bytes read of the next one.
-_Guess = tuple[tuple[int, ...], bytes]
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-MAX_ARCS = 500_000
+from lipomix.llm.arrays import byte_view, slices
 
+# The tokens that are guessed but not yet emitted, and the bytes read of the next one.
+_Guess = tuple[tuple[int, ...], bytes]
 
-class _State(dict):
-    """Maps a byte to the next state and the tokens to emit; ``final`` is emitted at the end."""
+# Beyond this many arcs all are dropped, which bounds the memory. Those needed are built again.
+MAX_ARCS = 600_000
 
-    __slots__ = ("final", "guesses")
+# An arc maps a state plus a symbol to an output << 32 plus the next state. The symbols are the 256
+# bytes and the end of the piece, so states are numbered in steps of 512.
+_END, _STATE_STEP, _STATE_BITS = 256, 512, 0xFFFFFFFF
+_LONG_PIECE_BYTES = 48
+_SIDE_BY_SIDE_BYTES = 1 << 18
 
 
 class Transducer:
@@ -31,45 +39,95 @@ class Transducer:
         self._prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self._parts = {ranks[token]: _last_merge(token, ranks) for token in ranks if len(token) > 1}
         self._merges = {parts: token for token, parts in self._parts.items()}
-        self._states: dict[tuple[_Guess, ...], _State] = {}
-        self.n_arcs = 0
-        self._start = self._state((((), b""),))
+        self._forget()
+
+    @property
+    def n_arcs(self) -> int:
+        return len(self._arcs)
 
     def encode(self, piece: bytes) -> list[int]:
-        state, tokens = self._start, []
-        for byte in piece:
-            state, emitted = state.get(byte) or self._add_arc(state, byte)
-            tokens += emitted
-        tokens += state.final
+        state, tokens = 0, []
+        for symbol in (*piece, _END):
+            if len(self._arcs) >= self._max_arcs:
+                guesses = self._guesses_of(state)
+                self._forget()
+                state = self._state(guesses)
+            arc = self._arcs.get(state + symbol) or self._add_arc(state + symbol)
+            state = arc & _STATE_BITS
+            tokens += self._outputs[arc >> 32]
         return tokens
 
-    def _add_arc(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        if self.n_arcs >= self._max_arcs:
+    def encode_all(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The tokens of each piece. Short ones run side by side, sorted so that they share arcs."""
+        is_long = pc.greater(pc.binary_length(pieces), _LONG_PIECE_BYTES)
+        keys = [("is_long", "ascending"), ("piece", "ascending")]
+        order = pc.sort_indices(pa.table({"is_long": is_long, "piece": pieces}), keys)
+        short, long = (pieces.take(part) for part in np.split(order, [is_long.false_count]))
+        parts = [self._side_by_side(short[rows]) for rows in slices(short, _SIDE_BY_SIDE_BYTES)]
+        parts.append(pa.array(map(self.encode, long.to_pylist()), pa.list_(pa.int32())))
+        return pa.concat_arrays(parts).take(pc.sort_indices(order))
+
+    def _side_by_side(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        if len(self._arcs) >= self._max_arcs:
             self._forget()
-        letter = bytes([byte])
-        guesses = [(held, begun + letter) for held, begun in state.guesses if begun]
-        guesses = [guess for guess in guesses if guess[1] in self._prefixes]
-        guesses.append((state.final, letter))
+        data, offsets = byte_view(pieces)
+        symbols = np.insert(data.astype(np.int64), offsets[1:], _END)
+        offsets += np.arange(len(offsets))
+        at, states, emitted = offsets[:-1], 0, np.zeros(len(symbols), np.int32)
+        while len(at):
+            steps = pa.array(states + symbols[at]).dictionary_encode()
+            keys = steps.dictionary.to_numpy().tolist()
+            arcs = np.array([self._arcs.get(k) or self._add_arc(k) for k in keys])[steps.indices]
+            emitted[at] = arcs >> 32
+            running = symbols[at] != _END
+            at, states = at[running] + 1, arcs[running] & _STATE_BITS
+
+        emitting = np.flatnonzero(emitted)
+        used = pa.array(emitted[emitting]).dictionary_encode()
+        outputs = [self._outputs[number] for number in used.dictionary.to_numpy().tolist()]
+        tokens = pa.array(outputs, pa.list_(pa.int32())).take(used.indices)
+        bounds = tokens.offsets.take(np.searchsorted(emitting, offsets))
+        return pa.ListArray.from_arrays(bounds, tokens.values)
+
+    def _add_arc(self, key: int) -> int:
+        symbol, before = key % _STATE_STEP, self._guesses_of(key)
+        final = self._final(before)
+        letter = b"" if symbol == _END else bytes([symbol])
+        guesses = [(held, begun + letter) for held, begun in before if begun and letter]
+        guesses = [*(guess for guess in guesses if guess[1] in self._prefixes), (final, letter)]
         agreed = 0
         for column in zip(*(held for held, _ in guesses), strict=False):
             if len(set(column)) > 1:
                 break
             agreed += 1
-        target = self._state(tuple((held[agreed:], begun) for held, begun in guesses))
-        state[byte] = target, state.final[:agreed]
-        self.n_arcs += 1
-        return state[byte]
-
-    def _state(self, guesses: tuple[_Guess, ...]) -> _State:
-        if (state := self._states.get(guesses)) is None:
-            state = self._states[guesses] = _State()
-            state.guesses, state.final = guesses, ()
-            for held, begun in guesses:
-                token = self._ranks.get(begun) if begun else None
-                if token is not None and (not held or self._may_follow(held[-1], token)):
-                    state.final = (*held, token)
-                    break
-        return state
+        target = self._state([(held[agreed:], begun) for held, begun in guesses])
+        self._arcs[key] = self._output(final[:agreed]) << 32 | target
+        return self._arcs[key]
+
+    def _state(self, guesses: list[_Guess]) -> int:
+        # As bytes the guesses take a fifth of the memory. Version 2 writes equal values alike.
+        packed = marshal.dumps(guesses, 2)
+        if packed not in self._state_numbers:
+            self._state_numbers[packed] = len(self._states) * _STATE_STEP
+            self._states.append(packed)
+        return self._state_numbers[packed]
+
+    def _guesses_of(self, state: int) -> list[_Guess]:
+        return marshal.loads(self._states[state // _STATE_STEP])
+
+    def _output(self, tokens: tuple[int, ...]) -> int:
+        if tokens not in self._output_numbers:
+            self._output_numbers[tokens] = len(self._outputs)
+            self._outputs.append(tokens)
+        return self._output_numbers[tokens]
+
+    def _final(self, guesses: list[_Guess]) -> tuple[int, ...]:
+        """What is left to emit if the text ends here: the one guess that can be completed."""
+        for held, begun in guesses:
+            token = self._ranks.get(begun) if begun else None
+            if token is not None and (not held or self._may_follow(held[-1], token)):
+                return (*held, token)
+        return ()
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens, latest first, and look for an earlier one across them."""
@@ -85,11 +143,10 @@ class Transducer:
         return False
 
     def _forget(self) -> None:
-        """Bound the memory by dropping all arcs; those still needed are built again."""
-        for state in (self._start, *self._states.values()):
-            state.clear()
-        self._states.clear()
-        self.n_arcs = 0
+        self._arcs, self._state_numbers, self._output_numbers = {}, {}, {}
+        self._states, self._outputs = [], []
+        self._state([((), b"")])
+        self._output(())
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
