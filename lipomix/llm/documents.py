@@ -7,11 +7,17 @@ empty result.
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lipomix.llm.staging import share
 from lipomix.sources.tables import table_path
 
+# The filter of ids has 32 bits for each, but never more than these 64-bit words (16 MB).
+MAX_FILTER_WORDS = 1 << 21
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -42,6 +48,28 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts).withColumn("text", whole_text())
 
 
+def with_texts(few: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join ``texts`` to a table that names only some documents, shuffling hardly any others.
+
+    A Bloom filter of bounded size drops the other texts at the scan. The table itself grows with
+    the corpus and is never broadcast.
+    """
+    n_words = min(few.count() // 2 + 1, MAX_FILTER_WORDS)
+    bit = f"pmod(xxhash64(bigint(doc_id)), {64 * n_words})"
+    marked = few.groupBy(F.expr(f"{bit} DIV 64")).agg(F.expr(f"bit_or(1L << int({bit} % 64))"))
+    places, words = (column.to_numpy() for column in marked.toArrow().columns)
+    bitmap = np.zeros(n_words, np.int64)
+    bitmap[places] = words
+    shared = share(few.sparkSession, bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_marked(bits: pa.Array) -> pa.Array:
+        place, shift = np.divmod(bits.to_numpy(), 64)
+        return pa.array(shared.value[place] >> shift & 1 == 1)
+
+    return texts.where(is_marked(F.expr(bit))).join(few.hint("merge"), "doc_id")
+
+
 def rewrite_texts(
     docs: DataFrame, spans: DataFrame, rewrite: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lipomix.llm.arrays import code_points, mix, offsets_of
 from lipomix.llm.components import connected_components, outsiders
-from lipomix.llm.documents import identified_texts, whole_text
+from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import frees_stages, stage
 
 N_WALKS = 4
@@ -81,7 +81,7 @@ def edit_components(
     )
     classes = stage(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     members = _shared_bands(prints.join(classes.select("doc_id"), "doc_id"))
-    needed = stage(texts.join(members.select("doc_id").distinct(), "doc_id"))
+    needed = stage(with_texts(stage(members.select("doc_id").distinct()), texts))
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")

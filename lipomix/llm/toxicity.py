@@ -24,7 +24,7 @@ from lipomix.llm.arrays import (
     window_hashes,
     word_hashes,
 )
-from lipomix.llm.documents import identified_texts, whole_text
+from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import stage
 from lipomix.sources.scratch import scratch_scope
 
@@ -103,12 +103,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text``, ``label`` and ``vote``, a text's share in the one vote of its near copies."""
     marks = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
-    labelled = identified_texts(docs).join(
-        marks.groupBy("doc_id").agg(F.max("toxic").alias("label")), "doc_id"
-    )
+    marks = stage(marks.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    labelled = with_texts(marks, identified_texts(docs))
     examples = stage(labelled.mapInArrow(_with_families, "text string, label int, family long"))
     families = stage(examples.groupBy("family").agg((1 / F.count("*")).alias("vote")))
-    return stage(examples.join(families, "family").drop("family"))
+    return stage(examples.join(families.hint("merge"), "family").drop("family"))
 
 
 def _with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
