@@ -84,7 +84,7 @@ def rewrite_texts(
     touched = F.col("spans").isNotNull()
     rewritten = (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(gathered, "doc_id", "left")
+        .join(gathered.hint("merge"), "doc_id", "left")
         .withColumn("text", rewrite(whole_text(F.when(touched, F.col("row.text"))), F.col("spans")))
     )
     row = F.col("row").withField("text", F.col("text"))

@@ -97,7 +97,7 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each component, and rows without an id."""
     later = jaccard_components(docs, shingle_words, threshold).where("doc_id <> component_id")
     unique = one_row_per_id(docs)
-    return unique.join(later, unique["doc_id"] == later["doc_id"], "left_anti")
+    return unique.join(later.hint("merge"), unique["doc_id"] == later["doc_id"], "left_anti")
 
 
 class _Join:
