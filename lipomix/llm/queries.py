@@ -28,8 +28,8 @@ END_OF_DOCUMENT = 2
 N_SHARDS = 16
 
 
-def tokenizer_file(name: str) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], name)
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def is_held_out() -> Column:

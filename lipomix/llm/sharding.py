@@ -56,7 +56,8 @@ def assign_shards(
             "row", f"int(least({shard}, {n_shards - 1})) AS shard", "rows_before + nth AS place"
         )
     )
-    firsts = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
+    # One row per shard.
+    firsts = F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("first_place")))
     row = F.col("row").withField("shard", F.col("shard"))
     row = row.withField("slot", F.col("place") - F.col("first_place"))
     return placed.join(firsts, "shard").select(F.inline(F.array(row)))
