@@ -125,7 +125,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate credential with the forest's verdict. Values are given as digests only."""
+    """Every candidate credential with the forest's answer. Values are given as digests only."""
     candidates = stage(find_candidates(read_corpus_table(spark, data_dir, "documents")))
     judged = starter_filter(spark, tokenizer_file(WORD_TOKENIZER)).judge(candidates)
     digest = F.sha2("value", 256).alias("value_sha256")

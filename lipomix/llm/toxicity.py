@@ -36,7 +36,7 @@ BATCH_BYTES = 1 << 20
 # Imagined occurrences of every n-gram, shared between the classes in proportion to their sizes.
 SMOOTHING = 2.0
 # A text's features are shrunk so that their length only approaches this. One insult then counts
-# nearly as much as many, and a very long text cannot add up weak hints to a verdict.
+# nearly as much as many, and a very long text cannot add up weak hints to a high score.
 FULL_LENGTH = 5.5
 
 # Odd multipliers for rolling characters into a hash and for spreading it over the slots.
