@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lipomix.llm.arrays import byte_view, list_array, list_view, offsets_of, slices
+from lipomix.llm.arrays import byte_view, list_array, list_view, slices
 
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]{1,40}[!-&(-/:;?]{0,8}$"
 # Batched encoding is used only if it gives the library's ids for these.
