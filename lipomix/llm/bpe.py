@@ -33,7 +33,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """``doc_id`` and the token ``ids`` of each row, with every match of ``pattern`` on its own.
 
     There are no special tokens. A null or empty text has no ids. Rows are independent, so repeated
-    rows and null ids come back as they are. Only the vocabulary is broadcast.
+    rows and null ids come back as they are, and an empty table stays empty. Texts of any length are
+    encoded whole, and other columns are ignored. Only the vocabulary is broadcast.
     """
     transducer = share(docs.sparkSession, Transducer(ranks))
 

@@ -68,7 +68,8 @@ def edit_components(
     of copies is compared with itself.
 
     Null and empty texts are equal. Rows that share a ``doc_id`` are one document, with the greatest
-    of their texts, and rows without one take no part.
+    of their texts, and rows without one take no part. Texts of any length count whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     texts = identified_texts(docs)
     prints = stage(

@@ -8,6 +8,7 @@ fraction of that radius in at least one substring, so probing the tables finds a
 
 Vectors that are null, zero or hold a null or non-finite number take no part, nor do rows without an
 id. Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector counts.
+Other columns are ignored, and in an empty table nothing is found.
 """
 
 import math

@@ -11,7 +11,8 @@ cells of a bounded number of documents. Spark decides which document searches wh
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words
 than a shingle is one shingle; one without words, or null, has none and links to nothing. Shingles
 are compared by 64-bit hashes. Rows that share a ``doc_id`` are one document, with the greatest of
-their texts, and rows without one take no part.
+their texts, and rows without one take no part. Texts of any length count whole, a similarity equal
+to the threshold links, other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

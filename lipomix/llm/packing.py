@@ -57,6 +57,8 @@ def pack_documents(
 
     A null or empty text is ``end_id`` alone. Every row is packed, also if it is repeated or has no
     ``doc_id``. Equally good neighbours are taken by rising id, so the partitioning changes nothing.
+    A long text fills as many sequences as it needs. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     if window < 1 or shard_tokens < 1:
         raise ValueError("Windows and shards hold at least one token.")

@@ -70,7 +70,9 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Every possible credential: where it is, its ``value`` and the text on its line around it.
 
     ``start`` and ``stop`` count code points. Candidates of a text never overlap. Rows are scanned
-    independently; null and empty texts have none, and a null or absent path counts as empty.
+    independently; null and empty texts have none, and a null or absent path counts as empty. Texts
+    of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
+
     Labelled by a boolean ``is_secret``, these rows are what :class:`SecretFilter` learns from.
     """
     path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit("")
@@ -139,7 +141,8 @@ def redact_secrets(
     """``docs`` with each confirmed credential replaced by ``marker``, and nothing else changed.
 
     Of rows that share a ``doc_id``, that with the greatest text is returned. A row without an id
-    cannot be matched with its findings and is left out rather than passed on unchecked.
+    cannot be matched with its findings and is left out rather than passed on unchecked. All columns
+    are kept, whatever their names.
     """
     unique = one_row_per_id(docs.where("doc_id IS NOT NULL"))
     findings = secret_filter.judge(stage(find_candidates(unique, path_column)))

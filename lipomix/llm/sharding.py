@@ -21,7 +21,8 @@ def assign_shards(
     misses its share by more than the largest row. Shards stay empty if there are too few rows.
 
     Rows that tie are ordered by size and then by a hash of their content; repeated rows each get a
-    slot. A null or negative size counts as 0.
+    slot. A null or negative size counts as 0, and even a very large row is never split. Other
+    columns are kept, whatever their names, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

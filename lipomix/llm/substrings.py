@@ -59,7 +59,8 @@ def repeated_passages(
     white space lies between them; full windows are compared by a hash of more than 64 bits.
 
     Null, empty and short texts have no windows. Rows that share a ``doc_id`` are one document,
-    with the greatest of their texts, and rows without one take no part.
+    with the greatest of their texts, and rows without one take no part. Texts of any length count
+    whole, other columns are ignored, and an empty table has no passages.
     """
     passages = identified_texts(docs).selectExpr("doc_id AS text_id", "*", "0L AS start")
     lengths = window_lengths(window, shortest)
@@ -79,7 +80,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the words of ``passages`` and the white space that follows them.
 
     Other documents are left exactly as they are, those without a ``doc_id`` among them. Of rows
-    that share a ``doc_id``, one is returned.
+    that share a ``doc_id``, one is returned. All columns are kept, whatever their names.
     """
     return rewrite_texts(one_row_per_id(docs), passages, F.arrow_udf(_without_spans, "string"))
 

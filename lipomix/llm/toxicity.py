@@ -96,7 +96,11 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged. Each is judged by its text alone."""
+    """The rows that score below ``threshold``, unchanged and with all their columns.
+
+    Each is judged by its whole text alone, so repeated rows and null ids are treated like any
+    other, and an empty table stays empty.
+    """
     return docs.where(model.score() < threshold)
 
 

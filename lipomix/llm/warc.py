@@ -61,7 +61,8 @@ def write_archives(
     Of equal payloads with at least ``min_revisit_bytes``, the page with the largest id is the
     response, and the others are revisits that refer to it. Null html is an empty payload, and a
     page without a URL is filed under ``urn:page:`` and its id. Rows that share a ``page_id`` are
-    one page, with the greatest html. Pages without an id are always responses.
+    one page, with the greatest html. Pages without an id are always responses. A payload of any
+    size is one record, other columns are ignored, and an empty table gives an empty index.
 
     The index is committed last and is the only list of the archives, so files of a failed attempt
     are never read. Fails if ``folder`` has an index already.
