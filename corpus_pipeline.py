@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents. Null and empty texts pass through and are
 packed as an end token. Rows that share a ``doc_id`` become one when near copies are removed, and
-rows without one are left out when secrets are redacted.
+rows without one are left out when secrets are redacted. Texts of any length are processed whole,
+further columns are carried along whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
