@@ -32,6 +32,8 @@ TARGET_RECALL = 0.97
 SHARD_NUMBERS = 1 << 22
 BLOCK_QUERIES = 4096
 
+# Relative error allowed for when a matrix product shortlists the best.
+_ROUNDING = 1e-12
 _ROTATION_PASSES = 30
 _SMALLEST_SHARD = 1024
 
@@ -96,10 +98,10 @@ class HammingIndex:
             quantizer = Quantizer.fit(np.ones((1, 1)), 1.0)
             return cls(_with_codes(vectors, quantizer, False), 0, quantizer, CODE_BITS)
 
-        sample = _sample(vectors, ROTATION_SAMPLE).toArrow()["embedding"]
+        sample = _sample(vectors, n_rows, ROTATION_SAMPLE).toArrow()["embedding"]
         quantizer = Quantizer.fit(_matrix(sample, dimension), longest or 1.0)
         index = cls(stage(_with_codes(vectors, quantizer, False)), n_rows, quantizer, CODE_BITS)
-        probes = stage(_with_codes(_sample(vectors, RADIUS_SAMPLE), quantizer, True))
+        probes = stage(_with_codes(_sample(vectors, n_rows, RADIUS_SAMPLE), quantizer, True))
         truth = index._nearest_within(probes, k, CODE_BITS)
         needed = F.expr(f"percentile_disc({target_recall}) WITHIN GROUP (ORDER BY distance)")
         radius = truth.agg(F.coalesce(needed, F.lit(CODE_BITS))).first()[0]
@@ -194,11 +196,15 @@ def _search_shard(
     ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy().view(np.uint64)
     vectors, tables = _matrix(shard["embedding"], dimension), SubstringTables(codes)
     query_ids, query_codes = block["vec_id"].to_numpy(), block["code"].to_numpy().view(np.uint64)
+    rounding = _ROUNDING * np.linalg.norm(vectors, axis=1).max(initial=0)
     askers, places, scores = [], [], []
     for asker, query in enumerate(_matrix(block["embedding"], dimension)):
         near = tables.within(int(query_codes[asker]), radius)
         near = near[ids[near] != query_ids[asker]]
-        # Unlike a matrix product, this gives equal vectors exactly equal scores.
+        if len(near) > k:
+            rough = vectors.take(near, axis=0) @ query
+            near = near[rough >= np.partition(rough, -k)[-k] - rounding * np.linalg.norm(query)]
+        # Unlike the matrix product, this gives equal vectors exactly equal scores.
         products = (vectors[near] * query).sum(axis=1)
         best = np.argsort(-products, kind="stable")[:k]
         askers += [asker] * len(best)
@@ -224,8 +230,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id", "embedding")
 
 
-def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(n_rows)
+def _sample(vectors: DataFrame, n_rows: int, wanted: int) -> DataFrame:
+    """Only about twice the ``wanted`` rows leave the scan, however many partitions it has."""
+    ticket = F.pmod(F.xxhash64("vec_id"), n_rows)
+    return vectors.where(ticket < 2 * wanted).orderBy(ticket, "vec_id").limit(wanted)
 
 
 def _with_codes(vectors: DataFrame, quantizer: Quantizer, as_queries: bool) -> DataFrame:
