@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.operators.joins import lookup
-from lipomix.operators.quantiles import exact_quantiles, few_sketches, sketch_accuracy
+from lipomix.operators.quantiles import approximate_quantiles, exact_quantiles
 from lipomix.operators.ranking import first_per_key
 from lipomix.operators.scaling import sql_double
 from lipomix.schemas import CORE_DESCRIPTORS
@@ -84,17 +84,8 @@ def approximate_medians(
     """The imputation medians within ``rank_error``, from sketches that need no sorting."""
 
     def sketched(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        summaries = ", ".join(
-            f"""struct(
-                '{name}' AS feature,
-                count({name}) AS n_values,
-                count(*) - count({name}) AS n_missing,
-                percentile_approx({name}, 0.5, {sketch_accuracy(rank_error)}) AS approx_median
-            )"""
-            for name in features
-        )
-        merged = few_sketches(rows).selectExpr(f"array({summaries}) AS summaries")
-        return merged.selectExpr("inline(summaries)")
+        summaries = approximate_quantiles(rows, features, {"approx_median": 0.5}, rank_error)
+        return summaries.select("feature", "n_values", "n_missing", "approx_median")
 
     described = with_api_columns(experiments.select("id", "api"), catalogue, "id")
     return sketched(experiments, ["api_qty"]).unionByName(sketched(described, API_FEATURES))

@@ -1,17 +1,22 @@
-"""Exact quantiles and summary statistics for groups of any size."""
+"""Quantiles and summary statistics for groups of any size."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.operators.joins import join_on
 from lipomix.operators.ordering import running_totals
-from lipomix.operators.sizing import task_count
 from lipomix.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# The sketches of a million input partitions are merged a thousand at a time.
+MERGE_LANES = 1024
+# A KLL sketch of size k is off by under 3 / k in rank 99 times in 100, and practically never by 8.
+_RANK_MARGIN = 8
+_LARGEST_SKETCH = 65_535
+
 
 def exact_quantiles(
     df: DataFrame, group: str, value: str, quantiles: Mapping[str, float], weight: str = "1"
@@ -55,29 +60,61 @@ def describe(df: DataFrame, group: str, value: str, *extra: str) -> DataFrame:
     return joined.select(*moments.columns[:-1], *QUARTILES, "max_value")
 
 
-def approximate_quartiles(df: DataFrame, group: str, value: str, rank_error: float) -> DataFrame:
-    """Quartiles of the non-null ``value`` within ``rank_error``, from mergeable sketches."""
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), sketch_accuracy(rank_error))
+def approximate_quantiles(
+    df: DataFrame,
+    features: Sequence[str],
+    quantiles: Mapping[str, float],
+    rank_error: float,
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Per group and ``feature``, exact counts and extremes, and quantiles within ``rank_error``.
+
+    Every input partition builds its own KLL sketches (Karnin, Lang and Liberty, 2016). They are
+    merged in two levels, so no task receives all those of a large group. The sketches are
+    randomised: results may differ within the bound from run to run. Without values they are null.
+    """
+    if not _RANK_MARGIN / _LARGEST_SKETCH <= rank_error <= 1:
+        raise ValueError(f"No sketch has a rank error of {rank_error}; use exact quantiles")
+    size = round(_RANK_MARGIN / rank_error)
+
+    def of_lane(name: str) -> str:
+        return f"""struct(
+            count({name}) AS n,
+            min({name}) AS low,
+            max({name}) AS high,
+            kll_sketch_agg_double(double({name}), {size}) AS sketch
+        ) AS {name}"""
+
+    def of_group(name: str) -> str:
+        return f"""struct(
+            '{name}' AS feature,
+            nvl(sum({name}.n), 0) AS n_values,
+            nvl(sum(_rows - {name}.n), 0) AS n_missing,
+            min({name}.low) AS min_value,
+            max({name}.high) AS max_value,
+            kll_merge_agg_double({name}.sketch, {size}) AS sketch
+        )"""
+
+    picked = [
+        f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {share!r}D), NULL) AS {name}"
+        for name, share in quantiles.items()
+    ]
     return (
-        few_sketches(df.where(F.col(value).isNotNull()))
-        .groupBy(group)
-        .agg(
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            *[sketch[i].alias(name) for i, name in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
-        )
+        df.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(*group, "_lane")
+        .agg(F.count("*").alias("_rows"), *[F.expr(of_lane(name)) for name in features])
+        .groupBy(*group)
+        .agg(F.array([F.expr(of_group(name)) for name in features]).alias("_summaries"))
+        .select(*group, F.inline("_summaries"))
+        .selectExpr("* EXCEPT (sketch)", *picked)
     )
 
 
-def few_sketches(df: DataFrame) -> DataFrame:
-    """One task merges all sketches of a group, so build one per core and not one per input file."""
-    return df.coalesce(task_count(df))
-
-
-def sketch_accuracy(rank_error: float) -> int:
-    """The sketch accuracy for a rank bound, with room for ranks that round to whole rows."""
-    return round(4 / rank_error)
+def approximate_quartiles(df: DataFrame, group: str, value: str, rank_error: float) -> DataFrame:
+    """Quartiles of the non-null ``value`` within ``rank_error``, one row per group that has any."""
+    known = df.where(F.col(value).isNotNull())
+    summaries = approximate_quantiles(known, [value], QUARTILES, rank_error, [group])
+    return summaries.select(group, "n_values", "min_value", *QUARTILES, "max_value")
 
 
 def histogram(df: DataFrame, value: str, n_bins: int) -> DataFrame:

@@ -10,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lipomix.operators import diversity, folds, ordering, splits
+from lipomix.operators import diversity, folds, ordering, quantiles, splits
 from lipomix.operators.joins import lookup
 from lipomix.operators.quantiles import (
     QUARTILES,
+    approximate_quantiles,
     approximate_quartiles,
     exact_quantiles,
     histogram,
@@ -133,6 +134,25 @@ def test_approximate_quartiles_stay_within_their_rank_bound(skewed, records):
             assert (values > row[name]).sum() <= np.ceil((1.01 - share) * len(values))
 
 
+def test_sketches_keep_their_bound_through_both_merges(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MERGE_LANES", 4)
+    n = 200_000
+    df = spark.range(n, numPartitions=16).selectExpr("id AS rising", "double(NULL) AS absent")
+    summaries = approximate_quantiles(df, df.columns, QUARTILES, 0.001)
+    assert "Coalesce" not in physical_plan(summaries)
+    rising, absent = map(by(summaries, "feature").get, df.columns)
+    assert (rising["n_values"], rising["min_value"], rising["max_value"]) == (n, 0, n - 1)
+    assert all(abs(rising[name] / n - share) <= 0.001 for name, share in QUARTILES.items())
+    assert (absent["n_values"], absent["n_missing"], absent["q50"]) == (0, n, None)
+
+
+def test_sketches_of_an_empty_table_count_nothing(spark):
+    (summary,) = rows(approximate_quantiles(spark.range(0), ["id"], QUARTILES, 0.01))
+    assert (summary["n_values"], summary["n_missing"], summary["q50"]) == (0, 0, None)
+    with pytest.raises(ValueError, match="exact"):
+        approximate_quantiles(spark.range(0), ["id"], QUARTILES, 1e-6)
+
+
 def test_histogram_of_equal_values_spans_one_unit(spark):
     bins = by(histogram(local_table(spark, [(7.0,), (7.0,)], "x double"), "x", 20), "bin_no")
     assert (bins[0]["lower_edge"], bins[19]["upper_edge"], bins[10]["n_rows"]) == (6.5, 7.5, 2)
