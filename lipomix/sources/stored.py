@@ -1,9 +1,9 @@
 """Stored tables and saved artefacts that change completely or not at all.
 
-Every write goes to a new numbered subfolder, which counts only once its marker file exists. A job
-that stops halfway therefore leaves the previous state in force, a job can rewrite the table it is
-reading, and nothing is ever renamed or deleted, so object stores are safe too. One job at a time
-may write to a path.
+Every write goes to a new numbered subfolder, which counts only once a marker file lies beside it,
+so one listing tells which are complete. A job that stops halfway leaves the previous state in
+force, a job can rewrite the table it is reading, and nothing is ever renamed or deleted, so object
+stores are safe too. One job at a time may write to a path.
 """
 
 import json
@@ -74,23 +74,29 @@ class VersionedFolder:
     @contextmanager
     def publish(self, kind: str = "full", tag: str | None = None) -> Iterator[str]:
         """Yield the folder of the next version, and commit it if the block succeeds."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        started = self._started(files.list_names(self.spark, self.path))
+        number = max((version.number for version in started), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}" + (f"-{tag}" if tag else "")
         yield folder
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        files.write_text(self.spark, f"{self.path}/{_MARKER}-{number}", "")
 
-    def _started(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, reversed(files.list_names(self.spark, self.path)))
+    def _started(self, names: list[str]) -> list[Version]:
         return [
             Version(f"{self.path}/{match[0]}", int(match["number"]), match["kind"], match["tag"])
-            for match in matches
+            for match in map(_VERSION_NAME.fullmatch, reversed(names))
             if match
         ]
 
     def _committed(self, tag: str | None = None) -> Iterator[Version]:
         """Complete versions, newest first; only those written under ``tag`` if one is given."""
-        for version in self._started():
-            if tag in (None, version.tag) and files.exists(self.spark, f"{version.path}/{_MARKER}"):
+        names = files.list_names(self.spark, self.path)
+        markers = set(names)
+        for version in self._started(names):
+            # Older workspaces keep the marker inside the version's folder.
+            if tag in (None, version.tag) and (
+                f"{_MARKER}-{version.number}" in markers
+                or files.exists(self.spark, f"{version.path}/{_MARKER}")
+            ):
                 yield version
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lipomix.schemas import API_BACKUP_SHEET, FORMULATION_SHEET, FORMULATIONS, LIPID_SHEET
+from lipomix.sources import files
 from lipomix.sources.scratch import checkpoint_root, materialize
 from lipomix.sources.sheets import CSV_OPTIONS, HEADERS, read_sheet
 from lipomix.sources.stored import StoredTable, publish_reports
@@ -55,6 +56,20 @@ def test_a_tagged_write_happens_once_even_after_compaction(spark, stored):
     assert ids(stored) == [0]
 
 
+def test_finding_the_versions_takes_no_file_call_for_each(stored, monkeypatch):
+    for _ in range(20):
+        with stored.publish("delta") as folder:
+            os.makedirs(folder)
+    monkeypatch.setattr(files, "exists", lambda _, path: pytest.fail(f"Asked for {path}"))
+    assert [version.number for version in stored.versions()] == list(range(20, 0, -1))
+
+
+def test_a_version_with_its_marker_inside_still_counts(stored):
+    for name in ("0000000001-full/_COMMITTED", "0000000002-full/part-0"):
+        files.write_text(stored.spark, f"{stored.path}/{name}", "")
+    assert stored.latest().endswith("0000000001-full")
+
+
 def test_append_rejects_other_columns(spark, stored):
     stored.append(spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):
