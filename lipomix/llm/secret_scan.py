@@ -75,9 +75,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
     Labelled by a boolean ``is_secret``, these rows are what :class:`SecretFilter` learns from.
     """
-    path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit("")
     texts = docs.select(
-        F.col("doc_id").cast("long"), whole_text().alias("text"), whole_text(path).alias("path")
+        F.col("doc_id").cast("long"), whole_text().alias("text"), _path(docs, path_column)
     )
     return texts.mapInArrow(_scan, from_arrow_schema(_FINDINGS))
 
@@ -140,12 +139,29 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with each confirmed credential replaced by ``marker``, and nothing else changed.
 
-    Of rows that share a ``doc_id``, that with the greatest text is returned. A row without an id
-    cannot be matched with its findings and is left out rather than passed on unchecked. All columns
-    are kept, whatever their names.
+    Of rows that share a ``doc_id``, that with the greatest text is returned. Rows without an id all
+    stay, and are matched with their findings by a hash of text and path. All columns are kept,
+    whatever their names.
     """
     unique = one_row_per_id(docs.where("doc_id IS NOT NULL"))
-    findings = secret_filter.judge(stage(find_candidates(unique, path_column)))
+    identified = _redact_by_id(unique, secret_filter, path_column, marker)
+    nameless = docs.where("doc_id IS NULL")
+    if nameless.isEmpty():
+        return identified
+    by_content = nameless.withColumn("doc_id", F.xxhash64(whole_text(), _path(docs, path_column)))
+    redacted = _redact_by_id(by_content, secret_filter, path_column, marker)
+    return identified.union(redacted.withColumn("doc_id", F.lit(None)))
+
+
+def _path(docs: DataFrame, path_column: str) -> Column:
+    path = F.col(path_column).cast("string") if path_column in docs.columns else F.lit("")
+    return whole_text(path).alias("path")
+
+
+def _redact_by_id(
+    docs: DataFrame, secret_filter: SecretFilter, path_column: str, marker: str
+) -> DataFrame:
+    findings = secret_filter.judge(stage(find_candidates(docs, path_column)))
 
     def redacted(text: Column, spans: Column) -> Column:
         froms = F.concat(F.array(F.lit(0)), spans["stop"].cast("array<int>"))
@@ -153,7 +169,7 @@ def redact_secrets(
         return F.array_join(F.zip_with(froms, tos, lambda a, b: text.substr(a + 1, b - a)), marker)
 
     confirmed = findings.where("is_secret").select("doc_id", "start", "stop")
-    return rewrite_texts(unique, stage(confirmed), redacted)
+    return rewrite_texts(docs, stage(confirmed), redacted)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,6 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, data_dir):
     assert texts["jaccard_join"] == expected
     expected |= {5: f"{prose(200, 4)}\nThe end.", 6: prose(200, 5)}
     assert texts["substring_dedup"] == expected
-    del expected[None]
     expected[7] = expected[7].replace(TOKEN, "[SECRET]")
     assert texts["secret_scan"] == expected
 
