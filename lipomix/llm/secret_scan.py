@@ -6,6 +6,7 @@ transitions between kinds of characters, how much of it dictionary words cover,
 path and the words next to it.
 """
 
+import json
 import math
 import re
 from collections import Counter
@@ -20,13 +21,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lipomix.llm.arrays import small_batches
 from lipomix.llm.documents import one_row_per_id, rewrite_texts, whole_text
 from lipomix.llm.staging import share, stage
+from lipomix.sources import files
+from lipomix.sources.stored import VersionedFolder
 
 THRESHOLD = 0.5
 MARKER = "[SECRET]"
@@ -52,6 +55,7 @@ _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.i
 # A long token is a candidate only if it is neither a plain word nor a plain number.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 
+_WORDS_FILE = "words.json"
 _FINDINGS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -100,10 +104,7 @@ class SecretFilter:
 
         Findings with a null label are ignored. Both labels must occur.
         """
-        dictionary = Automaton()
-        for word in words:
-            dictionary.add_word(word.lower(), len(word))
-        dictionary.make_automaton()
+        dictionary = _automaton(words)
         labelled = findings.where("is_secret IS NOT NULL").selectExpr(
             "kind", "value", "before", "after", "path", "double(is_secret) AS label"
         )
@@ -123,6 +124,19 @@ class SecretFilter:
         forest = Pipeline(stages=[sized, *bags, features, trees]).fit(examples.coalesce(1))
         return cls(forest, dictionary)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretFilter":
+        """The filter last saved to ``folder``."""
+        version = VersionedFolder(spark, folder).latest()
+        words = json.loads(files.read_text(spark, f"{version}/{_WORDS_FILE}"))
+        return cls(PipelineModel.load(f"{version}/forest"), _automaton(words))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish forest and dictionary together as the next version of ``folder``."""
+        with VersionedFolder(spark, folder).publish() as version:
+            self.forest.save(f"{version}/forest")
+            files.write_text(spark, f"{version}/{_WORDS_FILE}", json.dumps(sorted(self.dictionary)))
+
     def judge(self, candidates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add each candidate's ``probability`` and ``is_secret``, true from ``threshold`` on."""
         described = _with_features(candidates.select(_FINDINGS.names), self.dictionary)
@@ -206,6 +220,14 @@ def _candidates(text: str, kinds: list[str]) -> Iterator[dict]:
             }
 
 
+def _automaton(words: Iterable[str]) -> Automaton:
+    dictionary = Automaton()
+    for word in words:
+        dictionary.add_word(word.lower(), len(word))
+    dictionary.make_automaton()
+    return dictionary
+
+
 def _with_features(findings: DataFrame, dictionary: Automaton) -> DataFrame:
     shared = share(findings.sparkSession, dictionary)
 

@@ -4,14 +4,15 @@ An n-gram's feature is the logarithm of its count in the text, times its naive B
 between toxic and other texts. Logistic regression then weighs these (Wang and Manning, 2012).
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lipomix.functions.vectors import sparse_vector
@@ -26,7 +27,9 @@ from lipomix.llm.arrays import (
 )
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import stage
+from lipomix.sources import files
 from lipomix.sources.scratch import scratch_scope
+from lipomix.sources.stored import VersionedFolder
 
 NGRAM_LENGTHS = (3, 4, 5)
 SLOT_BITS = 22
@@ -41,6 +44,7 @@ FULL_LENGTH = 5.5
 
 # Odd multipliers for rolling characters into a hash and for spreading it over the slots.
 _ROLL, _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+_MODEL_FILE = "toxicity.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +56,20 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model last saved to ``folder``."""
+        version = VersionedFolder(spark, folder).latest()
+        saved = json.loads(files.read_text(spark, f"{version}/{_MODEL_FILE}"))
+        ratios, weights = np.array(saved["ratios"]), np.array(saved["weights"])
+        return cls(np.array(saved["slots"], np.int64), ratios, weights, saved["intercept"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as the next version of ``folder``; earlier versions stay."""
+        content = json.dumps(asdict(self), default=np.ndarray.tolist)
+        with VersionedFolder(spark, folder).publish() as version:
+            files.write_text(spark, f"{version}/{_MODEL_FILE}", content)
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic. Null and empty texts get the base rate."""
         slots, ratios, weights = self.slots, self.ratios, self.weights

@@ -123,6 +123,21 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
     return responses.unionByName(revisits.join(originals, "refers_to", "left"))
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` for rows of the index, one page per row.
+
+    A revisit gets the payload of its response, selected or not, which is read once for all of them.
+    """
+    records = stage(read_records(selected, folder))
+    revisits = records.where("refers_to IS NOT NULL").drop("payload")
+    wanted = stage(revisits.selectExpr("refers_to AS page_id").distinct())
+    originals = stage(read_index(selected.sparkSession, folder).join(wanted, "page_id"))
+    payloads = stage(read_records(originals, folder).selectExpr("page_id AS refers_to", "payload"))
+    filled = revisits.join(payloads.hint("merge"), "refers_to", "left")
+    pages = records.where("refers_to IS NULL").unionByName(filled)
+    return pages.selectExpr("page_id", "url", "string(payload) AS html")
+
+
 def coalesce_ranges(
     ranges: Iterable[tuple[int, int]], max_gap: int = MAX_GAP_BYTES, max_bytes: int = MAX_READ_BYTES
 ) -> Iterator[list[tuple[int, int]]]:
