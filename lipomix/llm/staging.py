@@ -2,12 +2,13 @@
 
 import functools
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from lipomix.sources.scratch import materialize, scratch_folder, scratch_scope
+from lipomix.sources.stored import StoredTable
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +40,23 @@ def frees_stages(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def run_resumably(
+    docs: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]], folder: str
+) -> DataFrame:
+    """Apply the named steps in turn, keep each result under ``folder``, and return the last.
+
+    A step whose result is there already is not run again, so a job that was stopped goes on where
+    it was. Take a new folder for other input or settings. Scratch space is freed after each step.
+    """
+    for number, (name, step) in enumerate(steps, start=1):
+        result = StoredTable(docs.sparkSession, f"{folder}/{number}-{name}")
+        if not result.exists():
+            with scratch_scope():
+                result.replace(step(docs))
+        docs = result.read()
+    return docs
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its code. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))
