@@ -9,6 +9,7 @@ A fingerprint samples steps of several such walks. Equal bands of samples propos
 true edit distance confirms them (Zhang and Zhang, 2017).
 """
 
+import math
 from collections import defaultdict
 from itertools import count
 
@@ -21,6 +22,7 @@ from lipomix.llm.arrays import code_points, mix, offsets_of
 from lipomix.llm.components import connected_components, outsiders
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import frees_stages, stage
+from lipomix.operators.sizing import across_cores
 
 N_WALKS = 4
 SAMPLES_PER_WALK = 32
@@ -53,6 +55,23 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(equal) / N_SAMPLES
 
 
+def within_edits(a: str, b: str, max_edits: int) -> bool:
+    """Whether at most ``max_edits`` insertions, deletions and replacements turn ``a`` into ``b``.
+
+    For each number of edits and each shift between the texts, only the furthest place reached is
+    kept (Ukkonen, 1985), so long texts cost little more than comparing them for equality.
+    """
+    goal, reached = len(b) - len(a), {0: -1}
+    for edits in range(max_edits + 1):
+        left, before, reached = max_edits - edits, reached.get, {}
+        for shift in range(max(-edits, goal - left, -len(a)), min(edits, goal + left, len(b)) + 1):
+            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -1))
+            reached[shift] = _next_difference(a, b, min(at, len(a), len(b) - shift), shift)
+        if reached.get(goal) == len(a):
+            return True
+    return False
+
+
 @frees_stages
 def edit_components(
     docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = 0.1, seed: int = 0
@@ -63,9 +82,10 @@ def edit_components(
     at most ``max_share`` of the longer one's length. No link is false. One may be missed, the more
     likely the more of its edits shift the text.
 
-    Members of a band are first compared with its smallest document. Only those left outside the
-    band's largest group are then compared with its other members, so no band is capped and no group
-    of copies is compared with itself.
+    Members of a band are first compared with one leader, and again with a leader from outside the
+    band's largest group for as long as that halves the pairs left open. Only those still outside
+    are then compared with the band's other members. No band is capped, and a group of near copies
+    is not compared with itself, even if its first leader is a stranger to it.
 
     Null and empty texts are equal. Rows that share a ``doc_id`` are one document, with the greatest
     of their texts, and rows without one take no part. Texts of any length count whole, other
@@ -84,22 +104,38 @@ def edit_components(
     members = _shared_bands(prints.join(classes.select("doc_id"), "doc_id"))
     needed = stage(with_texts(stage(members.select("doc_id").distinct()), texts))
 
+    @F.arrow_udf("boolean")
+    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = ((one.as_py(), other.as_py()) for one, other in zip(ones, others, strict=True))
+        near = [
+            within_edits(a, b, min(max_edits, int(max_share * max(len(a), len(b)))))
+            for a, b in pairs
+        ]
+        return pa.array(near, pa.bool_())
+
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")
-        allowed = max_share * F.greatest(F.length("text"), F.length("other_text"))
-        near = F.levenshtein("text", "other_text", max_edits).between(0, allowed)
-        return both.where(near).select("doc_id", "other_id")
-
-    to_leaders = members.where("doc_id <> leader").selectExpr("doc_id", "leader AS other_id")
-    groups = connected_components(verified(stage(to_leaders.distinct())))
-    labelled = stage(
-        members.join(groups, "doc_id", "left").selectExpr(
-            "band", "doc_id", "length", "coalesce(component_id, doc_id) AS label"
+        one = across_cores(pairs, "doc_id").join(needed, "doc_id")
+        both = one.join(needed.toDF("other_id", "other_text"), "other_id")
+        return both.where(are_near("text", "other_text")).select("doc_id", "other_id")
+
+    labelled = seekers = members.withColumn("label", F.col("doc_id"))
+    groups, n_open = members.selectExpr("doc_id", "doc_id AS component_id").limit(0), math.inf
+    for attempt in count():
+        # Later leaders are drawn by lot, which most likely falls on the largest unconnected group.
+        ticket = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("doc_id")
+        to_leaders = stage(_pairs_with_leaders(labelled, seekers, ticket, max_edits))
+        groups = connected_components(groups.union(verified(to_leaders)))
+        labelled = stage(
+            members.join(groups, "doc_id", "left").selectExpr(
+                "band", "doc_id", "length", "coalesce(component_id, doc_id) AS label"
+            )
         )
-    )
+        seekers = stage(outsiders(labelled, "band"))
+        n_before, n_open = n_open, _open_pairs_per_member(labelled)
+        if not 1 < n_open <= n_before / 2:
+            break
     open_pairs = (
-        stage(outsiders(labelled, "band"))
-        .join(labelled.toDF("band", "other_id", "other_length", "other_label"), "band")
+        seekers.join(labelled.toDF("band", "other_id", "other_length", "other_label"), "band")
         .where(f"label <> other_label AND abs(length - other_length) <= {max_edits}")
         .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
     )
@@ -111,14 +147,46 @@ def edit_components(
 
 
 def _shared_bands(prints: DataFrame) -> DataFrame:
-    """A row per document and band that another document has too; ``leader`` is the smallest."""
+    """A row per document and band that another document has too."""
     keys = [
         F.xxhash64(F.lit(at), F.substring("fingerprint", at, BAND_SAMPLES))
         for at in range(1, N_SAMPLES, BAND_SAMPLES)
     ]
     bands = prints.select("doc_id", "length", F.explode(F.array(keys)).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    return stage(bands.join(stage(shared.where("n > 1").drop("n")), "band"))
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    return stage(bands.join(stage(shared), "band"))
+
+
+def _pairs_with_leaders(
+    labelled: DataFrame, eligible: DataFrame, ticket: Column, max_edits: int
+) -> DataFrame:
+    """Each band's ``eligible`` document with the least ``ticket``, and whom it might yet reach."""
+    leader = F.min(F.struct(ticket.alias("ticket"), "doc_id", "length", "label")).alias("leader")
+    return (
+        labelled.join(stage(eligible.groupBy("band").agg(leader)), "band")
+        .where(f"label <> leader.label AND abs(length - leader.length) <= {max_edits}")
+        .selectExpr("doc_id", "leader.doc_id AS other_id")
+        .distinct()
+    )
+
+
+def _open_pairs_per_member(labelled: DataFrame) -> float:
+    """How many pairs in the bands are not known to be connected, on average for each member."""
+    groups = labelled.groupBy("band", "label").agg(F.count("*").cast("double").alias("n"))
+    bands = groups.groupBy("band").agg(
+        F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"), F.sum("n").alias("members")
+    )
+    return bands.agg(F.sum("pairs") / F.sum("members")).first()[0] or 0.0
+
+
+def _next_difference(a: str, b: str, at: int, shift: int) -> int:
+    step, stop = 1, min(len(a), len(b) - shift)
+    while step:
+        if at + step <= stop and b.startswith(a[at : at + step], at + shift):
+            at, step = at + step, 2 * step
+        else:
+            step //= 2
+    return at
 
 
 def _sample_walks(texts: pa.Array, seed: int) -> np.ndarray:

@@ -2,6 +2,8 @@ import random
 from statistics import fmean
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lipomix.llm import fingerprints, queries
@@ -21,7 +23,7 @@ def misspelled(text: str, n_edits: int, seed: int) -> str:
 
 
 def edit_distance(a: str, b: str) -> int:
-    other, steps = np.array(list(b)), np.arange(len(b) + 1)
+    other, steps = np.array(list(b), str), np.arange(len(b) + 1)
     row = steps
     for done, character in enumerate(a, start=1):
         row = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (other != character)))
@@ -67,6 +69,19 @@ def test_likeness_falls_with_edits_and_covers_the_whole_text(spark):
     assert 0.6 < mean["new ending"] < 0.9
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab🧪", max_size=12), st.text("ab🧪", max_size=12))
+def test_the_bounded_search_agrees_with_the_full_table(a, b):
+    verdicts = [fingerprints.within_edits(a, b, allowed) for allowed in range(14)]
+    assert verdicts == [edit_distance(a, b) <= allowed for allowed in range(14)]
+
+
+def test_edits_are_counted_over_the_whole_of_a_very_long_text():
+    text = prose(100_000, 0)
+    edited = f"#{text[:400_000]}{text[400_001:-1]}#"
+    assert [fingerprints.within_edits(text, edited, n) for n in (2, 3)] == [False, True]
+
+
 def test_groups_equal_those_by_true_edit_distance(spark, without_broadcasts):
     bases = [prose(150, seed) for seed in range(4)]
     far = bases[0][:-12] + "?" * 12
@@ -86,6 +101,23 @@ def test_groups_equal_those_by_true_edit_distance(spark, without_broadcasts):
     assert {doc_id: row["component_id"] for doc_id, row in found.items()} == expected
 
 
+def test_a_stranger_as_first_leader_does_not_pair_up_a_whole_group(spark, monkeypatch):
+    base, n_copies = prose(1500, 0), 200
+    texts = [base + "?" * 12, *(f"{base}{number:012d}" for number in range(n_copies))]
+    stage, n_pairs = fingerprints.stage, []
+
+    def counting(df):
+        staged = stage(df)
+        if "other_id" in df.columns:
+            n_pairs.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(fingerprints, "stage", counting)
+    found = by(fingerprints.edit_components(documents(spark, texts), max_edits=6), "doc_id")
+    assert [found[i]["component_id"] for i in range(len(texts))] == [0] + [1] * n_copies
+    assert sum(n_pairs) < 5 * n_copies
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(fingerprints.edit_components(documents(spark, []))) == []
 
