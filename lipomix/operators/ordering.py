@@ -32,6 +32,9 @@ def running_totals(
     ``sums`` and ``maxima`` map new column names to SQL expressions. Each ``name`` covers the rows
     up to and including the current one; ``name_total`` covers the whole group. ``order`` should
     identify a row within its group, because rows that tie cannot be spread over blocks.
+
+    The sample and the block totals each scan their few columns of ``df`` again. That is cheap for
+    a stored table; write the result of a join or aggregation first.
     """
     measures = {name: ("sum", value) for name, value in (sums or {}).items()}
     measures |= {name: ("max", value) for name, value in (maxima or {}).items()}

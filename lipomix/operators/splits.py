@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lipomix.functions.draws import DEFAULT_SEED, Draws
 from lipomix.operators.joins import lookup
 from lipomix.operators.ordering import number_rows
+from lipomix.sources.scratch import materialize
 
 TEST_SHARE = 0.2
 WITHIN_GROUP_TEST_SHARE = 0.3
@@ -38,7 +39,7 @@ def split_groups(
 ) -> DataFrame:
     """Hold out a share of the groups whole. Adds ``split``, ``n_groups`` and ``n_test_groups``."""
     n_test = _share_of("place_total", test_share)
-    groups = _shuffled(df.select(group).distinct(), group, seed).selectExpr(
+    groups = _shuffled(materialize(df.select(group).distinct()), group, seed).selectExpr(
         group, _split(n_test), "place_total AS n_groups", f"{n_test} AS n_test_groups"
     )
     return lookup(df, groups, group, spread_by=row_id, match_nulls=True)
