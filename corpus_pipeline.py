@@ -3,10 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents. Null and empty texts pass through and are
 packed as an end token. Rows that share a ``doc_id`` become one when near copies are removed, and
-rows without one are left out when secrets are redacted. Texts of any length are processed whole,
+rows without one are compared with no others but stay. Texts of any length are processed whole,
 further columns are carried along whatever their names, and an empty table stays empty.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lipomix.llm.documents import read_corpus_table
@@ -15,9 +18,10 @@ from lipomix.llm.packing import pack_documents
 from lipomix.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, tokenizer_file, toxicity_model
 from lipomix.llm.secret_examples import starter_filter
 from lipomix.llm.secret_scan import redact_secrets
-from lipomix.llm.staging import stage
+from lipomix.llm.staging import run_resumably, stage
 from lipomix.llm.substrings import remove_repeats
 from lipomix.llm.toxicity import drop_toxic
+from lipomix.session import get_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like :func:`run`, but every stage's result stays in ``out_dir`` and a rerun resumes there."""
+    steps = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    return run_resumably(read_corpus_table(spark, sf_dir, "documents"), steps, out_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results; a rerun resumes there")
+    args = parser.parse_args()
+    pieces = build(get_session(), args.tables, args.output)
+    pieces.selectExpr(
+        "count_if(start = 0) AS documents",
+        "count_if(offset = 0) AS sequences",
+        "sum(length) AS tokens",
+    ).show()
+
+
+if __name__ == "__main__":
+    main()
