@@ -67,10 +67,13 @@ def drop_near_copies(docs: DataFrame, args: Namespace) -> DataFrame:
     return jaccard.drop_near_duplicates(docs, args.shingle_words, args.threshold)
 
 
-@command(max_edits=optional("most edits between linked texts", fingerprints.MAX_EDITS))
+@command(
+    max_share=optional("most edits per character of the longer text", fingerprints.MAX_SHARE),
+    max_edits={"type": int, "help": "most edits at any length (default: no such limit)"},
+)
 def group_by_edits(docs: DataFrame, args: Namespace) -> DataFrame:
     """Give each document its fingerprint and its group of texts that are few edits apart."""
-    return fingerprints.edit_components(docs, args.max_edits)
+    return fingerprints.edit_components(docs, args.max_edits, args.max_share)
 
 
 @command(window=optional("fewest words of a repeated passage", substrings.WINDOW_WORDS))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.llm.arrays import code_points, mix, offsets_of
+from lipomix.llm.arrays import code_points, mix, offsets_of, window_hashes
 from lipomix.llm.components import connected_components, outsiders
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import frees_stages, stage
@@ -28,11 +28,13 @@ N_WALKS = 4
 SAMPLES_PER_WALK = 32
 N_SAMPLES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 8
-MAX_EDITS = 32
+MAX_SHARE = 0.1
 
 _BLOCK_STEPS = 128
 _LONGEST_WALK = 1 << 33
 _END = 0
+_COUNTED_GRAM = 6
+_BLOCK_COLUMNS = 1024
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -58,29 +60,27 @@ def likeness(one: Column, other: Column) -> Column:
 def within_edits(a: str, b: str, max_edits: int) -> bool:
     """Whether at most ``max_edits`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    For each number of edits and each shift between the texts, only the furthest place reached is
-    kept (Ukkonen, 1985), so long texts cost little more than comparing them for equality.
+    The answer is exact. Counting substrings rules out most strangers and a search that is quadratic
+    in the edits confirms close copies, so only the pairs in between need the table of distances.
     """
-    goal, reached = len(b) - len(a), {0: -1}
-    for edits in range(max_edits + 1):
-        left, before, reached = max_edits - edits, reached.get, {}
-        for shift in range(max(-edits, goal - left, -len(a)), min(edits, goal + left, len(b)) + 1):
-            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -1))
-            reached[shift] = _next_difference(a, b, min(at, len(a), len(b) - shift), shift)
-        if reached.get(goal) == len(a):
-            return True
-    return False
+    gap = abs(len(a) - len(b))
+    if gap > max_edits or (at_least := max(gap, _fewest_edits(a, b))) > max_edits:
+        return False
+    few = min(max_edits, math.isqrt(len(a)))
+    if at_least <= few and _within_few_edits(a, b, few):
+        return True
+    return few < max_edits and _distance_within_shift(a, b, (max_edits + gap) // 2) <= max_edits
 
 
 @frees_stages
 def edit_components(
-    docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = 0.1, seed: int = 0
+    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_SHARE, seed: int = 0
 ) -> DataFrame:
     """Per document its ``fingerprint`` and ``component_id``, the smallest id it is linked with.
 
-    Two texts link if they are equal, or share a band and are at most ``max_edits`` edits apart and
-    at most ``max_share`` of the longer one's length. No link is false. One may be missed, the more
-    likely the more of its edits shift the text.
+    Two texts link if they are equal, or share a band and their edit distance is at most
+    ``max_share`` of the longer one's length. There is no absolute limit unless ``max_edits`` sets
+    one. No link is false. One may be missed, the more likely the more of its edits shift the text.
 
     Members of a band are first compared with one leader, and again with a leader from outside the
     band's largest group for as long as that halves the pairs left open. Only those still outside
@@ -91,6 +91,8 @@ def edit_components(
     of their texts, and rows without one take no part. Texts of any length count whole, other
     columns are ignored, and an empty table gives an empty result.
     """
+    if not 0 <= max_share < 1:
+        raise ValueError("The share of edits must lie in [0, 1).")
     texts = identified_texts(docs)
     prints = stage(
         texts.select(
@@ -104,26 +106,29 @@ def edit_components(
     members = _shared_bands(prints.join(classes.select("doc_id"), "doc_id"))
     needed = stage(with_texts(stage(members.select("doc_id").distinct()), texts))
 
+    def budget(length: Column | str, other_length: Column | str) -> Column:
+        by_share = F.floor(F.greatest(length, other_length) * max_share)
+        return by_share if max_edits is None else F.least(by_share, F.lit(max_edits))
+
+    in_reach = F.expr("abs(length - other_length)") <= budget("length", "other_length")
+
     @F.arrow_udf("boolean")
-    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = ((one.as_py(), other.as_py()) for one, other in zip(ones, others, strict=True))
-        near = [
-            within_edits(a, b, min(max_edits, int(max_share * max(len(a), len(b)))))
-            for a, b in pairs
-        ]
-        return pa.array(near, pa.bool_())
+    def are_near(ones: pa.Array, others: pa.Array, budgets: pa.Array) -> pa.Array:
+        pairs = zip(ones, others, budgets.to_pylist(), strict=True)
+        return pa.array([within_edits(a.as_py(), b.as_py(), n) for a, b, n in pairs], pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
         one = across_cores(pairs, "doc_id").join(needed, "doc_id")
         both = one.join(needed.toDF("other_id", "other_text"), "other_id")
-        return both.where(are_near("text", "other_text")).select("doc_id", "other_id")
+        allowed = budget(F.length("text"), F.length("other_text"))
+        return both.where(are_near("text", "other_text", allowed)).select("doc_id", "other_id")
 
     labelled = seekers = members.withColumn("label", F.col("doc_id"))
     groups, n_open = members.selectExpr("doc_id", "doc_id AS component_id").limit(0), math.inf
     for attempt in count():
         # Later leaders are drawn by lot, which most likely falls on the largest unconnected group.
         ticket = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("doc_id")
-        to_leaders = stage(_pairs_with_leaders(labelled, seekers, ticket, max_edits))
+        to_leaders = stage(_pairs_with_leaders(labelled, seekers, ticket, in_reach))
         groups = connected_components(groups.union(verified(to_leaders)))
         labelled = stage(
             members.join(groups, "doc_id", "left").selectExpr(
@@ -136,7 +141,7 @@ def edit_components(
             break
     open_pairs = (
         seekers.join(labelled.toDF("band", "other_id", "other_length", "other_label"), "band")
-        .where(f"label <> other_label AND abs(length - other_length) <= {max_edits}")
+        .where(F.expr("label <> other_label") & in_reach)
         .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
     )
     groups = connected_components(groups.union(verified(stage(open_pairs.distinct()))))
@@ -158,13 +163,14 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(
-    labelled: DataFrame, eligible: DataFrame, ticket: Column, max_edits: int
+    labelled: DataFrame, eligible: DataFrame, ticket: Column, in_reach: Column
 ) -> DataFrame:
     """Each band's ``eligible`` document with the least ``ticket``, and whom it might yet reach."""
     leader = F.min(F.struct(ticket.alias("ticket"), "doc_id", "length", "label")).alias("leader")
     return (
         labelled.join(stage(eligible.groupBy("band").agg(leader)), "band")
-        .where(f"label <> leader.label AND abs(length - leader.length) <= {max_edits}")
+        .withColumn("other_length", F.col("leader.length"))
+        .where(F.expr("label <> leader.label") & in_reach)
         .selectExpr("doc_id", "leader.doc_id AS other_id")
         .distinct()
     )
@@ -179,6 +185,59 @@ def _open_pairs_per_member(labelled: DataFrame) -> float:
     return bands.agg(F.sum("pairs") / F.sum("members")).first()[0] or 0.0
 
 
+def _fewest_edits(a: str, b: str) -> int:
+    """A lower bound on the distance: an edit spoils only the short substrings that cover it."""
+    n_bins = 4 << max(len(a), len(b)).bit_length()
+    grams = (window_hashes(code_points(text).astype(np.uint64), _COUNTED_GRAM) for text in (a, b))
+    one, other = (np.bincount(own.view(np.int64) & n_bins - 1, minlength=n_bins) for own in grams)
+    unmatched = max(len(a), len(b)) - _COUNTED_GRAM + 1 - int(np.minimum(one, other).sum())
+    return max(0, math.ceil(unmatched / _COUNTED_GRAM))
+
+
+def _within_few_edits(a: str, b: str, max_edits: int) -> bool:
+    """Keep for each number of edits and each shift the furthest place reached (Ukkonen, 1985)."""
+    goal, reached = len(b) - len(a), {0: -1}
+    for edits in range(max_edits + 1):
+        left, before, reached = max_edits - edits, reached.get, {}
+        for shift in range(max(-edits, goal - left, -len(a)), min(edits, goal + left, len(b)) + 1):
+            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -1))
+            reached[shift] = _next_difference(a, b, min(at, len(a), len(b) - shift), shift)
+        if reached.get(goal) == len(a):
+            return True
+    return False
+
+
+def _distance_within_shift(a: str, b: str, max_shift: int) -> int:
+    """The edit distance if its edits shift the texts by ``max_shift`` at most, and else no less.
+
+    A column of the table of distances is two integers, whose bits mark the rows where it rises and
+    falls (Myers, 1999). They cover only the rows from ``top`` to ``bottom``, near the diagonal.
+    """
+    points = code_points(a)
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(b), _BLOCK_COLUMNS):
+        block = b[start : start + _BLOCK_COLUMNS]
+        n_passed = max(0, start - max_shift) - top
+        passed = (1 << n_passed) - 1
+        at_top += (rises & passed).bit_count() - (falls & passed).bit_count() + len(block)
+        top += n_passed
+        n_kept, bottom = bottom - top, min(len(a), start + len(block) + max_shift)
+        rows = (1 << bottom - top) - 1
+        rises, falls = rises >> n_passed | rows >> n_kept << n_kept, falls >> n_passed
+        places = {character: _bits(points[top:bottom] == ord(character)) for character in {*block}}
+        for character in block:
+            free = places[character] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            grown = (falls | (rows ^ (level | rises))) << 1 | 1
+            shrunk = (rises & level) << 1
+            rises, falls = (shrunk | (rows ^ (grown | level))) & rows, grown & level & rows
+    return at_top + rises.bit_count() - falls.bit_count() + len(a) - bottom
+
+
+def _bits(marks: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
+
+
 def _next_difference(a: str, b: str, at: int, shift: int) -> int:
     step, stop = 1, min(len(a), len(b) - shift)
     while step:

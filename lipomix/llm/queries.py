@@ -105,7 +105,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fingerprint of every document, and its group of texts at most 32 edits apart."""
+    """Every document's fingerprint, and its group of texts that differ in a tenth at most."""
     groups = edit_components(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 

@@ -82,6 +82,26 @@ def test_edits_are_counted_over_the_whole_of_a_very_long_text():
     assert [fingerprints.within_edits(text, edited, n) for n in (2, 3)] == [False, True]
 
 
+def test_large_distances_are_exact(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BLOCK_COLUMNS", 37)
+    for seed in range(30):
+        text = prose(10 + 4 * seed, seed)
+        header, cut = prose(seed % 7, 99), seed % 3 * 20
+        edited = header + misspelled(text, 5 * seed + 1, seed)[: len(text) - cut]
+        distance = int(edit_distance(text, edited))
+        for a, b in ((text, edited), (edited, text)):
+            assert fingerprints.within_edits(a, b, distance)
+            assert not fingerprints.within_edits(a, b, distance - 1)
+
+
+def test_the_allowed_edits_grow_with_the_text(spark):
+    long, other = prose(3000, 0), prose(1000, 1)[:7200]
+    texts = [long, f"{long}\n{prose(40, 2)}", long[:-500] + "#" * 500]
+    texts += [other, other + "?" * 800, other + "!" * 801]
+    found = by(fingerprints.edit_components(documents(spark, texts)), "doc_id")
+    assert [found[i]["component_id"] for i in range(len(texts))] == [0, 0, 0, 3, 3, 5]
+
+
 def test_groups_equal_those_by_true_edit_distance(spark, without_broadcasts):
     bases = [prose(150, seed) for seed in range(4)]
     far = bases[0][:-12] + "?" * 12
