@@ -7,10 +7,16 @@ Edit distance thus becomes Hamming distance (Chakraborty, Goldenberg and Koucky,
 
 A fingerprint samples steps of several such walks. Equal bands of samples propose pairs, and the
 true edit distance confirms them (Zhang and Zhang, 2017).
+
+Walks take about the square of a shift to meet again, so an added header or many scattered edits
+keep them apart. Further bands therefore come from a sketch that no shift disturbs: each joins a
+MinHash of the substrings in the first half of the text with one of those in the second half. A line
+that strangers have in common seldom lies in both.
 """
 
 import math
 from collections import defaultdict
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -18,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.llm.arrays import code_points, mix, offsets_of, window_hashes
+from lipomix.llm.arrays import byte_view, code_points, mix, offsets_of, window_hashes
 from lipomix.llm.components import connected_components, outsiders
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import frees_stages, stage
@@ -29,12 +35,21 @@ SAMPLES_PER_WALK = 32
 N_SAMPLES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 8
 MAX_SHARE = 0.1
+SKETCH_BANDS = 128
+# From each length of text on, the length of the sketched substrings. Long ones tell strangers
+# apart, but a short text may have none that its edits leave whole.
+SKETCH_GRAMS = {256: 12, 32: 6, 0: 3}
 
 _BLOCK_STEPS = 128
 _LONGEST_WALK = 1 << 33
 _END = 0
 _COUNTED_GRAM = 6
 _BLOCK_COLUMNS = 1024
+_BLOCK_GRAMS = 1024
+_BAND_BYTES = 4
+# Long texts with a tenth of their characters edited at random share about 21 of 128 MinHashes.
+_COMPARED_HASHES, _EQUAL_HASHES = 128, 7
+_PERMUTATIONS = mix(np.arange(2 * SKETCH_BANDS)).astype(np.uint32).reshape(2, -1, 1) | 1
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -80,7 +95,9 @@ def edit_components(
 
     Two texts link if they are equal, or share a band and their edit distance is at most
     ``max_share`` of the longer one's length. There is no absolute limit unless ``max_edits`` sets
-    one. No link is false. One may be missed, the more likely the more of its edits shift the text.
+    one. No link is false. The bands are laid out to find over nine in ten links at the default
+    share, and more of the closer ones. They miss edits so evenly spaced that they leave no
+    substring of the length in ``SKETCH_GRAMS`` whole.
 
     Members of a band are first compared with one leader, and again with a leader from outside the
     band's largest group for as long as that halves the pairs left open. Only those still outside
@@ -93,6 +110,11 @@ def edit_components(
     """
     if not 0 <= max_share < 1:
         raise ValueError("The share of edits must lie in [0, 1).")
+
+    @F.arrow_udf("binary")
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([_sketch(text.as_py(), max_share, seed) for text in texts], pa.binary())
+
     texts = identified_texts(docs)
     prints = stage(
         texts.select(
@@ -100,11 +122,11 @@ def edit_components(
             F.length("text").alias("length"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
             fingerprint("text", seed).alias("fingerprint"),
+            sketch("text").alias("sketch"),
         )
     )
     classes = stage(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     members = _shared_bands(prints.join(classes.select("doc_id"), "doc_id"))
-    needed = stage(with_texts(stage(members.select("doc_id").distinct()), texts))
 
     def budget(length: Column | str, other_length: Column | str) -> Column:
         by_share = F.floor(F.greatest(length, other_length) * max_share)
@@ -118,7 +140,10 @@ def edit_components(
         return pa.array([within_edits(a.as_py(), b.as_py(), n) for a, b, n in pairs], pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        one = across_cores(pairs, "doc_id").join(needed, "doc_id")
+        likely = stage(_with_like_sketches(pairs, prints))
+        ends = likely.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
+        needed = stage(with_texts(stage(ends), texts))
+        one = across_cores(likely, "doc_id").join(needed, "doc_id")
         both = one.join(needed.toDF("other_id", "other_text"), "other_id")
         allowed = budget(F.length("text"), F.length("other_text"))
         return both.where(are_near("text", "other_text", allowed)).select("doc_id", "other_id")
@@ -128,7 +153,10 @@ def edit_components(
     for attempt in count():
         # Later leaders are drawn by lot, which most likely falls on the largest unconnected group.
         ticket = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("doc_id")
-        to_leaders = stage(_pairs_with_leaders(labelled, seekers, ticket, in_reach))
+        to_leaders = _pairs_with_leaders(labelled, seekers, ticket, in_reach)
+        if not attempt:
+            # One link connects most near copies. Their other leaders wait for the later passes.
+            to_leaders = to_leaders.groupBy("doc_id").agg(F.min("other_id").alias("other_id"))
         groups = connected_components(groups.union(verified(to_leaders)))
         labelled = stage(
             members.join(groups, "doc_id", "left").selectExpr(
@@ -144,7 +172,7 @@ def edit_components(
         .where(F.expr("label <> other_label") & in_reach)
         .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
     )
-    groups = connected_components(groups.union(verified(stage(open_pairs.distinct()))))
+    groups = connected_components(groups.union(verified(open_pairs.distinct())))
     roots = classes.join(groups, "doc_id", "left").selectExpr(
         "digest", "coalesce(component_id, doc_id) AS component_id"
     )
@@ -157,11 +185,61 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(at), F.substring("fingerprint", at, BAND_SAMPLES))
         for at in range(1, N_SAMPLES, BAND_SAMPLES)
     ]
-    bands = prints.select("doc_id", "length", F.explode(F.array(keys)).alias("band"))
+    walked = prints.select("doc_id", "length", F.explode(F.array(keys)).alias("band"))
+    sketched = (
+        prints.where("length(sketch) > 0")
+        .withColumn("at", F.expr(f"explode(sequence(1, length(sketch), {_BAND_BYTES}))"))
+        .selectExpr(
+            "doc_id",
+            "length",
+            f"xxhash64(at % {_BAND_BYTES * SKETCH_BANDS}, substring(sketch, at, {_BAND_BYTES}))",
+        )
+    )
+    bands = walked.union(sketched)
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     return stage(bands.join(stage(shared), "band"))
 
 
+def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """Drop pairs of long texts that share a band by chance, before their texts are fetched."""
+
+    @F.arrow_udf("boolean")
+    def are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
+        a, b = (byte_view(own)[0].view("<u2") for own in (ones, others))
+        return pa.array((a == b).reshape(-1, _COMPARED_HASHES).sum(axis=1) >= _EQUAL_HASHES)
+
+    hashes = prints.selectExpr(
+        "doc_id",
+        f"length < {max(SKETCH_GRAMS)} AS is_short",
+        f"rpad(sketch, {2 * _COMPARED_HASHES}) AS hashes",
+    )
+    return (
+        pairs.join(hashes, "doc_id")
+        .join(hashes.toDF("other_id", "other_is_short", "other_hashes"), "other_id")
+        .where(F.expr("is_short OR other_is_short") | are_alike("hashes", "other_hashes"))
+        .select("doc_id", "other_id")
+    )
+
+
+def _sketch(text: str, max_share: float, seed: int) -> bytes:
+    """Bands of two 16-bit MinHashes, for the text's own length and that of shorter near copies."""
+    shortest = len(text) - int(max_share * len(text))
+    points, bands = code_points(text) ^ mix(np.array([seed])), b""
+    for from_length, gram in SKETCH_GRAMS.items():
+        if len(text) >= max(from_length, gram + 1):
+            grams = window_hashes(points, gram).astype(np.uint32)
+            halves = grams[: len(grams) // 2], grams[len(grams) // 2 :]
+            bands += np.array([*map(_min_hashes, halves, _PERMUTATIONS)]).T.astype("<u2").tobytes()
+        if shortest >= from_length:
+            break
+    return bands
+
+
+def _min_hashes(grams: np.ndarray, permutations: np.ndarray) -> np.ndarray:
+    blocks = (grams[at : at + _BLOCK_GRAMS] for at in range(0, len(grams), _BLOCK_GRAMS))
+    return reduce(np.minimum, ((permutations * block).min(axis=1) for block in blocks))
+
+
 def _pairs_with_leaders(
     labelled: DataFrame, eligible: DataFrame, ticket: Column, in_reach: Column
 ) -> DataFrame:

@@ -1,5 +1,9 @@
 import random
+import zlib
+from collections import Counter
+from itertools import product
 from statistics import fmean
+from string import ascii_lowercase
 
 import numpy as np
 from hypothesis import given, settings
@@ -102,6 +106,23 @@ def test_the_allowed_edits_grow_with_the_text(spark):
     assert [found[i]["component_id"] for i in range(len(texts))] == [0, 0, 0, 3, 3, 5]
 
 
+def test_nine_in_ten_copies_at_the_default_threshold_are_found(spark):
+    # Made up for the test: random letters, and copies in which a tenth of them is corrupted.
+    edits = {
+        "typos": lambda text, n: misspelled(text, n, zlib.crc32(text.encode())),
+        "header": lambda text, n: prose(n, 0)[:n] + text,
+        "cut": lambda text, n: text[:n] + text[2 * n :],
+    }
+    rng, cases, texts = random.Random(0), [*product(edits, (20, 100, 270, 1500), range(50))], []
+    for kind, length, _ in cases:
+        text = "".join(rng.choices(ascii_lowercase, k=length))
+        texts += [text, edits[kind](text, length // 10)]
+    found = by(fingerprints.edit_components(documents(spark, texts)), "doc_id")
+    assert all(row["component_id"] // 2 == doc_id // 2 for doc_id, row in found.items())
+    missed = [case[:2] for i, case in enumerate(cases) if found[2 * i + 1]["component_id"] != 2 * i]
+    assert max(Counter(missed).values(), default=0) <= 5
+
+
 def test_groups_equal_those_by_true_edit_distance(spark, without_broadcasts):
     bases = [prose(150, seed) for seed in range(4)]
     far = bases[0][:-12] + "?" * 12
