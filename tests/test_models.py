@@ -175,6 +175,18 @@ def test_the_default_settings_lie_within_the_ranges_of_tuning():
         assert low <= value <= high
 
 
+def test_tree_counts_are_drawn_uniformly():
+    drawn = TuningPlan(n_trials=2000).draw(42)
+    assert np.median([settings.n_estimators for settings in drawn]) == pytest.approx(600, abs=30)
+
+
+def test_trials_are_screened_on_a_growing_share_of_their_own_trees():
+    for n_trees, depth, expected in ((200, 3, [20, 50, 100]), (1000, 10, [100, 250, 500])):
+        trial = BoostingSettings(n_estimators=n_trees, max_depth=depth)
+        grown = [tuning.first_trees(trial, divisor) for divisor, _ in TuningPlan().screenings]
+        assert grown == [replace(trial, n_estimators=n) for n in expected]
+
+
 def test_only_its_error_stops_a_trial(trained, monkeypatch):
     trials, fits = TuningPlan().draw(42), defaultdict(list)
     number_of = {replace(trial, n_estimators=0): number for number, trial in enumerate(trials)}
