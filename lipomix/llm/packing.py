@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lipomix.llm.arrays import (
@@ -33,6 +33,7 @@ from lipomix.llm.tokenizing import BatchTokenizer
 WINDOW_TOKENS = 4096
 SHARD_TOKENS = 1 << 21
 BATCH_BYTES = 8 << 20
+N_FACETS = 4
 # BM25's usual saturation of term counts and normalisation by length.
 K1, B = 1.2, 0.75
 
@@ -158,28 +159,32 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[
 def _tokenise(
     docs: DataFrame, tokenizer: BatchTokenizer, end_id: int, n_ids: int, id_type: np.dtype
 ) -> DataFrame:
-    """Add ``ids``, their number, and ``topic``: two MinHashes of the set of ids."""
+    """Add ``ids``, their number and MinHashes of their set: a ``topic`` of two, and ``facets``."""
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lotteries = mix(np.arange(n_ids)).view(np.uint32).reshape(2, n_ids)
+        n_lots = (2 + N_FACETS) * n_ids
+        lotteries = mix(np.arange(n_lots)).view(np.uint32)[:n_lots].reshape(-1, n_ids)
         for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = shared.value.encode(batch["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             offsets += np.arange(len(offsets))
             documents = np.split(ids, offsets[1:-1])
-            least = [lotteries.take(own, axis=1).min(axis=1) for own in documents]
+            least = np.array([lotteries.take(own, axis=1).min(axis=1) for own in documents])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "topic": np.concatenate(least).view(np.int64),
+                    "topic": least[:, :2].ravel().view(np.int64),
+                    "facets": pa.array([own.tobytes() for own in least[:, 2:]], pa.binary()),
                     "ids": binary_array(ids, offsets),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, topic long, ids binary")
+    return texts.mapInArrow(
+        encode, "doc_id long, n_tokens long, topic long, facets binary, ids binary"
+    )
 
 
 def _corpus_statistics(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> CorpusStatistics:
@@ -199,12 +204,26 @@ def _corpus_statistics(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> Cor
 
 
 def _deal_to_shards(encoded: DataFrame, n_tokens: int, shard_tokens: int) -> DataFrame:
-    """Keep each topic together, in parts of a sixteenth of a shard if it is larger than that."""
-    n_parts = F.ceil(F.sum("n_tokens") * 16 / shard_tokens).alias("n_parts")
-    crowded = stage(encoded.groupBy("topic").agg(n_parts).where("n_parts > 1"))
+    """Keep each topic together, or split it by facet after facet into sixteenths of a shard.
+
+    Only a crowd that agrees in all facets, as copies of one text do, is split by ``doc_id``.
+    """
+
+    def parts_needed(n_facets: int) -> Column:
+        alike = Window.partitionBy("topic", F.substring("facets", 1, 4 * n_facets))
+        return F.ceil(F.sum("n_tokens").over(alike) * 16 / shard_tokens)
+
+    depth = sum((parts_needed(n_facets) > 1).cast("int") for n_facets in range(N_FACETS))
+    crowded = stage(
+        encoded.groupBy("topic", "facets")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .select("topic", "facets", depth.alias("depth"), parts_needed(N_FACETS).alias("n_parts"))
+        .where("depth > 0")
+    )
     part = F.pmod(F.xxhash64("doc_id", "n_tokens"), "n_parts")
-    shard = F.pmod(F.xxhash64("topic", part), max(math.ceil(n_tokens / shard_tokens), 1))
-    return encoded.join(crowded, "topic", "left").select("doc_id", "ids", shard.alias("shard"))
+    route = F.xxhash64("topic", F.expr("substring(facets, 1, 4 * depth)"), part)
+    shard = F.pmod(route, max(math.ceil(n_tokens / shard_tokens), 1)).alias("shard")
+    return encoded.join(crowded, ["topic", "facets"], "left").select("doc_id", "ids", shard)
 
 
 def _documents(packed: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
