@@ -52,13 +52,19 @@ CELL_SHINGLES = 1 << 20
 
 @frees_stages
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id it reaches over links.
 
     ``representative`` is the smallest id with an equal set. Documents first search their own cell,
     and then only cells that could connect them with someone new, so the work for a group of near
     copies grows with its size and not with its number of pairs.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. That
+    does take work for every linked pair of different sets.
     """
     join = _Join(docs, shingle_words, threshold)
     at_home = stage(join.search_own_cells())
@@ -68,11 +74,16 @@ def jaccard_components(
     links = at_home.select("doc_id", "least").union(away.select("doc_id", "other_id"))
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
     classes = stage(join.classes.join(components, "representative", "left"))
+    counts = []
+    if count_links:
+        classes = classes.join(stage(join.linked_copies()), "representative", "left")
+        counts = [F.expr("nvl(copies - 1, 0) + nvl(linked_copies, 0) AS n_links")]
     return join.sets.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "representative", "doc_id").alias("component_id"),
         F.coalesce("representative", "doc_id").alias("representative"),
+        *counts,
     )
 
 
@@ -84,12 +95,7 @@ def jaccard_links(
 
     A set is named by its ``representative`` in :func:`jaccard_components`.
     """
-    join = _Join(docs, shingle_words, threshold)
-    residents = join.homes.selectExpr("doc_id", "cell", "doc_id AS label")
-    entries = stage(join.short_lists.join(residents, "doc_id"))
-    # Without a cell of its own, a set visits the one it lives in too.
-    seekers = entries.withColumn("cell", F.lit(None))
-    return join.search_cells(residents, entries, seekers, _all_links)
+    return _Join(docs, shingle_words, threshold).links().select("doc_id", "other_id", "similarity")
 
 
 def drop_near_duplicates(
@@ -110,9 +116,13 @@ class _Join:
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.sets = stage(self._shingle_sets(identified_texts(docs), shingle_words))
         viable = self.sets.where("viable")
-        self.classes = stage(viable.groupBy("digest").agg(F.min("doc_id").alias("representative")))
-        chosen = self.classes.selectExpr("representative AS doc_id")
-        self.distinct = stage(viable.join(chosen, "doc_id").select("doc_id", "shingles"))
+        self.classes = stage(
+            viable.groupBy("digest").agg(
+                F.min("doc_id").alias("representative"), F.count("*").alias("copies")
+            )
+        )
+        chosen = self.classes.selectExpr("representative AS doc_id", "copies")
+        self.distinct = stage(viable.join(chosen, "doc_id").select("doc_id", "shingles", "copies"))
         self.short_lists = stage(self._short_lists(stage(self._rarest_shingles())))
         self.homes = stage(self._homes())
 
@@ -169,6 +179,20 @@ class _Join:
         cell = F.struct("anchor", F.pmod(F.xxhash64("doc_id"), "n_cells").alias("part"))
         return followers.join(crowds, "anchor").select("doc_id", cell.alias("cell"))
 
+    def links(self) -> DataFrame:
+        """Every link between different sets, once, with the number of copies of both."""
+        residents = self.homes.selectExpr("doc_id", "cell", "doc_id AS label")
+        entries = stage(self.short_lists.join(residents, "doc_id"))
+        # Without a cell of its own, a set visits the one it lives in too.
+        seekers = entries.withColumn("cell", F.lit(None))
+        return self.search_cells(residents, entries, seekers, _all_links)
+
+    def linked_copies(self) -> DataFrame:
+        """Per set, the documents with other sets that it links with. No pair leaves its task."""
+        ends = "stack(2, doc_id, other_copies, other_id, copies) AS (representative, n)"
+        by_set = self.links().selectExpr(ends).groupBy("representative")
+        return by_set.agg(F.sum("n").alias("linked_copies"))
+
     def search_own_cells(self) -> DataFrame:
         """Connect the residents of each cell, and its anchor as a guest."""
         anchors = self.homes.selectExpr("cell.anchor AS doc_id", "cell", "false AS resident")
@@ -211,7 +235,7 @@ class _Join:
             .groupBy("cell", "shift")
             .applyInArrow(
                 lambda cell: _visit_cell(cell, threshold, search),
-                "doc_id long, other_id long, similarity double",
+                "doc_id long, other_id long, copies long, other_copies long, similarity double",
             )
         )
 
@@ -284,13 +308,15 @@ def _visit_cell(cell: pa.Table, threshold: Fraction, search) -> pa.Table:
     visitors = cell.filter(pc.invert(cell["resident"]))
     ids, labels, sets = hosts["doc_id"].to_pylist(), hosts["label"].to_numpy(), _sets_of(hosts)
     index, links = InvertedIndex(sets), []
-    guests = visitors["doc_id"].to_pylist(), visitors["label"].to_pylist(), _sets_of(visitors)
-    for doc_id, label, shingles in zip(*guests, strict=True):
+    host_copies = hosts["copies"].to_pylist()
+    guests = (visitors[name].to_pylist() for name in ("doc_id", "label", "copies"))
+    for doc_id, label, copies, shingles in zip(*guests, _sets_of(visitors), strict=True):
         for host, overlap in search(index, shingles, threshold, labels, label):
             similarity = overlap / (len(shingles) + len(sets[host]) - overlap)
-            links.append({"doc_id": doc_id, "other_id": ids[host], "similarity": similarity})
-    fields = {"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()}
-    return pa.Table.from_pylist(links, pa.schema(fields))
+            links.append((doc_id, ids[host], copies, host_copies[host], similarity))
+    fields = [(name, pa.int64()) for name in ("doc_id", "other_id", "copies", "other_copies")]
+    link = pa.struct([*fields, ("similarity", pa.float64())])
+    return pa.Table.from_struct_array(pa.array(links, link))
 
 
 def _all_links(

@@ -67,7 +67,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 3-word shingles have a Jaccard similarity of 0.9."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, shingle_words=3, threshold=0.9)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=True)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ reached AS (
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id,
-    if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS representative
+    if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS representative,
+    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id AND other_id <> links.doc_id)
+        AS n_links
 FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY 1) USING (doc_id)
 """
 

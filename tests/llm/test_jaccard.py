@@ -95,6 +95,15 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch, tangled, wit
     assert {pair: row["similarity"] for pair, row in links.items()} == expected
 
 
+def test_links_are_counted_with_all_copies(spark, monkeypatch, tangled):
+    monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 8)
+    docs = documents(spark, tangled.items())
+    found = by(jaccard.jaccard_components(docs, 3, 0.8, count_links=True), "doc_id")
+    links = all_links({doc_id: shingle_set(text, 3) for doc_id, text in tangled.items()}, 80)
+    ends = Counter(chain.from_iterable(links))
+    assert {i: row["n_links"] for i, row in found.items()} == {i: ends[i] for i in tangled}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, words = prose(100_000, 3), [f"w{i}" for i in range(14)]
     at_threshold = [(5, " ".join(words)), (6, " ".join(words[:12])), (7, " ".join(words[3:]))]
