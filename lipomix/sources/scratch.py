@@ -2,7 +2,7 @@
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -48,16 +48,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer the true size
     of the result to choose joins by. A table that must outlive its scope names a scratch
-    ``folder`` made outside it.
+    ``folder`` made outside it. ``options`` are those of the Parquet writer.
     """
     spark = df.sparkSession
     path = f"{folder or scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
