@@ -2,7 +2,7 @@
 
 import functools
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,19 @@ from lipomix.sources.stored import StoredTable
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For rows with large binary values. Readers hold up to a row group at once, so these stay small.
+BULKY_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
-def stage(df: DataFrame, folder: str | None = None) -> DataFrame:
+
+def stage(
+    df: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write ``df`` to the shared scratch space, free the shuffles behind it, and read it back.
 
     Later steps restart from the written table if executors are lost. An aggregate is also staged
@@ -23,7 +34,7 @@ def stage(df: DataFrame, folder: str | None = None) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df, folder)
+        return materialize(df, folder, options)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
