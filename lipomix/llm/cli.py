@@ -7,10 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from lipomix.llm import bpe, fingerprints, jaccard, packing, sharding, substrings, toxicity, warc
+from lipomix.llm import (
+    alignment,
+    bpe,
+    extraction,
+    fingerprints,
+    jaccard,
+    packing,
+    quantization,
+    sharding,
+    substrings,
+    toxicity,
+    warc,
+)
 from lipomix.llm.hamming_search import TARGET_RECALL, HammingIndex
 from lipomix.llm.secret_examples import dictionary_words, starter_filter
 from lipomix.llm.secret_scan import SecretFilter, find_candidates, redact_secrets
+from lipomix.llm.vocabularies import read_vocabulary
 from lipomix.session import get_session
 from lipomix.sources import files
 from lipomix.sources.scratch import scratch_scope
@@ -163,6 +176,41 @@ def nearest(embeddings: DataFrame, args: Namespace) -> DataFrame:
     return index.search(embeddings.sparkSession.read.parquet(args.queries), args.neighbours)
 
 
+@command()
+def vote_on_layouts(pages: DataFrame, args: Namespace) -> DataFrame:
+    """Find for each host where its articles are, and which parts of its pages never change."""
+    return extraction.host_consensus(pages)
+
+
+@command(layouts={"help": "output of vote-on-layouts (default: these pages vote)"})
+def main_text(pages: DataFrame, args: Namespace) -> DataFrame:
+    """Turn web pages into the plain text of their articles."""
+    consensus = pages.sparkSession.read.parquet(args.layouts) if args.layouts else None
+    return extraction.extract_main_text(pages, consensus)
+
+
+@command(
+    parts=optional("bytes in a code", quantization.N_PARTS),
+    entries=optional("entries in the codebook of a part, at most 256", quantization.N_ENTRIES),
+    rounds=optional("passes that improve the codebooks", quantization.N_ROUNDS),
+)
+def compress(embeddings: DataFrame, args: Namespace) -> None:
+    """Learn and save codebooks, and write each embedding's code to OUTPUT/codes."""
+    quantizer, codes = quantization.compress(embeddings, args.parts, args.entries, args.rounds)
+    codes.write.parquet(f"{args.output}/codes")
+    quantizer.save(embeddings.sparkSession, args.output)
+
+
+@command(
+    a=required("byte-level tokenizers file or SentencePiece model"), b=required("another such file")
+)
+def align(docs: DataFrame, args: Namespace) -> None:
+    """Align two tokenizers: write OUTPUT/documents, and the counts of id pairs to OUTPUT/links."""
+    aligned = alignment.align_tokens(docs, read_vocabulary(args.a), read_vocabulary(args.b))
+    aligned.write.parquet(f"{args.output}/documents")
+    alignment.link_counts(aligned).write.parquet(f"{args.output}/links")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m lipomix.llm", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lipomix.llm import bpe, sharding, substrings, toxicity, warc
+from lipomix.llm import alignment, bpe, quantization, sharding, substrings, toxicity, warc
 from lipomix.llm.documents import read_corpus_table, whole_text
+from lipomix.llm.extraction import extract_main_text
 from lipomix.llm.fingerprints import edit_components
 from lipomix.llm.hamming_search import HammingIndex
 from lipomix.llm.jaccard import jaccard_components
@@ -20,9 +21,13 @@ from lipomix.llm.packing import pack_documents
 from lipomix.llm.secret_examples import starter_filter
 from lipomix.llm.secret_scan import find_candidates
 from lipomix.llm.staging import stage
+from lipomix.llm.vocabularies import read_vocabulary
+from lipomix.operators.joins import lookup
 from lipomix.sources.scratch import scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 N_SHARDS = 16
@@ -154,3 +159,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         toxicity_model(spark, data_dir).score().alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, found where the pages of its host agree that articles are."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code of 8 parts, its error and its label's, and the codebooks' digest."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    quantizer, codes = quantization.compress(embeddings, carried=["label"])
+    components = ",".join(map(str, quantizer.codebooks.ravel()))
+    codes = stage(codes)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(codes, by_label, "label", spread_by="vec_id", match_nulls=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(components), 256).alias("codebooks_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text's byte-level and SentencePiece tokens line up, and how usual its links are."""
+
+    def digests(some: alignment.Alignments) -> pa.Array:
+        spelled = some.spelled_groups().to_pylist()
+        return pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled])
+
+    a, b = (read_vocabulary(tokenizer_file(name)) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = alignment.align_tokens(read_corpus_table(spark, data_dir, "documents"), a, b)
+    digested = aligned.withColumn("groups_sha256", alignment.per_document(digests, "string"))
+    return alignment.with_link_scores(digested, alignment.link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

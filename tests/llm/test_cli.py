@@ -64,6 +64,27 @@ def test_shards_can_be_packed_into_full_sequences(spark, run):
     assert {i for sequence in sequences for i in sequence["doc_ids"]} == set(range(6))
 
 
+def test_layouts_of_one_crawl_serve_the_next(spark, run):
+    def crawl(articles):
+        notice = f'<div class="b">{prose(30, -1)}</div>'
+        pages = [(0, "http://a.example", f'<div class="a">{own}</div>{notice}') for own in articles]
+        return local_table(spark, pages, "page_id long, url string, html string")
+
+    layouts = run("vote-on-layouts", crawl(prose(200, i) for i in range(3)))
+    found = run("main-text", crawl(["Short."]), layouts=layouts)
+    assert texts_in(spark, found, "page_id") == {0: "Short."}
+
+
+def test_codes_and_links_are_written_beside_what_explains_them(spark, run):
+    vectors = spark.range(50).selectExpr("id AS vec_id", "array(id % 2, 0D) AS embedding")
+    codes = spark.read.parquet(run("compress", vectors, parts=2, entries=2) + "/codes")
+    assert {(row["code"], row["error"]) for row in rows(codes)} == {(b"\0\0", 0), (b"\1\0", 0)}
+
+    a, b = map(queries.tokenizer_file, (queries.BYTE_TOKENIZER, queries.PIECE_TOKENIZER))
+    links = spark.read.parquet(run("align", documents(spark, ["the the"]), a=a, b=b) + "/links")
+    assert [(row["n_linked"], row["is_best"]) for row in rows(links)] == [(2, True)]
+
+
 def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
     with pytest.raises(SystemExit, match="exists already"):
         cli.main(["remove-repeats", str(tmp_path / "absent"), str(tmp_path)])
