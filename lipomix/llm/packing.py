@@ -1,19 +1,21 @@
 """Packing documents into training sequences so that related ones share a window.
 
-Documents are tokenised and dealt to shards of bounded size, those with a similar vocabulary to the
-same one. Each shard has a BM25 index of its documents' tokens, weighted by the statistics of the
-whole corpus. A seed document opens a window and its best unused neighbours fill it. The one that
-overflows is cut, and its rest seeds the next window, so only a shard's last window needs padding.
+Documents are tokenised, sorted by MinHashes of their tokens so that those with a similar vocabulary
+lie together, and cut into shards of bounded size. That is the only shuffle of their ids. Each shard
+has a BM25 index of its documents' tokens, weighted by the statistics of the whole corpus. A seed
+document opens a window and its best unused neighbours fill it. The one that overflows is cut, and
+its rest seeds the next window, so only a shard's last window needs padding.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.llm.arrays import (
@@ -33,7 +35,13 @@ from lipomix.llm.tokenizing import BatchTokenizer
 WINDOW_TOKENS = 4096
 SHARD_TOKENS = 1 << 21
 BATCH_BYTES = 8 << 20
-N_FACETS = 4
+N_MINHASHES = 6
+# The sort order is divided into stretches, which tasks cut into shards. Their bounds come from a
+# sample of keys. At 32 bytes a key, sample and bounds take about 8 MB at most.
+MAX_STRETCHES = 1 << 16
+SECTIONS_PER_STRETCH = 4
+KEYS_PER_SECTION = 16
+MAX_SAMPLED_KEYS = MAX_STRETCHES * SECTIONS_PER_STRETCH
 # BM25's usual saturation of term counts and normalisation by length.
 K1, B = 1.2, 0.75
 
@@ -57,9 +65,9 @@ def pack_documents(
     ``offset`` in sequence ``sequence_id``. Every id lies in exactly one piece.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also if it is repeated or has no
-    ``doc_id``. Equally good neighbours are taken by rising id, so the partitioning changes nothing.
-    A long text fills as many sequences as it needs. Other columns are ignored, and an empty table
-    gives no pieces.
+    ``doc_id``. Equally good neighbours are taken by rising id, so the partitioning only decides how
+    a crowd of identical rows is spread. A long text fills as many sequences as it needs. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     if window < 1 or shard_tokens < 1:
         raise ValueError("Windows and shards hold at least one token.")
@@ -69,11 +77,13 @@ def pack_documents(
     encoded = stage(_tokenise(docs, tokenizer, end_id, n_ids, id_type))
     corpus = _corpus_statistics(encoded, n_ids, id_type)
     statistics = share(docs.sparkSession, corpus)
-    return (
-        _deal_to_shards(encoded, corpus.n_tokens, shard_tokens)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, id_type, statistics.value, window), _PIECES)
-    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, parts in groupby(_shard_parts(batches, shard_tokens), lambda part: part[0]):
+            shard = pa.Table.from_batches([rows for _, rows in parts])
+            yield from _pack_shard(number, shard, id_type, statistics.value, window).to_batches()
+
+    return _in_stretches(encoded, corpus.n_tokens, shard_tokens).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKENS) -> DataFrame:
@@ -159,11 +169,11 @@ def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[
 def _tokenise(
     docs: DataFrame, tokenizer: BatchTokenizer, end_id: int, n_ids: int, id_type: np.dtype
 ) -> DataFrame:
-    """Add ``ids``, their number and MinHashes of their set: a ``topic`` of two, and ``facets``."""
+    """Add ``ids``, their number, and a sort ``key``: MinHashes of their set, then the id's hash."""
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_lots = (2 + N_FACETS) * n_ids
+        n_lots = N_MINHASHES * n_ids
         lotteries = mix(np.arange(n_lots)).view(np.uint32)[:n_lots].reshape(-1, n_ids)
         for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = shared.value.encode(batch["text"])
@@ -171,20 +181,19 @@ def _tokenise(
             offsets += np.arange(len(offsets))
             documents = np.split(ids, offsets[1:-1])
             least = np.array([lotteries.take(own, axis=1).min(axis=1) for own in documents])
+            tiebreaks = mix(batch["doc_id"].fill_null(0).to_numpy()).view(np.uint32).reshape(-1, 2)
+            keys = np.hstack([least, tiebreaks])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "topic": least[:, :2].ravel().view(np.int64),
-                    "facets": pa.array([own.tobytes() for own in least[:, 2:]], pa.binary()),
+                    "key": binary_array(keys.ravel(), np.arange(0, keys.size + 1, keys.shape[1])),
                     "ids": binary_array(ids, offsets),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(
-        encode, "doc_id long, n_tokens long, topic long, facets binary, ids binary"
-    )
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, key binary, ids binary")
 
 
 def _corpus_statistics(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> CorpusStatistics:
@@ -203,27 +212,83 @@ def _corpus_statistics(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> Cor
     return CorpusStatistics(n_docs, n_tokens, frequencies)
 
 
-def _deal_to_shards(encoded: DataFrame, n_tokens: int, shard_tokens: int) -> DataFrame:
-    """Keep each topic together, or split it by facet after facet into sixteenths of a shard.
+def _in_stretches(encoded: DataFrame, n_tokens: int, shard_tokens: int) -> DataFrame:
+    """The documents in the order of their keys, each ``stretch`` of that order in one partition.
 
-    Only a crowd that agrees in all facets, as copies of one text do, is split by ``doc_id``.
+    A stretch is meant to be three quarters of a shard, so that few overflow. It is made of a few
+    sections between sampled keys. Identical rows that fill several sections take turns among them.
     """
+    n_stretches = min(math.ceil(n_tokens / (0.75 * shard_tokens)), MAX_STRETCHES)
+    n_sections = n_stretches * SECTIONS_PER_STRETCH if n_stretches > 1 else 1
+    bounds, is_repeated = _section_bounds(encoded, n_tokens, n_sections)
+    shared = share(encoded.sparkSession, (bounds, is_repeated, _stretches_of_sections(bounds)))
+
+    @F.arrow_udf("long")
+    def stretch(keys: pa.Array, turns: pa.Array) -> pa.Array:
+        ordered, takes_turns, stretches = shared.value
+        first, last = (ordered.searchsorted(_sortable(keys), side) for side in ("left", "right"))
+        section = first + takes_turns[first] * (turns.to_numpy() % (last - first + 1))
+        return pa.array(stretches[section])
+
+    turn = F.xxhash64("_metadata.row_index", "_metadata.file_size")
+    return (
+        encoded.withColumn("stretch", stretch("key", turn))
+        .repartitionById(max(n_stretches, 1), F.col("stretch").cast("int"))
+        .sortWithinPartitions("stretch", "key", "ids")
+        .drop("key")
+    )
 
-    def parts_needed(n_facets: int) -> Column:
-        alike = Window.partitionBy("topic", F.substring("facets", 1, 4 * n_facets))
-        return F.ceil(F.sum("n_tokens").over(alike) * 16 / shard_tokens)
 
-    depth = sum((parts_needed(n_facets) > 1).cast("int") for n_facets in range(N_FACETS))
-    crowded = stage(
-        encoded.groupBy("topic", "facets")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select("topic", "facets", depth.alias("depth"), parts_needed(N_FACETS).alias("n_parts"))
-        .where("depth > 0")
-    )
-    part = F.pmod(F.xxhash64("doc_id", "n_tokens"), "n_parts")
-    route = F.xxhash64("topic", F.expr("substring(facets, 1, 4 * depth)"), part)
-    shard = F.pmod(route, max(math.ceil(n_tokens / shard_tokens), 1)).alias("shard")
-    return encoded.join(crowded, ["topic", "facets"], "left").select("doc_id", "ids", shard)
+def _section_bounds(
+    encoded: DataFrame, n_tokens: int, n_sections: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that divide the tokens evenly, and for each section whether rows share its last key.
+
+    They come from a sample that draws each key by its tokens.
+    """
+    if n_sections == 1:
+        return _sortable(pa.array([], pa.binary())), np.array([False])
+    n_keys = min(n_sections * KEYS_PER_SECTION, MAX_SAMPLED_KEYS)
+    n_draws = F.sum("n_tokens") * (n_keys / n_tokens) + F.pmod(F.xxhash64("key"), 2**40) / 2**40
+    weighed = encoded.groupBy("key").agg(n_draws.alias("n_draws"), F.count("*").alias("n_rows"))
+    drawn = weighed.selectExpr("explode(array_repeat(key, int(n_draws))) AS key", "n_rows > 1")
+    sample = drawn.toArrow().sort_by("key")
+    keys, is_repeated = sample.take(np.arange(1, n_sections) * len(sample) // n_sections).columns
+    return _sortable(keys.combine_chunks()), np.append(is_repeated.to_numpy(), False)
+
+
+def _stretches_of_sections(bounds: np.ndarray) -> np.ndarray:
+    """Neighbouring sections share a stretch, but those within a crowd of copies are dealt to all.
+
+    Otherwise whole shards would hold nothing but one text.
+    """
+    in_crowd = np.append(~run_heads(bounds.astype(f"S{4 * N_MINHASHES}")), False)
+    among_own = np.where(in_crowd, in_crowd.cumsum(), (~in_crowd).cumsum()) - 0.5
+    place = among_own / np.where(in_crowd, in_crowd.sum(), (~in_crowd).sum())
+    return place.argsort(kind="stable").argsort() // SECTIONS_PER_STRETCH
+
+
+def _sortable(keys: pa.Array) -> np.ndarray:
+    return byte_view(keys)[0].view(f"S{4 * N_MINHASHES + 8}")
+
+
+def _shard_parts(
+    batches: Iterator[pa.RecordBatch], shard_tokens: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of sorted rows with their shard's number; a stretch opens one every ``shard_tokens``."""
+    for stretch, parts in groupby(_runs(batches, "stretch"), lambda part: part[0]):
+        filled = 0
+        for _, rows in parts:
+            *before, filled = filled + offsets_of(rows["n_tokens"].to_numpy())
+            shards = stretch + np.array(before) // shard_tokens * MAX_STRETCHES
+            yield from _runs([rows.append_column("shard", pa.array(shards))], "shard")
+
+
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        values = batch[column].to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(run_heads(values)), len(batch)]):
+            yield int(values[start]), batch[start:stop]
 
 
 def _documents(packed: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
@@ -232,7 +297,7 @@ def _documents(packed: pa.Array, id_type: np.dtype) -> list[np.ndarray]:
 
 
 def _pack_shard(
-    shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int
+    number: int, shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int
 ) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     documents = _documents(shard["ids"].combine_chunks(), id_type)
@@ -250,7 +315,7 @@ def _pack_shard(
             "start": cuts[:-1] - doc_starts[nth],
             "length": np.diff(cuts),
             "doc_tokens": lengths[order[nth]],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
+            "sequence_id": number << 32 | sequence,
             "offset": offset,
             "ids": binary_array(stream, cuts),
         }
