@@ -37,15 +37,23 @@ _SECRET_NAMES = (
     "access_token api_key apiKey auth_token aws_secret_access_key client_secret credentials"
     " db_password key passwd password private_key pwd secret secret_key token"
 ).split()
+_PASSWORD_NAMES = "admin_password db_pass db_password passphrase passwd password pwd secret".split()
 _DIGEST_NAMES = (
     "build cache_key checksum commit digest etag fingerprint hash integrity md5 public_key"
     " request_id revision sha1 sha256 trace_id uuid"
 ).split()
+# Names that only sound like those of credentials.
+_HARMLESS_NAMES = (
+    "foreign_key hotkey key key_name keyword partition_key password_field password_file"
+    " primary_key secret_name sort_key token_type token_url tokenizer"
+).split()
 _PLACEHOLDERS = (
-    "${{{upper}}} <{name}> [SECRET] changeme example_{name} insert-{name}-here os.environ[{upper}]"
-    " REDACTED settings.{upper} xxxxxxxxxxxxxxxx your_{name}_here ******** 0000000000 1234567890"
+    "${{{upper}}} ${upper} %{upper}% <{name}> [SECRET] {{{{{name}}}}} {upper} changeme"
+    " example_{name} insert-{name}-here os.environ[{upper}] os.getenv({upper}) REDACTED self.{name}"
+    " settings.{upper} xxxxxxxxxxxxxxxx your_{name}_here ******** 0000000000 1234567890"
 ).split()
 _ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}")
+_LOOK_ALIKE_LETTERS = str.maketrans("aeios", "@310$"), str.maketrans("aeio", "4310")
 _LIVE_PATHS = (".env", "config/production.yaml", "deploy/secrets.json", "src/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "examples/config.sample", "package-lock.json")
 
@@ -91,7 +99,8 @@ class _Lines:
         choice = self._random.choice
         prefix, alphabet, length = choice(_VENDOR_FORMATS)
         vendor_key = prefix + self._string(alphabet, length, length)
-        password = self._string(choice([_ALPHANUMERIC, _ALPHANUMERIC + "!#$%*"]), 10, 20)
+        password = self._string(_ALPHANUMERIC + choice(["", "!#$%*", "!#$%&*+,;?^~" * 2]), 8, 20)
+        chosen = self._chosen_password()
         web_token = ".".join(f"eyJ{self._string(_ALPHANUMERIC, 17, 60)}" for _ in range(3))
         key_lines = "\n".join(self._string(_BASE64, 64, 64) for _ in range(choice([1, 3, 12])))
         return choice(
@@ -99,10 +108,12 @@ class _Lines:
                 vendor_key,
                 vendor_key,
                 choice([web_token, f"Authorization: Bearer {choice([web_token, self._noise()])}"]),
-                f"postgres://{choice(self._words)}:{password}@db.example.com/main",
+                self._url(choice([password, chosen])),
                 f"-----BEGIN {choice(['', 'RSA ', 'OPENSSH '])}PRIVATE KEY-----\n{key_lines}\n-",
                 self._assign(choice(_SECRET_NAMES), choice([vendor_key, web_token])),
-                self._assign(choice(_SECRET_NAMES), password),
+                self._assign(choice(_SECRET_NAMES + _PASSWORD_NAMES), password),
+                self._assign(choice(_PASSWORD_NAMES), chosen),
+                self._assign(choice(_PASSWORD_NAMES), chosen),
                 self._assign(choice(_SECRET_NAMES), self._noise()),
                 self._assign(choice(_SECRET_NAMES), self._noise()),
             ]
@@ -115,22 +126,41 @@ class _Lines:
         identifier = words[0] + "".join(map(str.title, words[1:])) + choice(["", "2", "V3"])
         unique_id = str(uuid.UUID(int=self._random.getrandbits(128), version=4))
         prefix, _, length = choice(_VENDOR_FORMATS)
+        setting = choice("_-./").join([*words[:2], *choice([[], [], ["v2"], ["2024"], ["id"]])])
         return choice(
             [
                 choice([identifier, unique_id, "/".join(words) + "/v2"]),
                 choice([self._string(_HEX, 32, 64), prefix + choice("xX0") * length]),
-                f"postgres://user:{choice([placeholder, 'password'])}@localhost/test",
+                self._url(choice([placeholder, "password", "pass"])),
                 f"data:image/png;base64,{self._string(_BASE64, 60, 400)}",
                 f"{choice(_DIGEST_NAMES)} {self._noise()}",
                 self._assign(choice(_DIGEST_NAMES), choice([self._noise(), unique_id])),
                 self._assign(name, placeholder),
                 self._assign(name, choice([identifier, words[0], "_".join(words[:2]) + "()"])),
+                self._assign(name, choice([placeholder, "/" + "/".join(words), ".".join(words)])),
+                self._assign(choice(_HARMLESS_NAMES), choice([words[0].title(), setting])),
+                f'"{name}": "{" ".join(words).capitalize()}{choice(["", ".", "?"])}"',
             ]
         )
 
+    def _chosen_password(self) -> str:
+        """What people make of one or two words when a form demands digits and marks."""
+        choice, between = self._random.choice, self._random.randint
+        stem = "".join(map(choice([str.title, str.title, str.lower]), self._some_words(1, 2)))
+        if self._random.random() < 0.25:
+            stem = stem.translate(choice(_LOOK_ALIKE_LETTERS))
+        number = choice([between(0, 99), between(1950, 2030), between(100, 9999), 123])
+        mark = choice(["", "", "!", choice("!#$*?@_")])
+        return choice([f"{stem}{number}{mark}", f"{stem}{number}{mark}", f"{stem}{mark}{number}"])
+
+    def _url(self, password: str) -> str:
+        scheme = self._random.choice(["amqp", "https", "mongodb", "mysql", "postgres", "redis"])
+        user, host = self._some_words(2, 2)
+        return f"{scheme}://{user}:{password}@{host}.example.com/main"
+
     def _assign(self, name: str, value: str) -> str:
         choice = self._random.choice
-        return choice(_ASSIGNMENTS).format(choice([name, name, name.upper()]), value)
+        return choice(_ASSIGNMENTS).format(choice([name, name, name.upper(), name.title()]), value)
 
     def _noise(self) -> str:
         return self._string(self._random.choice([_HEX, _ALPHANUMERIC, _BASE64]), 20, 64)

@@ -40,20 +40,32 @@ KNOWN_WORDS = 128
 CONTEXT_CHARS = 48
 BATCH_BYTES = 4 << 20
 
-# Where credentials stand, the most specific place first. The group is the candidate.
+_NAMED = (
+    r"(?i:key|token|secret|pass(?:w(?:or)?d|phrase|\b)|pwd|credentials?)\w{0,24}[\"'\]]{0,2}"
+    r"[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}"
+)
+# Where credentials stand, the most specific place first. The group that matches is the candidate.
 PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*((?:[A-Za-z0-9+/]{16,}\s{0,2})*"
     r"[A-Za-z0-9+/=]{4,})",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s:/@]{3,})@",
-    "assignment": r"(?i:key|token|secret|passw(?:or)?d|pwd|credentials?)\w{0,24}[\"']?[ \t]{0,8}"
-    r"[:=][ \t]{0,8}[\"']?([^\s\"'`,;]{5,}[^\s\"'`,;.])",
+    "url_password": r"://[^\s:/@]{0,64}:([^\s/]{3,256})@",
+    "assignment": _NAMED + r"""(?:"((?:[^"\\\n]|\\.){6,})"|'((?:[^'\\\n]|\\.){6,})'"""
+    r"""|["'`]?([^\s"'`]{5,}[^\s"'`,;.]))""",
+    "authorization": r"(?:Bearer|Authorization: {0,2}Basic) {1,2}([\w.~+/-]{15,}[\w~+/-]={0,2})",
     "vendor_prefix": r"\b((?:AKIA|ASIA|AIza|gh[oprsu]_|glpat-|xox[abprs]-|sk-|[rs]k_live_|hf_)"
     r"[\w-]{16,})",
     "long_token": r"\b(\w[\w+/-]{19,}(?:\.[\w-]{10,})*={0,2})",
 }
+# These are known only by the words before them. Whatever cuts texts must not part the two.
+NAMED_SECRET = "|".join(PATTERNS[kind] for kind in ("private_key", "assignment", "authorization"))
+
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 # A long token is a candidate only if it is neither a plain word nor a plain number.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+# In a connection string or a query, a value without quotes ends where the next setting begins.
+_NEXT_SETTING = re.compile(r"[;,&][A-Za-z_]{3,}=")
+# Kinds of characters besides letters and digits: what joins words, and what encloses a template.
+_JOINERS, _BRACKETS = " _-./", "()[]{}<>"
 
 _WORDS_FILE = "words.json"
 _FINDINGS = pa.schema(
@@ -99,10 +111,12 @@ class SecretFilter:
         words: Iterable[str],
         max_findings: int = MAX_TRAINING_FINDINGS,
         seed: int = 0,
+        known_words: int | None = KNOWN_WORDS,
     ) -> "SecretFilter":
         """Learn from candidates labelled by ``is_secret``; ``words`` is the dictionary.
 
-        Findings with a null label are ignored. Both labels must occur.
+        Findings with a null label are ignored. Both labels must occur. Without a limit on the
+        ``known_words``, every neighbour and path part that five findings share is a feature.
         """
         dictionary = _automaton(words)
         labelled = findings.where("is_secret IS NOT NULL").selectExpr(
@@ -114,7 +128,7 @@ class SecretFilter:
             raise ValueError("Training needs both true and false findings.")
 
         sized = VectorSizeHint(inputCol="shape", size=len(examples.first()["shape"]))
-        bags = [_bag_of_words(examples, column) for column in ("neighbours", "path_parts")]
+        bags = [_bag_of_words(examples, name, known_words) for name in ("neighbours", "path_parts")]
         features = VectorAssembler(
             inputCols=["shape", *(bag.getOutputCol() for bag in bags)], outputCol="features"
         )
@@ -205,21 +219,32 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(text: str, kinds: list[str]) -> Iterator[dict]:
     taken = bytearray(len(text))
     for kind in kinds:
-        for match in _COMPILED[kind].finditer(text):
-            start, stop = match.span(1)
-            if any(taken[start:stop]) or kind == "long_token" and not _MIXED.search(match[1]):
+        for start, stop in _spans(text, kind):
+            value = text[start:stop]
+            if any(taken[start:stop]) or kind == "long_token" and not _MIXED.search(value):
                 continue
             taken[start:stop] = b"\x01" * (stop - start)
             yield {
                 "start": start,
                 "stop": stop,
                 "kind": kind,
-                "value": match[1],
+                "value": value,
                 "before": text[max(start - CONTEXT_CHARS, 0) : start].rstrip().rpartition("\n")[2],
                 "after": text[stop : stop + CONTEXT_CHARS].partition("\n")[0],
             }
 
 
+def _spans(text: str, kind: str) -> Iterator[tuple[int, int]]:
+    pattern = _COMPILED[kind]
+    for match in pattern.finditer(text):
+        start, stop = match.span(match.lastindex)
+        is_bare = kind == "assignment" and stop == match.end()
+        cuts = [each.start() for each in _NEXT_SETTING.finditer(text, start, stop) if is_bare]
+        parts = (pattern.search(text, *own) for own in pairwise([match.start(), *cuts, stop]))
+        for setting in filter(None, parts) if cuts else [match]:
+            yield setting.span(setting.lastindex)
+
+
 def _automaton(words: Iterable[str]) -> Automaton:
     dictionary = Automaton()
     for word in words:
@@ -252,26 +277,33 @@ def _with_features(findings: DataFrame, dictionary: Automaton) -> DataFrame:
 
 
 def _shape(value: str, dictionary: Automaton) -> list[float]:
-    """Length, entropy, dictionary coverage and the shares of all transitions between characters."""
+    """Length, entropy, dictionary coverage and the shares of all transitions between characters.
+
+    The transitions into the first character and out of the last one count too, since people put
+    capitals first and digits and marks last.
+    """
     n = max(len(value), 1)
     entropy = -sum(count / n * math.log2(count / n) for count in Counter(value).values())
     hits = dictionary.iter(value.lower()) if len(dictionary) else ()
     covered = {end - back for end, length in hits for back in range(length)}
-    transitions = Counter(pairwise(map(_kind_of, value)))
+    kinds = "".join(map(_kind_of, value))
+    transitions = Counter(pairwise(f"^{kinds}^"))
     steps = Counter(ord(b) - ord(a) for a, b in pairwise(value))
-    counts = [len(covered), steps[0], steps[1]]
-    counts += [transitions[pair] for pair in product("aA0_", repeat=2)]
+    counts = [len(covered), steps[0], steps[1], *map(kinds.count, "aA0_(!")]
+    counts += [transitions[pair] for pair in product("^aA0_(!", repeat=2)]
     return [float(len(value)), entropy, *(count / n for count in counts)]
 
 
 def _kind_of(character: str) -> str:
     if character.isalpha():
         return "A" if character.isupper() else "a"
-    return "0" if character.isdigit() else "_"
+    if character.isdigit():
+        return "0"
+    return "_" if character in _JOINERS else "(" if character in _BRACKETS else "!"
 
 
-def _bag_of_words(examples: DataFrame, column: str) -> CountVectorizerModel:
+def _bag_of_words(examples: DataFrame, column: str, limit: int | None) -> CountVectorizerModel:
     counts = examples.select(F.explode(column).alias("word")).groupBy("word").count()
-    frequent = counts.where("count >= 5").orderBy(F.desc("count"), "word").limit(KNOWN_WORDS)
-    known = [row.word for row in frequent.collect()] or [""]
+    frequent = counts.where("count >= 5").orderBy(F.desc("count"), "word")
+    known = [row.word for row in (frequent.take(limit) if limit else frequent.collect())] or [""]
     return CountVectorizerModel.from_vocabulary(known, column, f"{column}_bag", binary=True)
