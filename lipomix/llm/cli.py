@@ -22,7 +22,7 @@ from lipomix.llm import (
 )
 from lipomix.llm.hamming_search import TARGET_RECALL, HammingIndex
 from lipomix.llm.secret_examples import dictionary_words, starter_filter
-from lipomix.llm.secret_scan import SecretFilter, find_candidates, redact_secrets
+from lipomix.llm.secret_scan import NAMED_SECRET, SecretFilter, find_candidates, redact_secrets
 from lipomix.llm.vocabularies import read_vocabulary
 from lipomix.session import get_session
 from lipomix.sources import files
@@ -91,8 +91,8 @@ def group_by_edits(docs: DataFrame, args: Namespace) -> DataFrame:
 
 @command(window=optional("fewest words of a repeated passage", substrings.WINDOW_WORDS))
 def remove_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Cut out every passage that occurs more than once."""
-    return substrings.remove_repeats(docs, args.window)
+    """Cut out every passage that occurs more than once, but never a credential's name alone."""
+    return substrings.remove_repeats(docs, args.window, keep_whole=NAMED_SECRET)
 
 
 @command(path_column=PATH_COLUMN)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from lipomix.sources.scratch import materialize, scratch_folder, scratch_scope
+from lipomix.sources.files import TemporaryFolder
+from lipomix.sources.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
 from lipomix.sources.stored import StoredTable
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,6 +52,22 @@ def frees_stages(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def run_in_turn(docs: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the staged result of the one before, and return the last.
+
+    What a step has staged, and the table that it read, are freed as soon as its result is written.
+    """
+    spark, previous = docs.sparkSession, None
+    for step in steps:
+        folder = TemporaryFolder(spark, checkpoint_root(spark), "lipomix-step")
+        with scratch_scope():
+            docs = stage(step(docs), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
+    return docs
+
+
 def run_resumably(
     docs: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]], folder: str
 ) -> DataFrame:

@@ -5,15 +5,18 @@ short windows, keeps the passages that consist of repeated ones, and looks at wi
 length in those alone, until the wanted length is reached or no passage is left.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.llm.arrays import (
+    Words,
     binary_array,
     byte_view,
     list_view,
@@ -76,18 +79,28 @@ def repeated_passages(
     return passages.drop("text_id")
 
 
-def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+def remove_passages(
+    docs: DataFrame, passages: DataFrame, keep_whole: str | None = None
+) -> DataFrame:
     """``docs`` without the words of ``passages`` and the white space that follows them.
 
+    The words of a match of the ASCII pattern ``keep_whole`` are removed either all or not at all.
     Other documents are left exactly as they are, those without a ``doc_id`` among them. Of rows
     that share a ``doc_id``, one is returned. All columns are kept, whatever their names.
     """
-    return rewrite_texts(one_row_per_id(docs), passages, F.arrow_udf(_without_spans, "string"))
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _without_spans(texts, spans, keep_whole)
+
+    return rewrite_texts(one_row_per_id(docs), passages, shortened)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_WORDS, keep_whole: str | None = None
+) -> DataFrame:
     """Remove all occurrences of every repeated ``window``. A text may become empty."""
-    return remove_passages(docs, repeated_passages(docs, window))
+    return remove_passages(docs, repeated_passages(docs, window), keep_whole)
 
 
 def _windows(length: int, checked: bool, texts: pa.Array) -> Occurrences:
@@ -127,7 +140,7 @@ def _cut_passages(
         )
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _without_spans(texts: pa.Array, spans: pa.Array, keep_whole: str | None) -> pa.Array:
     parts = [pa.array([], pa.binary())]
     for rows in slices(texts, BATCH_BYTES):
         words, bounds = split_words(texts[rows]), byte_view(texts[rows])[1]
@@ -137,5 +150,17 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = np.ones(len(words.data), bool)
         for a, b in zip(words.starts[starts], np.minimum(next_word, bounds[row + 1]), strict=True):
             kept[a:b] = False
+        if keep_whole:
+            for at in pc.indices_nonzero(pc.match_substring_regex(texts[rows], keep_whole)).tolist():
+                _restore_cut_matches(kept, words, keep_whole, bounds[at], bounds[at + 1])
         parts.append(binary_array(words.data[kept], offsets_of(kept)[bounds]))
     return pa.concat_arrays(parts).cast(pa.string())
+
+
+def _restore_cut_matches(kept: np.ndarray, words: Words, pattern: str, start: int, stop: int) -> None:
+    """In the text between these bytes, keep all words of each match of which any byte is kept."""
+    for match in re.compile(pattern.encode()).finditer(words.data, start, stop):
+        if kept[slice(*match.span())].any():
+            first, after = words.starts.searchsorted([match.start() + 1, match.end()])
+            next_word = words.starts[after] if after < len(words.starts) else stop
+            kept[max(words.starts[max(first - 1, 0)], start) : min(next_word, stop)] = True

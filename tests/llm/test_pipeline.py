@@ -1,4 +1,4 @@
-"""The insults and the token that are planted here are made up for the test."""
+"""The insults and the credentials that are planted here are made up for the test."""
 
 import numpy as np
 import pytest
@@ -60,6 +60,26 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, data_dir):
     }
 
 
+def test_cutting_shared_boilerplate_leaves_no_secret_without_its_name(spark, data_dir):
+    endings = {
+        'password = "{}"': ["r7Gk2vQx9LmT", "Summer2024!"],
+        "db.password: {}": ["Dragon1987", "k9Xv2Lq8#Tz4"],
+        "Bearer {}": [TOKEN, TOKEN[::-1]],
+    }
+    docs, expected = [], []
+    for seed, (ending, values) in enumerate(endings.items()):
+        for value in values:
+            own = prose(5, 100 + len(docs))
+            docs.append(f"{prose(60, seed)} {ending.format(value)} {own}")
+            expected.append(f"{ending.format('[SECRET]')} {own}")
+    docs += [f'{prose(40, 9)} password = "Winter2023" {prose(5, seed)}' for seed in (10, 11)]
+    expected += [prose(5, seed) for seed in (10, 11)]
+
+    cut = stage(corpus_pipeline.without_repeated_passages(spark, documents(spark, docs), data_dir))
+    redacted = rows(corpus_pipeline.without_secrets(spark, cut, data_dir).orderBy("doc_id"))
+    assert [row["text"] for row in redacted] == expected
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{sample_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
