@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of the documents. Null and empty texts pass through and are
 packed as an end token. Rows that share a ``doc_id`` become one when near copies are removed, and
 rows without one are compared with no others but stay. Texts of any length are processed whole,
-further columns are carried along whatever their names, and an empty table stays empty.
+further columns are carried along whatever their names, and an empty table stays empty. A score or a
+similarity that equals its threshold counts as reaching it, and of near copies the lowest id stays.
 """
 
 import argparse
@@ -17,8 +18,8 @@ from lipomix.llm.jaccard import drop_near_duplicates
 from lipomix.llm.packing import pack_documents
 from lipomix.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, tokenizer_file, toxicity_model
 from lipomix.llm.secret_examples import starter_filter
-from lipomix.llm.secret_scan import redact_secrets
-from lipomix.llm.staging import run_resumably, stage
+from lipomix.llm.secret_scan import NAMED_SECRET, redact_secrets
+from lipomix.llm.staging import run_in_turn, run_resumably
 from lipomix.llm.substrings import remove_repeats
 from lipomix.llm.toxicity import drop_toxic
 from lipomix.session import get_session
@@ -35,8 +36,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 35 words that occurs more than once."""
-    return remove_repeats(docs)
+    """Cut out every run of 35 words that occurs more than once.
+
+    If such a run ends in the name of a credential whose value stays, the name stays too. The next
+    stage would not recognise the value without it.
+    """
+    return remove_repeats(docs, keep_whole=NAMED_SECRET)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    steps = [partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES]
+    return run_in_turn(read_corpus_table(spark, sf_dir, "documents"), steps)
 
 
 def build(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
