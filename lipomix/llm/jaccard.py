@@ -38,6 +38,7 @@ from lipomix.llm.arrays import (
     word_hashes,
 )
 from lipomix.llm.components import connected_components, outsiders
+from lipomix.llm.crowds import links_within_crowds
 from lipomix.llm.divide_skip import InvertedIndex
 from lipomix.llm.documents import identified_texts, one_row_per_id
 from lipomix.llm.repeats import BATCH_BYTES, Occurrences, repeated_runs
@@ -63,14 +64,14 @@ def jaccard_components(
     and then only cells that could connect them with someone new, so the work for a group of near
     copies grows with its size and not with its number of pairs.
 
-    ``count_links`` adds ``n_links``, the number of other documents that each one links with. That
-    does take work for every linked pair of different sets.
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. Those
+    that follow the same anchor are counted as described in :mod:`crowds`.
     """
     join = _Join(docs, shingle_words, threshold)
     at_home = stage(join.search_own_cells())
     residents = at_home.where("resident").select("doc_id", "cell", "label")
     entries = stage(join.short_lists.join(residents, "doc_id"))
-    away = join.search_cells(residents, entries, outsiders(entries, "shingle"), _new_links)
+    away = join.search_cells(residents, _visits(outsiders(entries, "shingle"), entries), _new_links)
     links = at_home.select("doc_id", "least").union(away.select("doc_id", "other_id"))
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
     classes = stage(join.classes.join(components, "representative", "left"))
@@ -175,9 +176,10 @@ class _Join:
             )
         )
         load = F.greatest(F.count("*") / CELL_DOCUMENTS, F.sum("size") / CELL_SHINGLES)
-        crowds = stage(followers.groupBy("anchor").agg(F.ceil(load).alias("n_cells")))
+        n_sets = F.count("*").alias("n_sets")
+        crowds = stage(followers.groupBy("anchor").agg(F.ceil(load).alias("n_cells"), n_sets))
         cell = F.struct("anchor", F.pmod(F.xxhash64("doc_id"), "n_cells").alias("part"))
-        return followers.join(crowds, "anchor").select("doc_id", cell.alias("cell"))
+        return followers.join(crowds, "anchor").select("doc_id", cell.alias("cell"), "n_sets")
 
     def links(self) -> DataFrame:
         """Every link between different sets, once, with the number of copies of both."""
@@ -185,21 +187,38 @@ class _Join:
         entries = stage(self.short_lists.join(residents, "doc_id"))
         # Without a cell of its own, a set visits the one it lives in too.
         seekers = entries.withColumn("cell", F.lit(None))
-        return self.search_cells(residents, entries, seekers, _all_links)
+        return self.search_cells(residents, _visits(seekers, entries), _all_links)
 
     def linked_copies(self) -> DataFrame:
         """Per set, the documents with other sets that it links with. No pair leaves its task."""
+        members = self.homes.selectExpr("doc_id", "cell.anchor AS crowd", "n_sets")
+        members = members.where("n_sets > 1").join(self.distinct, "doc_id")
         ends = "stack(2, doc_id, other_copies, other_id, copies) AS (representative, n)"
-        by_set = self.links().selectExpr(ends).groupBy("representative")
-        return by_set.agg(F.sum("n").alias("linked_copies"))
+        between = self._links_between_crowds().selectExpr(ends)
+        counts = between.union(links_within_crowds(members, self.threshold))
+        return counts.groupBy("representative").agg(F.sum("n").alias("linked_copies"))
+
+    def _links_between_crowds(self) -> DataFrame:
+        """The links of sets with different anchors. Cells are looked up only for foreign anchors."""
+        residents = self.homes.selectExpr("doc_id", "cell", "cell.anchor AS label")
+        entries = stage(self.short_lists.join(residents, "doc_id"))
+        cells = stage(entries.selectExpr("shingle", "label AS host", "cell").distinct())
+        visits = (
+            entries.drop("cell")
+            .join(stage(cells.select("shingle", "host").distinct()), "shingle")
+            .where("label < host")
+            .join(cells, ["shingle", "host"])
+        )
+        return self.search_cells(residents, visits, _all_links)
 
     def search_own_cells(self) -> DataFrame:
         """Connect the residents of each cell, and its anchor as a guest."""
         anchors = self.homes.selectExpr("cell.anchor AS doc_id", "cell", "false AS resident")
-        guests = self.homes.withColumn("resident", F.lit(True)).union(anchors.distinct())
+        guests = self.homes.select("doc_id", "cell", F.lit(True).alias("resident"))
         threshold = self.threshold
         return (
-            guests.join(self.distinct, "doc_id")
+            guests.union(anchors.distinct())
+            .join(self.distinct, "doc_id")
             .groupBy("cell")
             .applyInArrow(
                 lambda cell: _connect_cell(cell, threshold),
@@ -208,17 +227,9 @@ class _Join:
             )
         )
 
-    def search_cells(
-        self, residents: DataFrame, entries: DataFrame, seekers: DataFrame, search
-    ) -> DataFrame:
-        """Send each of ``seekers`` to the other cells that have ``entries`` in its lists."""
-        directory = stage(entries.selectExpr("shingle", "cell AS target").distinct())
-        visits = stage(
-            seekers.join(directory, "shingle")
-            .where("NOT cell <=> target")
-            .selectExpr("doc_id", "target AS cell", "label")
-            .distinct()
-        )
+    def search_cells(self, residents: DataFrame, visits: DataFrame, search) -> DataFrame:
+        """Let each ``doc_id`` of ``visits``, under its ``label``, search the ``cell`` named there."""
+        visits = stage(visits.select("doc_id", "cell", "label").distinct())
         # A cell with many visitors is copied, so that they too come in groups of bounded size.
         n_shifts = F.ceil(F.count("*") / CELL_DOCUMENTS).alias("n_shifts")
         visited = stage(visits.groupBy("cell").agg(n_shifts))
@@ -240,6 +251,13 @@ class _Join:
         )
 
 
+def _visits(seekers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Send each of ``seekers`` to the other cells that have ``entries`` in its lists."""
+    directory = stage(entries.selectExpr("shingle", "cell AS target").distinct())
+    elsewhere = seekers.join(directory, "shingle").where("NOT cell <=> target")
+    return elsewhere.withColumn("cell", F.col("target"))
+
+
 def _shingles(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = split_words(pc.ascii_lower(texts))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lipomix.llm import jaccard, queries
+from lipomix.llm import crowds, jaccard, queries
 from lipomix.llm.components import connected_components
 from lipomix.llm.divide_skip import InvertedIndex, merge_skip
 from lipomix.sources.tables import local_table
@@ -97,6 +97,7 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch, tangled, wit
 
 def test_links_are_counted_with_all_copies(spark, monkeypatch, tangled):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", 8)
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 10)
     docs = documents(spark, tangled.items())
     found = by(jaccard.jaccard_components(docs, 3, 0.8, count_links=True), "doc_id")
     links = all_links({doc_id: shingle_set(text, 3) for doc_id, text in tangled.items()}, 80)
@@ -104,6 +105,34 @@ def test_links_are_counted_with_all_copies(spark, monkeypatch, tangled):
     assert {i: row["n_links"] for i, row in found.items()} == {i: ends[i] for i in tangled}
 
 
+def counted_in_crowds(spark, sets: dict[int, frozenset], n_crowds: int, percent: int) -> Counter:
+    members = [(i, list(own), 1 + i % 3, i % n_crowds, len(sets) // n_crowds) for i, own in sets.items()]
+    schema = "doc_id long, shingles array<long>, copies long, crowd long, n_sets long"
+    found = crowds.links_within_crowds(local_table(spark, members, schema), Fraction(percent, 100))
+    return Counter(dict(found.groupBy("doc_id").sum("n").collect()))
+
+
+def test_margins_and_differences_count_the_links_of_any_sets(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 20)
+    rng, densities = random.Random(0), (0.3, 0.5, 0.8, 0.95)
+    sets = {
+        i: frozenset({i % 12, *(x for x in range(12) if rng.random() < densities[i % 4])})
+        for i in range(240)
+    }
+    expected = Counter()
+    for one, other in all_links(sets, 75):
+        if one % 4 == other % 4:
+            expected.update({one: 1 + other % 3, other: 1 + one % 3})
+    assert counted_in_crowds(spark, sets, 4, 75) == expected
+
+
+def test_close_copies_are_counted_without_comparing_any_two(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_count", None)
+    rng = random.Random(0)
+    sets = {i: frozenset({-i - 1, *rng.sample(range(100), 97)}) for i in range(6000)}
+    assert counted_in_crowds(spark, sets, 1, 90) == {i: 12_000 - 1 - i % 3 for i in sets}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, words = prose(100_000, 3), [f"w{i}" for i in range(14)]
     at_threshold = [(5, " ".join(words)), (6, " ".join(words[:12])), (7, " ".join(words[3:]))]
