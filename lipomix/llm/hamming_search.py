@@ -6,20 +6,28 @@ codes into substrings with a table each. A code within a Hamming radius of the q
 fraction of that radius in at least one substring, so probing the tables finds all such codes
 (Norouzi, Punjani and Fleet, 2012). Their vectors are then ranked by the exact inner product.
 
+Vectors with similar codes lie in the same cell. To learn which cells a query must visit, its probes
+first go to tables of all distinct codes, which are partitioned by substring value. Only ids and codes
+travel there, and vectors then only to the cells that hold a hit. If a sample shows that queries need
+most cells anyway, they go to all of them at once. Both ways find the same rows.
+
 Vectors that are null, zero or hold a null or non-finite number take no part, nor do rows without an
 id. Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector counts.
 Other columns are ignored, and in an empty table nothing is found.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lipomix.llm.arrays import list_view, offsets_of, ranges
+from lipomix.llm.arrays import list_view, offsets_of, ranges, sorted_distinct
 from lipomix.llm.documents import one_row_per_id
 from lipomix.llm.staging import stage
 
@@ -28,8 +36,9 @@ CODE_BITS = 64
 ROTATION_SAMPLE = 4096
 RADIUS_SAMPLE = 256
 TARGET_RECALL = 0.97
-# What one task holds, on average at most. Neither number changes the result.
+# What one task holds, on average at most. None of these numbers changes the result.
 SHARD_NUMBERS = 1 << 22
+PARTITION_CODES = 1 << 20
 BLOCK_QUERIES = 4096
 
 # Relative error allowed for when a matrix product shortlists the best.
@@ -71,14 +80,18 @@ class Quantizer:
         return np.packbits((points - self.centre) @ self.projection > 0, axis=1).view("<i8").ravel()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HammingIndex:
-    """All usable ``rows`` with their codes, and the ``radius`` within which a search looks."""
+    """All usable ``rows`` with code and cell, and the ``radius`` within which a search looks.
+
+    ``cell_gaps`` has, for sampled queries and each cell, the distance to its nearest sampled code.
+    """
 
     rows: DataFrame
     n_rows: int
     quantizer: Quantizer
     radius: int
+    cell_gaps: np.ndarray
 
     @classmethod
     def build(
@@ -96,11 +109,25 @@ class HammingIndex:
         ).first()
         if not n_rows:
             quantizer = Quantizer.fit(np.ones((1, 1)), 1.0)
-            return cls(_with_codes(vectors, quantizer, False), 0, quantizer, CODE_BITS)
-
-        sample = _sample(vectors, n_rows, ROTATION_SAMPLE).toArrow()["embedding"]
-        quantizer = Quantizer.fit(_matrix(sample, dimension), longest or 1.0)
-        index = cls(stage(_with_codes(vectors, quantizer, False)), n_rows, quantizer, CODE_BITS)
+            nothing = _with_codes(vectors, quantizer, False).withColumn("cell", F.lit(0))
+            return cls(nothing, 0, quantizer, CODE_BITS, np.zeros((1, 1)))
+
+        sample = _matrix(_sample(vectors, n_rows, ROTATION_SAMPLE).toArrow()["embedding"], dimension)
+        quantizer = Quantizer.fit(sample, longest or 1.0)
+        codes, asked = quantizer.codes(sample, False), quantizer.codes(sample[:RADIUS_SAMPLE], True)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        for_memory = math.ceil(n_rows * dimension / SHARD_NUMBERS)
+        n_cells = max(for_memory, min(cores, n_rows // _SMALLEST_SHARD))
+        pivots = np.array(list(dict.fromkeys(codes))[:n_cells])
+        gaps, cells = _hamming(asked, codes), _cells(codes, pivots)
+        cell_gaps = np.column_stack([gaps[:, cells == n].min(axis=1) for n in range(len(pivots))])
+
+        @F.arrow_udf("long")
+        def cell(own: pa.Array) -> pa.Array:
+            return pa.array(_cells(own.to_numpy(), pivots))
+
+        rows = stage(_with_codes(vectors, quantizer, False).withColumn("cell", cell("code")))
+        index = cls(rows, n_rows, quantizer, CODE_BITS, cell_gaps)
         probes = stage(_with_codes(_sample(vectors, n_rows, RADIUS_SAMPLE), quantizer, True))
         truth = index._nearest_within(probes, k, CODE_BITS)
         needed = F.expr(f"percentile_disc({target_recall}) WITHIN GROUP (ORDER BY distance)")
@@ -133,60 +160,131 @@ class HammingIndex:
         return 1 - missed.count() / max(truth.count(), 1)
 
     def _nearest_within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
-        """Let every block of queries probe every shard, and merge the shards' best."""
+        """Let the queries probe the shards of the cells they visit, and merge the shards' best."""
         dimension = self.quantizer.dimension
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        for_memory = math.ceil(self.n_rows * dimension / SHARD_NUMBERS)
-        n_shards = max(for_memory, min(cores, self.n_rows // _SMALLEST_SHARD), 1)
-        n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-
-        def on_grid(rows: DataFrame, shard: str, block: str):
-            cells = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
-            return cells.groupBy("shard", "block")
-
-        own, every = "pmod(hash(vec_id), {})".format, "explode(sequence(0, {} - 1))".format
-        hits = (
-            on_grid(self.rows, own(n_shards), every(n_blocks))
-            .cogroup(on_grid(queries, every(n_shards), own(n_blocks)))
-            .applyInArrow(
-                lambda shard, block: _search_shard(shard, block, dimension, k, radius),
-                "query_id long, vec_id long, score double, distance long",
-            )
+        hits = _meet(
+            self.rows,
+            self._visits(queries, radius),
+            max(SHARD_NUMBERS // dimension, 1),
+            lambda shard, block: _search_shard(shard, block, dimension, k, radius),
+            "query_id long, vec_id long, score double, distance long",
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return hits.select("query_id", rank, "vec_id", "score", "distance").where(f"rank <= {k}")
 
+    def _visits(self, queries: DataFrame, radius: int) -> DataFrame:
+        """The queries, once with each ``cell`` that may hold a code within ``radius`` of theirs."""
+        if np.mean(self.cell_gaps <= radius) > 0.5:
+            every_cell = F.sequence(F.lit(0).cast("long"), F.lit(self.cell_gaps.shape[1] - 1))
+            return queries.withColumn("cell", F.explode(every_cell))
+        codes = stage(self.rows.select("code", F.col("cell").alias("home")).distinct())
+        return queries.join(stage(_homes_of_hits(codes, queries, radius)), "vec_id")
+
+
+class Substring(NamedTuple):
+    """The ``width`` bits of a code from bit ``low`` on, the ``number``-th of ``n_substrings``."""
+
+    low: int
+    width: int
+    number: int
+    n_substrings: int
+
+    @classmethod
+    def all_for(cls, n_codes: int) -> list["Substring"]:
+        n = math.ceil(CODE_BITS / min(max(n_codes.bit_length(), 4), 16))
+        cuts = pairwise(CODE_BITS * i // n for i in range(n + 1))
+        return [cls(low, high - low, number, n) for number, (low, high) in enumerate(cuts)]
+
+    def reach(self, radius: int) -> int:
+        """How many of its bits to flip, so that all substrings together find all within ``radius``.
+
+        With m substrings and radius = m * r + a, such a code is within r in one of the first a + 1
+        or within r - 1 in another; otherwise it would differ in radius + 1 bits.
+        """
+        return (radius - self.number) // self.n_substrings
+
 
 class SubstringTables:
-    """The codes of one shard, listed under each of their substrings of about log2(n) bits."""
-
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        n_tables = math.ceil(CODE_BITS / min(max(len(codes).bit_length(), 4), 16))
-        cuts = [CODE_BITS * i // n_tables for i in range(n_tables + 1)]
-        self._tables = []
-        for low, high in zip(cuts, cuts[1:], strict=False):
-            values = np.arange(1 << high - low)
-            keys = (codes >> low).view(np.int64) & values[-1]
+    """Codes listed under each of their substrings, by default those of about log2(n) bits."""
+
+    def __init__(self, codes: np.ndarray, substrings: list[Substring] | None = None):
+        self._codes, self._tables = codes, []
+        for substring in substrings or Substring.all_for(len(codes)):
+            values = np.arange(1 << substring.width)
+            keys = (codes >> substring.low).view(np.int64) & values[-1]
             offsets = offsets_of(np.bincount(keys, minlength=len(values)))
             flips = values[np.argsort(np.bitwise_count(values), kind="stable")]
-            self._tables.append((low, high - low, np.argsort(keys), offsets, flips))
+            self._tables.append((substring, np.argsort(keys), offsets, flips))
 
     def within(self, code: int, radius: int) -> np.ndarray:
-        """The places, in order, of all codes that differ from ``code`` in at most ``radius`` bits.
+        """The places, in order, of the codes that differ from ``code`` in at most ``radius`` bits.
 
-        With m tables and radius = m * r + a, such a code is within r in one of the first a + 1
-        substrings or within r - 1 in another; otherwise it would differ in radius + 1 bits.
+        With the tables of all substrings, none is missed.
         """
-        reach, spare = divmod(radius, len(self._tables))
-        probed = np.zeros(len(self._codes), bool)
-        for number, (low, width, members, offsets, flips) in enumerate(self._tables):
-            n_flips = sum(math.comb(width, bits) for bits in range(reach + (number <= spare)))
-            keys = flips[:n_flips] ^ (code >> low & (1 << width) - 1)
-            probed[members[ranges(offsets[keys], offsets[keys + 1] - offsets[keys])]] = True
-        places = np.flatnonzero(probed)
-        return places[np.bitwise_count(self._codes[places] ^ code) <= radius]
+        probed = [np.zeros(0, np.int64)]
+        for substring, members, offsets, flips in self._tables:
+            n_flips = sum(math.comb(substring.width, n) for n in range(substring.reach(radius) + 1))
+            keys = flips[:n_flips] ^ (code >> substring.low & len(flips) - 1)
+            places = members[ranges(offsets[keys], offsets[keys + 1] - offsets[keys])]
+            probed.append(places[np.bitwise_count(self._codes[places] ^ code) <= radius])
+        return sorted_distinct(np.concatenate(probed))
+
+
+def _homes_of_hits(codes: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """``vec_id`` and ``cell`` for each query and each ``home`` of a code within ``radius`` of it.
+
+    A substring's table is partitioned by its lowest bits, and a query is sent to those partitions
+    that differ from its own in no more than the substring's reach.
+    """
+    n_codes = codes.count()
+    substrings = Substring.all_for(n_codes)
+    n_bits = min(((n_codes - 1) // PARTITION_CODES).bit_length(), substrings[0].width)
+
+    def placed(rows: DataFrame, reach: Callable[[Substring], int]) -> DataFrame:
+        n_flipped = np.bitwise_count(flips := np.arange(2**n_bits))
+        steps = [(each.number << n_bits) + flips[n_flipped <= reach(each)] for each in substrings]
+        step = F.explode(F.from_json(F.lit(str(np.concatenate(steps).tolist())), "array<long>"))
+        low = F.get(F.lit([each.low for each in substrings]), F.expr(f"int(step >> {n_bits})"))
+        stepped = rows.withColumn("step", step).withColumn("low", low)
+        return stepped.selectExpr(*rows.columns, f"((code >> low) & {flips[-1]}) ^ step AS cell")
+
+    def probe(partition: pa.Table, block: pa.Table) -> pa.Table:
+        homes, found = partition["home"].to_numpy(), []
+        for number in block["cell"].unique().to_pylist():
+            own = partition["code"].to_numpy().view(np.uint64), [substrings[number >> n_bits]]
+            table, asked = SubstringTables(*own), block["code"].to_numpy().view(np.uint64).tolist()
+            found = [np.unique(homes[table.within(code, radius)]) for code in asked]
+        return pa.table({"vec_id": block["vec_id"], "homes": pa.array(found, pa.list_(pa.int64()))})
+
+    entries = placed(codes, lambda _: 0)
+    probes = placed(queries.select("vec_id", "code"), lambda substring: substring.reach(radius))
+    found = _meet(entries, probes, PARTITION_CODES, probe, "vec_id long, homes array<long>")
+    return found.select("vec_id", F.explode("homes").alias("cell")).distinct()
+
+
+def _meet(
+    hosts: DataFrame, visitors: DataFrame, shard_rows: int, function: Callable, schema: str
+) -> DataFrame:
+    """Apply ``function`` to every shard of a ``cell``'s hosts with every block of its visitors."""
+
+    def n_parts(side: DataFrame, name: str, n_rows: int) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / n_rows).alias(name))
+
+    shards, blocks = n_parts(hosts, "shards", shard_rows), n_parts(visitors, "blocks", BLOCK_QUERIES)
+    grid = stage(shards.join(blocks, "cell"))
+
+    def on_grid(side: DataFrame, own: str, other: str):
+        tiles = side.join(grid, "cell").selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({side.columns[0]}), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
+        # Renamed to themselves, the columns of the two sides are no longer the same ones to Spark.
+        return tiles.toDF(*tiles.columns).groupBy("cell", "shard", "block")
+
+    met = on_grid(hosts, "shard", "block").cogroup(on_grid(visitors, "block", "shard"))
+    return met.applyInArrow(function, schema)
 
 
 def _search_shard(
@@ -244,6 +342,16 @@ def _with_codes(vectors: DataFrame, quantizer: Quantizer, as_queries: bool) -> D
     return vectors.withColumn("code", code("embedding"))
 
 
+def _hamming(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((codes[:, None] ^ others).view(np.uint64))
+
+
+def _cells(codes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The number of each code's nearest pivot."""
+    blocks = np.array_split(codes, len(codes) // 256 + 1)
+    return np.concatenate([_hamming(block, pivots).argmin(axis=1) for block in blocks])
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector, padded with zeros. Further coordinates would only ever meet zeros."""
     values, offsets = list_view(embeddings)

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -61,6 +62,33 @@ def test_clustered_vectors_of_unequal_length_are_found_across_shards(spark, monk
     assert recall >= 0.9 and index.recall(asked, k=10) == pytest.approx(recall)
 
 
+def test_queries_visit_only_the_few_cells_that_hold_a_hit(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SHARD_NUMBERS", 64 * 100)
+    monkeypatch.setattr(hamming_search, "PARTITION_CODES", 700)
+    rng, per_query = np.random.default_rng(0), []
+    for n_rows in (2000, 8000):
+        centres = rng.normal(size=(n_rows // 50, 64))
+        points = centres.repeat(50, axis=0) + rng.normal(size=(n_rows, 64)) / 6
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        table = embeddings(spark, enumerate(points.tolist()))
+        index, asked = HammingIndex.build(table, k=10), table.where("vec_id % 20 = 0")
+        visits = rows(index._visits(index.rows.where("vec_id % 20 = 0").drop("cell"), index.radius))
+        per_query.append(len(visits) * 20 / n_rows)
+
+    assert per_query[1] < 2 * per_query[0] < 10 and index.cell_gaps.shape[1] > 70
+    indexed = rows(index.rows.drop("embedding"))
+    assert sorted((visit["vec_id"], visit["cell"]) for visit in visits) == sorted(
+        {
+            (query["vec_id"], row["cell"])
+            for query in (row for row in indexed if row["vec_id"] % 20 == 0)
+            for row in indexed
+            if ((query["code"] ^ row["code"]) % 2**64).bit_count() <= index.radius
+        }
+    )
+    unrouted = replace(index, cell_gaps=np.zeros_like(index.cell_gaps))
+    assert ranked(index.search(asked, 10)) == ranked(unrouted.search(asked, 10))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0]), (2, [-1.0])]
