@@ -83,10 +83,11 @@ def drop_near_copies(docs: DataFrame, args: Namespace) -> DataFrame:
 @command(
     max_share=optional("most edits per character of the longer text", fingerprints.MAX_SHARE),
     max_edits={"type": int, "help": "most edits at any length (default: no such limit)"},
+    exact={"action": "store_true", "help": "miss no link; slow for many long texts"},
 )
 def group_by_edits(docs: DataFrame, args: Namespace) -> DataFrame:
     """Give each document its fingerprint and its group of texts that are few edits apart."""
-    return fingerprints.edit_components(docs, args.max_edits, args.max_share)
+    return fingerprints.edit_components(docs, args.max_edits, args.max_share, exact=args.exact)
 
 
 @command(window=optional("fewest words of a repeated passage", substrings.WINDOW_WORDS))

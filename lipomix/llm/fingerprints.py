@@ -11,7 +11,9 @@ true edit distance confirms them (Zhang and Zhang, 2017).
 Walks take about the square of a shift to meet again, so an added header or many scattered edits
 keep them apart. Further bands therefore come from a sketch that no shift disturbs: each joins a
 MinHash of the substrings in the first half of the text with one of those in the second half. A line
-that strangers have in common seldom lies in both.
+that strangers have in common seldom lies in both. Evenly spaced edits leave no long substring whole,
+but they hardly shift the text. They are caught by MinHashes of very short substrings in windows at
+fixed shares of its length.
 """
 
 import math
@@ -39,6 +41,8 @@ SKETCH_BANDS = 128
 # From each length of text on, the length of the sketched substrings. Long ones tell strangers
 # apart, but a short text may have none that its edits leave whole.
 SKETCH_GRAMS = {256: 12, 32: 6, 0: 3}
+N_WINDOWS = 128
+WINDOW_GRAM = 4
 
 _BLOCK_STEPS = 128
 _LONGEST_WALK = 1 << 33
@@ -49,6 +53,10 @@ _BLOCK_GRAMS = 1024
 _BAND_BYTES = 4
 # Long texts with a tenth of their characters edited at random share about 21 of 128 MinHashes.
 _COMPARED_HASHES, _EQUAL_HASHES = 128, 7
+# With every tenth character edited about 50 windows agree, and between strangers about 5.
+_EQUAL_WINDOWS = 24
+# The windows of a band, from its first. All gaps differ, so two bands share one window at most.
+_BAND_WINDOWS = (0, 19, 47, 90)
 _PERMUTATIONS = mix(np.arange(2 * SKETCH_BANDS)).astype(np.uint32).reshape(2, -1, 1) | 1
 
 
@@ -89,15 +97,22 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
 
 @frees_stages
 def edit_components(
-    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_SHARE, seed: int = 0
+    docs: DataFrame,
+    max_edits: int | None = None,
+    max_share: float = MAX_SHARE,
+    seed: int = 0,
+    exact: bool = False,
 ) -> DataFrame:
     """Per document its ``fingerprint`` and ``component_id``, the smallest id it is linked with.
 
     Two texts link if they are equal, or share a band and their edit distance is at most
     ``max_share`` of the longer one's length. There is no absolute limit unless ``max_edits`` sets
     one. No link is false. The bands are laid out to find over nine in ten links at the default
-    share, and more of the closer ones. They miss edits so evenly spaced that they leave no
-    substring of the length in ``SKETCH_GRAMS`` whole.
+    share, however the edits are spread, and more of the closer ones.
+
+    With ``exact`` no link is missed. Every substring of a length that the allowed edits must leave
+    whole somewhere is then a band, and all proposed pairs are verified. Long texts in one language
+    nearly all share such a substring, so this suits short texts, small shares or small tables.
 
     Members of a band are first compared with one leader, and again with a leader from outside the
     band's largest group for as long as that halves the pairs left open. Only those still outside
@@ -115,6 +130,10 @@ def edit_components(
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.array([_sketch(text.as_py(), max_share, seed) for text in texts], pa.binary())
 
+    @F.arrow_udf("binary")
+    def windows(texts: pa.Array) -> pa.Array:
+        return pa.array([_window_sketch(text.as_py(), seed) for text in texts], pa.binary())
+
     texts = identified_texts(docs)
     prints = stage(
         texts.select(
@@ -122,11 +141,12 @@ def edit_components(
             F.length("text").alias("length"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
             fingerprint("text", seed).alias("fingerprint"),
-            sketch("text").alias("sketch"),
+            *([] if exact else [sketch("text").alias("sketch"), windows("text").alias("windows")]),
         )
     )
     classes = stage(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    members = _shared_bands(prints.join(classes.select("doc_id"), "doc_id"))
+    distinct = (texts if exact else prints).join(classes.select("doc_id"), "doc_id")
+    members = _shared((_substring_bands if exact else _sampled_bands)(distinct, max_share))
 
     def budget(length: Column | str, other_length: Column | str) -> Column:
         by_share = F.floor(F.greatest(length, other_length) * max_share)
@@ -140,7 +160,7 @@ def edit_components(
         return pa.array([within_edits(a.as_py(), b.as_py(), n) for a, b, n in pairs], pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        likely = stage(_with_like_sketches(pairs, prints))
+        likely = stage(pairs if exact else _with_like_sketches(pairs, prints))
         ends = likely.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
         needed = stage(with_texts(stage(ends), texts))
         one = across_cores(likely, "doc_id").join(needed, "doc_id")
@@ -179,8 +199,36 @@ def edit_components(
     return prints.join(stage(roots), "digest").select("doc_id", "fingerprint", "component_id")
 
 
-def _shared_bands(prints: DataFrame) -> DataFrame:
+def _shared(bands: DataFrame) -> DataFrame:
     """A row per document and band that another document has too."""
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    return stage(bands.join(stage(shared), "band"))
+
+
+def _substring_bands(texts: DataFrame, max_share: float) -> DataFrame:
+    """A band for each substring that could be all that the allowed edits leave whole."""
+
+    @F.arrow_udf("array<long>")
+    def bands(strings: pa.Array) -> pa.Array:
+        found = [_lasting_substrings(text.as_py(), max_share) for text in strings]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    hashed = texts.select("doc_id", F.length("text").alias("length"), bands("text").alias("bands"))
+    return hashed.select("doc_id", "length", F.explode("bands").alias("band"))
+
+
+def _lasting_substrings(text: str, max_share: float) -> np.ndarray:
+    """k edits cut the longer text into k + 1 pieces at most, and the longest is in both texts."""
+    longer = np.arange(len(text), len(text) / (1 - max_share) + 1)
+    n_edits = np.floor(longer * max_share)
+    lengths = np.unique(np.ceil((longer - n_edits) / (n_edits + 1))[n_edits > 0]).astype(int)
+    points = mix(code_points(text))
+    hashes = [np.unique(window_hashes(points, length)) for length in lengths]
+    return np.concatenate([points[:0], *hashes]).view(np.int64)
+
+
+def _sampled_bands(prints: DataFrame, max_share: float) -> DataFrame:
+    """The bands of the walks, of the sketch, and of the windows of texts that may link as long."""
     keys = [
         F.xxhash64(F.lit(at), F.substring("fingerprint", at, BAND_SAMPLES))
         for at in range(1, N_SAMPLES, BAND_SAMPLES)
@@ -195,23 +243,35 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
             f"xxhash64(at % {_BAND_BYTES * SKETCH_BANDS}, substring(sketch, at, {_BAND_BYTES}))",
         )
     )
-    bands = walked.union(sketched)
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    return stage(bands.join(stage(shared), "band"))
+    # Each band divides the lengths at other places, so that no border parts two texts in all.
+    band = [f"floor(2 * ln(length) + at / {N_WINDOWS})"]
+    band += [f"substring(windows, (at + {gap}) % {N_WINDOWS} + 1, 1)" for gap in _BAND_WINDOWS]
+    windowed = (
+        prints.where(F.col("length") >= max(SKETCH_GRAMS) * (1 - max_share))
+        .withColumn("at", F.expr(f"explode(sequence(1, {N_WINDOWS}))"))
+        .selectExpr("doc_id", "length", f"xxhash64(at, {', '.join(band)})")
+    )
+    return walked.union(sketched).union(windowed)
 
 
 def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
-    """Drop pairs of long texts that share a band by chance, before their texts are fetched."""
+    """Drop pairs of long texts that share a band of MinHashes by chance, before texts are fetched.
+
+    A pair that shares a band of the walks is always verified.
+    """
 
     @F.arrow_udf("boolean")
     def are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        a, b = (byte_view(own)[0].view("<u2") for own in (ones, others))
-        return pa.array((a == b).reshape(-1, _COMPARED_HASHES).sum(axis=1) >= _EQUAL_HASHES)
+        same = (byte_view(ones)[0] == byte_view(others)[0]).reshape(len(ones), -1)
+        walks, windows, hashes = np.hsplit(same, [N_SAMPLES, N_SAMPLES + N_WINDOWS])
+        share_a_walk_band = walks.reshape(len(ones), -1, BAND_SAMPLES).all(axis=2).any(axis=1)
+        like_hashes = (hashes[:, ::2] & hashes[:, 1::2]).sum(axis=1) >= _EQUAL_HASHES
+        return pa.array(share_a_walk_band | like_hashes | (windows.sum(axis=1) >= _EQUAL_WINDOWS))
 
     hashes = prints.selectExpr(
         "doc_id",
         f"length < {max(SKETCH_GRAMS)} AS is_short",
-        f"rpad(sketch, {2 * _COMPARED_HASHES}) AS hashes",
+        f"concat(fingerprint, windows, rpad(sketch, {2 * _COMPARED_HASHES})) AS hashes",
     )
     return (
         pairs.join(hashes, "doc_id")
@@ -221,6 +281,15 @@ def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     )
 
 
+def _window_sketch(text: str, seed: int) -> bytes:
+    """A byte of a MinHash for each window. Windows widen as insertions and deletions add up."""
+    grams = window_hashes(code_points(text.ljust(32)) ^ mix(np.array([seed])), WINDOW_GRAM)
+    width = max(math.isqrt(2 * len(grams)), 16)
+    starts = np.arange(N_WINDOWS)[:, None] * (len(grams) - width) // (N_WINDOWS - 1)
+    permuted = _PERMUTATIONS[0] * grams[starts + np.arange(width)].astype(np.uint32)
+    return permuted.min(axis=1).astype(np.uint8).tobytes()
+
+
 def _sketch(text: str, max_share: float, seed: int) -> bytes:
     """Bands of two 16-bit MinHashes, for the text's own length and that of shorter near copies."""
     shortest = len(text) - int(max_share * len(text))

@@ -1,7 +1,7 @@
 import random
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from statistics import fmean
 from string import ascii_lowercase
 
@@ -26,6 +26,12 @@ def misspelled(text: str, n_edits: int, seed: int) -> str:
     return "".join(characters)
 
 
+def evenly_edited(text: str, kinds: list[str]) -> str:
+    """Deliberately corrupted for the test: every tenth character is put into one of ``kinds``."""
+    rng = random.Random(text)
+    return "".join(rng.choice(kinds).format(c) if i % 10 == 5 else c for i, c in enumerate(text))
+
+
 def edit_distance(a: str, b: str) -> int:
     other, steps = np.array(list(b), str), np.arange(len(b) + 1)
     row = steps
@@ -112,6 +118,8 @@ def test_nine_in_ten_copies_at_the_default_threshold_are_found(spark):
         "typos": lambda text, n: misspelled(text, n, zlib.crc32(text.encode())),
         "header": lambda text, n: prose(n, 0)[:n] + text,
         "cut": lambda text, n: text[:n] + text[2 * n :],
+        "evenly replaced": lambda text, _: evenly_edited(text, ["#"]),
+        "evenly mixed": lambda text, _: evenly_edited(text, ["#", "#{}", ""]),
     }
     rng, cases, texts = random.Random(0), [*product(edits, (20, 100, 270, 1500), range(50))], []
     for kind, length, _ in cases:
@@ -142,6 +150,23 @@ def test_groups_equal_those_by_true_edit_distance(spark, without_broadcasts):
     assert {doc_id: row["component_id"] for doc_id, row in found.items()} == expected
 
 
+def test_the_exact_mode_misses_no_link_even_at_a_share_that_the_sketches_cannot_bear(spark):
+    rng, texts = random.Random(0), ["", "a", "abc", "abd"]
+    for length in [*range(4, 40), 300, 400]:
+        text = "".join(rng.choices("abcdefgh", k=length))
+        every_fourth = "".join("#" if i % 4 == 3 else c for i, c in enumerate(text))
+        texts += [text, every_fourth, misspelled(text, length // 4 + length % 2, length)]
+    docs = documents(spark, texts)
+    found = by(fingerprints.edit_components(docs, max_share=0.25, exact=True), "doc_id")
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(texts), 2)
+        if a and edit_distance(a, b) <= max(len(a), len(b)) // 4
+    ]
+    expected = smallest_reachable(range(len(texts)), links)
+    assert {doc_id: row["component_id"] for doc_id, row in found.items()} == expected
+
+
 def test_a_stranger_as_first_leader_does_not_pair_up_a_whole_group(spark, monkeypatch):
     base, n_copies = prose(1500, 0), 200
     texts = [base + "?" * 12, *(f"{base}{number:012d}" for number in range(n_copies))]
