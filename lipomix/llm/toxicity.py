@@ -83,16 +83,21 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 0.3
+    docs: DataFrame,
+    labels: DataFrame,
+    max_features: int | None = MAX_FEATURES,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Only the text is a feature. Near copies share one vote, so a large group cannot teach the model
     its wording. An n-gram is used if its lean to one class is beyond chance; ``max_features`` of
-    the clearest bound the model. ``penalty`` is the strength of a Gaussian prior on the weights.
+    the clearest bound the model, and None takes them all. ``penalty`` is the strength of a Gaussian
+    prior on the weights.
 
-    Null labels and rows without an id are ignored, and a document with both labels is toxic.
-    Without examples of both classes the model finds nothing toxic.
+    Null labels and rows without an id are ignored, and a document with both labels is toxic. Rows
+    that share a ``doc_id`` are one document, with the greatest of their texts, and other columns
+    are ignored. Without examples of both classes the model finds nothing toxic.
     """
     with scratch_scope():
         examples = _examples(docs, labels)
@@ -100,7 +105,8 @@ def fit_toxicity(
         prior = math.log((votes.get(1, 0) + 1) / (votes.get(0, 0) + 1))
         slots, ratios = np.empty(0, np.int64), np.empty(0)
         if len(votes) == 2:
-            slots, ratios = _telling_ngrams(examples, sum(votes.values()), max_features)
+            limit = max_features or 1 << SLOT_BITS
+            slots, ratios = _telling_ngrams(examples, sum(votes.values()), limit)
         if not len(slots):
             return ToxicityModel(slots, ratios, np.empty(0), min(prior, 0.0))
 

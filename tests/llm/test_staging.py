@@ -1,6 +1,6 @@
 import pytest
 
-from lipomix.llm.staging import run_resumably, stage
+from lipomix.llm.staging import run_in_turn, run_resumably, stage
 from lipomix.sources import files
 from lipomix.sources.scratch import checkpoint_root
 from tests.support import by, failing, stopped
@@ -16,3 +16,10 @@ def test_a_stopped_run_goes_on_after_its_last_complete_step(spark, tmp_path):
     resumed = run(lambda _: pytest.fail("Ran again"), lambda df: df.selectExpr("2 * id AS id"))
     assert sorted(by(resumed, "id")) == [2, 6, 10, 14, 18]
     assert files.list_names(spark, checkpoint_root(spark)) == scratch
+
+
+def test_only_the_last_result_of_a_chain_of_steps_stays(spark):
+    before = set(files.list_names(spark, checkpoint_root(spark)))
+    result = run_in_turn(spark.range(2), [lambda df: stage(df).selectExpr("id + 1 AS id")] * 3)
+    assert sorted(by(result, "id")) == [3, 4]
+    assert len(set(files.list_names(spark, checkpoint_root(spark))) - before) == 1

@@ -1,6 +1,8 @@
 """The insults in this file are made up for the test."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -66,6 +68,26 @@ def test_null_and_empty_texts_get_the_same_low_score(spark, model):
     assert 0 < scores[0]["score"] == scores[1]["score"] < 0.3
 
 
+def test_a_score_follows_from_counting_n_grams_and_reaches_an_equal_threshold(spark, model):
+    def slot(gram: str) -> int:
+        rolled = sum(ord(c) * int(toxicity._ROLL) ** i for i, c in enumerate(reversed(gram)))
+        return rolled * int(toxicity._SPREAD) % 2**32 >> 32 - toxicity.SLOT_BITS
+
+    text = f"{insulting(prose(30, 0), 0)}\tDimwit größer"
+    words = [f" {word} " for word in text.lower().split()]
+    counts = Counter(slot(w[i : i + n]) for w in words for n in (3, 4, 5) for i in range(len(w) - n + 1))
+    known = zip(model.slots.tolist(), model.ratios, model.weights, strict=True)
+    held = [(ratio * (1 + math.log(counts[at])), w) for at, ratio, w in known if at in counts]
+    length = math.hypot(1, *(value / toxicity.FULL_LENGTH for value, _ in held))
+    evidence = sum(value * weight for value, weight in held) / length + model.intercept
+
+    docs = documents(spark, [text])
+    (score,) = docs.select(model.score()).first()
+    assert held and score == pytest.approx(1 / (1 + math.exp(-evidence)))
+    assert toxicity.drop_toxic(docs, model, score).isEmpty()
+    assert not toxicity.drop_toxic(docs, model, math.nextafter(score, 2)).isEmpty()
+
+
 @pytest.mark.parametrize("marks", [[], [0, 0], [1, 1]])
 def test_without_both_classes_nothing_is_toxic(spark, marks):
     docs = documents(spark, ["dimwit", "fine"][: len(marks)])

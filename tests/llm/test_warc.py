@@ -4,10 +4,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from lipomix.llm import warc
+from lipomix.llm import queries, warc
 from lipomix.sources.tables import local_table
 from tests.llm.corpora import prose
-from tests.support import by, rows
+from tests.support import by, read_table, rows
 
 LARGE, SMALL = "é" * 500, "x" * 999
 PAGES = [
@@ -100,3 +100,20 @@ def test_no_pages_give_an_empty_index_which_is_never_overwritten(spark, tmp_path
     assert rows(warc.resolve_revisits(warc.read_records(index, str(tmp_path)))) == []
     with pytest.raises(Exception, match="already exists"):
         warc.write_archives(pages(spark, []), str(tmp_path))
+
+
+def test_the_query_equals_hashing_every_page(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.001", "sf0.01")
+    payloads = {page["page_id"]: page["html"].encode() for page in read_table(data_dir, "pages")}
+    found = by(queries.warc_round_trip(spark, data_dir), "page_id")
+    assert found.keys() == payloads.keys()
+    for page_id, payload in payloads.items():
+        last = max(other for other, same in payloads.items() if same == payload)
+        is_revisit = len(payload) >= 1000 and page_id < last
+        assert found[page_id] == {
+            "page_id": page_id,
+            "payload_bytes": len(payload),
+            "payload_digest": hashlib.sha1(payload).hexdigest(),
+            "record_type": "revisit" if is_revisit else "response",
+            "refers_to": last if is_revisit else None,
+        }
