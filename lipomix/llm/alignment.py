@@ -1,9 +1,9 @@
 """Which tokens of one tokenizer cover the same bytes as which of another.
 
 Distilling a model into one with another vocabulary, or moving its embeddings there, needs this map.
-Each text is tokenised whole by both, A and B. Where both start a token that begins with a space, the
-tokens before it end together. These anchors cut a text into windows of about a word, and since most
-windows recur, only the distinct pairs of id tuples in a batch are aligned.
+Each text is tokenised whole by both, A and B. Where both start a token that begins with a space,
+the tokens before it end together. These anchors cut a text into windows of about a word, and since
+most windows recur, only the distinct pairs of id tuples in a batch are aligned.
 
 A *link* is a pair of an A and a B token whose bytes overlap. A *group* is a shortest run of tokens
 that starts and ends at the same bytes in both. An alignment is stored as one *step* per link, which

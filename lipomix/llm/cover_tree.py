@@ -2,9 +2,9 @@
 
 A node's children cover its points with balls of the next smaller scale, and their centres lie more
 than that scale apart (Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor", 2006).
-The points are laid out so that every subtree is one stretch of them. With cumulative sums along that
-order, a subtree that goes to one entry costs one subtraction, whatever its size (Lang and Schubert,
-"Accelerating k-Means Clustering with Cover Trees", 2023).
+The points are laid out so that every subtree is one stretch of them. With cumulative sums along
+that order, a subtree that goes to one entry costs one subtraction, whatever its size (Lang and
+Schubert, "Accelerating k-Means Clustering with Cover Trees", 2023).
 """
 
 from typing import NamedTuple
@@ -56,7 +56,8 @@ class CoverTree(NamedTuple):
             by_child = np.argsort(centre, kind="stable")
             order[places] = order[places[by_child]]
             firsts = np.flatnonzero(run_heads(centre[by_child]))
-            levels.append((starts, sizes, reaches, np.bincount(node[firsts], minlength=len(starts))))
+            n_children = np.bincount(node[firsts], minlength=len(starts))
+            levels.append((starts, sizes, reaches, n_children))
             starts, sizes = places[firsts], np.diff(firsts, append=len(places))
         starts, sizes, reaches, n_children = map(np.concatenate, zip(*levels, strict=True))
         sums = np.cumsum(np.vstack([np.zeros_like(points[0]), points[order]]), axis=0)

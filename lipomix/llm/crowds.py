@@ -2,7 +2,8 @@
 
 The *core* of a crowd is what more than half of its sets hold. Two sets that hold h and h' of its c
 shingles share at least h + h' - c, plus one for every difference from the core that both have. The
-test of their similarity then splits into a *margin* for each set and a bonus for common differences.
+test of their similarity then splits into a *margin* for each set and a bonus for common
+differences.
 
 Two sets whose margins add up to 0 or more link for sure, and such partners are counted from a
 histogram of margins. That settles a group of near copies in linear work. Only sets with a negative

@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, consensus: DataFrame | None = None) -> D
 
 @frees_stages
 def host_consensus(pages: DataFrame) -> DataFrame:
-    """Per ``host`` its ``winners``, the paths of its articles by falling votes, and ``fixed`` paths.
+    """Per ``host`` its article paths, the ``winners`` by falling votes, and its ``fixed`` ones.
 
     A path is fixed if its text is the same on three or more pages that are not all alike.
     """

@@ -11,9 +11,9 @@ true edit distance confirms them (Zhang and Zhang, 2017).
 Walks take about the square of a shift to meet again, so an added header or many scattered edits
 keep them apart. Further bands therefore come from a sketch that no shift disturbs: each joins a
 MinHash of the substrings in the first half of the text with one of those in the second half. A line
-that strangers have in common seldom lies in both. Evenly spaced edits leave no long substring whole,
-but they hardly shift the text. They are caught by MinHashes of very short substrings in windows at
-fixed shares of its length.
+that strangers have in common seldom lies in both. Evenly spaced edits leave no long substring
+whole, but they hardly shift the text. They are caught by MinHashes of very short substrings in
+windows at fixed shares of its length.
 """
 
 import math

@@ -7,9 +7,9 @@ fraction of that radius in at least one substring, so probing the tables finds a
 (Norouzi, Punjani and Fleet, 2012). Their vectors are then ranked by the exact inner product.
 
 Vectors with similar codes lie in the same cell. To learn which cells a query must visit, its probes
-first go to tables of all distinct codes, which are partitioned by substring value. Only ids and codes
-travel there, and vectors then only to the cells that hold a hit. If a sample shows that queries need
-most cells anyway, they go to all of them at once. Both ways find the same rows.
+first go to tables of all distinct codes, which are partitioned by substring value. Only ids and
+codes travel there, and vectors then only to the cells that hold a hit. If a sample shows that
+queries need most cells anyway, they go to all of them at once. Both ways find the same rows.
 
 Vectors that are null, zero or hold a null or non-finite number take no part, nor do rows without an
 id. Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector counts.
@@ -112,7 +112,8 @@ class HammingIndex:
             nothing = _with_codes(vectors, quantizer, False).withColumn("cell", F.lit(0))
             return cls(nothing, 0, quantizer, CODE_BITS, np.zeros((1, 1)))
 
-        sample = _matrix(_sample(vectors, n_rows, ROTATION_SAMPLE).toArrow()["embedding"], dimension)
+        drawn = _sample(vectors, n_rows, ROTATION_SAMPLE).toArrow()
+        sample = _matrix(drawn["embedding"], dimension)
         quantizer = Quantizer.fit(sample, longest or 1.0)
         codes, asked = quantizer.codes(sample, False), quantizer.codes(sample[:RADIUS_SAMPLE], True)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -271,8 +272,8 @@ def _meet(
     def n_parts(side: DataFrame, name: str, n_rows: int) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / n_rows).alias(name))
 
-    shards, blocks = n_parts(hosts, "shards", shard_rows), n_parts(visitors, "blocks", BLOCK_QUERIES)
-    grid = stage(shards.join(blocks, "cell"))
+    shards = n_parts(hosts, "shards", shard_rows)
+    grid = stage(shards.join(n_parts(visitors, "blocks", BLOCK_QUERIES), "cell"))
 
     def on_grid(side: DataFrame, own: str, other: str):
         tiles = side.join(grid, "cell").selectExpr(

@@ -199,7 +199,7 @@ class _Join:
         return counts.groupBy("representative").agg(F.sum("n").alias("linked_copies"))
 
     def _links_between_crowds(self) -> DataFrame:
-        """The links of sets with different anchors. Cells are looked up only for foreign anchors."""
+        """The links of sets with different anchors. Only foreign cells are ever looked up."""
         residents = self.homes.selectExpr("doc_id", "cell", "cell.anchor AS label")
         entries = stage(self.short_lists.join(residents, "doc_id"))
         cells = stage(entries.selectExpr("shingle", "label AS host", "cell").distinct())
@@ -228,7 +228,7 @@ class _Join:
         )
 
     def search_cells(self, residents: DataFrame, visits: DataFrame, search) -> DataFrame:
-        """Let each ``doc_id`` of ``visits``, under its ``label``, search the ``cell`` named there."""
+        """Let each ``doc_id`` of ``visits``, under its ``label``, search the given ``cell``."""
         visits = stage(visits.select("doc_id", "cell", "label").distinct())
         # A cell with many visitors is copied, so that they too come in groups of bounded size.
         n_shifts = F.ceil(F.count("*") / CELL_DOCUMENTS).alias("n_shifts")

@@ -69,7 +69,7 @@ class ProductQuantizer:
         return F.when(F.isnotnull(code), vectors(code))
 
     def _improved(self, blocks: DataFrame) -> "ProductQuantizer":
-        """One round: each entry moves to the mean of its parts, rounded down, or stays if unused."""
+        """One round: each entry moves to the mean of its parts, rounded down, if it has any."""
         codebooks = self.codebooks.copy()
         n_parts, n_entries, width = codebooks.shape
 
@@ -97,8 +97,8 @@ class ProductQuantizer:
                     entries, errors = map(np.column_stack, zip(*found, strict=True))
                     bounds = np.arange(len(entries) + 1) * len(codebooks)
                     code = binary_array(entries.astype(np.uint8).ravel(), bounds)
-                    coded = pa.RecordBatch.from_struct_array(rows.values).append_column("code", code)
-                    yield coded.append_column("error", pa.array(errors.sum(axis=1)))
+                    own = pa.RecordBatch.from_struct_array(rows.values).append_column("code", code)
+                    yield own.append_column("error", pa.array(errors.sum(axis=1)))
 
         added = StructField("code", BinaryType()), StructField("error", LongType())
         kept = blocks.schema["rows"].dataType.elementType
@@ -116,8 +116,8 @@ def compress(
     """Learn codebooks from all rows of ``vec_id`` and ``embedding``, and encode those rows.
 
     A component x counts as floor(``scale`` * x). The codebooks start as the parts of the vectors
-    with the smallest ids. Each row gets its ``vec_id``, the ``carried`` columns, its ``code`` of one
-    byte per part, and its ``error``: the squared distances of its parts from their entries.
+    with the smallest ids. Each row gets its ``vec_id``, the ``carried`` columns, its ``code`` of
+    one byte per part, and its ``error``: the squared distances of its parts from their entries.
 
     A null vector, or one with a null or non-finite component, is left out. Vectors are filled up
     with zeros to the longest, and that to whole parts. Of equally near entries the first wins.

@@ -188,7 +188,7 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def digests(some: alignment.Alignments) -> pa.Array:
         spelled = some.spelled_groups().to_pylist()
-        return pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled])
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in spelled])
 
     a, b = (read_vocabulary(tokenizer_file(name)) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
     aligned = alignment.align_tokens(read_corpus_table(spark, data_dir, "documents"), a, b)

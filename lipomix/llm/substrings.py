@@ -151,13 +151,13 @@ def _without_spans(texts: pa.Array, spans: pa.Array, keep_whole: str | None) ->
         for a, b in zip(words.starts[starts], np.minimum(next_word, bounds[row + 1]), strict=True):
             kept[a:b] = False
         if keep_whole:
-            for at in pc.indices_nonzero(pc.match_substring_regex(texts[rows], keep_whole)).tolist():
-                _restore_cut_matches(kept, words, keep_whole, bounds[at], bounds[at + 1])
+            for at in np.flatnonzero(pc.match_substring_regex(texts[rows], keep_whole)):
+                _restore_matches(kept, words, keep_whole, bounds[at], bounds[at + 1])
         parts.append(binary_array(words.data[kept], offsets_of(kept)[bounds]))
     return pa.concat_arrays(parts).cast(pa.string())
 
 
-def _restore_cut_matches(kept: np.ndarray, words: Words, pattern: str, start: int, stop: int) -> None:
+def _restore_matches(kept: np.ndarray, words: Words, pattern: str, start: int, stop: int) -> None:
     """In the text between these bytes, keep all words of each match of which any byte is kept."""
     for match in re.compile(pattern.encode()).finditer(words.data, start, stop):
         if kept[slice(*match.span())].any():

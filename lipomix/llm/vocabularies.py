@@ -38,7 +38,7 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
 
 
 class ByteLevel:
-    """Byte-level BPE. If its ids are the ranks of its merges, ``tiktoken`` encodes it 4x as fast."""
+    """Byte-level BPE. If its ids are the ranks of its merges, the faster ``tiktoken`` runs it."""
 
     def __init__(self, definition: str):
         self._definition = definition

@@ -43,7 +43,7 @@ def byte_by_byte(text: str | None) -> tuple[list[int], list[int], list[tuple[int
         return [], [], [], ""
     owners = ([n for n, token in enumerate(own) for _ in token] for own in tokens)
     links = [(ids_a[i], ids_b[j]) for i, j in sorted(set(zip(*owners, strict=True)))]
-    ends = [{end: n for n, end in enumerate(accumulate(map(len, own), initial=0))} for own in tokens]
+    ends = [{at: n for n, at in enumerate(accumulate(map(len, own), initial=0))} for own in tokens]
     cuts = sorted(ends[0].keys() & ends[1].keys())
     groups = ";".join(
         "|".join(",".join(map(str, ids[n[lo] : n[hi]])) for ids, n in zip((ids_a, ids_b), ends))

@@ -106,7 +106,7 @@ def test_links_are_counted_with_all_copies(spark, monkeypatch, tangled):
 
 
 def counted_in_crowds(spark, sets: dict[int, frozenset], n_crowds: int, percent: int) -> Counter:
-    members = [(i, list(own), 1 + i % 3, i % n_crowds, len(sets) // n_crowds) for i, own in sets.items()]
+    members = [(i, list(sets[i]), 1 + i % 3, i % n_crowds, len(sets) // n_crowds) for i in sets]
     schema = "doc_id long, shingles array<long>, copies long, crowd long, n_sets long"
     found = crowds.links_within_crowds(local_table(spark, members, schema), Fraction(percent, 100))
     return Counter(dict(found.groupBy("doc_id").sum("n").collect()))

@@ -75,7 +75,8 @@ def test_a_score_follows_from_counting_n_grams_and_reaches_an_equal_threshold(sp
 
     text = f"{insulting(prose(30, 0), 0)}\tDimwit größer"
     words = [f" {word} " for word in text.lower().split()]
-    counts = Counter(slot(w[i : i + n]) for w in words for n in (3, 4, 5) for i in range(len(w) - n + 1))
+    grams = [word[i : i + n] for word in words for n in (3, 4, 5) for i in range(len(word) - n + 1)]
+    counts = Counter(map(slot, grams))
     known = zip(model.slots.tolist(), model.ratios, model.weights, strict=True)
     held = [(ratio * (1 + math.log(counts[at])), w) for at, ratio, w in known if at in counts]
     length = math.hypot(1, *(value / toxicity.FULL_LENGTH for value, _ in held))
