@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 
 def top_per_group(
@@ -21,3 +22,12 @@ def top_per_group(
 def first_per_key(df: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """One row per key: the first in ``order``."""
     return top_per_group(df, key, order, 1, rank="_position").drop("_position")
+
+
+def first_values(value: Column, k: int, descending: bool = False) -> Column:
+    """Aggregate: the ``k`` smallest values in order, or the greatest. It never holds more of them.
+
+    Unlike a window this also works in a stream, where those values are a group's whole state.
+    """
+    kept = InternalFunction.collect_top_k(value, k, reverse=not descending)
+    return F.sort_array(kept, asc=not descending)

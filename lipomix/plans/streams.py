@@ -21,11 +21,10 @@ def stream_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sheet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and efficiency of the sheet rows by the day they were saved."""
-    workspace = Workspace.temporary(spark)
-    days, ledger = workspace.table("sheet_days"), workspace.table("sheet_ledger")
+    days = Workspace.temporary(spark).table("sheet_days")
     feed = _replay(spark, data_dir, "formulation_sheet")
-    sheets.follow_daily_stats(feed, days, ledger).awaitTermination()
-    return days.read().select("saved_on", "n_rows", "n_valid", "n_measured", "mean_ee", "best_ee")
+    sheets.follow_daily_stats(feed, days).awaitTermination()
+    return days.read()
 
 
 def stream_feature_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,7 @@ def stream_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's latest run, best result and moving average over three runs."""
     stored = Workspace.temporary(spark).table("run_trend")
     searches.follow_run_trend(_replay(spark, data_dir, "run_records"), stored).awaitTermination()
-    columns = ("api_name", "n_runs", "last_id", "last_run_time", "rolling_mean", "best_ee")
-    return stored.read().select(*columns)
+    return stored.read()
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> Feed:

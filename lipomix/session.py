@@ -19,6 +19,11 @@ SETTINGS = {
     # The JVM never compiles longer methods, which wide feature projections would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The keys that a stream has seen outgrow the heap, where Spark keeps them by default.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,14 +38,16 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = CONCURRENT_JOBS
+) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
     One model fit or small write leaves most of a cluster idle between its stages; several at once
     fill those gaps. The threads inherit the caller's scratch scope, and its job group, so
     cancelling that stops them all.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

@@ -1,19 +1,12 @@
-"""Spreadsheets, as workbooks or as Parquet or CSV exports, read with a declared schema."""
+"""Spreadsheets, exported as Parquet or CSV, read with a declared schema."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lipomix.operators.ordering import number_rows
-from lipomix.sources.footers import require_columns
-from lipomix.sources.scratch import materialize
-from lipomix.sources.workbooks import read_worksheet
+from lipomix.sources.columns import require_columns
 
-FORMATS = ("parquet", "csv", "xlsx")
-
-# Columns that an export carries, and that follow from a workbook's file instead.
-_BOOKKEEPING = ("row_id", "sheet_id", "saved_at")
+FORMATS = ("parquet", "csv")
 
 # The headers of the laboratory's sheets and the columns they become. An export may use either.
 HEADERS = {
@@ -77,14 +70,6 @@ def read_sheet(
     """
     if fmt not in FORMATS:
         raise ValueError(f"Unknown sheet format {fmt!r}; choose from {FORMATS}")
-    if fmt == "xlsx":
-        cells = _read_workbooks(spark, path, schema)
-    else:
-        cells = _read_exports(spark, path, schema, fmt)
-    return cells.select([F.col(field.name).try_cast(field.dataType) for field in schema])
-
-
-def _read_exports(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
     reader = spark.read.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {}))
     headers = reader.load(path).columns
     header_of = {HEADERS.get(header, header): header for header in headers}
@@ -95,37 +80,6 @@ def _read_exports(spark: SparkSession, path: str, schema: StructType, fmt: str)
         fields = [StructField(header, StringType()) for header in headers]
     else:
         fields = [StructField(header_of[field.name], field.dataType) for field in schema]
-        require_columns(spark, path, [field.name for field in fields])
-    return reader.schema(StructType(fields)).load(path).withColumnsRenamed(HEADERS)
-
-
-def _read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Each workbook is one sheet, saved when its file was. Rows are numbered in order of saving."""
-    typed = [name for name in schema.names if name not in _BOOKKEEPING]
-
-    def parse(batches):
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            headers, rows = read_worksheet(file["content"])
-            column_of = {HEADERS.get(header, header): column for header, column in headers.items()}
-            if absent := [name for name in typed if name not in column_of]:
-                raise ValueError(f"The sheet at {file['path']} lacks the columns {absent}")
-            cells = [[row.get(column_of[name]) for name in typed] for row in rows]
-            yield pa.record_batch(
-                {
-                    "path": pa.repeat(file["path"], len(cells)),
-                    "saved": pa.repeat(file["saved"], len(cells)),
-                    "line": pa.array(range(len(cells)), pa.int64()),
-                    "cells": pa.array(cells, pa.list_(pa.string())),
-                }
-            )
-
-    # Names that start with a tilde are the lock files of workbooks that someone has open.
-    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(path)
-    lines = workbooks.selectExpr("path", "unix_micros(modificationTime) AS saved", "content")
-    lines = lines.mapInArrow(parse, "path string, saved bigint, line bigint, cells array<string>")
-    return number_rows(materialize(lines), ["saved", "path", "line"], "row_id").selectExpr(
-        "row_id",
-        "xxhash64(path) AS sheet_id",
-        "timestamp_micros(saved) AS saved_at",
-        *[f"cells[{i}] AS {name}" for i, name in enumerate(typed)],
-    )
+        require_columns(spark, path, StructType(fields))
+    cells = reader.schema(StructType(fields)).load(path).withColumnsRenamed(HEADERS)
+    return cells.select([F.col(field.name).try_cast(field.dataType) for field in schema])

@@ -7,37 +7,40 @@ stores are safe too. One job at a time may write to a path.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lipomix.operators.joins import join_on
+from lipomix.operators.sizing import estimated_bytes
 from lipomix.session import concurrently
 from lipomix.sources import files
 from lipomix.sources.sheets import CSV_OPTIONS
-from lipomix.sources.tables import local_table
+from lipomix.sources.tables import local_table, widen
 
-# After this many patches a table is rewritten, which bounds what a read has to merge.
-MAX_PATCHES = 32
+# A table that is updated by key is divided into partitions of about this size, and divided anew
+# once they have grown to four times that.
+PARTITION_BYTES = 64 << 20
+MAX_PARTITIONS = 1 << 14
 
 _MARKER = "_COMMITTED"
-_KEY = "_KEY"
+_PARTITIONS = "_PARTITIONS"
 _SCHEMA = "_SCHEMA"
 _TARGET = "_TARGET"
-_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|delta|patch|link)(?:-(?P<tag>.+))?")
+_PARTITION = "key_partition"
+_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)(?:-(?P<tag>.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write. It is the ``full`` content or a ``link`` to outside files that are, or else a
-    ``delta`` of added rows or a ``patch`` of rows that replace those with the same key.
+    """One write: the ``full`` content, a ``link`` to outside files that are, a ``delta`` of added
+    rows, or the ``partitions`` that an update by key has rewritten.
     """
 
     path: str
@@ -46,6 +49,18 @@ class Version:
     tag: str | None
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's division by a hash of ``key``, and the version that holds each partition."""
+
+    key: str
+    n_partitions: int
+    holders: Mapping[str, str] = field(default_factory=dict)
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), self.n_partitions)
+
+
 class VersionedFolder:
     """A folder whose content is published version by version."""
 
@@ -101,7 +116,7 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table with atomic ``replace``, ``append`` and ``patch``.
+    """A Parquet table with atomic ``replace``, ``append`` and ``upsert``.
 
     A write may carry a tag, such as the id of a streaming batch. Repeating a tagged write does
     nothing, which makes retries safe.
@@ -111,26 +126,17 @@ class StoredTable(VersionedFolder):
         versions = list(self.versions())
         if not versions:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        patches = [version for version in versions if version.kind == "patch"]
-        return self._read_patched(versions, patches) if patches else self.read_versions(versions)
+        folders = [folder for version in versions for folder in self._folders(version)]
+        return self._read(folders, self._schema(versions[0].path))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         return self.read() if self.exists() else local_table(self.spark, [], schema)
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows of the one write that carried ``tag``."""
-        return self.read_versions([self.tagged(tag)])
-
-    def read_versions(self, versions: list[Version], schema: StructType | None = None) -> DataFrame:
-        """All rows that these writes stored, by default with the columns of the first."""
-        reader = self.spark.read.schema(schema or self._schema(versions[0].path))
-        return reader.parquet(*map(self._location, versions))
-
     def versions(self) -> Iterator[Version]:
         """The writes that make up the current content, newest first."""
         for version in self._committed():
             yield version
-            if version.kind in ("full", "link"):
+            if version.kind != "delta":
                 return
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
@@ -145,14 +151,29 @@ class StoredTable(VersionedFolder):
             df = df.to(schema)
         self._write(df, "delta", tag)
 
-    def patch(self, df: DataFrame, key: str, tag: str | None = None) -> None:
-        """Replace the stored rows of each ``key`` in ``df`` by those, writing nothing else.
+    def upsert(self, df: DataFrame, key: str, tag: str | None = None) -> None:
+        """Replace the stored rows of each ``key`` in ``df`` by those, and add the rows of new keys.
 
-        ``df`` needs all columns of the table, and may bring new ones.
+        Only the partitions that hold these keys are read and written again. A table that was last
+        written in another way is divided first. ``df`` needs all columns of the table and may bring
+        new ones. It is read several times.
         """
-        self._write(df, "patch" if self.exists() else "full", tag, key)
-        if len(list(self.versions())) > MAX_PATCHES:
-            self.compact()
+        stored = self.read_or_empty(df.schema)
+        if absent := [column for column in stored.dtypes if column not in df.dtypes]:
+            raise ValueError(f"{self.path} has the columns {absent}, which the new rows lack")
+        wanted = min(max(math.ceil(estimated_bytes(stored) / PARTITION_BYTES), 1), MAX_PARTITIONS)
+        divided = self._partitioning(next(self.versions(), None))
+        if divided is None or divided.key != key or 4 * divided.n_partitions < wanted:
+            divided = Partitioning(key, wanted)
+        else:
+            numbers = df.select(divided.number()).distinct().collect()
+            touched = {f"{_PARTITION}={number}" for (number,) in numbers}
+            others = {name: held for name, held in divided.holders.items() if name not in touched}
+            folders = [f"{self.path}/{held}/{name}" for name, held in divided.holders.items()]
+            stored = self._read([f for f in folders if f.split("/")[-1] in touched], stored.schema)
+            divided = Partitioning(key, divided.n_partitions, others)
+        kept = join_on(stored, df.select(key), [key], "left_anti", match_nulls=True)
+        self._write(df.unionByName(widen(kept, df.schema)), "partitions", tag, divided)
 
     def adopt(self, parquet_path: str, schema: StructType) -> "StoredTable":
         """Make existing Parquet files the content without copying them. They are only ever read."""
@@ -170,39 +191,53 @@ class StoredTable(VersionedFolder):
 
     def superseded(self) -> list[str]:
         """Folders that the current content no longer needs, for a retention job to expire."""
-        n_current = len(list(self.versions()))
-        return [version.path for version in islice(self._committed(), n_current, None)]
-
-    def _write(self, df: DataFrame, kind: str, tag: str | None, key: str | None = None) -> None:
+        needed = {version.path for version in self.versions()}
+        for divided in filter(None, map(self._partitioning, self.versions())):
+            needed.update(f"{self.path}/{held}" for held in divided.holders.values())
+        return [version.path for version in self._committed() if version.path not in needed]
+
+    def _write(
+        self, df: DataFrame, kind: str, tag: str | None, divided: Partitioning | None = None
+    ) -> None:
         if tag and self.has(tag):
             return
         with self.publish(kind, tag) as folder:
-            df.write.parquet(folder)
+            if divided:
+                self._write_partitions(df, folder, divided)
+            else:
+                df.write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_SCHEMA}", df.schema.toNullable().json())
-            if key:
-                files.write_text(self.spark, f"{folder}/{_KEY}", key)
+
+    def _write_partitions(self, df: DataFrame, folder: str, others: Partitioning) -> None:
+        placed = df.withColumn(_PARTITION, others.number()).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(folder)
+        written = [name for name in files.list_names(self.spark, folder) if "=" in name]
+        holders = {**others.holders, **dict.fromkeys(written, folder.split("/")[-1])}
+        saved = json.dumps(asdict(others) | {"holders": holders})
+        files.write_text(self.spark, f"{folder}/{_PARTITIONS}", saved)
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _schema(self, folder: str) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{_SCHEMA}")))
 
-    def _location(self, version: Version) -> str:
+    def _partitioning(self, version: Version | None) -> Partitioning | None:
+        if version is None or version.kind != "partitions":
+            return None
+        saved = files.read_text(self.spark, f"{version.path}/{_PARTITIONS}")
+        return Partitioning(**json.loads(saved))
+
+    def _folders(self, version: Version) -> list[str]:
+        if version.kind in ("full", "delta"):
+            return [version.path]
         if version.kind == "link":
-            return files.read_text(self.spark, f"{version.path}/{_TARGET}")
-        return version.path
-
-    def _read_patched(self, versions: list[Version], patches: list[Version]) -> DataFrame:
-        """The rows of all versions, without those whose key a later patch holds."""
-        key = files.read_text(self.spark, f"{patches[0].path}/{_KEY}")
-        schema = self._schema(versions[0].path)
-        parts = {
-            version: self.read_versions([version], schema).withColumn("_no", F.lit(version.number))
-            for version in versions
-        }
-        patched = reduce(DataFrame.union, [parts[version] for version in patches])
-        newest = patched.groupBy(key).agg(F.max("_no").alias("_newest"))
-        written = reduce(DataFrame.union, parts.values())
-        rows = join_on(written, newest, [key], "left", match_nulls=True)
-        return rows.where("_no >= nvl(_newest, 0)").drop("_no", "_newest")
+            return [files.read_text(self.spark, f"{version.path}/{_TARGET}")]
+        if divided := self._partitioning(version):
+            return [f"{self.path}/{held}/{name}" for name, held in divided.holders.items()]
+        raise ValueError(f"Compact {self.path} with the release that wrote {version.path}")
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame], fmt: str = "parquet") -> None:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Sheets and trials can be months late and must still count, so no job sets a watermark. Every job
-resumes from its checkpoint without losing or doubling rows.
+The keys seen so far and all running summaries are Spark's own streaming state. Sheets and trials
+can be months late and must still count, so no job sets a watermark. Every job resumes from its
+checkpoint without losing or doubling rows.
 """

@@ -12,8 +12,8 @@ from lipomix.streaming.feeds import Feed
 def follow_corrections(feed: Feed, catalogue: StoredTable) -> StreamingQuery:
     """Merge corrections into the api catalogue. An older one never overwrites a newer one."""
 
-    def merge(batch: DataFrame, tag: str) -> None:
-        corrected = with_backup_values(catalogue.read(), batch).where("updated")
-        catalogue.patch(corrected.drop("updated"), "row_id", tag)
+    def corrected(batch: DataFrame) -> DataFrame:
+        return with_backup_values(catalogue.read(), batch).where("updated").drop("updated")
 
-    return feed.start(feed.read(catalogue.spark, API_BACKUP_SHEET), merge)
+    corrections = feed.read(catalogue.spark, API_BACKUP_SHEET)
+    return feed.upsert_into(catalogue, corrections, "row_id", corrected)

@@ -4,20 +4,20 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lipomix.operators.joins import join_on
 from lipomix.sources import files
-from lipomix.sources.footers import from_complete_files
+from lipomix.sources.columns import read_complete
 from lipomix.sources.scratch import materialize, scratch_folder, scratch_scope
 from lipomix.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
 
-# Receives a batch and a tag that is the same whenever that batch is delivered again.
-BatchJob = Callable[[DataFrame, str], None]
+# Turns a batch into the rows to store, with operations that a stream does not have.
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,39 +45,69 @@ class Feed:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows. A file that lacks a column fails its batch before any write."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        reader = spark.readStream.schema(schema).options(**limit)
-        return from_complete_files(reader.parquet(self.folder))
-
-    def start(self, stream: DataFrame, job: BatchJob, mode: str = "append") -> StreamingQuery:
-        """Run ``job`` on every batch. Passing the tag on to its writes makes them exactly-once."""
-
-        def tagged(batch: DataFrame, batch_id: int) -> None:
+        return read_complete(spark.readStream.options(**limit), self.folder, schema)
+
+    def new_to(self, table: StoredTable, stream: DataFrame, key: str) -> DataFrame:
+        """The first row of each ``key``, unless the table held it before this feed first ran."""
+        inherited = StoredTable(table.spark, f"{self.checkpoint}/inherited")
+        if table.exists() and not files.exists(table.spark, f"{self.checkpoint}/offsets"):
+            inherited.replace(table.read().select(key).distinct())
+        firsts = first_deliveries(stream, key)
+        return firsts.join(inherited.read(), key, "left_anti") if inherited.exists() else firsts
+
+    def append_to(
+        self, table: StoredTable, stream: DataFrame, prepare: Preparation = lambda batch: batch
+    ) -> StreamingQuery:
+        """Add the rows of every batch to the table."""
+        return self._start(table, stream, lambda batch, tag: table.append(prepare(batch), tag))
+
+    def upsert_into(
+        self,
+        table: StoredTable,
+        stream: DataFrame,
+        key: str,
+        prepare: Preparation = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Replace the table's rows of every ``key`` that a batch has changed."""
+
+        def upsert(batch: DataFrame, tag: str) -> None:
+            table.upsert(materialize(prepare(batch)), key, tag)
+
+        return self._start(table, stream, upsert)
+
+    def _start(
+        self, table: StoredTable, stream: DataFrame, write: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
+        """Write each batch exactly once, under a tag that is the same when it comes again."""
+
+        def write_once(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start again with a new checkpoint; the query id tells such runs apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                job(batch, f"{query_id}-{batch_id}")
+            if table.has(tag := f"{query_id}-{batch_id}"):
+                # Nothing is left to write, but Spark saves its state only by computing the batch.
+                batch.write.format("noop").mode("append").save()
+            else:
+                with scratch_scope():
+                    write(batch, tag)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.outputMode(mode)
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(tagged)
+            .foreachBatch(write_once)
             .start()
         )
 
 
-def fold_into(
-    table: StoredTable,
-    news: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    tag: str,
-) -> None:
-    """For each ``key`` among the news, store ``combine`` of its new rows and its stored ones."""
-    if table.exists():
-        news = materialize(news)
-        touched = news.select(key).distinct()
-        stored = join_on(table.read(), touched, [key], "inner", match_nulls=True)
-        news = news.unionByName(stored.select(*news.columns))
-    table.patch(combine(news), key, tag)
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each integer ``key``, however much later a copy of it arrives.
+
+    Spark would shuffle every copy to the task that holds the key, so they are thinned out before.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

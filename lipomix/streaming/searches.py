@@ -1,17 +1,16 @@
 """Follow running searches, scored candidates and finished training runs."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lipomix.functions.text import parse_utc_time
 from lipomix.lab.runs import TREND_RUNS
-from lipomix.operators.ranking import first_per_key, top_per_group
+from lipomix.operators.ranking import first_values
 from lipomix.schemas import CANDIDATE_POOL, RUN_RECORDS, SEARCH_TRIALS
-from lipomix.search.candidates import best_predicted, with_predicted_efficiency
+from lipomix.search.candidates import with_predicted_efficiency
 from lipomix.search.trials import VALID_TRIAL
 from lipomix.sources.stored import StoredTable
-from lipomix.streaming.feeds import Feed, fold_into
+from lipomix.streaming.feeds import Feed
 
 
 def follow_studies(feed: Feed, progress: StoredTable) -> StreamingQuery:
@@ -29,64 +28,48 @@ def follow_studies(feed: Feed, progress: StoredTable) -> StreamingQuery:
             F.max("finished_at").alias("last_finished_at"),
         )
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, "study_id", F.desc("n_trials"))
-
-    def upsert(changed: DataFrame, tag: str) -> None:
-        if progress.has(tag):
-            # Nothing is left to write, but Spark saves its own state only by computing the batch.
-            changed.write.format("noop").mode("append").save()
-        else:
-            fold_into(progress, changed, "study_id", newest, tag)
-
-    return feed.start(studies, upsert, "update")
+    return feed.upsert_into(progress, studies, "study_id")
 
 
 def follow_leaderboard(feed: Feed, leaderboard: StoredTable, k: int = 5) -> StreamingQuery:
     """Keep each api's ``k`` candidates with the highest prediction. They are all the state."""
-    candidates = with_predicted_efficiency(feed.read(leaderboard.spark, CANDIDATE_POOL)).select(
-        "api", "candidate_id", "round_id", "predicted_ee"
-    )
-
-    def leaders(rows: DataFrame) -> DataFrame:
-        ranked = best_predicted(rows, "api", "candidate_id", k)
-        return ranked.select("api", "rank_no", "candidate_id", "round_id", "predicted_ee")
-
-    return feed.start(
-        candidates, lambda batch, tag: fold_into(leaderboard, batch, "api", leaders, tag)
+    entry = F.expr("struct(-predicted_ee AS order, candidate_id, round_id, predicted_ee)")
+    leaders = (
+        with_predicted_efficiency(feed.read(leaderboard.spark, CANDIDATE_POOL))
+        .groupBy("api")
+        .agg(first_values(entry, k).alias("leaders"))
+        .select("api", F.posexplode("leaders"))
+        .selectExpr("api", "pos + 1 AS rank_no", "col.*")
+        .drop("order")
     )
+    return feed.upsert_into(leaderboard, leaders, "api")
 
 
 def follow_run_trend(feed: Feed, trend: StoredTable) -> StreamingQuery:
     """Keep each target's run count, best result and the average of its latest runs current.
 
-    The stored row carries those latest runs in ``recent``: a late run may still belong among them.
+    The state holds those latest runs themselves: a late run may still belong among them.
     """
-    runs = (
+    run = F.struct("run_time", "id", "best_predicted_ee")
+    results = "array_compact(recent.best_predicted_ee)"
+    mean = f"try_divide(aggregate({results}, 0D, (total, ee) -> total + ee), size({results}))"
+    targets = (
         feed.read(trend.spark, RUN_RECORDS)
         .withColumn("run_time", parse_utc_time("created_at"))
         .where("api_name IS NOT NULL AND run_time IS NOT NULL")
+        .groupBy("api_name")
+        .agg(
+            F.count("*").alias("n_runs"),
+            first_values(run, TREND_RUNS, descending=True).alias("recent"),
+            F.max("best_predicted_ee").alias("best_ee"),
+        )
         .selectExpr(
             "api_name",
-            "1L AS n_runs",
-            "best_predicted_ee AS best_ee",
-            "array(struct(run_time, id, best_predicted_ee)) AS recent",
+            "n_runs",
+            "recent[0].id AS last_id",
+            "recent[0].run_time AS last_run_time",
+            f"{mean} AS rolling_mean",
+            "best_ee",
         )
     )
-
-    def summarise(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy("api_name").agg(
-            F.sum("n_runs").alias("n_runs"), F.max("best_ee").alias("best_ee")
-        )
-        known = parts.select("api_name", F.explode("recent").alias("run"))
-        latest = top_per_group(known, "api_name", [F.desc("run")], TREND_RUNS)
-        recent = latest.groupBy("api_name").agg(
-            F.expr("max(run).id AS last_id"),
-            F.max("run.run_time").alias("last_run_time"),
-            F.avg("run.best_predicted_ee").alias("rolling_mean"),
-            F.collect_list("run").alias("recent"),
-        )
-        return totals.join(recent, "api_name")
-
-    return feed.start(runs, lambda batch, tag: fold_into(trend, batch, "api_name", summarise, tag))
+    return feed.upsert_into(trend, targets, "api_name")

@@ -12,8 +12,7 @@ from lipomix.schemas import FORMULATION_SHEET
 from lipomix.session import together
 from lipomix.sources.scratch import materialize
 from lipomix.sources.stored import StoredTable
-from lipomix.streaming.feeds import Feed, fold_into
-from lipomix.streaming.keys import unseen
+from lipomix.streaming.feeds import Feed, first_deliveries
 
 ENRICHED_COLUMNS = (
     "row_id",
@@ -30,19 +29,12 @@ ENRICHED_COLUMNS = (
 
 def follow_experiments(feed: Feed, experiments: StoredTable) -> StreamingQuery:
     """Store every valid sheet row once, however late or often it is delivered."""
+    fresh = sheet_experiments(_new_rows(feed, experiments), "sheet_id", "saved_at")
+    return feed.append_to(experiments, fresh)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        fresh = unseen(batch, experiments, "row_id")
-        experiments.append(sheet_experiments(fresh, "sheet_id", "saved_at"), tag)
 
-    return feed.start(feed.read(experiments.spark, FORMULATION_SHEET).where(VALID_ROW), store)
-
-
-def follow_daily_stats(feed: Feed, days: StoredTable, ledger: StoredTable) -> StreamingQuery:
-    """Keep counts and efficiency per day of saving current; a late row revises its own day.
-
-    ``ledger`` gets one narrow row per sheet row, so that a redelivered row is not counted again.
-    """
+def follow_daily_stats(feed: Feed, days: StoredTable) -> StreamingQuery:
+    """Keep counts and efficiency per day of saving current; a late row revises its own day."""
     ee_mean, _ = parse_measurement("ee_pct")
     rows = feed.read(days.spark, FORMULATION_SHEET).select(
         "row_id",
@@ -50,28 +42,18 @@ def follow_daily_stats(feed: Feed, days: StoredTable, ledger: StoredTable) -> St
         F.expr(VALID_ROW).alias("valid"),
         F.when(F.expr(VALID_ROW), ee_mean).alias("ee_mean"),
     )
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("n_rows", "n_valid", "n_measured", "sum_ee")]
-        return (
-            parts.groupBy("saved_on")
-            .agg(*totals, F.max("best_ee").alias("best_ee"))
-            .withColumn("mean_ee", F.try_divide("sum_ee", "n_measured"))
+    totals = (
+        first_deliveries(rows, "row_id")
+        .groupBy("saved_on")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("valid").alias("n_valid"),
+            F.count("ee_mean").alias("n_measured"),
+            F.avg("ee_mean").alias("mean_ee"),
+            F.max("ee_mean").alias("best_ee"),
         )
-
-    def count(batch: DataFrame, tag: str) -> None:
-        ledger.append(unseen(batch, ledger, "row_id"), tag)
-        news = ledger.read_tagged(tag).selectExpr(
-            "saved_on",
-            "1L AS n_rows",
-            "bigint(valid) AS n_valid",
-            "bigint(ee_mean IS NOT NULL) AS n_measured",
-            "ee_mean AS sum_ee",
-            "ee_mean AS best_ee",
-        )
-        fold_into(days, news, "saved_on", add_up, tag)
-
-    return feed.start(rows, count)
+    )
+    return feed.upsert_into(days, totals, "saved_on")
 
 
 def follow_features(feed: Feed, enriched: StoredTable, tables: LabTables) -> StreamingQuery:
@@ -86,12 +68,15 @@ def follow_features(feed: Feed, enriched: StoredTable, tables: LabTables) -> Str
         lambda: materialize(tables.lipid_catalogue),
     )
 
-    def enrich(batch: DataFrame, tag: str) -> None:
-        rows = sheet_experiments(unseen(batch, enriched, "row_id"))
-        rows = mixture.with_mixture_features(rows, medians["api_qty"])
+    def enrich(batch: DataFrame) -> DataFrame:
+        rows = mixture.with_mixture_features(materialize(batch), medians["api_qty"])
         rows = lipids.with_lipid_features(rows, lipid_catalogue, "row_id", lipids.WEIGHTED_FEATURES)
         rows = apis.with_api_columns(rows, api_entries, "row_id")
-        rows = apis.with_imputed_descriptors(rows, medians)
-        enriched.append(rows.selectExpr(*ENRICHED_COLUMNS), tag)
+        return apis.with_imputed_descriptors(rows, medians).selectExpr(*ENRICHED_COLUMNS)
+
+    return feed.append_to(enriched, sheet_experiments(_new_rows(feed, enriched)), enrich)
+
 
-    return feed.start(feed.read(enriched.spark, FORMULATION_SHEET).where(VALID_ROW), enrich)
+def _new_rows(feed: Feed, table: StoredTable) -> DataFrame:
+    valid = feed.read(table.spark, FORMULATION_SHEET).where(VALID_ROW).drop("sr_no")
+    return feed.new_to(table, valid, "row_id")

@@ -1,15 +1,24 @@
 """An export is refused if any one of its files lacks a column, and nothing stored changes."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from lipomix.catalogue import apis
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
 from lipomix.lab.sheets import import_sheets
+from lipomix.plans import catalogue, catalogue_sql, lab, lab_sql, streams_sql
+from lipomix.schemas import TABLES
 from lipomix.search.cycle import Inbox, run_cycle
+from lipomix.sources.columns import incomplete_files, read_complete
+from lipomix.sources.sheets import HEADERS, read_sheet
 from lipomix.sources.tables import load_tables, table_path
+from lipomix.streaming.feeds import Feed
+from lipomix.streaming.sheets import follow_daily_stats
+from lipomix.workspace import Workspace
 from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_same_rows, rows, run_sql
 
 STORED = ("formulations", "lipid_properties", "api_properties")
 INBOX = "formulation_sheet lipid_sheet api_backup_sheet api_requests compound_registry".split()
@@ -46,3 +55,67 @@ def test_the_second_file_lacks_a_column(spark, workspace, odd_dir, tmp_path, job
     with pytest.raises(ValueError, match=rf"b.parquet lacks the columns \['{column}'\]"):
         jobs[job]()
     assert [table.latest() for table in tables] == before
+
+
+@pytest.mark.parametrize("name", [*INBOX, "candidate_pool", "search_trials", "run_records"])
+def test_an_absent_column_of_any_type_is_told_from_an_empty_one(spark, tmp_path, name):
+    whole, schema = arrow_table(name, ODD_TABLES[name] * 700), TABLES[name]
+    pq.write_table(whole, tmp_path / "whole")
+    pq.write_table(arrow_table(name, [{}]), tmp_path / "nulls")
+    for column in schema.names:
+        pq.write_table(whole.drop_columns(column), tmp_path / column)
+    found = rows(incomplete_files(spark, str(tmp_path), schema))
+    assert sorted((Path(row["file"]).name, *row["absent"]) for row in found) == sorted(
+        zip(schema.names, schema.names, strict=True)
+    )
+    complete = read_complete(spark.read, str(tmp_path / "whole"), schema)
+    assert complete.schema == schema and complete.count() == len(whole)
+
+
+def test_typed_headers_are_checked_too_and_the_files_are_counted(spark, tmp_path):
+    schema = TABLES["formulation_sheet"]
+    typed = {column: header for header, column in HEADERS.items() if column in schema.names}
+    whole = arrow_table("formulation_sheet", ODD_TABLES["formulation_sheet"]).rename_columns(typed)
+    pq.write_table(whole, tmp_path / "a.parquet")
+    assert read_sheet(spark, str(tmp_path), schema).schema == schema
+    for name in "bc":
+        pq.write_table(whole.drop_columns(["Qty.1", "EE (%)"]), tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match=r"b.parquet lacks the columns \['Qty.1', 'EE .*; 2 files"):
+        read_sheet(spark, str(tmp_path), schema)
+
+
+@pytest.fixture(scope="module")
+def mounted(spark, tmp_path_factory):
+    """Turns a local path into one that only Hadoop's file systems can open."""
+    base = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./files", base.as_uri())
+    return lambda path: f"viewfs://lab/files/{Path(path).relative_to(base)}"
+
+
+@pytest.mark.parametrize(
+    ("analysis", "sql"),
+    [
+        (lab.import_formulation_sheet, lab_sql.IMPORT_FORMULATION_SHEET),
+        (catalogue.import_lipid_sheet, catalogue_sql.IMPORT_LIPID_SHEET),
+        (catalogue.import_backup_properties, catalogue_sql.IMPORT_BACKUP_PROPERTIES),
+        (catalogue.build_api_catalogue, catalogue_sql.BUILD_API_CATALOGUE),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_imports_need_no_file_access_but_sparks(spark, odd_dir, mounted, analysis, sql):
+    assert_same_rows(rows(analysis(spark, mounted(odd_dir))), run_sql(sql, odd_dir))
+
+
+def test_a_stream_needs_no_file_access_but_sparks(spark, odd_dir, tmp_path, mounted):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    whole = arrow_table("formulation_sheet", ODD_TABLES["formulation_sheet"])
+    pq.write_table(whole, arrivals / "a.parquet")
+    days = Workspace(spark, mounted(tmp_path / "workspace")).table("days")
+    feed = Feed(mounted(arrivals), str(tmp_path / "checkpoint"))
+    follow_daily_stats(feed, days).awaitTermination()
+
+    pq.write_table(whole.drop_columns("qty"), arrivals / "b.parquet")
+    with pytest.raises(Exception, match=r"viewfs://.*b.parquet lacks the columns \['qty'\]"):
+        follow_daily_stats(feed, days).awaitTermination()
+    assert_same_rows(rows(days.read()), run_sql(streams_sql.STREAM_DAILY_SHEET_STATS, odd_dir))

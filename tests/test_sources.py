@@ -2,21 +2,21 @@
 
 import os
 from pathlib import Path
-from string import ascii_uppercase
 from types import SimpleNamespace
-from zipfile import ZipFile
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lipomix.schemas import API_BACKUP_SHEET, FORMULATION_SHEET, FORMULATIONS, LIPID_SHEET
+from lipomix.session import concurrently
 from lipomix.sources import files
+from lipomix.sources import stored as stored_tables
+from lipomix.sources.reuse import SavedResults, rows_digest
 from lipomix.sources.scratch import checkpoint_root, materialize
 from lipomix.sources.sheets import CSV_OPTIONS, HEADERS, read_sheet
 from lipomix.sources.stored import StoredTable, publish_reports
-from lipomix.sources.tables import load_table, table_path, widen
-from tests.support import assert_same_rows, by, failing, rows, stopped
+from lipomix.sources.tables import load_table, local_table, table_path, widen
+from tests.support import assert_same_rows, by, failing, rows, stop, stopped
 
 
 @pytest.fixture
@@ -86,6 +86,75 @@ def test_adopted_files_are_extended_but_never_changed(spark, stored, odd_dir):
     assert source.read_bytes() == before
 
 
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, stored, monkeypatch):
+    monkeypatch.setattr(stored_tables, "PARTITION_BYTES", 2000)
+    stored.replace(spark.range(5000, numPartitions=1).withColumn("value", F.lit("old")))
+    stored.upsert(spark.range(1).withColumn("value", F.lit("first")), "id")
+    before = set(stored.read().inputFiles())
+    stored.upsert(spark.range(7, 8).selectExpr("id", "'second' AS value", "1 AS added"), "id")
+    after = set(stored.read().inputFiles())
+    assert len(before) > 8 and len(before - after) == len(after - before) == 1
+
+    expected = {i: {"id": i, "value": "old", "added": None} for i in range(5000)}
+    expected[0]["value"], expected[7] = "first", {"id": 7, "value": "second", "added": 1}
+    assert by(stored.read(), "id") == expected
+    assert [Path(path).name for path in stored.superseded()] == ["0000000001-full"]
+
+
+def test_upserts_equal_a_dictionary_while_the_table_grows(spark, stored, monkeypatch):
+    monkeypatch.setattr(stored_tables, "PARTITION_BYTES", 500)
+    batches = [[], [1, 1, None], range(600), [None, 1, 1, 1], range(590, 620), [], [1, 700]]
+    expected = {}
+    for number, keys in enumerate(batches):
+        changed = local_table(spark, [(key, number) for key in keys], "key int, batch int")
+        stored.upsert(changed, "key")
+        expected |= {key: [{"key": key, "batch": number}] * keys.count(key) for key in keys}
+        if number == 4:
+            stored.append(local_table(spark, [(700, 4), (701, 4)], "key int, batch int"))
+            expected |= {key: [{"key": key, "batch": 4}] for key in (700, 701)}
+        assert_same_rows(rows(stored.read()), sum(expected.values(), []))
+    assert len(stored.read().inputFiles()) > 4
+
+
+def test_a_stopped_upsert_changes_nothing_and_one_that_lacks_a_column_is_refused(spark, stored):
+    stored.upsert(spark.range(3).withColumn("value", F.lit(0)), "id")
+    with stopped():
+        stored.upsert(failing(spark.range(9), "id = 8").withColumn("value", F.lit(1)), "id")
+    with pytest.raises(ValueError, match="value"):
+        stored.upsert(spark.range(9), "id")
+    assert sorted(by(stored.read(), "id", "value")) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_a_digest_follows_the_content_and_not_the_order(spark):
+    def digest(*records):
+        return rows_digest(local_table(spark, list(records), "a array<double>, b string"))
+
+    first, second = ([1.0, None], "x"), ([], None)
+    assert digest(first, second) == digest(second, first)
+    changed = [(first,), (first, second), (first, first, second), (([None, 1.0], "x"), second), ()]
+    assert len({digest(*records) for records in changed}) == len(changed)
+
+
+def test_a_result_is_made_once_for_its_inputs_unless_that_stopped(spark, tmp_path):
+    made = []
+
+    def make(folder: str) -> str:
+        files.write_text(spark, f"{folder}/result", str(len(made)))
+        made.append(folder)
+        return load(folder)
+
+    def load(folder: str) -> str:
+        return files.read_text(spark, f"{folder}/result")
+
+    def get(inputs, make=make):
+        return SavedResults(spark, tmp_path).get("numbers", inputs, make, load)
+
+    with stopped():
+        get((1,), lambda folder: stop(make(folder)))
+    assert concurrently(spark, get, [(1,)] * 4) == ["1"] * 4
+    assert [get((2,)), get((1,)), len(made)] == ["2", "1", 3]
+
+
 def test_reports_are_published_side_by_side(spark, tmp_path):
     first = publish_reports(tmp_path, {"numbers": spark.range(2)}, "csv")
     second = publish_reports(tmp_path, {"numbers": spark.range(3)}, "csv")
@@ -120,52 +189,6 @@ def test_an_export_without_a_needed_column_is_refused(spark, odd_dir, tmp_path,
         read_sheet(spark, str(tmp_path / "export"), FORMULATION_SHEET, fmt)
 
 
-def write_workbook(path, lines, saved):
-    """A minimal workbook in which text is shared, as a spreadsheet program would save it."""
-    strings = [cell for line in lines for cell in line if isinstance(cell, str)]
-
-    def cell_xml(address, value):
-        if isinstance(value, str):
-            return f'<c r="{address}" t="s"><v>{strings.index(value)}</v></c>'
-        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
-
-    sheet = "".join(
-        f"<row>{''.join(cell_xml(f'{ascii_uppercase[i]}{n}', v) for i, v in enumerate(line))}</row>"
-        for n, line in enumerate(lines, start=1)
-    )
-    runs = "".join(f"<si><r><t>{text[:1]}</t></r><r><t>{text[1:]}</t></r></si>" for text in strings)
-    parts = {
-        "workbook.xml": '<sheets xmlns:r="urn:links"><sheet name="Data" r:id="rId7"/></sheets>',
-        "_rels/workbook.xml.rels": '<Relationship Id="rId7" Target="worksheets/sheet3.xml"/>',
-        "worksheets/sheet3.xml": f"<sheetData>{sheet}</sheetData>",
-        "sharedStrings.xml": runs,
-    }
-    with ZipFile(path, "w") as archive:
-        for name, body in parts.items():
-            archive.writestr(f"xl/{name}", f'<root xmlns="urn:sheets">{body}</root>')
-    os.utime(path, (saved, saved))
-
-
-def test_workbooks_are_read_in_order_of_saving_and_each_one_is_checked(spark, tmp_path):
-    headers = ["Sr. no.", "L-1", "Qty", "L-2", "Qty", "L-3", "Qty", "Drug", None]
-    headers += ["Qty of drug", "EE (%)"]
-    row = [1, "DPPC", 7.5, "Chol", 2, None, None, None, "Alpha", 1, "61.8 ± 2.4"]
-    write_workbook(tmp_path / "a.xlsx", [headers, [], row], saved=2000)
-    write_workbook(tmp_path / "b.xlsx", [headers, [None, "DOPE"]], saved=1000)
-    write_workbook(tmp_path / "c.xlsx", [headers], saved=1000)
-    (tmp_path / "~$a.xlsx").write_text("not a workbook")
-
-    sheet = by(read_sheet(spark, str(tmp_path), FORMULATION_SHEET, "xlsx"), "row_id")
-    assert [sheet[row_id]["l_1"] for row_id in sorted(sheet)] == ["DOPE", None, "DPPC"]
-    assert list(sheet[3].values())[3:] == [None if cell is None else str(cell) for cell in row]
-    assert sheet[3]["saved_at"].timestamp() == 2000
-    assert sheet[1]["sheet_id"] != sheet[2]["sheet_id"] == sheet[3]["sheet_id"]
-
-    write_workbook(tmp_path / "d.xlsx", [headers[:-1]], saved=3000)
-    with pytest.raises(PythonException, match=r"d.xlsx lacks the columns \['ee_pct'\]"):
-        read_sheet(spark, str(tmp_path), FORMULATION_SHEET, "xlsx")
-
-
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(checkpoint_root(spark) in path for path in materialize(spark.range(3)).inputFiles())
 

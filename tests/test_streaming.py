@@ -11,11 +11,10 @@ from lipomix.sources import files
 from lipomix.sources import stored as stored_tables
 from lipomix.sources.scratch import checkpoint_root
 from lipomix.sources.stored import StoredTable
-from lipomix.sources.tables import load_table, local_table
+from lipomix.sources.tables import load_table
 from lipomix.streaming import searches, sheets
 from lipomix.streaming.catalogue import follow_corrections
 from lipomix.streaming.feeds import Feed
-from lipomix.streaming.keys import BUCKET_WIDTH, unseen
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_rows, rows, run_sql, stop, stopped
 
@@ -32,10 +31,10 @@ SOURCES = {
 
 @pytest.fixture
 def jobs(spark, workspace, odd_dir):
-    ledger, tables = workspace.table("ledger"), LabTables.load(spark, odd_dir)
+    tables = LabTables.load(spark, odd_dir)
     return {
         "sheet_import": sheets.follow_experiments,
-        "daily_sheet_stats": lambda feed, days: sheets.follow_daily_stats(feed, days, ledger),
+        "daily_sheet_stats": sheets.follow_daily_stats,
         "feature_enrichment": lambda feed, stored: sheets.follow_features(feed, stored, tables),
         "backup_upsert": follow_corrections,
         "study_progress": searches.follow_studies,
@@ -102,7 +101,10 @@ def test_a_feed_with_an_interval_keeps_running(spark, workspace, odd_dir):
 def test_a_file_that_lacks_a_column_stops_the_stream_before_it_writes(
     workspace, odd_dir, tmp_path, jobs, name, column
 ):
-    stored, arrivals = workspace.adopt(odd_dir, "api_properties"), tmp_path / "new files"
+    stored, arrivals = workspace.table("result"), tmp_path / "new files"
+    if name == "backup_upsert":
+        stored = workspace.adopt(odd_dir, "api_properties")
+    before = list(stored.versions())
     arrivals.mkdir()
     whole = arrow_table(SOURCES[name], ODD_TABLES[SOURCES[name]])
     pq.write_table(whole, arrivals / "a.parquet")
@@ -110,28 +112,25 @@ def test_a_file_that_lacks_a_column_stops_the_stream_before_it_writes(
     feed = Feed(str(arrivals), workspace.checkpoint_folder(name))
     with pytest.raises(Exception, match=rf"b.parquet lacks the columns \['{column}'\]"):
         jobs[name](feed, stored).awaitTermination()
-    assert len(list(stored.versions())) == 1
-
+    assert list(stored.versions()) == before
 
-def test_a_very_late_row_opens_only_its_own_bucket_of_keys(spark, workspace):
-    stored = workspace.table("result")
-
-    def batch(*buckets):
-        keys = [(bucket * BUCKET_WIDTH + offset,) for bucket in buckets for offset in (1, 2)]
-        return local_table(spark, keys, "row_id long")
 
-    for bucket in range(8):
-        stored.append(unseen(batch(bucket), stored, "row_id"))
-    fresh = unseen(batch(0, 7, 8), stored, "row_id")
-    opened = {path.split("/")[-2] for path in fresh.inputFiles() if stored.path in path}
-    assert opened == {"bucket=0", "bucket=7"}
-    assert_same_rows(rows(fresh), rows(batch(8)))
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, workspace, odd_dir):
+    sheet, stored = load_table(spark, odd_dir, "formulation_sheet"), workspace.table("result")
+    flood = sheet.selectExpr("*", "explode(sequence(1, 500))").drop("col")
+    query = sheets.follow_experiments(Feed.replaying(flood), stored)
+    query.awaitTermination()
+    expected = run_sql(streams_sql.STREAM_SHEET_IMPORT, odd_dir)
+    assert_same_rows(rows(stored.read()), expected)
+    for (state,) in (progress.stateOperators for progress in query.recentProgress):
+        assert state.numRowsTotal == len(expected) >= state.customMetrics["numDroppedDuplicateRows"]
 
 
-def test_batches_write_only_changed_rows_and_leave_no_scratch(
+def test_batches_rewrite_only_touched_partitions_and_leave_no_scratch(
     spark, workspace, odd_dir, monkeypatch
 ):
-    monkeypatch.setattr(stored_tables, "MAX_PATCHES", 3)
+    monkeypatch.setattr(stored_tables, "PARTITION_BYTES", 1)
+    monkeypatch.setattr(stored_tables, "MAX_PARTITIONS", 16)
     catalogue = workspace.adopt(odd_dir, "api_properties")
     corrections = Feed.replaying(load_table(spark, odd_dir, "api_backup_sheet"), n_batches=4)
     runs = Feed.replaying(load_table(spark, odd_dir, "run_records"))
@@ -140,8 +139,7 @@ def test_batches_write_only_changed_rows_and_leave_no_scratch(
     searches.follow_run_trend(runs, workspace.table("trend")).awaitTermination()
     assert files.list_names(spark, checkpoint_root(spark)) == scratch
 
-    patch, compacted = catalogue.versions()
-    assert (patch.kind, compacted.kind) == ("patch", "full")
-    assert catalogue.read_versions([patch]).where("backup_row_id IS NULL").isEmpty()
+    writers = {path.split("/")[-3] for path in catalogue.read().inputFiles()}
+    assert len(writers) > 1 and min(writers).startswith("0000000002-partitions")
     expected = run_sql(streams_sql.STREAM_BACKUP_UPSERT, odd_dir)
     assert_same_rows(rows(catalogue.read().select(*expected[0])), expected)
