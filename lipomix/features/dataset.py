@@ -121,6 +121,12 @@ class FeatureLayout:
         return [*apis.API_FEATURES, *apis.API_FLAGS, *mixture.SLOT_FRACTIONS, *self.lipid_features]
 
 
+def features_hash() -> Column:
+    """One number for a row's packed ``features``. A hash skips nulls, so their places are added."""
+    gaps = F.transform("features.values", lambda value: value.isNull())
+    return F.xxhash64("features", gaps).alias("features_hash")
+
+
 def training_dataset(tables: LabTables, layout: FeatureLayout, *carried: str) -> DataFrame:
     """Label and features of every experiment, once per catalogue row of its api.
 

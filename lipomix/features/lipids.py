@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.operators.joins import lookup
+from lipomix.operators.joins import SizedTable
 from lipomix.operators.ranking import first_per_key
 from lipomix.operators.sizing import across_cores
 from lipomix.schemas import QUANTITY_COLUMNS, SLOTS
@@ -130,9 +130,10 @@ def profiles_of(names: Sequence[str], catalogue: DataFrame) -> list[dict]:
 def _with_slot_entries(named: DataFrame, catalogue: DataFrame, row_id: str) -> DataFrame:
     """For the names in ``slot_1`` to ``slot_3``, add their first catalogue rows' columns."""
     values = {"row_id": "row_id"} | {name: f"double({name})" for name in property_names(catalogue)}
-    entries = first_per_key(catalogue, "lipid_name", "row_id")
+    typed = [f"{value} AS {name}" for name, value in values.items()]
+    firsts = first_per_key(catalogue, "lipid_name", "row_id").selectExpr("lipid_name", *typed)
+    entries = SizedTable.of(firsts)
     for slot in SLOTS:
-        prefixed = [f"{value} AS slot_{slot}_{name}" for name, value in values.items()]
-        table = entries.selectExpr(f"lipid_name AS slot_{slot}", *prefixed)
-        named = lookup(named, table, f"slot_{slot}", spread_by=row_id)
+        table = entries.named(f"slot_{slot}", *[f"slot_{slot}_{name}" for name in values])
+        named = table.lookup(named, f"slot_{slot}", spread_by=row_id)
     return named

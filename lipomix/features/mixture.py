@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lipomix.functions.recipes import UNAVAILABLE_LIPIDS, fraction_column, in_role_order, priority
-from lipomix.operators.joins import lookup
+from lipomix.operators.joins import SizedTable
 from lipomix.operators.ordering import number_rows
 from lipomix.operators.scaling import sql_double
 from lipomix.schemas import LIPID_COLUMNS, QUANTITY_COLUMNS, SLOTS
@@ -74,10 +74,10 @@ def with_shares(mixtures: DataFrame, vocabulary: DataFrame, row_id: str) -> Data
 
     They are null for a zero total.
     """
-    rows, entries = mixtures, []
+    rows, entries, sized = mixtures, [], SizedTable.of(vocabulary)
     for slot in SLOTS:
-        axes = vocabulary.toDF(f"lipid_{slot}", f"_axis_{slot}")
-        rows = lookup(rows, axes, f"lipid_{slot}", spread_by=row_id)
+        axes = sized.named(f"lipid_{slot}", f"_axis_{slot}")
+        rows = axes.lookup(rows, f"lipid_{slot}", spread_by=row_id)
         entries.append(_entry(f"_axis_{slot}", f"nullif({share_of(first_mention(slot))}, 0D)"))
     shares = f"IF({TOTAL_QTY} = 0, NULL, sort_array(concat({', '.join(entries)})))"
     return rows.select(*mixtures.columns, F.expr(shares).alias("shares"))
@@ -87,20 +87,19 @@ def with_weights(
     candidates: DataFrame, vocabulary: DataFrame, row_id: str, n_places: int = len(SLOTS)
 ) -> DataFrame:
     """Like :func:`with_shares` for recipes of up to ``n_places`` ``lipids``, weighted as given."""
-    rows, entries = candidates, []
+    rows, entries, sized = candidates, [], SizedTable.of(vocabulary)
     for place in range(n_places):
         named = rows.withColumn("_lipid", F.get("lipids", place).lipid)
-        axes = vocabulary.toDF("_lipid", f"_axis_{place}")
-        rows = lookup(named, axes, "_lipid", spread_by=row_id)
+        rows = sized.named("_lipid", f"_axis_{place}").lookup(named, "_lipid", spread_by=row_id)
         entries.append(_entry(f"_axis_{place}", f"get(lipids, {place}).weight"))
     shares = f"sort_array(concat({', '.join(entries)}))"
     return rows.select(*candidates.columns, F.expr(shares).alias("shares"))
 
 
-def fractions(n_axes: int) -> Column:
+def fractions(n_axes: int | str, shares: str = "shares") -> Column:
     """``shares`` written out with a 0 for every absent lipid; all null if the shares are."""
     filled = f"""aggregate(
-        shares,
+        {shares},
         CAST(array() AS array<double>),
         (so_far, s) -> concat(so_far, array_repeat(0D, s.axis - size(so_far)), array(s.value)),
         so_far -> concat(so_far, array_repeat(0D, {n_axes} - size(so_far)))

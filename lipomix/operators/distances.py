@@ -137,19 +137,20 @@ def place_points(points: pa.Table, pivots: pa.Table) -> pa.Table:
     return _extended(points, ["label", "vector"], cell=cells, offset=distances[:, 0])
 
 
-def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
+def choose_cells(queries: pa.Table, pivots: pa.Table) -> pa.Table:
     """List the cells that each query must visit, split into ``leaves`` and ``inner`` cells.
 
     That is the cell of the nearest pivot, and any other that may hold a point within ``reach``;
-    with a ``slack`` above 1, within the distance of that pivot divided by it. No point of a cell
-    lies outside the cell's radius or its box, or on the query's side of the plane halfway between
-    the cell's pivot and the query's nearest one.
+    for a query with a ``slack``, within the distance of that pivot divided by it. No point of a
+    cell lies outside the cell's radius or its box, or on the query's side of the plane halfway
+    between the cell's pivot and the query's nearest one.
     """
     vectors, centres = Vectors.of(queries["vector"]), Vectors.of(pivots["vector"])
     radii, boxes = pivots["radius"].to_numpy(), Boxes.of(pivots["box"], centres.dense.shape[1])
     nearest, to_nearest = closest(vectors, pivots, 1)
     home = nearest[:, 0]
-    reach = to_nearest / slack if slack > 1 else queries["reach"].to_numpy()[:, None]
+    slack, reach = (queries[name].to_numpy()[:, None] for name in ("slack", "reach"))
+    reach = np.where(np.isnan(slack), reach, to_nearest / slack)
     homes, home_no = np.unique(home, return_inverse=True)
     between_pivots = _squared_distances(centres[homes], centres)
     gaps = np.vstack([np.sqrt(squares + error) for _, squares, error in between_pivots])
@@ -169,7 +170,7 @@ def choose_cells(queries: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
         return _grouped(cells, chosen.sum(axis=1))
 
     is_leaf = pivots["is_leaf"].to_numpy()
-    kept = ["id", "vector", "reach"]
+    kept = ["id", "vector", "slack", "reach"]
     return _extended(queries, kept, leaves=listed(visit & is_leaf), inner=listed(visit & ~is_leaf))
 
 
@@ -177,7 +178,7 @@ def measure_reach(queries: pa.Table, points: pa.Table, k: int, unlimited: float)
     """Set each query's ``reach`` to its k-th distance in this cell: the true one is no larger."""
     _, distances = closest(Vectors.of(queries["vector"]), points, k)
     reach = distances[:, -1] if distances.shape[1] == k else np.full(len(queries), unlimited)
-    return _extended(queries, ["id", "vector"], reach=reach)
+    return _extended(queries, ["id", "vector", "slack"], reach=reach)
 
 
 def find_hits(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """Equi-joins that broadcast only after a size check and otherwise split hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,32 @@ def lookup(
     A small table is broadcast, and any other is joined with its hot keys split. ``spread_by`` is a
     column, such as an id, that tells apart the rows of one key.
     """
-    if not fits_broadcast(table):
-        # Aggregates and joins are estimated far too large. Once written, the size is known.
-        table = materialize(table)
-    if not fits_broadcast_unpacked(table):
-        return _salted_join(rows, table, key, spread_by, match_nulls)
-    return join_on(rows, F.broadcast(table), [key], "left", match_nulls=match_nulls)
+    return SizedTable.of(table).lookup(rows, key, spread_by=spread_by, match_nulls=match_nulls)
+
+
+@dataclass(frozen=True)
+class SizedTable:
+    """A table that has been measured once, for several lookups under different column names."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "SizedTable":
+        if not fits_broadcast(table):
+            # Aggregates and joins are estimated far too large. Once written, the size is known.
+            table = materialize(table)
+        return cls(table, fits_broadcast_unpacked(table))
+
+    def named(self, *columns: str) -> "SizedTable":
+        return SizedTable(self.table.toDF(*columns), self.is_small)
+
+    def lookup(
+        self, rows: DataFrame, key: str, *, spread_by: str, match_nulls: bool = False
+    ) -> DataFrame:
+        if not self.is_small:
+            return _salted_join(rows, self.table, key, spread_by, match_nulls)
+        return join_on(rows, F.broadcast(self.table), [key], "left", match_nulls=match_nulls)
 
 
 def _salted_join(

@@ -10,13 +10,14 @@ A task holds one cell and one tile of rows at a time. Only the top cell is colle
 its pivots or, for a small table, its points.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ from lipomix.operators import distances
 from lipomix.operators.joins import join_on, lookup
 from lipomix.operators.ranking import top_per_group
 from lipomix.operators.sizing import task_count
+from lipomix.operators.slack import Accuracy
+from lipomix.session import concurrently
+from lipomix.sources import files
 from lipomix.sources.scratch import materialize
 
 _SPARSE = "array<struct<axis: bigint, value: double>>"
@@ -33,6 +37,8 @@ _VECTOR = f"struct<dense: array<double>, sparse: {_SPARSE}>"
 # Reaches that send a query to its own cell only, and to every cell.
 _HOME_ONLY, _UNLIMITED = -1.0, 1e150
 
+_INDEX_FILE = "index.json"
+
 
 @dataclass(frozen=True)
 class CellSizes:
@@ -56,11 +62,13 @@ def as_vector(dense: Column, sparse: Column | None = None) -> Column:
 
 
 def nearest_points(
-    queries: DataFrame, points: DataFrame, slack: float = 1.0, sizes: CellSizes = CellSizes()
+    queries: DataFrame,
+    points: DataFrame,
+    slack: float | Accuracy = 1.0,
+    sizes: CellSizes = CellSizes(),
 ) -> DataFrame:
     """``id``, ``distance`` and ``label`` of each query's nearest point; null if there is none."""
-    found = PointIndex(points, 1, sizes, slack).search(materialize(queries))
-    return found.selectExpr("id", "inline_outer(nearest)")
+    return PointIndex(points, 1, sizes, slack).nearest(queries)
 
 
 class PointIndex:
@@ -72,58 +80,63 @@ class PointIndex:
     A ``slack`` above 1 makes the search for the single nearest approximate, by the same rule at
     every size. A query then goes to the cells in one pass: to that of its nearest pivot, and to
     those that may hold a point ``slack`` times nearer than this pivot. Distances stay true ones.
+    Given an :class:`Accuracy` instead, each search finds the greatest slack that achieves it.
     """
 
     def __init__(
-        self, points: DataFrame, k: int = 1, sizes: CellSizes = CellSizes(), slack: float = 1.0
+        self,
+        points: DataFrame,
+        k: int = 1,
+        sizes: CellSizes = CellSizes(),
+        slack: float | Accuracy = 1.0,
     ):
-        if slack < 1 or (slack > 1 and k > 1):
-            raise ValueError("The slack is a factor of at least 1, and 1 for several neighbours")
-        self._k, self._sizes, self._slack = k, sizes, slack
-        self._label_type = points.schema["label"].dataType.simpleString()
-        self._neighbours_type = f"array<struct<distance: double, label: {self._label_type}>>"
-        self._levels: list[Broadcast | DataFrame] = []
+        self._configure(k, sizes, slack)
+        self._cells: list[DataFrame] = []
+        self._points = materialize(self._merge_equal(points))
+        self._n_points = self._points.count()
+        if self._n_points > (sizes.max_points if slack == 1 else 0):
+            self._points = self._divide(self._points)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, slack: float | Accuracy = 1.0) -> "PointIndex":
+        """Open a saved index. One that was saved undivided is searched exactly at any slack."""
+        saved = json.loads(files.read_text(spark, f"{folder}/{_INDEX_FILE}"))
+        index = cls.__new__(cls)
+        index._configure(saved["k"], CellSizes(**saved["sizes"]), slack)
+        index._n_points = saved["n_points"]
+        index._points, *index._cells = (
+            spark.read.schema(schema).parquet(f"{folder}/{name}")
+            for name, schema in saved["tables"].items()
+        )
+        return index
 
-        distinct = materialize(self._merge_equal(points))
-        self._n_points = distinct.count()
-        if self._n_points <= (sizes.max_points if slack == 1 else 0):
-            self._leaves = _broadcast(distinct)
-        else:
-            self._leaves = self._divide(distinct)
+    def save(self, folder: str) -> None:
+        """Write the points and the cells of each level, so that later jobs need not divide them."""
+        spark = self._points.sparkSession
+        tables = {"points": self._points} | {f"level-{n}": df for n, df in enumerate(self._cells)}
+        concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+        saved = {"k": self._k, "sizes": asdict(self._sizes), "n_points": self._n_points}
+        saved["tables"] = {name: table.schema.toDDL() for name, table in tables.items()}
+        files.write_text(spark, f"{folder}/{_INDEX_FILE}", json.dumps(saved))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``id`` and ``nearest``, a list by rising distance, for queries (``id``, ``vector``)."""
-        if not self._levels:
-            nearest = self._among_few(distances.neighbour_lists, self._neighbours_type)
-            return queries.select("id", nearest("vector").alias("nearest"))
+        slack = self._slack
+        if isinstance(slack, Accuracy):
+            slack = slack.greatest_slack(self.try_slacks(queries, slack)) if self._cells else 1
+        own_slack = F.lit(slack if slack > 1 else None).cast("double")
+        return self._search(queries.withColumn("slack", own_slack), home_first=slack == 1)
 
-        id_type = f"id {queries.schema['id'].dataType.simpleString()}"
-        query_type = f"{id_type}, vector {_VECTOR}, reach double"
-        bounded = queries.withColumn("reach", F.lit(_UNLIMITED))
-        if self._slack == 1:
-            at_home = self._descend(queries.withColumn("reach", F.lit(_HOME_ONLY)), query_type)
-            measure = partial(distances.measure_reach, k=self._k, unlimited=_UNLIMITED)
-            bounded = self._per_cell(at_home, self._leaves, measure, query_type)
-        hits = self._per_cell(
-            self._descend(bounded, query_type),
-            self._leaves,
-            partial(distances.find_hits, k=self._k),
-            f"{id_type}, distance double, label {self._label_type}",
-        )
-        if self._k > 1:
-            hits = hits.groupBy("id", "label").agg(F.min("distance").alias("distance"))
-        return (
-            top_per_group(hits, "id", ["distance", "label"], self._k)
-            .groupBy("id")
-            .agg(F.expr("sort_array(collect_list(struct(distance, label))) AS nearest"))
-        )
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """``id``, ``distance`` and ``label`` of each query's nearest points; null without any."""
+        return self.search(materialize(queries)).selectExpr("id", "inline_outer(nearest)")
 
     def search_each(self, rows: DataFrame, key: Sequence[str], vectors: str) -> DataFrame:
         """Add ``nearest``, one neighbour list per entry of the array column ``vectors``."""
         if not self._n_points:
             none = f"transform({vectors}, v -> CAST(array() AS {self._neighbours_type}))"
             return rows.withColumn("nearest", F.expr(none))
-        if not self._levels:
+        if not self._cells:
             nested_type = f"array<{self._neighbours_type}>"
             nearest = self._among_few(distances.nested_neighbour_lists, nested_type)
             return rows.withColumn("nearest", nearest(vectors))
@@ -137,11 +150,60 @@ class PointIndex:
         )
         return join_on(rows, found, key, "left")
 
+    def try_slacks(self, queries: DataFrame, accuracy: Accuracy) -> DataFrame:
+        """The ``distance`` that each ``slack`` finds for a sample of queries, in one search."""
+        tried = accuracy.trials(queries).withColumn("id", F.struct("id", "slack"))
+        found = self._search(materialize(tried), home_first=False)
+        return found.selectExpr("id.*", "get(nearest, 0).distance AS distance")
+
+    def _configure(self, k: int, sizes: CellSizes, slack: float | Accuracy) -> None:
+        if slack != 1 and (k > 1 or not isinstance(slack, Accuracy) and slack < 1):
+            raise ValueError("The slack is a factor of at least 1, and 1 for several neighbours")
+        self._k, self._sizes, self._slack = k, sizes, slack
+
+    @cached_property
+    def _label_type(self) -> str:
+        return self._points.schema["label"].dataType.simpleString()
+
+    @property
+    def _neighbours_type(self) -> str:
+        return f"array<struct<distance: double, label: {self._label_type}>>"
+
+    @cached_property
+    def _top_cell(self) -> Broadcast:
+        return _broadcast(self._cells[0] if self._cells else self._points)
+
+    def _search(self, queries: DataFrame, home_first: bool) -> DataFrame:
+        if not self._cells:
+            nearest = self._among_few(distances.neighbour_lists, self._neighbours_type)
+            return queries.select("id", nearest("vector").alias("nearest"))
+
+        id_type = f"id {queries.schema['id'].dataType.simpleString()}"
+        query_type = f"{id_type}, vector {_VECTOR}, slack double, reach double"
+        bounded = queries.withColumn("reach", F.lit(_UNLIMITED))
+        if home_first:
+            at_home = self._descend(queries.withColumn("reach", F.lit(_HOME_ONLY)), query_type)
+            measure = partial(distances.measure_reach, k=self._k, unlimited=_UNLIMITED)
+            bounded = self._per_cell(at_home, self._points, measure, query_type)
+        hits = self._per_cell(
+            self._descend(bounded, query_type),
+            self._points,
+            partial(distances.find_hits, k=self._k),
+            f"{id_type}, distance double, label {self._label_type}",
+        )
+        if self._k > 1:
+            hits = hits.groupBy("id", "label").agg(F.min("distance").alias("distance"))
+        return (
+            top_per_group(hits, "id", ["distance", "label"], self._k)
+            .groupBy("id")
+            .agg(F.expr("sort_array(collect_list(struct(distance, label))) AS nearest"))
+        )
+
     def _among_few(self, function: Callable, result_type: str) -> Callable:
         """A column function that searches the broadcast points, without any shuffle."""
         if not self._n_points:
             return lambda _: F.array().cast(result_type)
-        points, k = self._leaves, self._k
+        points, k = self._top_cell, self._k
 
         def nearest(vectors: pa.Array) -> pa.Array:
             return function(vectors, points.value, k)
@@ -162,16 +224,16 @@ class PointIndex:
         placements = []
         while True:
             pivots = materialize(self._sample_pivots(crowded))
-            as_anchors = (lambda df: df) if self._levels else _broadcast
+            anchors = pivots if self._cells else _broadcast(pivots)
             placed = materialize(
-                self._per_cell(crowded, as_anchors(pivots), distances.place_points, placed_type)
+                self._per_cell(crowded, anchors, distances.place_points, placed_type)
             )
             cells = self._describe(pivots, placed)
             finished = cells.where("NOT is_leaf").isEmpty()
             if not finished:
                 cells, placed = self._break_up_hubs(pivots, placed, cells)
                 finished = cells.where("NOT is_leaf").isEmpty()
-            self._levels.append(as_anchors(cells))
+            self._cells.append(cells)
             placements.append(placed.drop("offset"))
             if finished:
                 return reduce(DataFrame.unionByName, placements)
@@ -225,13 +287,13 @@ class PointIndex:
 
     def _descend(self, queries: DataFrame, query_type: str) -> DataFrame:
         """One row per query and leaf ``cell`` within its reach."""
-        visits = []
-        choose = partial(distances.choose_cells, slack=self._slack)
+        visits, kept = [], ("id", "vector", "slack", "reach")
         routed_type = f"{query_type}, leaves array<string>, inner array<string>"
-        for pivots in self._levels:
-            routed = materialize(self._per_cell(queries, pivots, choose, routed_type))
-            visits.append(routed.select("id", "vector", "reach", F.explode("leaves").alias("cell")))
-            queries = routed.select("id", "vector", "reach", F.explode("inner").alias("cell"))
+        for pivots in (self._top_cell, *self._cells[1:]):
+            routed = self._per_cell(queries, pivots, distances.choose_cells, routed_type)
+            routed = materialize(routed)
+            visits.append(routed.select(*kept, F.explode("leaves").alias("cell")))
+            queries = routed.select(*kept, F.explode("inner").alias("cell"))
         return reduce(DataFrame.unionByName, visits)
 
     def _per_cell(

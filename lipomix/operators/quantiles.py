@@ -41,6 +41,13 @@ def exact_quantiles(
     return ranked.groupBy(group).agg(*[F.expr(quantile(*item)) for item in quantiles.items()])
 
 
+def kth_smallest(df: DataFrame, value: str, k: int) -> float | None:
+    """The non-null ``value`` at place ``k`` from 1, ties each counted; None if there are fewer."""
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(value).count())
+    ranked = running_totals(counts, [value], sums={"up_to": "count"})
+    return ranked.where(F.col("up_to") >= k).agg(F.min(value)).first()[0]
+
+
 def describe(df: DataFrame, group: str, value: str, *extra: str) -> DataFrame:
     """Counts, mean, sample standard deviation, extremes and exact quartiles per group.
 
