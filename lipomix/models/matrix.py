@@ -3,16 +3,26 @@
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.features.dataset import LABEL, LEADING, FeatureLayout, LabTables, training_dataset
+from lipomix.features.dataset import (
+    LABEL,
+    LEADING,
+    FeatureLayout,
+    LabTables,
+    features_hash,
+    training_dataset,
+)
+from lipomix.features.mixture import fractions
 from lipomix.functions.draws import DEFAULT_SEED
 from lipomix.functions.vectors import sparse_vector
 from lipomix.operators import splits
 from lipomix.operators.metrics import mean_absolute_error, r_squared
 from lipomix.session import together
+from lipomix.sources.reuse import rows_digest
 from lipomix.sources.scratch import checkpointed, materialize
 from lipomix.sources.tables import local_table
 
@@ -24,10 +34,28 @@ NULL_FEATURE = -1e15
 # Tree fitting runs many short stages, so each task should have enough rows to be worth starting,
 # and few enough to keep their binned features in memory.
 FEATURE_VALUES_PER_TASK = 10_000_000
+# Up to this many lipids, writing out the absent ones is cheaper than making a sparse vector.
+MAX_DENSE_AXES = 256
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
-    """Replace the packed ``features`` by the sparse ``vector`` that Spark ML reads."""
+    """Replace the packed ``features`` by the ``vector`` that Spark ML reads."""
+    is_narrow = F.col("features.n_axes") <= MAX_DENSE_AXES
+    vector = F.when(is_narrow, _dense_vector()).otherwise(_sparse_vector())
+    return rows.withColumn("vector", vector).drop("features")
+
+
+def _dense_vector() -> Column:
+    def own(start: int, length: int | str) -> Column:
+        values = f"slice(features.values, {start}, {length})"
+        return F.expr(f"transform({values}, value -> nvl(value, {NULL_FEATURE!r}D))")
+
+    of_lipids = fractions("features.n_axes", "nvl(features.shares, array())")
+    rest = own(len(LEADING) + 1, "size(features.values)")
+    return array_to_vector(F.concat(own(1, len(LEADING)), of_lipids, rest))
+
+
+def _sparse_vector() -> Column:
     n, shares = len(LEADING), "nvl(features.shares, array())"
     own = f"""transform(features.values, (value, i) -> struct(
         IF(i < {n}, i, i + features.n_axes) AS axis, nvl(value, {NULL_FEATURE!r}D) AS value
@@ -35,9 +63,7 @@ def with_vector(rows: DataFrame) -> DataFrame:
     of_lipids = f"transform({shares}, s -> struct(s.axis + {n} AS axis, s.value AS value))"
     entries = F.expr(f"sort_array(filter(concat({own}, {of_lipids}), entry -> entry.value <> 0))")
     size = F.expr("size(features.values) + features.n_axes")
-    vector = sparse_vector(size, F.col("_entries.axis"), F.col("_entries.value"))
-    listed = rows.withColumn("_entries", entries)
-    return listed.withColumn("vector", vector).drop("features", "_entries")
+    return F.transform(F.array(entries), lambda own: sparse_vector(size, own.axis, own.value))[0]
 
 
 def require_split_mode(mode: str) -> None:
@@ -77,6 +103,12 @@ def split_matrix(
     return build_matrix(tables, lambda rows: split_experiments(rows, mode, seed), "split")
 
 
+def training_digest(matrix: DataFrame) -> str:
+    """A name for all that a model can learn from a split matrix. Test rows do not change it."""
+    training = matrix.where("split = 'train'")
+    return rows_digest(training.select("id", "api_row_id", "api", LABEL, features_hash()))
+
+
 def fitting_rows(matrix: DataFrame, *carried: str) -> DataFrame:
     """Label and vector in partitions and an order that only the data decide, checkpointed.
 

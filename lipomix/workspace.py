@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from lipomix.features.dataset import LabTables
 from lipomix.lab.masters import MasterStore
 from lipomix.schemas import TABLES
+from lipomix.sources.reuse import SavedResults
 from lipomix.sources.scratch import scratch_folder
 from lipomix.sources.stored import StoredTable
 from lipomix.sources.tables import table_path
@@ -23,11 +24,17 @@ class Workspace:
         self.ensemble_folder = f"{self.root}/models/ensemble"
         self.lipid_space_folder = f"{self.root}/models/lipid_space"
         self.api_space_folder = f"{self.root}/models/api_space"
+        self.saved = SavedResults(spark, f"{self.root}/saved")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Workspace":
-        """An empty workspace in shared scratch space, for trying a job without lasting effects."""
-        return cls(spark, scratch_folder(spark, "workspace"))
+        """An empty workspace in shared scratch space, for trying a job without lasting effects.
+
+        All such workspaces of an application share their saved fits and indexes.
+        """
+        workspace = cls(spark, scratch_folder(spark, "workspace"))
+        workspace.saved = SavedResults.of_application(spark)
+        return workspace
 
     def table(self, name: str) -> StoredTable:
         in_store = {"formulations": self.store.work, "snapshot_meta": self.store.manifest}

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,17 +13,32 @@ from lipomix.catalogue.space import lipid_space
 from lipomix.features.apis import most_studied_api
 from lipomix.features.dataset import FeatureLayout, LabTables, training_dataset
 from lipomix.functions.recipes import OTHER_PRIORITY, ROLE_PRIORITY
+from lipomix.models import boosting
 from lipomix.models.tuning import TuningPlan
+from lipomix.operators.neighbours import PointIndex
+from lipomix.operators.slack import Accuracy
 from lipomix.plans import search, search_sql
 from lipomix.search import candidates
+from lipomix.search import novelty as novelty_search
 from lipomix.search.acquisition import with_scores
 from lipomix.search.advisor import Advisor, suggest_experiments
 from lipomix.search.config import SearchConfig, acquisition_weights
-from lipomix.search.novelty import APPROXIMATE_SLACK, pool_novelty
+from lipomix.search.novelty import RecipeNovelty, pool_novelty
 from lipomix.search.training_run import run_training
 from lipomix.sources.tables import load_table, local_table
 from tests.odd_tables import BIG, ODD_TABLES, candidate, formulation
-from tests.support import assert_same_rows, by, read_table, rows, run_sql, table, write_tables
+from tests.support import (
+    assert_same_rows,
+    by,
+    configured,
+    read_table,
+    rows,
+    run_sql,
+    stop,
+    stopped,
+    table,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -164,15 +180,30 @@ def test_approximate_novelty_is_nearly_always_within_a_tenth_of_the_exact(spark,
     assert np.mean(found <= 1.1 * least + 1e-9) >= 0.95
 
 
-def test_approximate_novelty_ignores_the_other_candidates(spark, sample_tables, sample_dir):
+def test_a_given_slack_ignores_the_other_candidates(spark, sample_tables, sample_dir):
     pool = load_table(spark, sample_dir, "candidate_pool")
-    known = sample_tables.experiments, sample_tables.api_catalogue, APPROXIMATE_SLACK
+    known = sample_tables.experiments, sample_tables.api_catalogue, 4.0
     few = "candidate_id % 7 = 0"
     assert_same_rows(
         rows(pool_novelty(pool.where(few), *known)), rows(pool_novelty(pool, *known).where(few))
     )
 
 
+@pytest.mark.parametrize("slack", [1.0, Accuracy()], ids=["exact", "approximate"])
+def test_a_second_pool_is_rated_by_the_saved_index(
+    spark, sample_tables, sample_dir, workspace, monkeypatch, slack
+):
+    def known(experiments):
+        return RecipeNovelty.of(experiments, sample_tables.api_catalogue, slack, workspace.saved)
+
+    pool, experiments = load_table(spark, sample_dir, "candidate_pool"), sample_tables.experiments
+    expected = rows(known(experiments).of_candidates(pool))
+    monkeypatch.setattr(PointIndex, "__init__", stop)
+    assert_same_rows(rows(known(experiments.repartition(3)).of_candidates(pool)), expected)
+    with stopped():
+        known(experiments.where("id % 50 > 0"))
+
+
 def test_novelty_stays_exact_among_hundreds_of_rare_lipids(spark, tmp_path):
     rng = np.random.default_rng(0)
 
@@ -188,6 +219,9 @@ def test_novelty_stays_exact_among_hundreds_of_rare_lipids(spark, tmp_path):
     )
     expected = run_sql(search_sql.CANDIDATE_NOVELTY, data_dir)
     assert_same_rows(rows(search.candidate_novelty(spark, data_dir)), expected)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        from_the_saved_index = rows(search.candidate_novelty(spark, data_dir))
+    assert_same_rows(from_the_saved_index, expected)
 
 
 def test_without_weights_the_score_follows_the_prediction(spark):
@@ -207,12 +241,18 @@ def test_unknown_modes_are_rejected(choice):
         SearchConfig(**choice)
 
 
-def test_suggestions_equal_brute_force(spark, sample_tables, trained, space, target, workspace):
+def test_suggestions_equal_brute_force(
+    spark, sample_tables, trained, space, target, workspace, monkeypatch
+):
     ensemble, config = trained[0], SearchConfig(n_candidates=400, start_from_best=True)
     folders = workspace.ensemble_folder, workspace.lipid_space_folder
     ensemble.save(spark, folders[0])
     space.save(folders[1])
-    picks = rows(suggest_experiments(sample_tables, target, *folders, config))
+    arguments = sample_tables, target, *folders, config
+    picks = rows(suggest_experiments(*arguments, saved=workspace.saved))
+    with monkeypatch.context() as patch:
+        patch.setattr(novelty_search, "_indexed", stop)
+        assert rows(suggest_experiments(*arguments, saved=workspace.saved)) == picks
     with pytest.raises(ValueError, match="Unknown api"):
         suggest_experiments(sample_tables, "Stranger", *folders)
 
@@ -292,13 +332,12 @@ def test_the_optimiser_improves_and_reports_true_objectives(
 
 
 def test_a_training_run_saves_reports_and_logs(
-    spark, sample_tables, space, stock, target, workspace
+    spark, sample_tables, space, stock, target, workspace, monkeypatch
 ):
     space.save(workspace.lipid_space_folder)
     plan = TuningPlan(n_trials=3, n_estimators=(6, 8), max_depth=(3, 4), screenings=[(8, 1)])
-    run = run_training(
-        sample_tables, workspace, target, "Test run", config=SearchConfig(n_trials=60), tuning=plan
-    )
+    train = partial(run_training, sample_tables, workspace, target, "Test run", tuning=plan)
+    run = train(config=SearchConfig(n_trials=60))
     (entry,) = rows(workspace.run_log.read())
     assert rows(run.entry) == [entry]
     assert run.n_train + run.n_test == sample_tables.experiments.count()
@@ -313,6 +352,11 @@ def test_a_training_run_saves_reports_and_logs(
     assert sum(row["n_test"] for row in report("split")) == run.n_test
     best_so_far = max(row["best_so_far"] for row in report("convergence"))
     assert entry["best_predicted_ee"] == round(best_so_far, 3)
+    assert {row["trial_no"] for row in report("tuning_steps")} == {0, 1, 2}
+
+    monkeypatch.setattr(boosting, "GBTRegressor", stop)
+    (repeated,) = rows(train(config=SearchConfig(n_trials=2)).entry)
+    assert repeated["training_mae"] == entry["training_mae"]
 
 
 @pytest.mark.parametrize("wrong", [{"comment": " "}, {"api": "Stranger"}, {"split_mode": "time"}])
