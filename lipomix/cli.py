@@ -16,19 +16,27 @@ from lipomix.catalogue.enrichment import descriptors_by_structure
 from lipomix.catalogue.lipids import rebuild_lipid_catalogue
 from lipomix.chemistry.descriptors import describe_structures
 from lipomix.features.apis import profile_of, training_medians
+from lipomix.features.dataset import training_dataset
 from lipomix.features.export import export_matrix
 from lipomix.features.lipids import profiles_of
+from lipomix.functions.predictions import predicted
 from lipomix.lab import runs, sheets, summaries
-from lipomix.models.baselines import ForestSettings, train_forest
+from lipomix.models.baselines import train_forest
 from lipomix.models.boosting import BoostingSettings
+from lipomix.models.calibration import COVERAGE, Calibration, coverage_by
 from lipomix.models.ensemble import Ensemble
+from lipomix.models.forest import ForestSettings
 from lipomix.models.matrix import SPLIT_MODES
+from lipomix.models.response import RATIO_STEPS, ratio_curves
 from lipomix.models.retraining import retrain_with_sheet
 from lipomix.models.tuning import TuningPlan
+from lipomix.operators.slack import Accuracy
 from lipomix.plans import catalogue, features, lab, models, search, streams
+from lipomix.search import campaign
 from lipomix.search.advisor import screen_apis, suggest_experiments
 from lipomix.search.config import PRESETS, SELECTION_MODES, SearchConfig
 from lipomix.search.cycle import Inbox, run_cycle
+from lipomix.search.novelty import RecipeNovelty
 from lipomix.search.training_run import run_training
 from lipomix.session import get_session
 from lipomix.sources.scratch import materialize
@@ -56,9 +64,7 @@ STREAMS = {
     "sheet-experiments": lambda ws, feed: sheet_streams.follow_experiments(
         feed, ws.table("sheet_experiments")
     ),
-    "sheet-days": lambda ws, feed: sheet_streams.follow_daily_stats(
-        feed, ws.table("sheet_days"), ws.table("sheet_ledger")
-    ),
+    "sheet-days": lambda ws, feed: sheet_streams.follow_daily_stats(feed, ws.table("sheet_days")),
     "sheet-features": lambda ws, feed: sheet_streams.follow_features(
         feed, ws.table("sheet_features"), ws.lab_tables()
     ),
@@ -90,14 +96,17 @@ FORMAT = option("--format", "file format of the sheets", choices=FORMATS, defaul
 SHEETS = (option("sheets", "file or folder of exported sheets"), FORMAT)
 REQUESTS = option("--requests", "Parquet table of api names and synonyms", required=True)
 REGISTRY = option("--registry", "Parquet table of registry compounds", required=True)
+POOL = option("pool", "Parquet table of candidates")
+N_MEMBERS = option("--n-members", "size of the ensemble", type=int)
+SEED = option("--seed", "seed of all random draws", type=int)
 SEARCH = (
     option("--selection-mode", "how lipids are drawn", choices=SELECTION_MODES),
     option("--n-components", "axes of the lipid space to use", type=int),
     option("--n-candidates", "candidates to draw", type=int),
     option("--unavailable", "lipids never to suggest", nargs="*"),
     option("--describe-lipids", "give candidates all lipid features", action="store_true"),
-    option("--n-members", "size of the ensemble", type=int),
-    option("--seed", "seed of all random draws", type=int),
+    N_MEMBERS,
+    SEED,
 )
 BACKUP = option("--backup", "hand-typed descriptors", required=True)
 SPLIT_MODE = option("--split-mode", "what is held out", choices=SPLIT_MODES, default=SPLIT_MODES[0])
@@ -235,7 +244,7 @@ def dataset(ws: Workspace, args: Arguments) -> None:
 )
 def baseline(ws: Workspace, args: Arguments) -> None:
     """Train the random-forest baseline and report its error and feature importances."""
-    report = train_forest(ws.lab_tables(), _settings(ForestSettings, args))
+    report = train_forest(ws.lab_tables(), _settings(ForestSettings, args), saved=ws.saved)
     _report(ws, args, importances=report.importances)
 
 
@@ -278,8 +287,8 @@ def train(ws: Workspace, args: Arguments) -> None:
 )
 def suggest(ws: Workspace, args: Arguments) -> None:
     """Propose the next experiments from the saved ensemble."""
-    folders = ws.ensemble_folder, ws.lipid_space_folder
-    picks = suggest_experiments(ws.lab_tables(), args.api, *folders, _settings(SearchConfig, args))
+    folders, config = (ws.ensemble_folder, ws.lipid_space_folder), _settings(SearchConfig, args)
+    picks = suggest_experiments(ws.lab_tables(), args.api, *folders, config, saved=ws.saved)
     _report(ws, args, suggestions=picks)
 
 
@@ -334,6 +343,45 @@ def retrain(ws: Workspace, args: Arguments) -> None:
     _report(ws, args, comparison=rows)
 
 
+@command(POOL, option("--within", "approximate, for 95%% within this factor", type=float))
+def novelty(ws: Workspace, args: Arguments) -> None:
+    """Find each candidate's nearest experiment, through an index that is kept for the next time."""
+    tables, slack = ws.lab_tables(), Accuracy(args.within) if args.within else 1.0
+    known = RecipeNovelty.of(tables.experiments, tables.api_catalogue, slack, ws.saved)
+    _report(ws, args, candidates=known.of_candidates(_pool(ws, args)))
+
+
+@command(POOL, option("--coverage", "share of results to cover", type=float, default=COVERAGE))
+def calibrate(ws: Workspace, args: Arguments) -> None:
+    """Give candidates prediction intervals, as wide as their measured results call for."""
+    predictions = predicted(_pool(ws, args))
+    verdicts = Calibration.fit(predictions, args.coverage).with_verdicts(predictions)
+    _report(ws, args, intervals=verdicts, coverage=coverage_by(verdicts, "api"))
+
+
+@command(option("--ratios", "rising ratios to try", type=float, nargs="+", default=RATIO_STEPS))
+def response(ws: Workspace, args: Arguments) -> None:
+    """Show per api how the saved ensemble's prediction changes with the api-to-lipid ratio."""
+    ensemble = Ensemble.load(ws.spark, ws.ensemble_folder)
+    rows = training_dataset(ws.lab_tables(), ensemble.layout)
+    matrix = materialize(rows.select("api", "ee_mean", ensemble.layout.packed()))
+    _report(ws, args, curves=ratio_curves(ensemble, matrix, args.ratios))
+
+
+@command(
+    option("--modes", "acquisition modes to compare", nargs="+", choices=PRESETS),
+    option("--start-size", "experiments known at first", type=int),
+    option("--n-rounds", "times to train and pick", type=int),
+    option("--picks-per-round", "experiments revealed each time", type=int),
+    N_MEMBERS,
+    SEED,
+)
+def replay(ws: Workspace, args: Arguments) -> None:
+    """Compare the acquisition modes on past experiments whose results are hidden from them."""
+    picks = campaign.replay(ws.lab_tables(), _settings(campaign.Campaign, args))
+    _report(ws, args, picks=picks, progress=campaign.progress(picks))
+
+
 @command(option("records", "Parquet table of finished runs"))
 def save_runs(ws: Workspace, args: Arguments) -> None:
     """Append finished runs to the run log."""
@@ -418,6 +466,10 @@ def _sheet(ws: Workspace, args: Arguments) -> DataFrame:
     return read_sheet(ws.spark, args.sheets, schemas.FORMULATION_SHEET, args.format)
 
 
+def _pool(ws: Workspace, args: Arguments) -> DataFrame:
+    return read_sheet(ws.spark, args.pool, schemas.CANDIDATE_POOL)
+
+
 def _requests(ws: Workspace, args: Arguments) -> DataFrame:
     return read_sheet(ws.spark, args.requests, schemas.API_REQUESTS)
 

@@ -1,21 +1,26 @@
 """Splits, folds, baselines, tuning, and the boosted ensemble.
 
-An analysis that fits models takes their settings as an optional third argument.
+An analysis that fits models takes their settings as an optional third argument. Within one Spark
+application, analyses that need the same model of the same rows fit it once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lipomix.features.dataset import LABEL, LabTables
 from lipomix.features.mixture import labelled
+from lipomix.functions.predictions import predicted
 from lipomix.lab.sheets import distinct_experiments
 from lipomix.models import baselines, retraining
-from lipomix.models.baselines import ForestSettings
 from lipomix.models.boosting import BoostingSettings, out_of_fold_predictions
+from lipomix.models.calibration import Calibration, coverage_by
 from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
+from lipomix.models.forest import ForestSettings
 from lipomix.models.matrix import double_literal, split_experiments, split_matrix
+from lipomix.models.response import ratio_curves
 from lipomix.models.tuning import Tuner, TuningPlan
 from lipomix.operators.folds import assign_folds
 from lipomix.operators.splits import split_counts
+from lipomix.sources.reuse import SavedResults
 from lipomix.sources.tables import load_table
 from lipomix.workspace import Workspace
 
@@ -65,14 +70,14 @@ def tune_boosted_trees(
 ) -> DataFrame:
     """A hundred trials of boosted-tree settings, judged on folds that keep each api whole."""
     matrix, _ = split_matrix(LabTables.load(spark, data_dir))
-    return Tuner(matrix, plan).report()
+    return Tuner(matrix, plan, saved=SavedResults.of_application(spark)).report()
 
 
 def train_ensemble(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Predictions with uncertainty for every dataset row, from five members as loaded back."""
-    ensemble, matrix = fit_ensemble(LabTables.load(spark, data_dir), settings)
+    ensemble, matrix = _trained(LabTables.load(spark, data_dir), settings)
     return evaluate(_saved_and_loaded(spark, ensemble), matrix).predictions
 
 
@@ -80,10 +85,17 @@ def ensemble_feature_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """The twenty features that matter most to the ensemble."""
-    ensemble, _ = fit_ensemble(LabTables.load(spark, data_dir), settings)
+    ensemble, _ = _trained(LabTables.load(spark, data_dir), settings)
     return ensemble.top_features(spark)
 
 
+def ratio_response_curves(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """Per api, the predicted efficiency at ten api-to-lipid ratios beside what was measured."""
+    return ratio_curves(*_trained(LabTables.load(spark, data_dir), settings))
+
+
 def evaluate_unseen_apis(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
@@ -96,7 +108,7 @@ def predict_sheet_rows(
 ) -> DataFrame:
     """The saved ensemble's prediction and uncertainty for each mixture in the new lab sheets."""
     tables = LabTables.load(spark, data_dir)
-    ensemble = _saved_and_loaded(spark, fit_ensemble(tables, settings)[0])
+    ensemble = _saved_and_loaded(spark, _trained(tables, settings)[0])
     mixtures = distinct_experiments(load_table(spark, data_dir, "formulation_sheet"))
     predictions = ensemble.predict_mixtures(mixtures, "row_id", tables)
     return predictions.select("row_id", "api", LABEL, "member_preds", "mean_ee", "uncertainty")
@@ -122,6 +134,27 @@ def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.track_record(load_table(spark, data_dir, "candidate_pool"))
 
 
+def calibrate_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% interval for every predicted candidate, and whether its later result lay outside."""
+    rated = ("mean_ee", "uncertainty", "error_ratio", "n_calibration", "spread_factor")
+    verdicts = _calibrated_pool(spark, data_dir)
+    return verdicts.select("candidate_id", *rated, "lower_ee", "upper_ee", "outside")
+
+
+def interval_coverage_by_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every api, how often its results kept to their 90% intervals, and where they missed."""
+    return coverage_by(_calibrated_pool(spark, data_dir), "api")
+
+
+def _calibrated_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions = predicted(load_table(spark, data_dir, "candidate_pool"))
+    return Calibration.fit(predictions).with_verdicts(predictions)
+
+
+def _trained(tables: LabTables, settings: BoostingSettings) -> tuple[Ensemble, DataFrame]:
+    return fit_ensemble(tables, settings, saved=SavedResults.of_application(tables.spark))
+
+
 def _experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(load_table(spark, data_dir, "formulations"))
 

@@ -48,3 +48,32 @@ SELECT if(grouping(api) = 1, 'all', 'api') AS scope, api, count(*) AS n_rows,
 FROM {PREDICTIONS} WHERE measured_ee IS NOT NULL AND n_members > 0
 GROUP BY ROLLUP (api)
 """
+
+_CALIBRATED = f"""(
+    WITH rated AS MATERIALIZED (
+        SELECT *, abs(measured_ee - mean_ee) / nullif(uncertainty, 0) AS error_ratio
+        FROM {PREDICTIONS} WHERE n_members > 0
+    ), calibration AS (
+        SELECT count(*) AS n_calibration,
+            list(error_ratio ORDER BY error_ratio)[(9 * (count(*) + 1) + 9) // 10] AS spread_factor
+        FROM rated WHERE error_ratio IS NOT NULL
+    )
+    SELECT *, mean_ee - spread_factor * nullif(uncertainty, 0) AS lower_ee,
+        mean_ee + spread_factor * nullif(uncertainty, 0) AS upper_ee,
+        error_ratio > spread_factor AS outside
+    FROM rated, calibration
+)"""
+
+CALIBRATE_PREDICTION_INTERVALS = f"""
+SELECT candidate_id, mean_ee, uncertainty, error_ratio, n_calibration, spread_factor,
+    lower_ee, upper_ee, outside
+FROM {_CALIBRATED}
+"""
+
+INTERVAL_COVERAGE_BY_API = f"""
+SELECT api, count(*) AS n_results,
+    count(*) FILTER (outside AND measured_ee < mean_ee) AS n_below,
+    count(*) FILTER (outside AND measured_ee > mean_ee) AS n_above,
+    avg((NOT outside)::INT) AS coverage, avg(upper_ee - lower_ee) AS mean_width
+FROM {_CALIBRATED} WHERE outside IS NOT NULL GROUP BY api
+"""

@@ -1,4 +1,7 @@
-"""Drawing, rating and choosing mixtures, and reports on earlier searches."""
+"""Drawing, rating and choosing mixtures, and reports on earlier searches.
+
+Within one Spark application, analyses share the models and indexes of the same rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +12,25 @@ from lipomix.features.dataset import FeatureLayout, LabTables
 from lipomix.features.mixture import labelled, lipid_axes
 from lipomix.functions.predictions import predicted, with_mean_and_uncertainty
 from lipomix.functions.recipes import slot_columns
+from lipomix.lab.sheets import distinct_experiments
 from lipomix.models.boosting import BoostingSettings
-from lipomix.models.ensemble import N_MEMBERS, fit_ensemble
+from lipomix.models.ensemble import N_MEMBERS, Ensemble, fit_ensemble
 from lipomix.models.tuning import TuningPlan
 from lipomix.operators.diversity import select_diverse
+from lipomix.operators.joins import join_on
+from lipomix.operators.slack import Accuracy
 from lipomix.schemas import SLOTS
 from lipomix.search import acquisition, candidates, trials
 from lipomix.search.advisor import Advisor, screen_apis, suggest_experiments
+from lipomix.search.campaign import Campaign, replay
 from lipomix.search.config import PRESETS, SearchConfig
 from lipomix.search.cycle import Inbox, run_cycle, save_models
-from lipomix.search.novelty import APPROXIMATE_SLACK, pool_novelty
+from lipomix.search.novelty import RecipeNovelty, pool_novelty
 from lipomix.search.picking import Picker, SpacePicker, StockPicker, available_lipids, snap_points
 from lipomix.search.training_run import run_training
 from lipomix.session import together
+from lipomix.sources.reuse import SavedResults
+from lipomix.sources.scratch import materialize
 from lipomix.sources.tables import load_table, load_tables, table_path
 from lipomix.workspace import Workspace
 
@@ -87,18 +96,30 @@ def format_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distance from every candidate to its nearest measured experiment."""
-    return pool_novelty(*_pool_and_experiments(spark, data_dir)).drop("nearest_id")
+    inputs = _pool_and_experiments(spark, data_dir)
+    return pool_novelty(*inputs, saved=SavedResults.of_application(spark)).drop("nearest_id")
 
 
 def approx_candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every candidate a near experiment, nearly always within 1.1 times the nearest."""
-    return pool_novelty(*_pool_and_experiments(spark, data_dir), slack=APPROXIMATE_SLACK)
+    """For every candidate a near experiment, for 95% of them within 1.1 times the nearest."""
+    inputs = _pool_and_experiments(spark, data_dir)
+    return pool_novelty(*inputs, Accuracy(1.1, 0.95), SavedResults.of_application(spark))
+
+
+def sheet_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each mixture in the new lab sheets lies from all measured ones; 0 for a repeat."""
+    _, experiments, catalogue = _pool_and_experiments(spark, data_dir)
+    known = RecipeNovelty.of(experiments, catalogue, saved=SavedResults.of_application(spark))
+    sheet = load_table(spark, data_dir, "formulation_sheet")
+    mixtures = materialize(distinct_experiments(sheet, "sheet_id"))
+    novelty = known.of_mixtures(mixtures, "row_id").drop("nearest_id")
+    return join_on(mixtures.select("row_id", "sheet_id", "api"), novelty, ["row_id"], "inner")
 
 
 def acquisition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predicted candidate's score under each acquisition preset."""
     scores = {f"score_{preset}": weights for preset, weights in PRESETS.items()}
-    rated = acquisition.rate_pool(*_pool_and_experiments(spark, data_dir))
+    rated = _rated_pool(spark, data_dir)
     return acquisition.with_scores(rated, "candidate_id", "round_id", scores).select(
         "candidate_id", "round_id", "mean_norm", "uncertainty_norm", "novelty_norm", *scores
     )
@@ -113,7 +134,7 @@ def diverse_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlist_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five diverse, formatted suggestions for every round, from its stored predictions."""
-    rated = acquisition.rate_pool(*_pool_and_experiments(spark, data_dir))
+    rated = _rated_pool(spark, data_dir)
     scored = acquisition.with_scores(rated, "candidate_id", "round_id", {"score": _USUAL.weights})
     picks = acquisition.shortlist(scored, "candidate_id", "round_id", _USUAL.n_suggestions)
     return candidates.for_the_bench(picks, "round_id", "pick_no", "candidate_id")
@@ -148,8 +169,8 @@ def optimize_all_targets(
 ) -> DataFrame:
     """500 trials of an adaptive search for the best mixture of every catalogued target."""
     tables = LabTables.load(spark, data_dir)
-    (ensemble, _), space = together(
-        spark, lambda: fit_ensemble(tables, settings), lambda: lipid_space(tables.lipid_catalogue)
+    ensemble, space = together(
+        spark, lambda: _ensemble(tables, settings), lambda: lipid_space(tables.lipid_catalogue)
     )
     advisor = Advisor.create(tables, ensemble, space)
     return advisor.optimize(_catalogued_targets(spark, data_dir)).drop(*trials.DRAWS)
@@ -160,7 +181,7 @@ def optimize_by_lipid_name(
 ) -> DataFrame:
     """The same search with lipids chosen by name from the whole stock, catalogued or not."""
     tables, config = LabTables.load(spark, data_dir), SearchConfig(selection_mode="RANDOM")
-    advisor = Advisor.create(tables, fit_ensemble(tables, settings)[0], None, config)
+    advisor = Advisor.create(tables, _ensemble(tables, settings), None, config)
     tried = advisor.optimize(_catalogued_targets(spark, data_dir))
     drawn = ("api", "trial_no", "n_lipids", "lipid_names", "rejected", "u1", "u2")
     return tried.select(*drawn, *tried.drop(*drawn).columns)
@@ -169,12 +190,12 @@ def optimize_by_lipid_name(
 def suggest_next_experiments(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """The next five experiments for the most studied api, from freshly saved models."""
+    """The next five experiments for the most studied api, from the models as they were saved."""
     tables, workspace = LabTables.load(spark, data_dir), Workspace.temporary(spark)
     api = most_studied_api(tables.experiments, tables.api_catalogue)
     _, matrix = save_models(tables, workspace, settings)
     folders = workspace.ensemble_folder, workspace.lipid_space_folder
-    return suggest_experiments(tables, api, *folders, dataset=matrix)
+    return suggest_experiments(tables, api, *folders, dataset=matrix, saved=workspace.saved)
 
 
 def screen_unstudied_apis(
@@ -225,6 +246,22 @@ def train_and_optimize(
     )
 
 
+def replay_learning_campaign(
+    spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()
+) -> DataFrame:
+    """What each acquisition mode would have picked from past experiments, knowing only 100."""
+    return replay(LabTables.load(spark, data_dir), campaign)
+
+
+def _ensemble(tables: LabTables, settings: BoostingSettings) -> Ensemble:
+    return fit_ensemble(tables, settings, saved=SavedResults.of_application(tables.spark))[0]
+
+
+def _rated_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _pool_and_experiments(spark, data_dir)
+    return acquisition.rate_pool(*inputs, SavedResults.of_application(spark))
+
+
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.target_apis(load_table(spark, data_dir, "run_records"))
 

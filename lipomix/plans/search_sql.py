@@ -4,7 +4,15 @@ Distances are found by brute force here, which is what makes them a check of the
 """
 
 from lipomix.plans.features_sql import API_PROFILES, FRACTIONS, N_LIPIDS, RATIO, VOCABULARY_LIST
-from lipomix.plans.sql_parts import FIRST_API_ROWS, LABELLED, PREDICTIONS, each, priority, rounded
+from lipomix.plans.sql_parts import (
+    FIRST_API_ROWS,
+    LABELLED,
+    PREDICTIONS,
+    SHEET_READINGS,
+    each,
+    priority,
+    rounded,
+)
 from lipomix.schemas import CORE_DESCRIPTORS
 
 _NAMES = "[entry.lipid FOR entry IN lipids]"
@@ -112,25 +120,44 @@ SELECT candidate_id, {rounded("api_ratio", 3)} AS api_to_lipid_ratio,
 FROM {PREDICTIONS} LEFT JOIN recipes USING (candidate_id)
 """
 
-CANDIDATE_NOVELTY = f"""
-WITH measured AS MATERIALIZED (
-    SELECT 0 AS pool, id, [
+
+def _coordinates(mixtures: str, key: str) -> str:
+    return f"""
+    SELECT 0 AS pool, {key} AS id, [
         coalesce(value, 0)
         FOR value IN [n_lipids, api_to_lipid_ratio] || {FRACTIONS} || {_RAW_DESCRIPTORS}
     ] AS x
-    FROM (SELECT *, {N_LIPIDS}, {RATIO}, {VOCABULARY_LIST} AS vocabulary FROM {LABELLED})
-    LEFT JOIN {FIRST_API_ROWS} USING (api)
-), proposed AS (
-    SELECT 0 AS pool, candidate_id AS id, [
-        coalesce(value, 0) FOR value IN [len(lipids), api_ratio] || {_WEIGHTS} || {_RAW_DESCRIPTORS}
-    ] AS x
-    FROM (SELECT *, {VOCABULARY_LIST} AS vocabulary FROM candidate_pool)
-    LEFT JOIN {FIRST_API_ROWS} USING (api)
-)
-SELECT c.id AS candidate_id,
-    min(list_distance(c.x, e.x)) * (min(list_distance(c.x, e.x)) >= 1e-9)::INT AS novelty
-FROM {_scaled("proposed", "measured")} c LEFT JOIN {_scaled("measured", "measured")} e USING (pool)
-GROUP BY c.id
+    FROM (SELECT *, {N_LIPIDS}, {RATIO}, {VOCABULARY_LIST} AS vocabulary FROM {mixtures}) mixtures
+    LEFT JOIN {FIRST_API_ROWS} USING (api)"""
+
+
+def _novelty(proposed: str, key: str) -> str:
+    """``key`` and ``novelty`` of the points that the query ``proposed`` gives."""
+    return f"""
+    WITH measured AS MATERIALIZED ({_coordinates(LABELLED, "id")}), proposed AS ({proposed})
+    SELECT p.id AS {key},
+        min(list_distance(p.x, m.x)) * (min(list_distance(p.x, m.x)) >= 1e-9)::INT AS novelty
+    FROM {_scaled("proposed", "measured")} p
+    LEFT JOIN {_scaled("measured", "measured")} m USING (pool)
+    GROUP BY p.id"""
+
+
+_CANDIDATE_COORDINATES = f"""
+SELECT 0 AS pool, candidate_id AS id, [
+    coalesce(value, 0) FOR value IN [len(lipids), api_ratio] || {_WEIGHTS} || {_RAW_DESCRIPTORS}
+] AS x
+FROM (SELECT *, {VOCABULARY_LIST} AS vocabulary FROM candidate_pool)
+LEFT JOIN {FIRST_API_ROWS} USING (api)
+"""
+
+CANDIDATE_NOVELTY = _novelty(_CANDIDATE_COORDINATES, "candidate_id")
+
+_SHEET_MIXTURES = f"(SELECT DISTINCT * FROM {SHEET_READINGS} WHERE valid)"
+
+SHEET_NOVELTY = f"""
+SELECT row_id, sheet_id, api, novelty
+FROM {_SHEET_MIXTURES}
+JOIN ({_novelty(_coordinates(_SHEET_MIXTURES, "mixtures.row_id"), "row_id")}) USING (row_id)
 """
 
 _RESCALE = "(@ - min(@) OVER peers) / (max(@) OVER peers - min(@) OVER peers + 1e-8)"

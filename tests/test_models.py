@@ -1,24 +1,29 @@
 """Models are judged by held-out accuracy, by what may not influence them, and by round trips."""
 
 from collections import defaultdict
-from dataclasses import astuple, replace
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from lipomix.features.dataset import LabTables
 from lipomix.lab.sheets import distinct_experiments
-from lipomix.models import baselines, retraining, tuning
-from lipomix.models.boosting import BoostingSettings, out_of_fold_predictions
+from lipomix.models import baselines, retraining
+from lipomix.models import ensemble as ensembles
+from lipomix.models import matrix as matrices
+from lipomix.models.boosting import BoostingSettings, fit_boosted_trees, out_of_fold_predictions
 from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
-from lipomix.models.matrix import split_experiments
-from lipomix.models.tuning import Tuner, TuningPlan
+from lipomix.models.forest import Forest, ForestSettings
+from lipomix.models.matrix import split_experiments, with_vector
+from lipomix.models.response import ratio_curves
 from lipomix.plans.models import group_kfold
+from lipomix.sources.scratch import materialize
 from lipomix.sources.stored import StoredTable, VersionedFolder
 from lipomix.sources.tables import load_table
+from lipomix.workspace import Workspace
 from tests.support import (
     assert_same_rows,
     by,
@@ -32,10 +37,11 @@ from tests.support import (
 )
 
 QUICK = BoostingSettings(n_estimators=5, max_depth=5, learning_rate=0.6)
+TINY = BoostingSettings(n_estimators=2, max_depth=2)
 
 
 def small_forest(tables):
-    return baselines.train_forest(tables, baselines.ForestSettings(n_trees=12, max_depth=6))
+    return baselines.train_forest(tables, ForestSettings(n_trees=12, max_depth=6))
 
 
 def test_the_ensemble_beats_the_mean_and_its_members_disagree(trained):
@@ -160,68 +166,91 @@ def test_cross_validation_needs_five_apis(spark, odd_dir):
         out_of_fold_predictions(tables.with_formulations(tables.formulations.where("id < 8")))
 
 
-def test_drawn_settings_differ_and_stay_within_their_ranges():
-    plan = TuningPlan()
-    drawn = plan.draw(42)
-    assert drawn == plan.draw(42)
-    assert len(set(drawn)) == 100
-    for values, (low, high) in zip(zip(*map(astuple, drawn)), astuple(plan)[1:7], strict=True):
-        assert low <= min(values) < max(values) <= high
-    assert np.median([settings.learning_rate for settings in drawn]) < 0.1
-
-
-def test_the_default_settings_lie_within_the_ranges_of_tuning():
-    for value, (low, high) in zip(astuple(BoostingSettings()), astuple(TuningPlan())[1:7]):
-        assert low <= value <= high
-
-
-def test_tree_counts_are_drawn_uniformly():
-    drawn = TuningPlan(n_trials=2000).draw(42)
-    assert np.median([settings.n_estimators for settings in drawn]) == pytest.approx(600, abs=30)
-
-
-def test_trials_are_screened_on_a_growing_share_of_their_own_trees():
-    for n_trees, depth, expected in ((200, 3, [20, 50, 100]), (1000, 10, [100, 250, 500])):
-        trial = BoostingSettings(n_estimators=n_trees, max_depth=depth)
-        grown = [tuning.first_trees(trial, divisor) for divisor, _ in TuningPlan().screenings]
-        assert grown == [replace(trial, n_estimators=n) for n in expected]
-
-
-def test_only_its_error_stops_a_trial(trained, monkeypatch):
-    trials, fits = TuningPlan().draw(42), defaultdict(list)
-    number_of = {replace(trial, n_estimators=0): number for number, trial in enumerate(trials)}
-    sizes = [trial.n_estimators * trial.max_depth for trial in trials]
-
-    def fold_error(_rows, settings, fold, _seed):
-        """In screenings the largest models are best by a hair; in full, the smallest are."""
-        number = number_of[replace(settings, n_estimators=0)]
-        fits[number].append(settings.n_estimators)
-        return 10 + fold + sizes[number] * (1e-9 if settings == trials[number] else -1e-9)
-
-    monkeypatch.setattr(tuning, "fold_error", fold_error)
-    tuner = Tuner(trained[1])
-    finished = by(tuner.report().where("size(fold_maes) = 5"), "trial_no")
-    largest = sorted(range(100), key=lambda number: -sizes[number])[:5]
-    assert set(finished) == set(largest)
-    assert finished[largest[-1]]["best"]
-    assert all(3 <= fits[n][0] < fits[n][1] < fits[n][2] < fits[n][3] for n in largest)
-    assert tuner.best_settings() == trials[largest[-1]]
-
-
-def test_tuning_stops_poor_trials_and_names_the_best_finalist(trained):
-    _, matrix = trained
-    plan = TuningPlan(n_trials=6, n_estimators=(4, 6), max_depth=(1, 4), screenings=[(4, 2)])
-    unlabelled_test = matrix.withColumn("ee_mean", F.expr("IF(split = 'train', ee_mean, NULL)"))
-    report = rows(Tuner(unlabelled_test, plan).report())
-    train, _ = sides(rows(matrix.drop("features")))
-    assert [row["trial_no"] for row in report] == list(range(6))
-    assert {row["n_train"] for row in report} == {len({row["id"] for row in train})}
-
-    finished = [row for row in report if row["cv_mae"] is not None]
-    (best,) = [row for row in report if row["best"]]
-    assert [len(row["fold_maes"]) for row in finished] == [5, 5]
-    assert best["cv_mae"] == pytest.approx(min(np.mean(row["fold_maes"]) for row in finished))
-    assert best["cv_mae"] <= 0.9 * error_of_the_mean(train, train)
+def test_sparse_and_dense_vectors_hold_the_same(spark, odd_dir, monkeypatch):
+    matrix = matrices.split_matrix(LabTables.load(spark, odd_dir))[0].orderBy("id", "api_row_id")
+    dense = with_vector(matrix).collect()
+    monkeypatch.setattr(matrices, "MAX_DENSE_AXES", 0)
+    for one, other in zip(dense, with_vector(matrix).collect(), strict=True):
+        assert one.vector.values.tolist() == other.vector.toArray().tolist()
+        assert 0 not in other.vector.values
+
+
+def test_saved_members_are_fitted_again_only_if_what_they_learn_from_changes(
+    trained, workspace, monkeypatch
+):
+    matrix, fitted_seeds = trained[1], []
+
+    def counting(training, settings, seed):
+        fitted_seeds.append(seed)
+        return fit_boosted_trees(training, settings, seed)
+
+    def fit(given, settings=TINY, n_members=2):
+        fitted_seeds.clear()
+        saved = Workspace(workspace.spark, workspace.root).saved
+        fitted = Ensemble.fit(given, trained[0].layout, settings, n_members=n_members, saved=saved)
+        return sorted(fitted_seeds), fitted
+
+    def changed(split, column, value):
+        first_id = matrix.where(F.col("split") == split).agg(F.min("id")).first()[0]
+        in_one_row = F.when(matrix.id == first_id, value).otherwise(matrix[column])
+        return matrix.withColumn(column, in_one_row)
+
+    monkeypatch.setattr(ensembles, "fit_boosted_trees", counting)
+    (seeds, first), (no_seeds, again) = fit(matrix), fit(matrix.repartition(3))
+    assert (seeds, no_seeds) == ([42, 43], [])
+    assert rows(again.predict(matrix)) == rows(first.predict(matrix))
+    assert fit(changed("test", "ee_mean", -1))[0] == []
+    assert fit(matrix, n_members=3)[0] == [44]
+
+    reversed_values = matrix.features.withField("values", F.reverse("features.values"))
+    assert fit(changed("train", "ee_mean", -1))[0] == [42, 43]
+    assert fit(changed("train", "features", reversed_values))[0] == [42, 43]
+    assert fit(matrix, replace(TINY, subsample=0.9))[0] == [42, 43]
+
+
+def test_a_saved_forest_votes_alike_in_any_number_of_passes(spark, trained, tmp_path):
+    ensemble, matrix = trained
+    settings = ForestSettings(n_trees=23, max_depth=3)
+    Forest.grow(matrix, ensemble.layout, settings, 0, str(tmp_path))
+    forest = Forest.load(spark, str(tmp_path))
+    assert [grove.n_trees for grove in forest.groves] == [10, 10, 3]
+
+    few = materialize(matrix.orderBy("id", "api_row_id").limit(5))
+    at_once, one_by_one = (rows(forest.predict(few, budget)) for budget in (10**6, 1))
+    assert at_once == one_by_one and list(at_once[0]) == [*few.columns[:-1], "predicted_ee"]
+    groves = [RandomForestRegressionModel.load(f"{tmp_path}/{each.name}") for each in forest.groves]
+    trees = [tree for grove in groves for tree in grove.trees]
+    for found, given in zip(at_once, with_vector(few).collect(), strict=True):
+        votes = [tree.predict(given.vector) for tree in trees]
+        assert found["predicted_ee"] == pytest.approx(np.mean(votes))
+
+
+def test_ratio_curves_equal_predicting_every_row_at_every_ratio(trained):
+    ensemble, matrix = trained
+    apis = F.expr("IF(id % 3 = 0, NULL, IF(id % 3 = 1, 'one', 'two'))")
+    grouped, ratios = matrix.withColumn("api", apis), [0.01, 0.04, 1.0]
+    curves = by(ratio_curves(ensemble, grouped, ratios), "api", "step_no")
+    assert len(curves) == 9
+
+    def nearest_step(row):
+        own = row["own_ratio"]
+        return np.abs(np.log(ratios) - np.log(own)).round(12).argmin() if own and own > 0 else None
+
+    described = grouped.withColumn("own_ratio", F.expr("features.values[1]"))
+    for step, ratio in enumerate(ratios):
+        values = F.expr(f"array(features.values[0], {ratio}D) || slice(features.values, 3, 999)")
+        changed = described.withColumn("features", F.col("features").withField("values", values))
+        predicted = rows(ensemble.predict(changed))
+        for api in (None, "one", "two"):
+            own, curve = [row for row in predicted if row["api"] == api], curves[api, step]
+            means = np.mean([row["member_preds"] for row in own], axis=0)
+            measured = [row["ee_mean"] for row in own if nearest_step(row) == step]
+            assert curve.pop("member_means") == pytest.approx(means)
+            assert list(curve.values())[2:] == pytest.approx(
+                [ratio, len(own), means.mean(), means.std(), len(measured), np.mean(measured)]
+            )
+    with pytest.raises(ValueError, match="rising"):
+        ratio_curves(ensemble, matrix, [0.1, 0.1])
 
 
 def test_retraining_keeps_the_settings_and_can_be_stopped_and_repeated(
