@@ -17,6 +17,10 @@ def spark():
         "spark.driver.memory": "3g",
         # Pages sized for real tables take longer to clear than these tables take to process.
         "spark.buffer.pageSize": "1m",
+        # Thousands of tiny queries: optimising their code would take longer than running it.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
