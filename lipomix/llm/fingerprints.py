@@ -48,6 +48,7 @@ _BLOCK_STEPS = 128
 _LONGEST_WALK = 1 << 33
 _END = 0
 _COUNTED_GRAM = 6
+_ANCHOR_GRAM = 16
 _BLOCK_COLUMNS = 1024
 _BLOCK_GRAMS = 1024
 _BAND_BYTES = 4
@@ -83,16 +84,15 @@ def likeness(one: Column, other: Column) -> Column:
 def within_edits(a: str, b: str, max_edits: int) -> bool:
     """Whether at most ``max_edits`` insertions, deletions and replacements turn ``a`` into ``b``.
 
-    The answer is exact. Counting substrings rules out most strangers and a search that is quadratic
-    in the edits confirms close copies, so only the pairs in between need the table of distances.
+    The answer is exact. A greedy alignment confirms close copies and counting substrings rules out
+    most strangers, so only the pairs in between need the table of distances.
     """
-    gap = abs(len(a) - len(b))
-    if gap > max_edits or (at_least := max(gap, _fewest_edits(a, b))) > max_edits:
+    if abs(len(a) - len(b)) > max_edits:
         return False
-    few = min(max_edits, math.isqrt(len(a)))
-    if at_least <= few and _within_few_edits(a, b, few):
+    if _aligns_greedily(a, b, max_edits):
         return True
-    return few < max_edits and _distance_within_shift(a, b, (max_edits + gap) // 2) <= max_edits
+    start = _next_difference(a, b, 0, 0)
+    return _fewest_edits(a, b) <= max_edits and _within_by_table(a[start:], b[start:], max_edits)
 
 
 @frees_stages
@@ -341,29 +341,34 @@ def _fewest_edits(a: str, b: str) -> int:
     return max(0, math.ceil(unmatched / _COUNTED_GRAM))
 
 
-def _within_few_edits(a: str, b: str, max_edits: int) -> bool:
-    """Keep for each number of edits and each shift the furthest place reached (Ukkonen, 1985)."""
-    goal, reached = len(b) - len(a), {0: -1}
-    for edits in range(max_edits + 1):
-        left, before, reached = max_edits - edits, reached.get, {}
-        for shift in range(max(-edits, goal - left, -len(a)), min(edits, goal + left, len(b)) + 1):
-            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -1))
-            reached[shift] = _next_difference(a, b, min(at, len(a), len(b) - shift), shift)
-        if reached.get(goal) == len(a):
+def _aligns_greedily(a: str, b: str, max_edits: int) -> bool:
+    """Whether it is cheap enough to rewrite all between each difference and the next agreement."""
+    at = shift = 0
+    while max_edits >= 0:
+        at, skipped = _next_difference(a, b, at, shift), 0
+        if max(len(a), len(b) - shift) - at <= max_edits:
             return True
+        reach = at + shift, at + shift + max_edits + _ANCHOR_GRAM
+        while (found := b.find(a[at + skipped : at + skipped + _ANCHOR_GRAM], *reach)) < 0:
+            skipped = min(skipped + skipped // 2 + 1, len(a) - at)
+        if at + skipped == len(a):
+            return False
+        max_edits -= max(skipped, found - at - shift)
+        at, shift = at + skipped, found - at - skipped
     return False
 
 
-def _distance_within_shift(a: str, b: str, max_shift: int) -> int:
-    """The edit distance if its edits shift the texts by ``max_shift`` at most, and else no less.
+def _within_by_table(a: str, b: str, max_edits: int) -> bool:
+    """Fill the table of distances until the diagonal of its last cell exceeds ``max_edits``.
 
-    A column of the table of distances is two integers, whose bits mark the rows where it rises and
-    falls (Myers, 1999). They cover only the rows from ``top`` to ``bottom``, near the diagonal.
+    A column of the table is two integers, whose bits mark the rows where it rises and falls
+    (Myers, 1999). They cover only the rows from ``top`` to ``bottom``, near the diagonal.
     """
-    points = code_points(a)
+    points, max_shift = code_points(a), (max_edits + abs(len(a) - len(b))) // 2
+    n_columns = min(_BLOCK_COLUMNS, max_edits + 64)
     top = bottom = at_top = rises = falls = 0
-    for start in range(0, len(b), _BLOCK_COLUMNS):
-        block = b[start : start + _BLOCK_COLUMNS]
+    for start in range(0, len(b), n_columns):
+        block = b[start : start + n_columns]
         n_passed = max(0, start - max_shift) - top
         passed = (1 << n_passed) - 1
         at_top += (rises & passed).bit_count() - (falls & passed).bit_count() + len(block)
@@ -371,18 +376,24 @@ def _distance_within_shift(a: str, b: str, max_shift: int) -> int:
         n_kept, bottom = bottom - top, min(len(a), start + len(block) + max_shift)
         rows = (1 << bottom - top) - 1
         rises, falls = rises >> n_passed | rows >> n_kept << n_kept, falls >> n_passed
-        places = {character: _bits(points[top:bottom] == ord(character)) for character in {*block}}
+        places = _places("".join({*block}), points[top:bottom])
         for character in block:
             free = places[character] | falls
             level = (((free & rises) + rises) ^ rises) | free
             grown = (falls | (rows ^ (level | rises))) << 1 | 1
             shrunk = (rises & level) << 1
             rises, falls = (shrunk | (rows ^ (grown | level))) & rows, grown & level & rows
-    return at_top + rises.bit_count() - falls.bit_count() + len(a) - bottom
+        if (row := start + len(block) + len(a) - len(b)) >= top:
+            above = (1 << row - top) - 1
+            if at_top + (rises & above).bit_count() - (falls & above).bit_count() > max_edits:
+                return False
+    return True
 
 
-def _bits(marks: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(marks, bitorder="little").tobytes(), "little")
+def _places(characters: str, points: np.ndarray) -> dict[str, int]:
+    """For each character, an integer whose bits mark where it stands among ``points``."""
+    marks = np.packbits(code_points(characters)[:, None] == points, axis=1, bitorder="little")
+    return {c: int.from_bytes(own, "little") for c, own in zip(characters, marks, strict=True)}
 
 
 def _next_difference(a: str, b: str, at: int, shift: int) -> int:

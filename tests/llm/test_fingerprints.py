@@ -14,7 +14,7 @@ from lipomix.llm import fingerprints, queries
 from lipomix.llm.fingerprints import N_SAMPLES, SAMPLES_PER_WALK, fingerprint, likeness
 from lipomix.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable
-from tests.support import by, read_table, rows
+from tests.support import by, read_table, rows, stop
 
 
 def misspelled(text: str, n_edits: int, seed: int) -> str:
@@ -104,6 +104,26 @@ def test_large_distances_are_exact(monkeypatch):
             assert not fingerprints.within_edits(a, b, distance - 1)
 
 
+def test_false_anchors_in_repetitive_texts_change_no_verdict(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_ANCHOR_GRAM", 2)
+    monkeypatch.setattr(fingerprints, "_BLOCK_COLUMNS", 5)
+    rng = random.Random(0)
+    for seed in range(300):
+        text = "".join(rng.choices("abc"[: 1 + seed % 3], k=rng.randint(30, 120)))
+        edited = "ab" * (seed % 4) + misspelled(text, seed % 11, seed)[seed % 7 :]
+        distance = int(edit_distance(text, edited))
+        for a, b in ((text, edited), (edited, text)):
+            assert fingerprints.within_edits(a, b, distance)
+            assert not fingerprints.within_edits(a, b, distance - 1)
+
+
+def test_a_close_copy_needs_no_table_of_distances(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_within_by_table", stop)
+    text = prose(5000, 0)
+    edited = prose(20, 1) + misspelled(text, 200, 0)
+    assert fingerprints.within_edits(text, edited, len(text) // 10)
+
+
 def test_the_allowed_edits_grow_with_the_text(spark):
     long, other = prose(3000, 0), prose(1000, 1)[:7200]
     texts = [long, f"{long}\n{prose(40, 2)}", long[:-500] + "#" * 500]
