@@ -18,15 +18,22 @@ windows at fixed shares of its length.
 
 import math
 from collections import defaultdict
-from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lipomix.llm.arrays import byte_view, code_points, mix, offsets_of, window_hashes
+from lipomix.llm.arrays import (
+    byte_view,
+    code_points,
+    mix,
+    offsets_of,
+    sorted_distinct,
+    window_hashes,
+)
 from lipomix.llm.components import connected_components, outsiders
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
 from lipomix.llm.staging import frees_stages, stage
@@ -50,7 +57,7 @@ _END = 0
 _COUNTED_GRAM = 6
 _ANCHOR_GRAM = 16
 _BLOCK_COLUMNS = 1024
-_BLOCK_GRAMS = 1024
+_NO_HASH = np.iinfo(np.uint32).max
 _BAND_BYTES = 4
 # Long texts with a tenth of their characters edited at random share about 21 of 128 MinHashes.
 _COMPARED_HASHES, _EQUAL_HASHES = 128, 7
@@ -58,6 +65,8 @@ _COMPARED_HASHES, _EQUAL_HASHES = 128, 7
 _EQUAL_WINDOWS = 24
 # The windows of a band, from its first. All gaps differ, so two bands share one window at most.
 _BAND_WINDOWS = (0, 19, 47, 90)
+# The two multipliers with which MurmurHash3 finishes a 32-bit hash.
+_MULTIPLIERS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 _PERMUTATIONS = mix(np.arange(2 * SKETCH_BANDS)).astype(np.uint32).reshape(2, -1, 1) | 1
 
 
@@ -283,20 +292,19 @@ def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
 
 def _window_sketch(text: str, seed: int) -> bytes:
     """A byte of a MinHash for each window. Windows widen as insertions and deletions add up."""
-    grams = window_hashes(code_points(text.ljust(32)) ^ mix(np.array([seed])), WINDOW_GRAM)
+    grams = _gram_hashes(text.ljust(32), WINDOW_GRAM, seed)
     width = max(math.isqrt(2 * len(grams)), 16)
-    starts = np.arange(N_WINDOWS)[:, None] * (len(grams) - width) // (N_WINDOWS - 1)
-    permuted = _PERMUTATIONS[0] * grams[starts + np.arange(width)].astype(np.uint32)
+    starts = np.arange(N_WINDOWS) * (len(grams) - width) // (N_WINDOWS - 1)
+    permuted = _PERMUTATIONS[0] * sliding_window_view(grams, width)[starts]
     return permuted.min(axis=1).astype(np.uint8).tobytes()
 
 
 def _sketch(text: str, max_share: float, seed: int) -> bytes:
     """Bands of two 16-bit MinHashes, for the text's own length and that of shorter near copies."""
-    shortest = len(text) - int(max_share * len(text))
-    points, bands = code_points(text) ^ mix(np.array([seed])), b""
+    shortest, bands = len(text) - int(max_share * len(text)), b""
     for from_length, gram in SKETCH_GRAMS.items():
         if len(text) >= max(from_length, gram + 1):
-            grams = window_hashes(points, gram).astype(np.uint32)
+            grams = _gram_hashes(text, gram, seed)
             halves = grams[: len(grams) // 2], grams[len(grams) // 2 :]
             bands += np.array([*map(_min_hashes, halves, _PERMUTATIONS)]).T.astype("<u2").tobytes()
         if shortest >= from_length:
@@ -305,8 +313,29 @@ def _sketch(text: str, max_share: float, seed: int) -> bytes:
 
 
 def _min_hashes(grams: np.ndarray, permutations: np.ndarray) -> np.ndarray:
-    blocks = (grams[at : at + _BLOCK_GRAMS] for at in range(0, len(grams), _BLOCK_GRAMS))
-    return reduce(np.minimum, ((permutations * block).min(axis=1) for block in blocks))
+    """A MinHash for each band, in one pass however many bands there are.
+
+    The substrings are dealt to the bands and each keeps the least of its own. Only a band that got
+    none looks at them all (Dahlgaard, Knudsen and Thorup, 2017).
+    """
+    dealt = grams * permutations[0]
+    least = np.full(SKETCH_BANDS, _NO_HASH, np.uint32)
+    np.minimum.at(least, dealt // (_NO_HASH // SKETCH_BANDS + 1), dealt)
+    if (empty := least == _NO_HASH).any():
+        least[empty] = (permutations[empty] * sorted_distinct(grams)).min(axis=1)
+    return least
+
+
+def _gram_hashes(text: str, length: int, seed: int = 0) -> np.ndarray:
+    """A 32-bit hash of every ``length`` consecutive characters."""
+    hashes, covered = code_points(text) + np.uint32(seed & _NO_HASH), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = hashes[:-step] * _MULTIPLIERS[0] + hashes[step:]
+        hashes *= _MULTIPLIERS[1]
+        hashes ^= hashes >> 15
+        covered += step
+    return hashes
 
 
 def _pairs_with_leaders(
@@ -335,8 +364,8 @@ def _open_pairs_per_member(labelled: DataFrame) -> float:
 def _fewest_edits(a: str, b: str) -> int:
     """A lower bound on the distance: an edit spoils only the short substrings that cover it."""
     n_bins = 4 << max(len(a), len(b)).bit_length()
-    grams = (window_hashes(code_points(text).astype(np.uint64), _COUNTED_GRAM) for text in (a, b))
-    one, other = (np.bincount(own.view(np.int64) & n_bins - 1, minlength=n_bins) for own in grams)
+    grams = (_gram_hashes(text, _COUNTED_GRAM).astype(np.int64) for text in (a, b))
+    one, other = (np.bincount(own & n_bins - 1, minlength=n_bins) for own in grams)
     unmatched = max(len(a), len(b)) - _COUNTED_GRAM + 1 - int(np.minimum(one, other).sum())
     return max(0, math.ceil(unmatched / _COUNTED_GRAM))
 

@@ -6,6 +6,7 @@ from statistics import fmean
 from string import ascii_lowercase
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -124,6 +125,17 @@ def test_a_close_copy_needs_no_table_of_distances(monkeypatch):
     assert fingerprints.within_edits(text, edited, len(text) // 10)
 
 
+@pytest.mark.parametrize("n_grams", [3, 60, 300, 9000])
+def test_min_hashes_agree_as_often_as_the_sets_overlap(n_grams):
+    rng, permutations, agreeing = np.random.default_rng(0), fingerprints._PERMUTATIONS[0], []
+    for _ in range(100):
+        grams = rng.integers(2**32, size=n_grams, dtype=np.uint32)
+        sets = grams[: 2 * n_grams // 3], grams[n_grams // 3 :]
+        one, other = (fingerprints._min_hashes(own, permutations) for own in sets)
+        agreeing.append(np.mean(one == other))
+    assert fmean(agreeing) == pytest.approx(1 / 3, abs=0.02)
+
+
 def test_the_allowed_edits_grow_with_the_text(spark):
     long, other = prose(3000, 0), prose(1000, 1)[:7200]
     texts = [long, f"{long}\n{prose(40, 2)}", long[:-500] + "#" * 500]
