@@ -18,6 +18,7 @@ windows at fixed shares of its length.
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -29,13 +30,18 @@ from pyspark.sql import functions as F
 from lipomix.llm.arrays import (
     byte_view,
     code_points,
+    list_view,
     mix,
     offsets_of,
+    owners,
+    ranges,
+    small_batches,
     sorted_distinct,
     window_hashes,
 )
 from lipomix.llm.components import connected_components, outsiders
 from lipomix.llm.documents import identified_texts, whole_text, with_texts
+from lipomix.llm.repeats import BATCH_BYTES, Occurrences, repeated_runs
 from lipomix.llm.staging import frees_stages, stage
 from lipomix.operators.sizing import across_cores
 
@@ -58,13 +64,20 @@ _COUNTED_GRAM = 6
 _ANCHOR_GRAM = 16
 _BLOCK_COLUMNS = 1024
 _NO_HASH = np.iinfo(np.uint32).max
-_BAND_BYTES = 4
 # Long texts with a tenth of their characters edited at random share about 21 of 128 MinHashes.
 _COMPARED_HASHES, _EQUAL_HASHES = 128, 7
 # With every tenth character edited about 50 windows agree, and between strangers about 5.
 _EQUAL_WINDOWS = 24
 # The windows of a band, from its first. All gaps differ, so two bands share one window at most.
 _BAND_WINDOWS = (0, 19, 47, 90)
+# What a signature holds ahead of its sketch. The samples of a band of the walks fill one integer.
+_SIGNATURE_HEAD = np.dtype(
+    [
+        ("length", ">u4"),
+        ("walks", f"<u{BAND_SAMPLES}", N_SAMPLES // BAND_SAMPLES),
+        ("windows", "u1", N_WINDOWS),
+    ]
+)
 # The two multipliers with which MurmurHash3 finishes a 32-bit hash.
 _MULTIPLIERS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 _PERMUTATIONS = mix(np.arange(2 * SKETCH_BANDS)).astype(np.uint32).reshape(2, -1, 1) | 1
@@ -155,7 +168,7 @@ def edit_components(
     )
     classes = stage(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     distinct = (texts if exact else prints).join(classes.select("doc_id"), "doc_id")
-    members = _shared((_substring_bands if exact else _sampled_bands)(distinct, max_share))
+    members = (_substring_bands if exact else _sampled_bands)(distinct, max_share)
 
     def budget(length: Column | str, other_length: Column | str) -> Column:
         by_share = F.floor(F.greatest(length, other_length) * max_share)
@@ -208,14 +221,8 @@ def edit_components(
     return prints.join(stage(roots), "digest").select("doc_id", "fingerprint", "component_id")
 
 
-def _shared(bands: DataFrame) -> DataFrame:
-    """A row per document and band that another document has too."""
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    return stage(bands.join(stage(shared), "band"))
-
-
 def _substring_bands(texts: DataFrame, max_share: float) -> DataFrame:
-    """A band for each substring that could be all that the allowed edits leave whole."""
+    """A row per document and shared substring that could be all that the edits leave whole."""
 
     @F.arrow_udf("array<long>")
     def bands(strings: pa.Array) -> pa.Array:
@@ -223,7 +230,9 @@ def _substring_bands(texts: DataFrame, max_share: float) -> DataFrame:
         return pa.array(found, pa.list_(pa.int64()))
 
     hashed = texts.select("doc_id", F.length("text").alias("length"), bands("text").alias("bands"))
-    return hashed.select("doc_id", "length", F.explode("bands").alias("band"))
+    rows = hashed.select("doc_id", "length", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").count().where("count > 1").select("band")
+    return stage(rows.join(stage(shared), "band"))
 
 
 def _lasting_substrings(text: str, max_share: float) -> np.ndarray:
@@ -237,30 +246,51 @@ def _lasting_substrings(text: str, max_share: float) -> np.ndarray:
 
 
 def _sampled_bands(prints: DataFrame, max_share: float) -> DataFrame:
-    """The bands of the walks, of the sketch, and of the windows of texts that may link as long."""
-    keys = [
-        F.xxhash64(F.lit(at), F.substring("fingerprint", at, BAND_SAMPLES))
-        for at in range(1, N_SAMPLES, BAND_SAMPLES)
-    ]
-    walked = prints.select("doc_id", "length", F.explode(F.array(keys)).alias("band"))
-    sketched = (
-        prints.where("length(sketch) > 0")
-        .withColumn("at", F.expr(f"explode(sequence(1, length(sketch), {_BAND_BYTES}))"))
-        .selectExpr(
-            "doc_id",
-            "length",
-            f"xxhash64(at % {_BAND_BYTES * SKETCH_BANDS}, substring(sketch, at, {_BAND_BYTES}))",
-        )
-    )
+    """A row per document and band that another document has too.
+
+    Most bands belong to one document alone. They cross the shuffle in parcels and never become
+    rows, but for a rare false repeat, which is a band of one and pairs with nothing.
+    """
+
+    def find(signatures: pa.Array) -> Occurrences:
+        bands = _band_table(signatures, max_share)
+        row, position = np.nonzero(bands)
+        return Occurrences(row, position, mix(bands[row, position]))
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BATCH_BYTES):
+            (starts, offsets), (stops, _) = list_view(batch["starts"]), list_view(batch["stops"])
+            row, position = owners(offsets).repeat(stops - starts), ranges(starts, stops - starts)
+            bands = _band_table(batch["text"], max_share)[row, position].view(np.int64)
+            members = [pa.array(bands), batch["text_id"].take(row), batch["length"].take(row)]
+            yield pa.record_batch(members, ["band", "doc_id", "length"])
+
+    signature = "concat(unhex(lpad(hex(length), 8, '0')), fingerprint, windows, sketch)"
+    signatures = stage(prints.selectExpr("doc_id AS text_id", "length", f"{signature} AS text"))
+    repeated = signatures.join(stage(repeated_runs(signatures, find)).hint("merge"), "text_id")
+    return stage(repeated.mapInArrow(spell_out, "band long, doc_id long, length int"))
+
+
+def _band_table(signatures: pa.Array, max_share: float) -> np.ndarray:
+    """Each text's bands of the walks, the windows and the sketch; 0 for those that it lacks."""
+    data, offsets = byte_view(signatures)
+    filled = np.arange(np.diff(offsets).max()) < np.diff(offsets)[:, None]
+    padded = np.zeros(filled.shape, np.uint8)
+    padded[filled] = data
+    head, sketch = (part.copy() for part in np.hsplit(padded, [_SIGNATURE_HEAD.itemsize]))
+    head, sketch = head.view(_SIGNATURE_HEAD)[:, 0], sketch.view("<u4")
+
+    walked = head["walks"] ^ _draws(0, np.arange(N_SAMPLES // BAND_SAMPLES))
+    sketched = sketch ^ _draws(1, np.arange(sketch.shape[1]) % SKETCH_BANDS)
+    sketched *= filled[:, _SIGNATURE_HEAD.itemsize :: sketch.itemsize]
+
     # Each band divides the lengths at other places, so that no border parts two texts in all.
-    band = [f"floor(2 * ln(length) + at / {N_WINDOWS})"]
-    band += [f"substring(windows, (at + {gap}) % {N_WINDOWS} + 1, 1)" for gap in _BAND_WINDOWS]
-    windowed = (
-        prints.where(F.col("length") >= max(SKETCH_GRAMS) * (1 - max_share))
-        .withColumn("at", F.expr(f"explode(sequence(1, {N_WINDOWS}))"))
-        .selectExpr("doc_id", "length", f"xxhash64(at, {', '.join(band)})")
-    )
-    return walked.union(sketched).union(windowed)
+    at, length = np.arange(1, N_WINDOWS + 1), np.maximum(head["length"], 1)[:, None]
+    length_class = (2 * np.log(length) + at / N_WINDOWS).astype(np.uint64)
+    windows = head["windows"].take((at[:, None] + _BAND_WINDOWS).ravel() % N_WINDOWS, axis=1)
+    windowed = (windows.view("<u4") | length_class << 32) ^ _draws(2, at)
+    windowed *= length >= max(SKETCH_GRAMS) * (1 - max_share)
+    return np.hstack([walked, windowed, sketched])
 
 
 def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:

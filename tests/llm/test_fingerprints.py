@@ -216,6 +216,24 @@ def test_a_stranger_as_first_leader_does_not_pair_up_a_whole_group(spark, monkey
     assert sum(n_pairs) < 5 * n_copies
 
 
+def test_bands_that_no_other_text_has_never_become_rows(spark, monkeypatch):
+    rng, sampled_bands, members = random.Random(0), fingerprints._sampled_bands, []
+    texts = ["".join(rng.choices(ascii_lowercase, k=270 + n)) for n in range(300)]
+    texts += [texts[0][:-1] + "#", texts[299][:-1] + "#"]
+
+    def keeping(*args):
+        found = sampled_bands(*args)
+        members.extend(rows(found))
+        return found
+
+    monkeypatch.setattr(fingerprints, "_sampled_bands", keeping)
+    fingerprints.edit_components(documents(spark, texts))
+    n_bands = Counter(row["doc_id"] for row in members)
+    assert all(n_bands.pop(doc_id) > 200 for doc_id in (0, 299, 300, 301))
+    assert n_bands.total() < 30
+    assert all(row["length"] == len(texts[row["doc_id"]]) for row in members)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(fingerprints.edit_components(documents(spark, []))) == []
 
