@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lipomix import schemas
-from lipomix.catalogue import apis, space
+from lipomix.catalogue import apis, editions, space
 from lipomix.catalogue.enrichment import descriptors_by_structure
-from lipomix.catalogue.lipids import rebuild_lipid_catalogue
+from lipomix.catalogue.lipids import clean_lipid_sheet, rebuild_lipid_catalogue
 from lipomix.chemistry.descriptors import describe_structures
 from lipomix.features.apis import profile_of, training_medians
 from lipomix.features.dataset import training_dataset
@@ -41,7 +41,7 @@ from lipomix.search.training_run import run_training
 from lipomix.session import get_session
 from lipomix.sources.scratch import materialize
 from lipomix.sources.sheets import FORMATS, read_sheet
-from lipomix.sources.stored import publish_reports
+from lipomix.sources.stored import StoredTable, publish_reports
 from lipomix.streaming import searches as search_streams
 from lipomix.streaming import sheets as sheet_streams
 from lipomix.streaming.catalogue import follow_corrections
@@ -97,6 +97,7 @@ SHEETS = (option("sheets", "file or folder of exported sheets"), FORMAT)
 REQUESTS = option("--requests", "Parquet table of api names and synonyms", required=True)
 REGISTRY = option("--registry", "Parquet table of registry compounds", required=True)
 POOL = option("pool", "Parquet table of candidates")
+PREVIEW = option("--preview", "only report what would change", action="store_true")
 N_MEMBERS = option("--n-members", "size of the ensemble", type=int)
 SEED = option("--seed", "seed of all random draws", type=int)
 SEARCH = (
@@ -165,17 +166,26 @@ def inspect_work(ws: Workspace, args: Arguments) -> None:
     _report(ws, args, **reports, histogram=summaries.efficiency_histogram(work))
 
 
-@command(*SHEETS)
+@command(*SHEETS, PREVIEW)
 def import_lipids(ws: Workspace, args: Arguments) -> None:
     """Rebuild the lipid catalogue from its sheet."""
-    rebuild_lipid_catalogue(args.sheets, ws.lipid_catalogue, args.format)
+    if args.preview:
+        sheet = read_sheet(ws.spark, args.sheets, schemas.LIPID_SHEET, args.format)
+        _preview(ws, args, editions.lipid_changes, ws.lipid_catalogue, clean_lipid_sheet(sheet))
+    else:
+        rebuild_lipid_catalogue(args.sheets, ws.lipid_catalogue, args.format)
 
 
-@command(REQUESTS, REGISTRY, BACKUP, FORMAT)
+@command(REQUESTS, REGISTRY, BACKUP, FORMAT, PREVIEW)
 def build_apis(ws: Workspace, args: Arguments) -> None:
     """Build the api catalogue anew from a list of names."""
     sources = _requests(ws, args), _registry(ws, args), args.backup
-    _report(ws, args, not_found=apis.build_catalogue(*sources, ws.api_catalogue, args.format))
+    built = (Workspace.temporary(ws.spark) if args.preview else ws).api_catalogue
+    not_found = apis.build_catalogue(*sources, built, args.format)
+    if args.preview:
+        _preview(ws, args, editions.api_changes, ws.api_catalogue, built.read())
+    else:
+        _report(ws, args, not_found=not_found)
 
 
 @command(REQUESTS, REGISTRY)
@@ -456,6 +466,14 @@ def _report(ws: Workspace, args: Arguments, **reports: DataFrame) -> None:
         report.show(truncate=80)
 
 
+def _preview(
+    ws: Workspace, args: Arguments, compare: Callable, stored: StoredTable, edition: DataFrame
+) -> None:
+    work = ws.store.work.read_or_empty(schemas.FORMULATIONS)
+    changes = materialize(compare(stored.read_or_empty(edition.schema), edition, work))
+    _report(ws, args, changes=changes, losses=editions.losses(changes))
+
+
 def _settings[T](kind: type[T], args: Arguments) -> T:
     """A dataclass of settings, with the fields that the command line gave."""
     given = {field.name: getattr(args, field.name, None) for field in fields(kind)}

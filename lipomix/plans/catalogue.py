@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lipomix.catalogue import apis, gaps, space
+from lipomix.catalogue import apis, editions, gaps, space
 from lipomix.catalogue.enrichment import descriptors_by_structure
-from lipomix.catalogue.lipids import rebuild_lipid_catalogue
+from lipomix.catalogue.lipids import clean_lipid_sheet, rebuild_lipid_catalogue
 from lipomix.chemistry.descriptors import computed_descriptors
 from lipomix.features.dataset import LabTables
 from lipomix.features.mixture import labelled
@@ -76,6 +76,20 @@ def catalogue_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.uncatalogued_names(LabTables.load(spark, data_dir))
 
 
+def lipid_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What importing the lipid sheet would do to each lipid, and how many experiments hold it."""
+    tables = LabTables.load(spark, data_dir)
+    edition = clean_lipid_sheet(load_table(spark, data_dir, "lipid_sheet"))
+    return editions.lipid_changes(tables.lipid_catalogue, edition, tables.formulations)
+
+
+def api_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What building the api catalogue anew would do to each api, and its number of experiments."""
+    tables = LabTables.load(spark, data_dir)
+    edition = build_api_catalogue(spark, data_dir).withColumnRenamed("request_id", "row_id")
+    return editions.api_changes(tables.api_catalogue, edition, tables.formulations)
+
+
 def smiles_count_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registry structure is well formed, and the counts that its text gives away."""
     registry = across_cores(load_table(spark, data_dir, "compound_registry"), "entry_id")

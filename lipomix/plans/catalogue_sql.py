@@ -1,9 +1,10 @@
 """The results of :mod:`lipomix.plans.catalogue` in DuckDB SQL."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from lipomix.plans.sql_parts import LATEST_BACKUP, cleaned, comma_number, each
-from lipomix.schemas import CORE_DESCRIPTORS, DESCRIPTORS, LIPID_MEASURES
+from lipomix.plans.sql_parts import LABELLED, LATEST_BACKUP, cleaned, comma_number, each
+from lipomix.schemas import CORE_DESCRIPTORS, DESCRIPTORS, LIPID_MEASURES, LIPID_PROPERTIES
 
 _COMPLETE = f"(FROM api_properties WHERE {each('@ IS NOT NULL', DESCRIPTORS, ' AND ')})"
 _ANY_DESCRIPTOR = f"coalesce({each('descriptors.@', DESCRIPTORS)}) IS NOT NULL"
@@ -25,6 +26,32 @@ def _best_hits(searches: str, key: str) -> str:
     )"""
 
 
+def _edition_changes(old: str, new: str, name: str, columns: Sequence[str], used: str) -> str:
+    first = f"QUALIFY row_id = min(row_id) OVER (PARTITION BY {name})"
+
+    def listed(condition: str) -> str:
+        named = each(f"if(o.{name} = n.{name} AND {condition}, '@', NULL)", columns)
+        return f"[c FOR c IN [{named}] IF c IS NOT NULL]"
+
+    return f"""
+SELECT {name},
+    CASE WHEN is_new THEN 'added' WHEN is_gone THEN 'removed'
+        WHEN len(changed_columns) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+    changed_columns, lost_columns, coalesce(n_labelled, 0) AS n_labelled
+FROM (
+    SELECT {name}, o.row_id IS NULL AS is_new, n.row_id IS NULL AS is_gone,
+        {listed("o.@ IS DISTINCT FROM n.@")} AS changed_columns,
+        {listed("o.@ IS NOT NULL AND n.@ IS NULL")} AS lost_columns
+    FROM (FROM {old} {first}) o FULL JOIN (FROM {new} {first}) n USING ({name})
+)
+LEFT JOIN (
+    SELECT {name}, count(DISTINCT id) AS n_labelled
+    FROM (SELECT id, {used} AS {name} FROM {LABELLED}) GROUP BY {name}
+) USING ({name})
+WHERE {name} IS NOT NULL
+"""
+
+
 IMPORT_LIPID_SHEET = f"""
 SELECT row_id, lipid_name, {each(f"{comma_number('@')} AS @", LIPID_MEASURES)},
     is_mixture, is_zwitterionic, is_cationic, is_anionic,
@@ -111,6 +138,22 @@ SELECT *, EXISTS (FROM known k WHERE k.kind = g.kind AND name = cleaned_name) AS
 FROM gaps g
 """
 
+LIPID_EDITION_CHANGES = _edition_changes(
+    "lipid_properties",
+    f"({IMPORT_LIPID_SHEET})",
+    "lipid_name",
+    LIPID_PROPERTIES,
+    "unnest([lipid_1, lipid_2, lipid_3])",
+)
+
+API_EDITION_CHANGES = _edition_changes(
+    "api_properties",
+    f"(SELECT request_id AS row_id, * FROM ({BUILD_API_CATALOGUE}))",
+    "api",
+    ["descriptor_source", "smiles", "smiles_source", *DESCRIPTORS],
+    "api",
+)
+
 _TOKEN = (
     r"\[[0-9]*([A-Z][a-z]?|[a-z])@?@?(H[0-9]?)?([+-][0-9]?)?\]"
     r"|Cl|Br|[BCNOPSFIbcnops]|[0-9]|%[0-9][0-9]|[-()=#:/\\.]"
