@@ -15,6 +15,7 @@ from lipomix.models.boosting import BoostingSettings, out_of_fold_predictions
 from lipomix.models.calibration import Calibration, coverage_by
 from lipomix.models.ensemble import Ensemble, evaluate, fit_ensemble
 from lipomix.models.forest import ForestSettings
+from lipomix.models.importance import permutation_importance
 from lipomix.models.matrix import double_literal, split_experiments, split_matrix
 from lipomix.models.response import ratio_curves
 from lipomix.models.tuning import Tuner, TuningPlan
@@ -89,6 +90,14 @@ def ensemble_feature_importance(
     return ensemble.top_features(spark)
 
 
+def held_out_feature_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """For each kind of feature, how much the ensemble's test error rises when it is shuffled."""
+    ensemble, matrix = _trained(LabTables.load(spark, data_dir), settings)
+    return permutation_importance(ensemble, matrix.where("split = 'test'"))
+
+
 def ratio_response_curves(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
