@@ -204,6 +204,21 @@ def test_a_second_pool_is_rated_by_the_saved_index(
         known(experiments.where("id % 50 > 0"))
 
 
+def test_experiments_that_an_absurd_ratio_makes_alike_are_indexed_once(spark, tmp_path):
+    def experiment(number, lipid_qty, api_qty):
+        slot = {"lipid_1": "DPPC", "lipid_1_qty": lipid_qty}
+        return {"id": number, **slot, "api": "a", "api_qty": api_qty, "ee_mean": 50.0}
+
+    usual = [experiment(number, 10.0, 1 + number / 100) for number in range(300)]
+    data_dir = write_tables(tmp_path, formulations=[*usual, experiment(300, 1e-15, 5.0)])
+    experiments = load_table(spark, data_dir, "formulations")
+    known = RecipeNovelty.of(experiments, load_table(spark, data_dir, "api_properties"))
+    assert known.index.points._n_points == 2
+    rated = by(known.of_mixtures(experiments, "id"), "id")
+    assert [rated[number]["novelty"] for number in range(301)] == [0] * 301
+    assert rated[300]["nearest_id"] == 300
+
+
 def test_novelty_stays_exact_among_hundreds_of_rare_lipids(spark, tmp_path):
     rng = np.random.default_rng(0)
 
