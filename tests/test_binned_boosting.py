@@ -71,3 +71,11 @@ def test_bundles_keep_every_sum():
     for sums, column in zip(found, bins[:, right], strict=True):
         assert sums.real.tolist() == np.bincount(column, minlength=N_BINS).tolist()
         assert sums.imag.tolist() == np.bincount(column, labels[right], N_BINS).tolist()
+
+
+def test_thresholds_even_out_many_values_also_beside_a_common_one():
+    even = binned_boosting._thresholds(np.arange(3200.0))
+    assert even.tolist() == (np.arange(1, N_BINS) * 100 - 0.5).tolist()
+    mostly_absent = binned_boosting._thresholds(np.append(np.zeros(9000), np.arange(1.0, 1001)))
+    assert len(set(mostly_absent)) == N_BINS - 1 and mostly_absent[0] == 0.5
+    assert mostly_absent[-1] > 500
