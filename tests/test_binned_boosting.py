@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from lipomix.models import binned_boosting
 from lipomix.models.bins import MAX_CODES, N_BINS, Block, Splits
-from lipomix.models.boosting import BoostingSettings, fit_boosted_trees
+from lipomix.models.boosting import BoostingSettings, fit_boosted_trees, fit_in_step
 from lipomix.models.matrix import NULL_FEATURE
 from lipomix.sources.scratch import checkpointed
 from lipomix.sources.tables import local_table
@@ -58,6 +58,28 @@ def test_the_seed_decides_the_draws_and_the_number_of_cores_does_not(training, m
     assert predictions(fit_boosted_trees(training, settings, 1), training) == first != other
 
 
+def test_models_grown_in_step_share_their_passes_and_equal_those_grown_alone(training, monkeypatch):
+    settings = replace(WHOLE, max_depth=2, subsample=0.7, colsample=0.6)
+    alone = predictions(fit_boosted_trees(training, settings, 2), training)
+    passes, add_up = [], binned_boosting._histograms
+    monkeypatch.setattr(binned_boosting, "_histograms", lambda *a: passes.append(a) or add_up(*a))
+    models = fit_in_step(training, settings, [1, 2, 3])
+    assert len(passes) == settings.n_estimators * settings.max_depth
+    assert predictions(models[1], training) != predictions(models[2], training) == alone
+
+
+@pytest.mark.parametrize("n_levels", range(7))
+def test_rows_reach_the_nodes_that_their_bins_lead_to(n_levels):
+    rng = np.random.default_rng(n_levels)
+    bins, n_inner = rng.integers(0, N_BINS, (9, 2000)).astype(np.uint8), 2**n_levels
+    splits = Splits(rng.integers(0, 9, n_inner), rng.integers(8, N_BINS + 1, n_inner))
+    nodes = np.ones(2000, int)
+    for _ in range(n_levels):
+        nodes = 2 * nodes + (bins[splits.features[nodes], range(2000)] > splits.last_left[nodes])
+    found = Block.of(0, bins, np.zeros(2000)).reached(splits, np.arange(2 * n_inner))
+    assert found.tolist() == nodes.tolist()
+
+
 def test_bundles_keep_every_sum():
     rng = np.random.default_rng(1)
     names = rng.integers(0, 40, 9000)
