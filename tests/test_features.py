@@ -148,6 +148,18 @@ def test_the_export_is_aligned_csv_that_reads_back_whole(spark, tables, tmp_path
     ]
 
 
+def test_an_export_is_read_without_casting_empty_cells_or_sorting_lines(
+    spark, tables, tmp_path, without_broadcasts
+):
+    export_matrix(tables, tmp_path, cells_per_part=500)
+    matrix = read_matrix(spark, tmp_path)
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "as array<double>" not in plan
+    found = rows(matrix.orderBy("row_no"))
+    assert [row["row_no"] for row in found] == list(range(1, 13))
+    assert any(None in row["features"] for row in found)
+
+
 def test_an_export_without_experiments_has_no_rows(spark, empty_dir):
     assert rows(export_feature_matrix(spark, empty_dir)) == []
 
