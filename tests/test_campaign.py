@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from lipomix.features.dataset import LabTables
 from lipomix.models.boosting import BoostingSettings
 from lipomix.models.ensemble import Ensemble
+from lipomix.operators.neighbours import PointIndex, as_vector
 from lipomix.operators.ranking import first_per_key
 from lipomix.search.campaign import Campaign, progress, replay
 from lipomix.search.config import PRESETS
+from lipomix.search.novelty import _constant_coordinates
 from lipomix.sources.scratch import materialize
-from tests.support import by, rows
+from tests.support import by, rows, stop
 
 SMALL = Campaign(
     modes=("exploitation", "exploration"),
@@ -96,3 +98,19 @@ def test_a_campaign_ends_when_nothing_is_hidden(spark, odd_dir, empty_dir):
 def test_a_campaign_that_cannot_run_is_refused(wrong):
     with pytest.raises(ValueError, match="mode|start at 1"):
         Campaign(**wrong)
+
+
+def test_a_few_experiments_rate_candidates_without_storing_them(spark, monkeypatch):
+    points = spark.range(3).select(F.col("id").alias("label"), as_vector(F.array(F.col("id") / 1)))
+    index = PointIndex(points)
+    monkeypatch.setattr("lipomix.operators.neighbours.materialize", stop)
+    queries = spark.range(5).select("id", as_vector(F.array(F.col("id") / 1)))
+    assert sorted(map(tuple, index.nearest(queries).collect())) == [
+        (number, max(number - 2, 0), min(number, 2)) for number in range(5)
+    ]
+
+
+def test_a_coordinate_that_varies_only_in_a_late_row_is_not_constant(spark):
+    values = "array(1D, double(id), IF(id = 4999, 3D, 2D), double(NULL))"
+    candidates = spark.range(5000, numPartitions=1).selectExpr(f"struct({values} values) features")
+    assert _constant_coordinates(candidates) == {0: 1.0, 3: 0.0}
