@@ -18,7 +18,7 @@ windows at fixed shares of its length.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -68,6 +68,8 @@ _NO_HASH = np.iinfo(np.uint32).max
 _COMPARED_HASHES, _EQUAL_HASHES = 128, 7
 # With every tenth character edited about 50 windows agree, and between strangers about 5.
 _EQUAL_WINDOWS = 24
+# The bits of each window and MinHash that an outline keeps. Few strangers pass by chance on these.
+_WINDOW_BITS, _HASH_BITS = 4, 6
 # The windows of a band, from its first. All gaps differ, so two bands share one window at most.
 _BAND_WINDOWS = (0, 19, 47, 90)
 # What a signature holds ahead of its sketch. The samples of a band of the walks fill one integer.
@@ -169,6 +171,7 @@ def edit_components(
     classes = stage(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     distinct = (texts if exact else prints).join(classes.select("doc_id"), "doc_id")
     members = (_substring_bands if exact else _sampled_bands)(distinct, max_share)
+    outlines = None if exact else stage(_outlines(prints))
 
     def budget(length: Column | str, other_length: Column | str) -> Column:
         by_share = F.floor(F.greatest(length, other_length) * max_share)
@@ -182,7 +185,7 @@ def edit_components(
         return pa.array([within_edits(a.as_py(), b.as_py(), n) for a, b, n in pairs], pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        likely = stage(pairs if exact else _with_like_sketches(pairs, prints))
+        likely = stage(pairs if exact else _with_like_sketches(pairs, prints, outlines))
         ends = likely.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
         needed = stage(with_texts(stage(ends), texts))
         one = across_cores(likely, "doc_id").join(needed, "doc_id")
@@ -266,7 +269,7 @@ def _sampled_bands(prints: DataFrame, max_share: float) -> DataFrame:
             yield pa.record_batch(members, ["band", "doc_id", "length"])
 
     signature = "concat(unhex(lpad(hex(length), 8, '0')), fingerprint, windows, sketch)"
-    signatures = stage(prints.selectExpr("doc_id AS text_id", "length", f"{signature} AS text"))
+    signatures = prints.selectExpr("doc_id AS text_id", "length", f"{signature} AS text")
     repeated = signatures.join(stage(repeated_runs(signatures, find)).hint("merge"), "text_id")
     return stage(repeated.mapInArrow(spell_out, "band long, doc_id long, length int"))
 
@@ -293,31 +296,72 @@ def _band_table(signatures: pa.Array, max_share: float) -> np.ndarray:
     return np.hstack([walked, windowed, sketched])
 
 
-def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+def _with_like_sketches(pairs: DataFrame, prints: DataFrame, outlines: DataFrame) -> DataFrame:
     """Drop pairs of long texts that share a band of MinHashes by chance, before texts are fetched.
 
-    A pair that shares a band of the walks is always verified.
+    A pair that shares a band of the walks is always verified. Chance pairs outgrow the documents,
+    so they carry only outlines. Whole sketches are fetched for the few pairs that those let pass.
     """
 
-    @F.arrow_udf("boolean")
-    def are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        same = (byte_view(ones)[0] == byte_view(others)[0]).reshape(len(ones), -1)
-        walks, windows, hashes = np.hsplit(same, [N_SAMPLES, N_SAMPLES + N_WINDOWS])
-        share_a_walk_band = walks.reshape(len(ones), -1, BAND_SAMPLES).all(axis=2).any(axis=1)
-        like_hashes = (hashes[:, ::2] & hashes[:, 1::2]).sum(axis=1) >= _EQUAL_HASHES
-        return pa.array(share_a_walk_band | like_hashes | (windows.sum(axis=1) >= _EQUAL_WINDOWS))
-
-    hashes = prints.selectExpr(
+    def passing(pairs: DataFrame, hashes: DataFrame, compare: Callable) -> DataFrame:
+        are_alike = F.arrow_udf(compare, "boolean")
+        return (
+            pairs.join(hashes, "doc_id")
+            .join(hashes.toDF("other_id", "other_is_short", "other_hashes"), "other_id")
+            .where(F.expr("is_short OR other_is_short") | are_alike("hashes", "other_hashes"))
+            .select("doc_id", "other_id")
+        )
+
+    possible = stage(passing(pairs, outlines, _may_be_alike))
+    ends = possible.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
+    return passing(possible, stage(with_texts(stage(ends), _compared_hashes(prints))), _are_alike)
+
+
+def _compared_hashes(prints: DataFrame) -> DataFrame:
+    return prints.selectExpr(
         "doc_id",
         f"length < {max(SKETCH_GRAMS)} AS is_short",
         f"concat(fingerprint, windows, rpad(sketch, {2 * _COMPARED_HASHES})) AS hashes",
     )
-    return (
-        pairs.join(hashes, "doc_id")
-        .join(hashes.toDF("other_id", "other_is_short", "other_hashes"), "other_id")
-        .where(F.expr("is_short OR other_is_short") | are_alike("hashes", "other_hashes"))
-        .select("doc_id", "other_id")
-    )
+
+
+def _are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
+    same = (byte_view(ones)[0] == byte_view(others)[0]).reshape(len(ones), -1)
+    walks, windows, hashes = np.hsplit(same, [N_SAMPLES, N_SAMPLES + N_WINDOWS])
+    share_a_walk_band = walks.reshape(len(ones), -1, BAND_SAMPLES).all(axis=2).any(axis=1)
+    like_hashes = (hashes[:, ::2] & hashes[:, 1::2]).sum(axis=1) >= _EQUAL_HASHES
+    return pa.array(share_a_walk_band | like_hashes | (windows.sum(axis=1) >= _EQUAL_WINDOWS))
+
+
+def _outlines(prints: DataFrame) -> DataFrame:
+    return _compared_hashes(prints).withColumn("hashes", F.arrow_udf(_outline, "binary")("hashes"))
+
+
+def _outline(compared: pa.Array) -> pa.Array:
+    """Two bytes for each band of the walks, and the low bits of the rest, plane by plane."""
+    data = byte_view(compared)[0].reshape(len(compared), -1)
+    walks, windows, hashes = np.hsplit(data, [N_SAMPLES, N_SAMPLES + N_WINDOWS])
+    bands = mix(walks.copy().view("<u8")).astype("<u2").view(np.uint8)
+    planes = [windows >> bit & 1 for bit in range(_WINDOW_BITS)]
+    planes += [hashes[:, ::2] >> bit & 1 for bit in range(_HASH_BITS)]
+    outlines = np.hstack([bands, np.packbits(np.hstack(planes), axis=1)])
+    return pa.array([row.tobytes() for row in outlines], pa.binary())
+
+
+def _may_be_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
+    """Whatever is equal has equal outlines, so this holds wherever :func:`_are_alike` does."""
+    gaps = (byte_view(ones)[0] ^ byte_view(others)[0]).reshape(len(ones), -1)
+    sizes = 2 * N_SAMPLES // BAND_SAMPLES, _WINDOW_BITS * N_WINDOWS // 8
+    bands, windows, hashes = np.hsplit(gaps, np.cumsum(sizes))
+
+    def n_equal(planes: np.ndarray, n_bits: int) -> np.ndarray:
+        differ = np.bitwise_or.reduce(planes.reshape(len(ones), n_bits, -1), axis=1)
+        return np.bitwise_count(~differ).sum(axis=1)
+
+    share_a_walk_band = (bands[:, ::2] | bands[:, 1::2] == 0).any(axis=1)
+    like_hashes = n_equal(hashes, _HASH_BITS) >= _EQUAL_HASHES
+    like_windows = n_equal(windows, _WINDOW_BITS) >= _EQUAL_WINDOWS
+    return pa.array(share_a_walk_band | like_hashes | like_windows)
 
 
 def _window_sketch(text: str, seed: int) -> bytes:

@@ -6,6 +6,7 @@ from statistics import fmean
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -243,3 +244,17 @@ def test_the_query_gives_equal_texts_one_fingerprint_and_group(spark, sample_dir
     for doc in read_table(sample_dir, "documents"):
         own = found[doc["doc_id"]]["fingerprint"], found[doc["doc_id"]]["component_id"]
         assert seen.setdefault(doc["text"], own) == own
+
+
+def test_outlines_are_small_and_drop_only_pairs_whose_sketches_are_unlike():
+    rng = np.random.default_rng(0)
+    ones, others = rng.integers(0, 256, (2, 4000, 512), np.uint8)
+    others[:300, 40:48] = ones[:300, 40:48]
+    others[300:600, 128:152] = ones[300:600, 128:152]
+    others[600:900, 498:] = ones[600:900, 498:]
+    pair = [pa.array([row.tobytes() for row in side], pa.binary()) for side in (ones, others)]
+    outlines = [fingerprints._outline(side) for side in pair]
+    alike = np.array(fingerprints._are_alike(*pair))
+    passed = np.array(fingerprints._may_be_alike(*outlines))
+    assert alike[:900].all() and passed[alike].all() and passed[900:].mean() < 0.02
+    assert len(outlines[0][0].as_py()) == 192
