@@ -185,10 +185,11 @@ def edit_components(
         return pa.array([within_edits(a.as_py(), b.as_py(), n) for a, b, n in pairs], pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        likely = stage(pairs if exact else _with_like_sketches(pairs, prints, outlines))
-        ends = likely.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
-        needed = stage(with_texts(stage(ends), texts))
-        one = across_cores(likely, "doc_id").join(needed, "doc_id")
+        possible = stage(pairs if exact else _passing(pairs, outlines, _may_be_alike))
+        possible = across_cores(possible, "doc_id")
+        likely = possible if exact else _with_like_sketches(possible, prints)
+        needed = stage(with_texts(_ends(likely), texts))
+        one = likely.join(needed, "doc_id")
         both = one.join(needed.toDF("other_id", "other_text"), "other_id")
         allowed = budget(F.length("text"), F.length("other_text"))
         return both.where(are_near("text", "other_text", allowed)).select("doc_id", "other_id")
@@ -296,25 +297,27 @@ def _band_table(signatures: pa.Array, max_share: float) -> np.ndarray:
     return np.hstack([walked, windowed, sketched])
 
 
-def _with_like_sketches(pairs: DataFrame, prints: DataFrame, outlines: DataFrame) -> DataFrame:
+def _with_like_sketches(pairs: DataFrame, prints: DataFrame) -> DataFrame:
     """Drop pairs of long texts that share a band of MinHashes by chance, before texts are fetched.
 
-    A pair that shares a band of the walks is always verified. Chance pairs outgrow the documents,
-    so they carry only outlines. Whole sketches are fetched for the few pairs that those let pass.
+    A pair that shares a band of the walks is always verified.
     """
+    return _passing(pairs, stage(with_texts(_ends(pairs), _compared_hashes(prints))), _are_alike)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return stage(pairs.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct())
 
-    def passing(pairs: DataFrame, hashes: DataFrame, compare: Callable) -> DataFrame:
-        are_alike = F.arrow_udf(compare, "boolean")
-        return (
-            pairs.join(hashes, "doc_id")
-            .join(hashes.toDF("other_id", "other_is_short", "other_hashes"), "other_id")
-            .where(F.expr("is_short OR other_is_short") | are_alike("hashes", "other_hashes"))
-            .select("doc_id", "other_id")
-        )
 
-    possible = stage(passing(pairs, outlines, _may_be_alike))
-    ends = possible.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
-    return passing(possible, stage(with_texts(stage(ends), _compared_hashes(prints))), _are_alike)
+def _passing(pairs: DataFrame, hashes: DataFrame, compare: Callable) -> DataFrame:
+    """The pairs with a short text, and those whose ``hashes`` pass ``compare``."""
+    are_alike = F.arrow_udf(compare, "boolean")
+    return (
+        pairs.join(hashes, "doc_id")
+        .join(hashes.toDF("other_id", "other_is_short", "other_hashes"), "other_id")
+        .where(F.expr("is_short OR other_is_short") | are_alike("hashes", "other_hashes"))
+        .select("doc_id", "other_id")
+    )
 
 
 def _compared_hashes(prints: DataFrame) -> DataFrame:
@@ -334,6 +337,7 @@ def _are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _outlines(prints: DataFrame) -> DataFrame:
+    """Chance pairs outgrow the documents, so they carry only these short forms of the hashes."""
     return _compared_hashes(prints).withColumn("hashes", F.arrow_udf(_outline, "binary")("hashes"))
 
 
