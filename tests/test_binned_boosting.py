@@ -7,10 +7,16 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
 from lipomix.models import binned_boosting
 from lipomix.models.bins import MAX_CODES, N_BINS, Block, Splits
-from lipomix.models.boosting import BoostingSettings, fit_boosted_trees, fit_in_step
+from lipomix.models.boosting import (
+    BoostingSettings,
+    fit_boosted_trees,
+    fit_in_step,
+    fit_without_folds,
+)
 from lipomix.models.matrix import NULL_FEATURE
 from lipomix.sources.scratch import checkpointed
 from lipomix.sources.tables import local_table
@@ -68,6 +74,19 @@ def test_models_grown_in_step_share_their_passes_and_equal_those_grown_alone(tra
     assert predictions(models[1], training) != predictions(models[2], training) == alone
 
 
+def test_folds_share_their_passes_and_no_held_out_label_has_influence(training, monkeypatch):
+    settings = replace(WHOLE, max_depth=2)
+    folded = checkpointed(training.withColumn("fold", F.pmod(F.hash("ee_mean"), 5)))
+    alone = predictions(fit_boosted_trees(folded.where("fold <> 3"), settings, 2), training)
+    passes, add_up = [], binned_boosting._histograms
+    monkeypatch.setattr(binned_boosting, "_histograms", lambda *a: passes.append(a) or add_up(*a))
+    spoiled = folded.withColumn("ee_mean", F.expr("IF(fold = 3, 1e15, ee_mean)"))
+    models = fit_without_folds(spoiled, settings, 2)
+    assert len(passes) == settings.n_estimators * settings.max_depth
+    assert predictions(models[3], training) == pytest.approx(alone)
+    assert max(predictions(models[0], training)) > 1e12
+
+
 @pytest.mark.parametrize("n_levels", range(7))
 def test_rows_reach_the_nodes_that_their_bins_lead_to(n_levels):
     rng = np.random.default_rng(n_levels)
