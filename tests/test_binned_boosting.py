@@ -87,6 +87,35 @@ def test_folds_share_their_passes_and_no_held_out_label_has_influence(training,
     assert max(predictions(models[0], training)) > 1e12
 
 
+def test_deep_members_grow_in_step_in_bounded_passes_as_in_spark_ml(training, monkeypatch):
+    settings = replace(WHOLE, max_depth=7, min_child_weight=25)
+    with monkeypatch.context() as patch:
+        patch.setattr(binned_boosting, "MIN_PARTITIONS", 7)
+        expected = predictions(fit_boosted_trees(training, settings, 1), training)
+    n_nodes, add_up = [], binned_boosting._histograms
+
+    def counting(blocks, latest, questions):
+        n_nodes.append(sum(len(wanted) for _, wanted, *_ in questions.values()))
+        return add_up(blocks, latest, questions)
+
+    monkeypatch.setattr(binned_boosting, "_histograms", counting)
+    monkeypatch.setattr(binned_boosting, "NODES_PER_PASS", 32)
+    monkeypatch.setattr(binned_boosting, "NODES_TO_DRIVER", 48)
+    models = fit_in_step(training, settings, [1, 2])
+    assert list(models) == [1, 2] and max(n_nodes) <= 32 and len(n_nodes) < 2 * 10 * 7
+    for model in models.values():
+        assert predictions(model, training) == pytest.approx(expected)
+
+
+def test_many_small_nodes_get_the_sums_that_each_gets_alone():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, N_BINS, (9, 4000)).astype(np.uint8)
+    block = Block.of(0, bins, rng.normal(size=4000))
+    splits, wanted = Splits(rng.integers(0, 9, 512), rng.integers(12, 20, 512)), range(512, 1024, 2)
+    alone = [block.histograms(splits, [node], 0.7, 0, 2.0**-20)[0] for node in wanted]
+    assert np.array_equal(block.histograms(splits, [*wanted], 0.7, 0, 2.0**-20), alone)
+
+
 @pytest.mark.parametrize("n_levels", range(7))
 def test_rows_reach_the_nodes_that_their_bins_lead_to(n_levels):
     rng = np.random.default_rng(n_levels)
