@@ -143,6 +143,15 @@ def test_bundles_keep_every_sum():
         assert sums.imag.tolist() == np.bincount(column, labels[right], N_BINS).tolist()
 
 
+def test_mostly_absent_features_share_few_bundles():
+    rng = np.random.default_rng(0)
+    free = rng.integers(0, N_BINS, (2, 20_000))
+    rare = rng.integers(1, N_BINS, (30, 20_000)) * (rng.uniform(size=(30, 20_000)) < 0.01)
+    of_names = rng.integers(0, N_BINS, (10, 37))[:, rng.integers(0, 37, 20_000)]
+    bins = np.vstack([free, rare, of_names]).astype(np.uint8)
+    assert len(Block.of(0, bins, np.zeros(20_000)).codes) <= 5
+
+
 def test_thresholds_even_out_many_values_also_beside_a_common_one():
     even = binned_boosting._thresholds(np.arange(3200.0))
     assert even.tolist() == (np.arange(1, N_BINS) * 100 - 0.5).tolist()
